@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.text import GAP, capture, strip
+from quayside.functions.text import GAP, capture
 from quayside.functions.values import parse_date
 
 Extractor = Callable[[Column], Column]
@@ -72,15 +72,11 @@ def labeled_text(label: Label, *, empty_as_null: bool = False) -> Extractor:
     """Take the stripped rest of the line after a label.
 
     The gap after the label may hold line breaks, so a label left empty takes the next line that
-    is not blank.
+    is not blank. If only white space follows, the value is empty; if only line feeds, null.
     """
-    pattern = rf"{_label_pattern(label)}{GAP}([^\n]+)"
-
-    def extract(text: Column) -> Column:
-        value = strip(capture(text, pattern))
-        return F.nullif(value, F.lit("")) if empty_as_null else value
-
-    return extract
+    value = r"[^\n]*\P{IsWhite_Space}" + ("" if empty_as_null else "|")
+    pattern = rf"{_label_pattern(label)}(?=\n*+[^\n]){GAP}+({value})"
+    return lambda text: capture(text, pattern)
 
 
 def labeled_number(

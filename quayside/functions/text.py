@@ -20,8 +20,11 @@ GAP = r"\p{IsWhite_Space}*"
 
 
 def capture(text: Column, pattern: str) -> Column:
-    """Return the first group of the first match of a Java pattern, or null without a match."""
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    """Return the first group of the first match of a Java pattern, or null without a match.
+
+    ``regexp_extract`` gives an empty text for a miss, and testing for that searches a second time.
+    """
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
 
 
 def strip(text: Column) -> Column:

@@ -11,6 +11,7 @@ from quayside.functions.values import utc_date
 from quayside.lake.cleaning import fill_from_earlier, standardize
 from quayside.lake.current import CurrentProducts, changes_since
 from quayside.lake.history import PriceHistory
+from quayside.lake.loading import append_to_lake
 from quayside.lake.maintenance import TieredLake, compact, creation_month, distinct_records
 from quayside.plans.ingestion import FIELDS, RECORDS, lake_figures
 from quayside.plans.tables import LAKE_SCHEMA, job_folders, landing, new_database, read_lake
@@ -32,6 +33,8 @@ def _as_daily_files(rows: DataFrame) -> str:
     for number, day in enumerate(files.names(days)):
         for name in files.names(f"{days}/{day}"):
             files.rename(f"{days}/{day}/{name}", f"{lake}/{number}-{name}")
+    if not files.names(lake):
+        append_to_lake(rows, lake)
     return lake
 
 

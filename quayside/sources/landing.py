@@ -127,7 +127,7 @@ def read_csv(
     if folder.packed:
         files = read_files(spark, folder, streaming=streaming)
         return decoding.decode_csv(files, schema, options).drop("modified_at", "record_no")
-    reader = folder.reader(spark, streaming).schema(schema)
+    reader = folder.reader(spark, streaming).schema(decoding.csv_parser_schema(schema, options))
     records = reader.options(**decoding.csv_options(options)).csv(folder.path)
     return records.select(*_loose_origin(), *decoding.record_fields(schema))
 

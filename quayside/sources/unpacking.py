@@ -19,6 +19,9 @@ from quayside.storage.filesystem import FileSystem
 _UNSAFE_CHARACTER = re.compile(r"[^A-Za-z0-9._-]")
 _LONGEST_NAME = 200
 
+# Endings that make Spark skip a file, or take it for a checksum or for compressed data.
+_SPECIAL_ENDING = re.compile(r"(?i)\.(_COPYING_|crc|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$")
+
 
 def safe_name(name: str) -> str:
     """Return a name that stays inside its folder and that every file system and reader accepts.
@@ -27,7 +30,7 @@ def safe_name(name: str) -> str:
     A hidden name stays hidden, and no other becomes so.
     """
     plain = _UNSAFE_CHARACTER.sub("-", name)[:_LONGEST_NAME]
-    if plain == name and name.strip(".") and not name.endswith(("._COPYING_", ".crc")):
+    if plain == name and name.strip(".") and not _SPECIAL_ENDING.search(name):
         return name
     return f"{plain}-{hashlib.sha256(name.encode()).hexdigest()[:32]}"
 
