@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.audits import arrivals, formats, records
-from quayside.plans.extraction import DOCUMENTS, IS_VISIBLE, VALIDITY, real_day
-from quayside.plans.ingestion import FIELDS, FILES, LANDED_DAY, RECORDS
-from quayside.plans.scans import CSV_LINES, csv_cells, json_items
+from quayside.plans.sql_parts import (
+    CSV_LINES,
+    DOCUMENTS,
+    FIELDS,
+    FILES,
+    IS_VISIBLE,
+    LANDED_DAY,
+    RECORDS,
+    VALIDITY,
+    csv_cells,
+    json_items,
+    real_day,
+)
 from quayside.plans.tables import feed_files, landing, read_lake
 from quayside.products import PRODUCTS
 

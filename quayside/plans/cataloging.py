@@ -13,8 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from quayside.audits.columns import profile_columns
 from quayside.lake.flow import ingest_and_query
 from quayside.lake.loading import append_to_lake
-from quayside.plans.ingestion import RECORDS
-from quayside.plans.scans import json_items
+from quayside.plans.sql_parts import RECORDS, json_items
 from quayside.plans.tables import (
     feed_files,
     job_folders,

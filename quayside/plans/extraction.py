@@ -20,38 +20,11 @@ from quayside.functions.extractors import (
 )
 from quayside.functions.python import python_extractor
 from quayside.operators.shaping import Extractors, apply_extractors, flatten_structs
+from quayside.plans.sql_parts import DAY, DOCUMENT_FIELDS, DOCUMENTS, SPACE, line_after, real_day
 from quayside.plans.tables import feed_files, feed_folder, read_lake, read_table
 from quayside.sources.generator import generate_products
 from quayside.sources.landing import read_documents
 
-# Pieces that the SQL of several queries shares.
-SPACE = r"[\t-\r\x{85}\pZ]"
-DAY = r"(\d{4}-\d\d-\d\d)"
-VALIDITY = f"'Best From{SPACE}*{DAY}{SPACE}*to{SPACE}*{DAY}'"
-IS_VISIBLE = "left(file_name, 1) NOT IN ('_', '.')"
-DOCUMENTS = f"(FROM text_files WHERE {IS_VISIBLE} AND file_text <> '')"
-
-
-def real_day(written: str) -> str:
-    """Return SQL that reads a text as a day of the years 1 to 9999, or as null."""
-    well_formed = f"regexp_full_match({written}, '{DAY}') AND {written} >= '0001'"
-    return f"CASE WHEN {well_formed} THEN try_cast({written} AS DATE) END"
-
-
-def _line_after(label: str) -> str:
-    line = rf"nullif(regexp_extract(file_text, '{label}{SPACE}*([^\n]+)', 1), '')"
-    return f"regexp_replace({line}, '^{SPACE}+|{SPACE}+$', '', 'g')"
-
-
-DOCUMENT_FIELDS = rf"""
-nullif(regexp_extract(file_text, '^{SPACE}*([\pL\pN_]+)', 1), '') AS p_id,
-{_line_after("Product:")} AS p_name,
-{_line_after("Category:")} AS p_category,
-try_cast(regexp_extract(file_text, 'Costs{SPACE}*Rs\.(\d+)', 1) AS DOUBLE) AS p_price,
-{real_day(f"regexp_extract(file_text, {VALIDITY}, 1)")} AS p_create_date,
-{real_day(f"regexp_extract(file_text, {VALIDITY}, 2)")} AS p_expiry_date
-"""
-
 
 def _extract(spark: SparkSession, data_dir: str, extractors: Extractors) -> DataFrame:
     documents = read_documents(spark, feed_folder(data_dir, "text"))
@@ -122,7 +95,7 @@ def extract_custom_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 _OFFER = f"'Offer From{SPACE}*{DAY}{SPACE}*until{SPACE}*{DAY}'"
 EXTRACT_CUSTOM_LABELS_SQL = rf"""
 SELECT file_name,
-       nullif({_line_after("Brand:")}, '') AS brand,
+       nullif({line_after("Brand:")}, '') AS brand,
        try_cast(regexp_extract(file_text, 'Net Wt\. \(g\):{SPACE}*(\d+(\.\d+)?)', 1) AS DOUBLE)
          AS net_weight,
        {real_day(f"regexp_extract(file_text, {_OFFER}, 1)")} AS offer_start,

@@ -11,8 +11,7 @@ from quayside.functions.values import finite, utc_date
 from quayside.lake.loading import LineageTable
 from quayside.operators.ordered import greatest_per_key
 from quayside.operators.shaping import unite
-from quayside.plans.extraction import DOCUMENT_FIELDS, DOCUMENTS
-from quayside.plans.scans import CSV_FIELDS, JSON_FIELDS, csv_rows, json_items
+from quayside.plans.sql_parts import FIELDS, LANDED_DAY, RECORDS
 from quayside.plans.tables import job_folders, landing, read_table
 from quayside.products import PRODUCT_COLUMNS, PRODUCTS, product_faults
 from quayside.session import defaults, small_file_settings, use_all_cores
@@ -24,22 +23,6 @@ from quayside.storage.scratch import store, work_folder
 from quayside.streaming.ingest import ACCEPTED, ingest, ingest_validated, preview
 from quayside.streaming.sinks import DRAIN, BatchLake, catch_up
 
-# Pieces that the SQL of several queries shares.
-FIELDS = ", ".join(PRODUCT_COLUMNS)
-LANDED_DAY = "(landed_at AT TIME ZONE 'UTC')::DATE"
-FILES = """(
-SELECT 'text' AS feed, * FROM text_files
-UNION ALL SELECT 'json', * FROM json_files
-UNION ALL SELECT 'csv', * FROM csv_files
-)"""
-RECORDS = f"""(
-SELECT 'text' AS feed, file_name, landed_at, 1 AS record_no, {DOCUMENT_FIELDS} FROM {DOCUMENTS}
-UNION ALL
-SELECT 'json', file_name, landed_at, record_no, {JSON_FIELDS} FROM {json_items("json_files")}
-UNION ALL
-SELECT 'csv', file_name, landed_at, record_no, {CSV_FIELDS} FROM {csv_rows("csv_files")}
-)"""
-
 
 def lake_figures() -> list[Column]:
     """Return the aggregates by which a lake is checked: its rows, products and total price."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.learning import free_form, names
 from quayside.learning.tiers import cluster_prices
-from quayside.plans.reporting import PRICED
+from quayside.plans.sql_parts import PRICED
 from quayside.plans.tables import feed_folder, read_lake
 from quayside.session import use_all_cores
 from quayside.sources.landing import read_documents

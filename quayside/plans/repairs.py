@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.lake.documents import DocumentTable
-from quayside.plans.extraction import DOCUMENT_FIELDS, IS_VISIBLE, PARSE_DOCUMENTS_SQL, SPACE
-from quayside.plans.ingestion import FIELDS, FILES
-from quayside.plans.scans import (
+from quayside.plans.extraction import PARSE_DOCUMENTS_SQL
+from quayside.plans.sql_parts import (
     CONTENT,
     CSV_FIELDS,
     CSV_LINES,
+    DOCUMENT_FIELDS,
+    FIELDS,
+    FILES,
+    IS_VISIBLE,
     JSON_FIELDS,
+    SPACE,
     csv_cells,
     csv_rows,
     json_items,

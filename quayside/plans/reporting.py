@@ -6,15 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.plans.sql_parts import PERIODS, PRICED
 from quayside.plans.tables import read_lake
 from quayside.reports import identity, prices, sketches, validity
 from quayside.storage.scratch import work_folder
 from quayside.storage.versioned import VersionedTable
 
-# Pieces that the SQL of several queries shares.
-PERIODS = "(FROM bronze_products WHERE p_id IS NOT NULL AND p_create_date <= p_expiry_date)"
-PRICED = "(FROM bronze_products WHERE isfinite(p_price) AND p_price > 0)"
-
 
 def category_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report records, products and prices by category and creation month, with subtotals."""

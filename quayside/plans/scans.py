@@ -7,62 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.operators.shaping import conform, flatten_structs, unite
-from quayside.plans.extraction import DOCUMENTS, IS_VISIBLE, SPACE, real_day
+from quayside.plans.sql_parts import CSV_FIELDS, DOCUMENTS, JSON_FIELDS, csv_rows, json_items
 from quayside.plans.tables import drained, feed_folder, read_lake, read_table
 from quayside.products import PRODUCTS
 from quayside.sources.landing import read_csv, read_documents, read_json
 
-# Pieces that the SQL of several queries shares.
-CONTENT = r"regexp_replace(file_text, '^\x{FEFF}', '')"
-JSON_FIELDS = f"""
-(item->>'p_id') AS p_id, (item->>'p_name') AS p_name, (item->>'p_category') AS p_category,
-CASE WHEN json_type(item, 'p_price') <> 'VARCHAR' THEN try_cast(item->>'p_price' AS DOUBLE) END
-  AS p_price,
-{real_day("(item->>'p_created_date')")} AS p_create_date,
-{real_day("(item->>'p_expiry_date')")} AS p_expiry_date
-"""
-CSV_LINES = rf"""
-[line FOR line IN regexp_split_to_array({CONTENT}, '[\r\n]') IF regexp_matches(line, '[^\t-\r ]')]
-"""
-CSV_FIELDS = f"""
-cells[1] AS p_id, cells[2] AS p_name, cells[3] AS p_category,
-try_cast(cells[4] AS DOUBLE) AS p_price,
-{real_day("trim(cells[5])")} AS p_create_date,
-{real_day("trim(cells[6])")} AS p_expiry_date
-"""
-
-
-def json_items(files: str) -> str:
-    """Return SQL for each ``item`` and ``record_no`` in JSON files, if a value ends its line."""
-    return rf"""(
-    SELECT *, unnest(items) AS item, generate_subscripts(items, 1)::INT AS record_no
-    FROM (
-      SELECT * EXCLUDE (file_text),
-             coalesce(try_cast({CONTENT} AS JSON),
-                      try_cast(regexp_extract({CONTENT}, '^\s*[^\n]*') AS JSON)) AS whole,
-             if(json_type(whole) = 'ARRAY', json_extract(whole, '$[*]'), [whole]) AS items
-      FROM {files}
-      WHERE {IS_VISIBLE} AND NOT regexp_full_match({CONTENT}, '{SPACE}*')
-    ))"""
-
-
-def csv_cells(line: str, separator: str = ",") -> str:
-    """Return SQL for the unquoted cells of a line, with empty ones null."""
-    cells = f"""regexp_extract_all('{separator}' || {line},
-                                   '{separator}("[^"]*"|[^{separator}]*)', 1)"""
-    return rf"""[nullif(regexp_replace(cell, '^"(.*)"$', '\1'), '') FOR cell IN {cells}]"""
-
-
-def csv_rows(files: str) -> str:
-    """Return SQL for the ``cells`` and ``record_no`` of each data line in CSV files."""
-    return f"""(
-    SELECT *, {csv_cells("line")} AS cells
-    FROM (
-      SELECT * EXCLUDE (lines), unnest(lines) AS line,
-             generate_subscripts(lines, 1)::INT AS record_no
-      FROM (SELECT * EXCLUDE (file_text), {CSV_LINES}[2:] AS lines FROM {files} WHERE {IS_VISIBLE})
-    ))"""
-
 
 def scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the text folder as one row per whole, unchanged file, with its size."""

@@ -10,8 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.plans.ingestion import FIELDS, FILES, LANDED_DAY, RECORDS
-from quayside.plans.reporting import PRICED
+from quayside.plans.sql_parts import FIELDS, FILES, LANDED_DAY, PRICED, RECORDS
 from quayside.plans.tables import job_folders, landing, read_lake, run_slice_by_slice
 from quayside.products import PRODUCTS
 from quayside.sources.replay import LandingReplay, Replay

@@ -13,7 +13,8 @@ from quayside.lake.current import CurrentProducts, changes_since
 from quayside.lake.history import PriceHistory
 from quayside.lake.loading import append_to_lake
 from quayside.lake.maintenance import TieredLake, compact, creation_month, distinct_records
-from quayside.plans.ingestion import FIELDS, RECORDS, lake_figures
+from quayside.plans.ingestion import lake_figures
+from quayside.plans.sql_parts import FIELDS, RECORDS
 from quayside.plans.tables import LAKE_SCHEMA, job_folders, landing, new_database, read_lake
 from quayside.products import PRODUCT_COLUMNS
 from quayside.session import defaults, small_file_settings
