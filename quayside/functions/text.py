@@ -74,4 +74,4 @@ def compose(text: Column) -> Column:
 
 def tidy(text: Column) -> Column:
     """Compose a text, squeeze each run of ASCII white space to a space, and trim it to null."""
-    return trim_to_null(F.regexp_replace(compose(text), r"\s+", " "))
+    return trim_to_null(F.regexp_replace(compose(text), r"[\t-\r]\s*| \s+", " "))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.values import month_label
 from quayside.operators.joins import lookup
+from quayside.session import core_count
 from quayside.storage.filesystem import FileSystem, OwnFolder
 from quayside.storage.scratch import store
 from quayside.storage.versioned import VersionedTable
@@ -20,6 +22,13 @@ def creation_month() -> Column:
     return F.coalesce(month_label(F.col("p_create_date")), F.lit("unknown")).alias("create_month")
 
 
+def _task_of_file(partition: str, n_files: Column, n_tasks: int) -> Column:
+    """Deal a partition's rows to ``n_files`` neighbouring tasks, so that no two files share one."""
+    first_task = F.pmod(F.xxhash64(partition), F.lit(n_tasks))
+    file_no = F.pmod(F.xxhash64("_place"), n_files)
+    return ((first_task + file_no) % n_tasks).cast("int")
+
+
 def compact(
     spark: SparkSession,
     lake: str,
@@ -30,28 +39,27 @@ def compact(
 ) -> None:
     """Rewrite a lake of small files as a new table, partitioned by a named, non-null column.
 
-    Each partition gets as many files as its rows need, at the lake's bytes per row, and each file
-    is shuffled as a key of its own, so a huge partition is written by many tasks. The table is
-    built under a hidden name, and takes the name ``target`` only if it has all the lake's rows.
-    The lake is only read.
+    Each partition gets as many files as its rows need at the lake's bytes per row, so a huge one
+    is written by many tasks and a small one stays in one piece. The table is built under a hidden
+    name, and takes the name ``target`` only if it has all the lake's rows. The lake is only read.
     """
     files = FileSystem(spark, target)
     if files.exists(target):
         raise FileExistsError(target)
-    rows = spark.read.parquet(lake).select("*", partition)
+    rows = spark.read.option("mergeSchema", True).parquet(lake).select("*", partition)
     name = rows.columns[-1]
-    sizes = store(rows.groupBy(name).agg(F.count("*").alias("_size")), n_rows=F.sum("_size"))
-    expected = sizes.figures["n_rows"] or 0
+    sizes = store(rows.groupBy(name).agg(F.count("*").alias("_size")), in_lake=F.sum("_size"))
+    expected = sizes.figures["in_lake"] or 0
     rows_at_target = expected * target_file_bytes // FileSystem(spark, lake).size(lake)
-    n_files = F.ceil(F.col("_size") / max(rows_at_target, min_rows_per_file))
+    rows_per_file = max(rows_at_target, min_rows_per_file)
+    n_tasks = max(math.ceil(expected / rows_per_file), core_count(spark))
+    task = _task_of_file(name, F.ceil(F.col("_size") / rows_per_file), n_tasks)
 
     # A row's place in the scan spreads even identical rows, and is the same in a repeated task.
     numbered = rows.withColumn("_place", F.monotonically_increasing_id())
-    planned = (
-        lookup(numbered, sizes, [name], sample_from=rows)
-        .repartition(name, F.pmod(F.xxhash64("_place"), n_files))
-        .select(*rows.columns)
-    )
+    sized = lookup(numbered, sizes, [name], sample_from=rows)
+    planned = sized.repartitionById(n_tasks, task).select(*rows.columns)
+
     draft = OwnFolder(spark, files.qualify(target).rpartition("/")[0], "_compacting-")
     try:
         planned.write.partitionBy(name).parquet(f"{draft.path}/table")
@@ -77,6 +85,7 @@ class TieredLake:
 
     They are two partitions of one versioned table, so rows leave the one and enter the other in a
     single step. A move that stops midway has changed nothing, and a repeated one finds nothing.
+    No row is shuffled, however many expire in one year.
     """
 
     LIVE = "live"
@@ -90,7 +99,7 @@ class TieredLake:
         placed = rows.withColumns(
             {"store_name": F.lit(self.LIVE), "expiry_year": F.year("p_expiry_date")}
         )
-        self.table.write(placed.hint("rebalance", "expiry_year"), replacing=lambda _: False)
+        self.table.write(placed, replacing=lambda _: False)
 
     def archive_expired(self, before: date) -> None:
         """Move the rows that expired before a day. Later years are not even read."""

@@ -31,7 +31,7 @@ _DATE_STYLES = {
 }
 _DATE = "|".join(_DATE_STYLES.values())
 _NUMBER = r"[0-9]++(?:,[0-9]{2,3}(?![0-9]))*+(?:\.[0-9]++)?(?![\p{L}\p{N}])"
-_TOKEN = rf"(?U)[^\S\n]*+(?:{_DATE}|{_NUMBER}|\w++|\S|\n)"
+_TOKEN = rf"(?U)[^\S\n]*+((?=[0-9A-Z])(?:{_DATE}|{_NUMBER})|\w+|\S|\n|\z)"
 _PRICE_FORMAT = NumberFormat(group_separator=",", decimal_point=".")
 _DATE_WORD = "<date>"
 
@@ -46,9 +46,8 @@ _DOUBT = 0.001
 _LEAST_PRICE_SHARE = 0.002
 
 
-def _word(token: Column) -> Column:
-    """Return what a token has in common with others: digits become 9, and decimals are dropped."""
-    masked = F.translate(strip(token), "012345678", "9" * 9)
+def _word(masked: Column) -> Column:
+    """Return what a masked token shares with others: dates are alike, and decimals are dropped."""
     return (
         F.when(~masked.contains("9"), masked)
         .when(masked.rlike(f"^(?:{_DATE})$"), _DATE_WORD)
@@ -63,26 +62,26 @@ def _shape(word: Column) -> Column:
     return word
 
 
-def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-
-
-def _words_in_order(texts: DataFrame, *kept: str) -> DataFrame:
-    """Return each ``token`` of ``text`` with its ``index``, its ``word`` and the one before."""
-
-    def describe(word: Column, index: Column) -> Column:
-        before = F.get("words", index - 1)
-        token = F.get("tokens", index)
-        return F.struct(index.alias("index"), token.alias("token"), word.alias("word"), before)
+def _masked_tokens(texts: DataFrame, kept: str, *beside: Column) -> DataFrame:
+    """Return each token of ``text`` with its ``index``, as ``masked``: with 9 for every digit.
 
+    ``masked_before`` is the token before it. ``beside`` are further arrays with a value per token.
+    """
+    masked = F.regexp_extract_all(F.regexp_replace("text", "[0-8]", "9"), F.lit(_TOKEN), 1)
+    before = F.array_prepend("masked", F.lit(None).cast("string")).alias("masked_before")
     return (
-        texts.withColumn("tokens", _tokens(F.col("text")))
-        .withColumn("words", F.transform("tokens", _word))
-        .select(*kept, F.inline(F.transform("words", describe)))
-        .toDF(*kept, "index", "token", "word", "before")
+        texts.withColumn("masked", masked)
+        .select(kept, F.posexplode(F.arrays_zip("masked", before, *beside)).alias("index", "item"))
+        .select(kept, "index", "item.*")
+        .where(F.col("masked") != "")
     )
 
 
+def _features() -> dict[str, Column]:
+    word = _word(F.col("masked"))
+    return {"word": word, "pair": F.concat(_word(F.col("masked_before")), F.lit(" "), word)}
+
+
 def has_labels() -> Column:
     """Tell whether any label matched in a parsed document; the id needs none."""
     return any_of(F.col(name).isNotNull() for name in PRODUCT_COLUMNS if name != "p_id")
@@ -100,15 +99,15 @@ def train_field_model(documents: DataFrame) -> DataFrame:
     parts = F.array("file_text", *(F.when(complete, value) for value in values))
     texts = parsed.where(complete | ~has_labels()).select(F.posexplode(parts).alias("part", "text"))
 
-    features = F.create_map(
-        F.lit("word"), F.col("word"), F.lit("pair"), F.concat("before", F.lit(" "), "word")
-    )
     counters = ("n_all", *_FIELDS)
     counts = store(
-        _words_in_order(texts, "part")
-        .select("part", F.explode(features).alias("kind", "feature"))
-        .groupBy("kind", "feature")
+        _masked_tokens(texts, "part")
+        .groupBy("masked_before", "masked")
         .agg(*(F.count_if(F.col("part") == n).alias(name) for n, name in enumerate(counters)))
+        .withColumns(_features())
+        .unpivot(list(counters), ["word", "pair"], "kind", "feature")
+        .groupBy("kind", "feature")
+        .agg(*(F.sum(name).alias(name) for name in counters))
         .where(F.col("feature").isNotNull() & (F.col("n_all") > 0))
     ).rows
     shapes = (
@@ -122,15 +121,12 @@ def train_field_model(documents: DataFrame) -> DataFrame:
 def _with_counts(words: DataFrame, model: DataFrame) -> DataFrame:
     """Add the model's counts for each token's word, pair and shape, as ``<kind>_counts``."""
     table = store(model.select("kind", "feature", F.struct("n_all", *_FIELDS).alias("counts")))
-    features = {
-        "word": F.col("word"),
-        "pair": F.concat("before", F.lit(" "), "word"),
-        "shape": _shape(F.col("word")),
-    }
+    features = {"word": F.col("word"), "pair": F.col("pair"), "shape": _shape(F.col("word"))}
     rows = words
     for kind, feature in features.items():
         keys = {"kind": F.lit(kind), "feature": feature}
-        rows = lookup(rows.withColumns(keys), table, list(keys), sample_from=words.withColumns(keys))
+        sample = words.withColumns(keys)
+        rows = lookup(rows.withColumns(keys), table, list(keys), sample_from=sample)
         rows = rows.withColumnRenamed("counts", f"{kind}_counts").drop(*keys)
     return rows
 
@@ -192,7 +188,9 @@ def read_unlabelled(documents: DataFrame, model: DataFrame) -> DataFrame:
     price-like number outside these. Of the first two dates, the earlier is the creation date.
     """
     texts = documents.select("file_name", F.col("file_text").alias("text"))
-    words = _with_best_runs(_with_counts(_words_in_order(texts, "file_name"), model))
+    as_written = F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("token")
+    tokens = _masked_tokens(texts, "file_name", as_written).withColumns(_features())
+    words = _with_best_runs(_with_counts(tokens, model))
     token = F.struct("index", "token", "word", "price_share")
     runs = {field: F.col(f"{field}_run") for field in _TEXT_FIELDS}
     found = words.groupBy("file_name").agg(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,8 +54,7 @@ def cluster_prices(lake: DataFrame, n_tiers: int = 3, iterations: int = 10) -> D
         return lookup(prices, centres, ["p_category"], "inner").withColumn("tier", nearest)
 
     for _ in range(iterations - 1):
-        # Moving the centres changes neither their number nor their size, which stays as measured.
-        centres = replace(centres, rows=assign().groupBy("p_category").agg(*moved))
+        centres = centres.same_size(assign().groupBy("p_category").agg(*moved))
     return (
         assign()
         .groupBy("p_category", "tier")

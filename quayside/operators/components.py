@@ -63,9 +63,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = steps.pop()
     for step in reversed(steps):
         members = step.rows.select(F.col("node").alias("member"), F.col("leader").alias("node"))
-        labels = store(
-            lookup(members, labels, ["node"]).select(
-                F.col("member").alias("node"), F.coalesce("leader", "node").alias("leader")
-            )
+        relabelled = lookup(members, labels, ["node"]).select(
+            F.col("member").alias("node"), F.coalesce("leader", "node").alias("leader")
         )
+        labels = step.same_size(relabelled)
     return labels.rows.withColumnRenamed("leader", "component")

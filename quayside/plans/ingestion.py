@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timezone
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from quayside.lake.loading import LineageTable
 from quayside.operators.ordered import greatest_per_key
 from quayside.operators.shaping import unite
 from quayside.plans.sql_parts import FIELDS, LANDED_DAY, RECORDS
-from quayside.plans.tables import job_folders, landing, read_table
+from quayside.plans.tables import feed_files, job_folders, landing, read_table, stream_settings
 from quayside.products import PRODUCT_COLUMNS, PRODUCTS, product_faults
 from quayside.session import defaults, small_file_settings, use_all_cores
 from quayside.sources.decoding import FEEDS
@@ -33,13 +35,6 @@ def lake_figures() -> list[Column]:
     ]
 
 
-def _unpack(files: DataFrame, root: str) -> Landing:
-    """Deliver files to loose landing folders under ``root``, as their senders did."""
-    for feed in FEEDS:
-        write_files(use_all_cores(files.where(F.col("feed") == feed)), f"{root}/{feed}")
-    return Landing(*(f"{root}/{feed}" for feed in FEEDS))
-
-
 def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the three feeds into a new lake until they are drained, and read the lake back."""
     lake, checkpoint = job_folders(spark)
@@ -49,7 +44,10 @@ def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_loose_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the same ingest over real text, JSON and CSV files, with Spark's own file readers."""
-    loose = _unpack(landing(data_dir).files(spark), work_folder(spark, "landing"))
+    root = work_folder(spark, "landing")
+    for feed in FEEDS:
+        write_files(use_all_cores(feed_files(spark, data_dir, feed)), f"{root}/{feed}")
+    loose = Landing(*(f"{root}/{feed}" for feed in FEEDS))
     lake, checkpoint = job_folders(spark)
     with defaults(spark, small_file_settings(spark)):
         ingest(spark, loose, lake, checkpoint, DRAIN).awaitTermination()
@@ -68,9 +66,9 @@ def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feeds into a lake that is partitioned by feed and keeps each landing day."""
     lake, checkpoint = job_folders(spark)
     origin = {"landed_day": utc_date(F.col("landed_at")), "feed": F.col("feed")}
-    ingest(
-        spark, landing(data_dir), lake, checkpoint, DRAIN, extra_columns=origin, partition_by=["feed"]
-    ).awaitTermination()
+    feeds = landing(data_dir)
+    job = ingest(spark, feeds, lake, checkpoint, DRAIN, extra_columns=origin, partition_by=["feed"])
+    job.awaitTermination()
     schema = f"{PRODUCTS.schema.toDDL()}, landed_day date, feed string"
     return spark.read.schema(schema).parquet(lake)
 
@@ -104,32 +102,34 @@ GROUP BY wave
 """
 
 
+def _overwritten(documents: DataFrame, rewrites: DataFrame, moment: datetime) -> DataFrame:
+    """Return those of the documents that were saved again, as a look at their folder finds them."""
+    last_saves = greatest_per_key(rewrites, ["file_name"], ["rewritten_at", "file_text"])
+    return (
+        last_saves.join(documents.select("feed", "file_name"), "file_name")
+        .withColumnRenamed("rewritten_at", "modified_at")
+        .withColumn("landed_at", F.lit(moment))
+    )
+
+
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restart an ingest of loose files twice, and show in ``run_no`` which run loaded each record.
+    """Stop and restart the ingest twice, and show in ``run_no`` which run loaded each record.
 
     Before the second run, loaded text files are overwritten and the remaining files arrive.
     Nothing happens before the third. Every file must land exactly once.
     """
+    restart = datetime(2025, 6, 16, tzinfo=timezone.utc)
     files = landing(data_dir).files(spark)
-    is_early = F.col("landed_at") < datetime(2025, 6, 16, tzinfo=timezone.utc)
-    last_saves = greatest_per_key(
-        read_table(spark, data_dir, "text_rewrites"), ["file_name"], ["rewritten_at", "file_text"]
-    )
-    loaded_documents = files.where(is_early & (F.col("feed") == "text"))
-    root = work_folder(spark, "landing")
+    loaded = files.where((F.col("feed") == "text") & (F.col("landed_at") < restart))
+    edited = _overwritten(loaded, read_table(spark, data_dir, "text_rewrites"), restart)
+    replay = LandingReplay(files.unionByName(edited), [restart])
+    folders = replace(replay.landing, text=replace(replay.landing.text, names_repeat=True))
     lake, checkpoint = job_folders(spark)
-    loose = _unpack(files.where(is_early), root)
-
-    def run(number: int) -> None:
-        stamp = {"run_no": F.lit(number)}
-        with defaults(spark, small_file_settings(spark)):
-            ingest(spark, loose, lake, checkpoint, DRAIN, extra_columns=stamp).awaitTermination()
-
-    run(1)
-    write_files(last_saves.join(loaded_documents, "file_name", "left_semi"), loose.text)
-    _unpack(files.where(~is_early), root)
-    run(2)
-    run(3)
+
+    with defaults(spark, stream_settings(spark)):
+        for run_no in chain(replay, [3]):
+            stamp = {"run_no": F.lit(run_no)}
+            ingest(spark, folders, lake, checkpoint, DRAIN, extra_columns=stamp).awaitTermination()
     return spark.read.schema(f"{PRODUCTS.schema.toDDL()}, run_no int").parquet(lake)
 
 

@@ -34,6 +34,21 @@ def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.predict_categories(examples, _saved_and_reloaded(model))
 
 
+_SPLIT = f"""
+CASE WHEN known IS NULL THEN 'unlabelled'
+     WHEN first_written >= TIMESTAMPTZ '{TEST_FROM}' THEN 'test' ELSE 'train' END AS data_split
+"""
+KNOWN_CATEGORIES_SQL = f"""
+SELECT p_name, known AS known_category, {_SPLIT}
+FROM (
+  SELECT p_name, nullif(lower(trim(p_category, ' ')), '') AS known, count(*) AS n,
+         min(min(written_at)) OVER (PARTITION BY p_name) AS first_written
+  FROM bronze_products WHERE trim(p_name, ' ') <> '' GROUP BY p_name, known
+)
+QUALIFY row_number() OVER (PARTITION BY p_name ORDER BY known IS NULL, n DESC, known) = 1
+"""
+
+
 def predict_missing_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn prices from the older product names, and estimate one for every name."""
     examples = store(names.price_examples(read_lake(spark, data_dir), TEST_FROM)).rows
@@ -41,6 +56,16 @@ def predict_missing_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.predict_prices(examples, _saved_and_reloaded(model))
 
 
+KNOWN_PRICES_SQL = f"""
+SELECT p_name, known AS known_price, {_SPLIT}
+FROM (
+  SELECT p_name, median(p_price) FILTER (isfinite(p_price) AND p_price > 0) AS known,
+         min(written_at) AS first_written
+  FROM bronze_products WHERE trim(p_name, ' ') <> '' GROUP BY p_name
+)
+"""
+
+
 def extract_free_form_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the six fields of every document, learning from labelled ones to read the others."""
     documents = read_documents(spark, feed_folder(data_dir, "text"))

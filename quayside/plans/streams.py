@@ -6,14 +6,27 @@ result also shows that state survives batches and restarts.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from quayside.plans.sql_parts import FIELDS, FILES, LANDED_DAY, PRICED, RECORDS
-from quayside.plans.tables import job_folders, landing, read_lake, run_slice_by_slice
+from quayside.plans.tables import (
+    feed_folder,
+    job_folders,
+    landing,
+    read_lake,
+    stream_settings,
+    table_path,
+)
 from quayside.products import PRODUCTS
+from quayside.session import core_count, defaults
+from quayside.sources.decoding import FEEDS
 from quayside.sources.replay import LandingReplay, Replay
+from quayside.storage.filesystem import FileSystem
 from quayside.storage.versioned import VersionedTable
 from quayside.streaming import monitors
 from quayside.streaming.alerts import alert_on_price_jumps
@@ -22,15 +35,32 @@ from quayside.streaming.enrichment import enrich_from_lake
 from quayside.streaming.ingest import ingest_distinct
 from quayside.streaming.sinks import DRAIN, BatchLake
 
-_SLICES = 3
+_SLICE_BYTES_PER_CORE = 128 * 1024 * 1024
+
+
+def _n_slices(spark: SparkSession, *paths: str) -> int:
+    """Choose two slices or more, so that a batch grows with the cluster and not with the tables."""
+    n_bytes = sum(FileSystem(spark, path).size(path) for path in paths)
+    return max(2, math.ceil(n_bytes / (_SLICE_BYTES_PER_CORE * core_count(spark))))
 
 
 def _replay_feeds(spark: SparkSession, data_dir: str) -> LandingReplay:
-    return LandingReplay(landing(data_dir).files(spark), _SLICES)
+    n_slices = _n_slices(spark, *(feed_folder(data_dir, feed).path for feed in FEEDS))
+    return LandingReplay(landing(data_dir).files(spark), n_slices)
 
 
 def _replay_lake(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
-    return Replay(read_lake(spark, data_dir).select(*columns, "written_at"), "written_at", _SLICES)
+    n_slices = _n_slices(spark, table_path(data_dir, "bronze_products"))
+    return Replay(read_lake(spark, data_dir).select(*columns, "written_at"), "written_at", n_slices)
+
+
+def _run_slice_by_slice(
+    spark: SparkSession, replay: Replay, start: Callable[[], StreamingQuery]
+) -> None:
+    """Restart a job from its checkpoint for each slice of a replay, and let it drain."""
+    with defaults(spark, stream_settings(spark)):
+        for _ in replay:
+            start().awaitTermination()
 
 
 def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +69,7 @@ def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     path, checkpoint = job_folders(spark)
     lake = BatchLake(spark, path)
     job = partial(ingest_distinct, spark, replay.landing, lake, checkpoint, DRAIN)
-    run_slice_by_slice(spark, replay, job)
+    _run_slice_by_slice(spark, replay, job)
     return lake.read()
 
 
@@ -52,7 +82,7 @@ def stream_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     path, checkpoint = job_folders(spark)
     table = VersionedTable(spark, path)
     job = partial(monitors.follow_category_totals, replay.stream(), table, checkpoint, DRAIN)
-    run_slice_by_slice(spark, replay, job)
+    _run_slice_by_slice(spark, replay, job)
     return table.read()
 
 
@@ -70,7 +100,7 @@ def stream_parse_health(spark: SparkSession, data_dir: str) -> DataFrame:
     path, checkpoint = job_folders(spark)
     table = monitors.health_table(spark, path)
     job = partial(monitors.follow_parse_health, spark, replay.landing, table, checkpoint, DRAIN)
-    run_slice_by_slice(spark, replay, job)
+    _run_slice_by_slice(spark, replay, job)
     return table.read()
 
 
@@ -96,7 +126,7 @@ def stream_delivery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     path, checkpoint = job_folders(spark)
     table = VersionedTable(spark, path)
     job = partial(monitors.follow_deliveries, spark, replay.landing, table, checkpoint, DRAIN)
-    run_slice_by_slice(spark, replay, job)
+    _run_slice_by_slice(spark, replay, job)
     return table.read()
 
 
@@ -122,7 +152,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     path, checkpoint = job_folders(spark)
     alerts = BatchLake(spark, path)
     job = partial(alert_on_price_jumps, replay.stream(), alerts, checkpoint, DRAIN)
-    run_slice_by_slice(spark, replay, job)
+    _run_slice_by_slice(spark, replay, job)
     return alerts.read()
 
 
@@ -165,7 +195,7 @@ def stream_cross_feed_match(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = _replay_feeds(spark, data_dir)
     path, checkpoint = job_folders(spark)
     ledger = ConfirmationLedger(spark, path)
-    run_slice_by_slice(spark, replay, partial(ledger.follow, replay.landing, checkpoint, DRAIN))
+    _run_slice_by_slice(spark, replay, partial(ledger.follow, replay.landing, checkpoint, DRAIN))
     return ledger.read()
 
 

@@ -7,15 +7,13 @@ files that were overwritten in place.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from quayside.products import PRODUCTS
-from quayside.session import core_count, defaults
+from quayside.session import core_count
 from quayside.sources.decoding import FEEDS
 from quayside.sources.landing import Folder, Landing, read_files
 from quayside.storage.catalog import LakeDatabase
@@ -73,18 +71,13 @@ def drained(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(lake)
 
 
-def run_slice_by_slice(
-    spark: SparkSession, replay: Iterable[int], start: Callable[[], StreamingQuery]
-) -> None:
-    """Restart a job from its checkpoint for each slice of a replay, and let it drain.
+def stream_settings(spark: SparkSession) -> dict[str, object]:
+    """Return settings for a stateful job that is drained and restarted again and again.
 
-    A stream's shuffles are not resized at run time, so unless the caller has chosen their width
-    it is the number of cores. State is dropped with the next slice, not in a batch of its own.
+    A stream's shuffles are not resized at run time, so their width is the number of cores. State
+    is dropped with the next input, not in a batch of its own.
     """
-    settings = {
+    return {
         "spark.sql.shuffle.partitions": core_count(spark),
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
-    with defaults(spark, settings):
-        for _ in replay:
-            start().awaitTermination()

@@ -7,6 +7,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# For streams whose state grows with their input: it is kept on the executors' disks instead of
+# their heaps, and each batch adds only its changes to the checkpoint.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     name: str = "quayside", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -15,7 +24,12 @@ def build_session(
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
-    base = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    base = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python line of every column doubles the time that a job takes to declare.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return builder.config(map={**base, **(settings or {})}).getOrCreate()
 
 

@@ -58,7 +58,7 @@ def file_content() -> Column:
 
 def csv_lines(text: Column) -> Column:
     """Return the lines of a text that hold more than ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(r"(?<![^\r\n])[ \t\x0B\f]*+[^\r\n]++"), 0)
+    return F.regexp_extract_all(text, F.lit(r"(?<![^\r\n])[ \t\x0B\f]*+[^\r\n]+"), 0)
 
 
 def csv_parser_schema(schema: StructType, options: Options | None = None) -> StructType:

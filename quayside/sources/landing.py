@@ -33,11 +33,14 @@ class Folder:
     """One landing folder at any file-system URI.
 
     ``max_files_per_batch`` makes a stream work off a backlog in steps of so many stored files.
+    ``names_repeat`` is for a packed folder in which an overwritten file appears again. A stream
+    then takes each name once, as it does for loose files, and keeps the names on the executors.
     """
 
     path: str
     packed: bool = False
     max_files_per_batch: int | None = None
+    names_repeat: bool = False
 
     def reader(self, spark: SparkSession, streaming: bool) -> DataFrameReader | DataStreamReader:
         """Return a batch reader, or a stream reader that takes new files of any age."""
@@ -79,7 +82,8 @@ def read_files(spark: SparkSession, folder: Folder | str, *, streaming: bool = F
     reader = folder.reader(spark, streaming)
     if folder.packed:
         path = watchable(spark, folder.path) if streaming else folder.path
-        return reader.schema(FILE_SCHEMA).parquet(path)
+        files = reader.schema(FILE_SCHEMA).parquet(path)
+        return files.dropDuplicates(["file_name"]) if streaming and folder.names_repeat else files
     name, landed_at = _loose_origin()
     return reader.text(folder.path, wholetext=True).select(
         name, landed_at, landed_at.alias("modified_at"), F.col("value").alias("file_text")

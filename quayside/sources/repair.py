@@ -135,27 +135,12 @@ def split_documents(files: DataFrame, spec: RecordSpec, second_line: str) -> Dat
     A further record starts at a line that follows a blank one and precedes one that starts with
     ``second_line``. Each block is parsed alone, so no record takes its neighbour's values.
     """
-    lines, bounds = F.col("lines"), F.col("bounds")
-
-    def is_bound(index: Column) -> Column:
-        starts_record = (
-            F.get(lines, index + 1).startswith(second_line)
-            & is_blank(F.get(lines, index - 1))
-            & ~is_blank(F.get(lines, index))
-        )
-        return (index == 0) | (index == F.size(lines)) | starts_record
-
-    def block(start: Column, index: Column) -> Column:
-        end = F.coalesce(F.get(bounds, index + 1), start)
-        return F.array_join(F.slice(lines, start + 1, end - start), "\n")
-
-    blocks = F.filter(F.transform(bounds, block), lambda text: ~is_blank(text))
-    numbered = (
-        readable(files)
-        .select("file_name", F.split("file_text", "\n").alias("lines"))
-        .withColumn("bounds", F.filter(F.sequence(F.lit(0), F.size(lines)), is_bound))
-        .select("file_name", F.posexplode(blocks).alias("index", "block"))
-    )
+    indent = r"[\p{IsWhite_Space}&&[^\n]]*+"
+    closing_line = rf"{indent}\n{indent}[^\n]++\n{re.escape(second_line)}"
+    block = rf"(?:(?!{closing_line})[^\n]*\n)*+[^\n]*\n?"
+    blocks = F.regexp_extract_all("file_text", F.lit(block), 0)
+    filled = F.filter(blocks, lambda text: ~is_blank(text))
+    numbered = readable(files).select("file_name", F.posexplode(filled).alias("index", "block"))
     return apply_extractors(numbered, spec.extractors, text="block").select(
         "file_name", (F.col("index") + 1).alias("block_no"), *spec.columns
     )

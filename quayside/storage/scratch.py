@@ -8,7 +8,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -59,6 +59,10 @@ class Stored:
     figures: dict[str, Any]
     folder: OwnFolder
 
+    def same_size(self, rows: DataFrame) -> Stored:
+        """Pass the measured size on to rows that only hold other values, without writing them."""
+        return replace(self, rows=rows)
+
 
 def _row_bytes(schema: StructType) -> Column:
     """Estimate a row's size in memory, which compressed files understate many times over."""

@@ -12,6 +12,7 @@ from quayside.functions.values import utc_date
 from quayside.operators.shaping import first_match
 from quayside.products import PRODUCTS
 from quayside.records import RecordSpec
+from quayside.session import LARGE_STATE_SETTINGS, defaults
 from quayside.sources.landing import Folder, Landing, read_files
 from quayside.storage.scratch import work_folder
 from quayside.streaming.sinks import DEFAULT_TRIGGER, BatchLake, for_each_batch, write_lake
@@ -35,13 +36,14 @@ def ingest(
 ) -> StreamingQuery:
     """Append the records of all files, present and future, to a Parquet lake exactly once.
 
-    Nothing is filtered or merged, and no row is shuffled. Files are known by their path, so one
-    that is overwritten later is not read again. ``extra_columns`` may use the record's fields,
+    No record is filtered, merged or shuffled. Files are known by their feed and name, so one
+    that is overwritten later is not loaded again. ``extra_columns`` may use the record's fields,
     ``feed``, ``file_name`` and ``landed_at``.
     """
     extras = (value.alias(name) for name, value in (extra_columns or {}).items())
     records = landing.records(spark, spec, streaming=True).select(*spec.columns, *extras)
-    return write_lake(records, lake, checkpoint, trigger, partition_by)
+    with defaults(spark, LARGE_STATE_SETTINGS):
+        return write_lake(records, lake, checkpoint, trigger, partition_by)
 
 
 def preview(
@@ -127,7 +129,8 @@ def ingest_distinct(
         .where("_is_new")
         .select(utc_date(F.col("window.start")).alias("landed_day"), *spec.columns)
     )
-    return for_each_batch(first_sightings, lake.append, checkpoint, trigger, "update")
+    with defaults(spark, LARGE_STATE_SETTINGS):
+        return for_each_batch(first_sightings, lake.append, checkpoint, trigger, "update")
 
 
 def pack(
