@@ -38,6 +38,9 @@ _DATE_WORD = "<date>"
 _TEXT_FIELDS = ("p_id", "p_name", "p_category")
 _FIELDS = (*_TEXT_FIELDS, "p_price")
 
+# Where words are counted: in whole documents of both kinds, and in the labelled ones' fields.
+_PARTS = ("unlabelled", "labelled", *_FIELDS)
+
 # The number of occurrences that the expectation for an unseen word or pair is worth.
 _SMOOTHING = 2.0
 # No share is taken to be nearer to 0 or 1 than this.
@@ -87,27 +90,36 @@ def has_labels() -> Column:
     return any_of(F.col(name).isNotNull() for name in PRODUCT_COLUMNS if name != "p_id")
 
 
+def _training_texts(documents: DataFrame) -> DataFrame:
+    """Return each ``text`` to learn from, with the place of its kind in ``_PARTS`` as ``part``."""
+    complete = all_of(F.col(name).isNotNull() for name in PRODUCT_COLUMNS)
+    text, price = F.col("file_text"), F.col("p_price").try_cast("long").cast("string")
+    parts = F.when(complete, F.array(F.lit(None), text, *_TEXT_FIELDS, price))
+    parts = parts.when(~has_labels(), F.array(text))
+    parsed = apply_extractors(documents, PRODUCTS.extractors)
+    return parsed.select(F.posexplode(parts).alias("part", "text"))
+
+
 def train_field_model(documents: DataFrame) -> DataFrame:
     """Count each word and pair of words in all documents, and in the fields of the complete ones.
 
     Returns ``kind`` (``word``, ``pair`` or ``shape``), ``feature``, ``n_all`` and a count per
-    field. A shape counts each of its words once, since it stands in for words that are new.
+    field. Of the unlabelled documents only recurring words count, as signs of their layout; a
+    single use or a pair there may just as well belong to a new product. A shape counts each of its
+    words once, since it stands in for words that are new.
     """
-    parsed = apply_extractors(documents, PRODUCTS.extractors)
-    complete = all_of(F.col(name).isNotNull() for name in PRODUCT_COLUMNS)
-    values = [*map(F.col, _TEXT_FIELDS), F.col("p_price").try_cast("long").cast("string")]
-    parts = F.array("file_text", *(F.when(complete, value) for value in values))
-    texts = parsed.where(complete | ~has_labels()).select(F.posexplode(parts).alias("part", "text"))
-
     counters = ("n_all", *_FIELDS)
+    recurrences = F.when(F.col("kind") == "word", F.col("unlabelled") - 1)
+    n_all = F.col("labelled") + F.greatest(recurrences, F.lit(0))
     counts = store(
-        _masked_tokens(texts, "part")
+        _masked_tokens(_training_texts(documents), "part")
         .groupBy("masked_before", "masked")
-        .agg(*(F.count_if(F.col("part") == n).alias(name) for n, name in enumerate(counters)))
+        .agg(*(F.count_if(F.col("part") == n).alias(name) for n, name in enumerate(_PARTS)))
         .withColumns(_features())
-        .unpivot(list(counters), ["word", "pair"], "kind", "feature")
+        .unpivot(list(_PARTS), ["word", "pair"], "kind", "feature")
         .groupBy("kind", "feature")
-        .agg(*(F.sum(name).alias(name) for name in counters))
+        .agg(*(F.sum(name).alias(name) for name in _PARTS))
+        .select("kind", "feature", n_all.alias("n_all"), *_FIELDS)
         .where(F.col("feature").isNotNull() & (F.col("n_all") > 0))
     ).rows
     shapes = (
@@ -150,8 +162,9 @@ def _log_odds(share: Column) -> Column:
 def _with_best_runs(words: DataFrame) -> DataFrame:
     """Add, per text field, the best run that ends at each token: its score, first and last index.
 
-    A run scores the odds of its words and of the pairs within it. With running sums, the best run
-    that ends at a token starts where the sum was lowest. A window holds one document.
+    A run scores the odds of its words and of the pairs within it; a pair speaks for both its words.
+    With running sums, the best run that ends at a token starts where the sum was lowest. A window
+    holds one document.
     """
     so_far = Window.partitionBy("file_name").orderBy("index")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
@@ -159,7 +172,7 @@ def _with_best_runs(words: DataFrame) -> DataFrame:
     for field in _TEXT_FIELDS:
         own, link, total = (F.col(f"{field}_{part}") for part in ("own", "link", "total"))
         odds[f"{field}_own"] = _log_odds(_word_share(field))
-        odds[f"{field}_link"] = _log_odds(_share("pair", field, F.lit(0.5)))
+        odds[f"{field}_link"] = 2 * _log_odds(_share("pair", field, F.lit(0.5)))
         sums[f"{field}_total"] = F.sum(own + link).over(so_far)
         start = F.min(F.struct((total - own).alias("sum"), "index")).over(so_far)
         runs[f"{field}_run"] = F.struct(
