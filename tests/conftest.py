@@ -14,11 +14,12 @@ from tests.awkward import write_awkward_folder, write_empty_folder
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session whose zone is far from UTC, so that any reliance on the zone shows."""
     settings = {
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tests", "local[4]", settings)
