@@ -27,9 +27,12 @@ from quayside.streaming.sinks import DEFAULT_TRIGGER, DRAIN, BatchLake
 Command = Callable[[SparkSession, Namespace], None]
 
 
+def _folder(path: str, options: Namespace, packed: bool = False) -> Folder:
+    return Folder(path, packed, options.max_files_per_batch, decompress=options.decompress)
+
+
 def _landing(options: Namespace) -> Landing:
-    paths = (getattr(options, feed) for feed in FEEDS)
-    return Landing(*(Folder(path, options.packed, options.max_files_per_batch) for path in paths))
+    return Landing(*(_folder(getattr(options, feed), options, options.packed) for feed in FEEDS))
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -67,7 +70,7 @@ def _preview(spark: SparkSession, options: Namespace) -> None:
 
 def _pack(spark: SparkSession, options: Namespace) -> None:
     """Copy a folder of small files into Parquet, one row per file, for faster reading."""
-    folder = Folder(options.folder, max_files_per_batch=options.max_files_per_batch)
+    folder = _folder(options.folder, options)
     pack(spark, folder, options.target, options.checkpoint, options.trigger).awaitTermination()
 
 
@@ -127,11 +130,12 @@ def _feed_options(parser: ArgumentParser) -> None:
     for feed in FEEDS:
         parser.add_argument(f"--{feed}", required=True, help=f"landing folder of the {feed} feed")
     parser.add_argument("--packed", action="store_true", help="the folders were written by pack")
-    _batch_options(parser)
+    _folder_options(parser)
 
 
-def _batch_options(parser: ArgumentParser) -> None:
+def _folder_options(parser: ArgumentParser) -> None:
     parser.add_argument("--max-files-per-batch", type=int, help="work off a backlog in such steps")
+    parser.add_argument("--decompress", action="store_true", help="documents may be like *.gz")
 
 
 def _lake_options(parser: ArgumentParser) -> None:
@@ -185,7 +189,7 @@ def build_parser() -> ArgumentParser:
 
     add("preview", _preview, _feed_options, _trigger_options, _show_options)
 
-    sub = add("pack", _pack, _checkpoint_options, _trigger_options, _batch_options)
+    sub = add("pack", _pack, _checkpoint_options, _trigger_options, _folder_options)
     sub.add_argument("folder", help="landing folder of loose files")
     sub.add_argument("target", help="packed folder to append to")
 

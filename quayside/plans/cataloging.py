@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -63,18 +62,16 @@ GROUP BY ALL
 def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register a lake, and list the columns that the catalog found with their non-null counts."""
     database, _ = _registered_copy(spark, data_dir)
-    listed = database.columns("products")
-    counts = database.table("products").agg(*(F.count(name) for name in listed)).first()
-    return spark.createDataFrame(
-        pa.table(
-            {
-                "column_no": pa.array(range(1, len(listed) + 1), pa.int32()),
-                "column_name": list(listed),
-                "data_type": list(listed.values()),
-                "n_filled": list(counts),
-            }
+    columns = [
+        F.struct(
+            F.lit(number).alias("column_no"),
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            F.count(name).alias("n_filled"),
         )
-    )
+        for number, (name, data_type) in enumerate(database.columns("products").items(), 1)
+    ]
+    return database.table("products").agg(F.array(columns).alias("all")).select(F.inline("all"))
 
 
 CATALOG_REGISTER_SQL = f"""

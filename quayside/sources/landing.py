@@ -23,6 +23,7 @@ from quayside.sources.decoding import FEEDS, Options
 from quayside.storage.filesystem import FileSystem, escape_glob
 
 FILE_SCHEMA = "file_name string, landed_at timestamp, modified_at timestamp, file_text string"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 # By default Spark passes over a new file that is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
@@ -32,15 +33,20 @@ _ANY_AGE = "36500d"
 class Folder:
     """One landing folder at any file-system URI.
 
-    ``max_files_per_batch`` makes a stream work off a backlog in steps of so many stored files.
-    ``names_repeat`` is for a packed folder in which an overwritten file appears again. A stream
-    then takes each name once, as it does for loose files, and keeps the names on the executors.
+    Attributes:
+        packed: The folder holds Parquet files with one row per sent file.
+        max_files_per_batch: A stream works off a backlog in steps of so many stored files.
+        names_repeat: An overwritten file appears again in this packed folder. A stream then takes
+            each name once, as it does for loose files, and keeps the names on the executors.
+        decompress: Whole loose files with names like ``*.gz`` are decompressed, as the JSON and
+            CSV readers always do. This needs a reader that opens files several times more slowly.
     """
 
     path: str
     packed: bool = False
     max_files_per_batch: int | None = None
     names_repeat: bool = False
+    decompress: bool = False
 
     def reader(self, spark: SparkSession, streaming: bool) -> DataFrameReader | DataStreamReader:
         """Return a batch reader, or a stream reader that takes new files of any age."""
@@ -84,10 +90,13 @@ def read_files(spark: SparkSession, folder: Folder | str, *, streaming: bool = F
         path = watchable(spark, folder.path) if streaming else folder.path
         files = reader.schema(FILE_SCHEMA).parquet(path)
         return files.dropDuplicates(["file_name"]) if streaming and folder.names_repeat else files
+    if folder.decompress:
+        files, text = reader.text(folder.path, wholetext=True), F.col("value")
+    else:
+        files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder.path)
+        text = F.col("content").cast("string")
     name, landed_at = _loose_origin()
-    return reader.text(folder.path, wholetext=True).select(
-        name, landed_at, landed_at.alias("modified_at"), F.col("value").alias("file_text")
-    )
+    return files.select(name, landed_at, landed_at.alias("modified_at"), text.alias("file_text"))
 
 
 def read_documents(

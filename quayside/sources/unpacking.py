@@ -45,22 +45,27 @@ def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     files, folder = _open_folder(uri)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     is_local = isinstance(files, arrow_fs.LocalFileSystem)
+    n_written = 0
     for batch in batches:
         for name, content, modified in zip(*(column.to_pylist() for column in batch.columns)):
+            target = f"{folder}/{safe_name(name)}"
+            if files.get_file_info(target).type != arrow_fs.FileType.NotFound:
+                continue
             with files.open_output_stream(draft, compression=None) as stream:
                 stream.write(content)
             if is_local and modified is not None:
                 os.utime(draft, (modified, modified))
-            files.move(draft, f"{folder}/{safe_name(name)}")
-        yield pa.record_batch({"n_files": [batch.num_rows]})
+            files.move(draft, target)
+            n_written += 1
+    yield pa.record_batch({"n_files": [n_written]})
 
 
 def write_files(files: DataFrame, folder: str) -> int:
-    """Write each ``file_text`` under its ``file_name``, on the executors; return their number.
+    """Write each ``file_text`` under its ``file_name``, on the executors; count the new files.
 
     A file is written under a hidden name and then renamed, so a running ingest never sees part of
-    one, and a task that runs twice does no harm. On a mounted file system, a ``modified_at``
-    column becomes the files' time.
+    one. A file that is already there is left as it is, so a task that runs twice does no harm. On
+    a mounted file system, a ``modified_at`` column becomes the files' time.
     """
     system = FileSystem(files.sparkSession, folder)
     system.make_folder(folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from collections import Counter
 from datetime import date
 
@@ -9,13 +10,14 @@ import pytest
 from pyspark.sql.types import StructType
 
 from quayside.products import NAME_LABEL, PRODUCTS
+from quayside.sources.decoding import decode_text
 from quayside.sources.landing import Folder, read_csv, read_documents, read_files, read_json
 from quayside.sources.repair import bind_by_header, split_documents
 from quayside.sources.unpacking import safe_name, write_files
 from quayside.streaming.ingest import pack
 from quayside.streaming.sinks import DRAIN
 from tests.awkward import BOM
-from tests.helpers import bag, document, land_packed
+from tests.helpers import bag, document, land_packed, values
 
 FIELDS = ("k", "v", "d")
 
@@ -46,6 +48,19 @@ def test_documents_are_whole_and_unchanged(spark, land):
     assert bag(read_documents(spark, folder), "file_name", "file_text") == Counter(shown.items())
 
 
+def test_compressed_documents(spark, tmp_path):
+    (tmp_path / "a.txt.gz").write_bytes(gzip.compress(b"one\ntwo"))
+    (tmp_path / "b.txt").write_text("three")
+    documents = read_documents(spark, Folder(str(tmp_path), decompress=True))
+    assert values(documents, "file_text") == ["one\ntwo", "three"]
+
+
+def test_a_document_in_another_encoding_still_gives_its_record(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes(document("Pr1", name="Café noir").encode("latin-1"))
+    records = decode_text(read_documents(spark, str(tmp_path)), PRODUCTS)
+    assert bag(records, "p_name", "p_price") == {("Caf\N{REPLACEMENT CHARACTER} noir", 10.0): 1}
+
+
 def test_json_binds_by_exact_name(spark, land, schema):
     folder = land(
         {
@@ -93,6 +108,7 @@ def test_writing_and_packing_files_is_a_round_trip(spark, tmp_path):
     loose, packed = str(tmp_path / "loose"), str(tmp_path / "packed")
     files = spark.createDataFrame(texts, "file_name string, file_text string")
     assert write_files(files, loose) == 3
+    assert write_files(files.withColumn("file_text", files.file_name), loose) == 0
     for _ in range(2):
         pack(spark, loose, packed, str(tmp_path / "checkpoint"), DRAIN).awaitTermination()
     assert bag(read_files(spark, Folder(packed, packed=True)), *files.columns) == Counter(texts)
