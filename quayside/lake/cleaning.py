@@ -15,13 +15,13 @@ from quayside.storage.scratch import store
 
 
 def usual_spellings(lake: DataFrame, column: str) -> DataFrame:
-    """Map each value of a column to ``usual``: the commonest tidy spelling that equals it in lower
-    case. Ties go to the least spelling. Values are counted first, so each is tidied only once.
+    """Map each value of a column to ``usual``, the commonest of its tidy spellings in any case.
+
+    Ties go to the least spelling. Values are counted first, so each is tidied only once.
     """
     counted = lake.groupBy(column).agg(F.count("*").alias("n_rows"))
-    spellings = store(
-        counted.withColumn("spelling", tidy(F.col(column))).withColumn("folded", F.lower("spelling"))
-    ).rows
+    tidied = counted.withColumn("spelling", tidy(F.col(column)))
+    spellings = store(tidied.withColumn("folded", F.lower("spelling"))).rows
     winners = (
         spellings.groupBy("folded", "spelling")
         .agg((-F.sum("n_rows")).alias("rank"))

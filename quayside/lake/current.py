@@ -62,11 +62,12 @@ def changes_since(lake: DataFrame, moment: datetime) -> DataFrame:
     Both states come from one scan and one aggregation, so the two snapshots are never joined.
     """
     record = F.struct(*_PRECEDENCE)
+    earlier_record = F.when(F.col("seen_at") < moment, record)
     states = (
         lake.where(F.col("p_id").isNotNull())
         .withColumnRenamed("written_at", "seen_at")
         .groupBy("p_id")
-        .agg(F.max(F.when(F.col("seen_at") < moment, record)).alias("old"), F.max(record).alias("new"))
+        .agg(F.max(earlier_record).alias("old"), F.max(record).alias("new"))
     )
     old, new = F.col("old"), F.col("new")
     differing = (F.when(~old[name].eqNullSafe(new[name]), name) for name in _COMPARED)

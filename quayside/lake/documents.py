@@ -18,7 +18,11 @@ class DocumentTable:
     """A stored table of parsed documents, keyed by ``file_name``."""
 
     def __init__(
-        self, spark: SparkSession, path: str, spec: RecordSpec = PRODUCTS, buckets: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: RecordSpec = PRODUCTS,
+        buckets: int | None = None,
     ) -> None:
         self.table = KeyedTable(spark, path, ["file_name"], buckets)
         self._spec = spec
@@ -47,9 +51,9 @@ class DocumentTable:
         """Read the table with each row's ``outcome`` since an earlier version."""
         record, former = F.struct(*self._spec.columns), F.col("former")
         before = self.table.read(earlier).select("file_name", record.alias("former"))
-        outcome = first_match({"inserted": former.isNull(), "updated": record != former}, "unchanged")
+        changes = {"inserted": former.isNull(), "updated": record != former}
         joined = self.read().join(before, "file_name", "left")
-        return joined.withColumn("outcome", outcome).drop("former")
+        return joined.withColumn("outcome", first_match(changes, "unchanged")).drop("former")
 
     def _parse(self, files: DataFrame) -> DataFrame:
         return decode_text(files, self._spec).select("file_name", *self._spec.columns)

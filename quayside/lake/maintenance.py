@@ -16,6 +16,9 @@ from quayside.storage.filesystem import FileSystem, OwnFolder
 from quayside.storage.scratch import store
 from quayside.storage.versioned import VersionedTable
 
+# With spare tasks, the partitions of a small lake seldom have to share one.
+_TASKS_PER_CORE = 3
+
 
 def creation_month() -> Column:
     """Return the partition ``create_month``: ``yyyy-MM``, or ``unknown`` without a date."""
@@ -52,7 +55,7 @@ def compact(
     expected = sizes.figures["in_lake"] or 0
     rows_at_target = expected * target_file_bytes // FileSystem(spark, lake).size(lake)
     rows_per_file = max(rows_at_target, min_rows_per_file)
-    n_tasks = max(math.ceil(expected / rows_per_file), core_count(spark))
+    n_tasks = max(math.ceil(expected / rows_per_file), _TASKS_PER_CORE * core_count(spark))
     task = _task_of_file(name, F.ceil(F.col("_size") / rows_per_file), n_tasks)
 
     # A row's place in the scan spreads even identical rows, and is the same in a repeated task.

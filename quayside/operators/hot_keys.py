@@ -22,6 +22,8 @@ DEFAULT_ROWS_PER_DRAW = 20_000
 MAX_DRAWS = 32_768
 _DRAWS_PER_SHUFFLE_PARTITION = 16
 _DRAWS_OF_A_HOT_KEY = 4
+# Every task hands in its own best draws, so their number must not grow with the cluster.
+_DRAWING_TASKS = 8
 
 IS_HOT = "_is_hot"
 STRETCH = "_stretch"
@@ -37,7 +39,7 @@ def draw_hot_keys(
     draws = (
         rows.select(F.xxhash64(*keys), F.lit(value), F.rand(0).alias("lot"))
         .where(F.col("lot") < 1 / rows_per_draw)
-        .repartition("lot")
+        .repartition(_DRAWING_TASKS, "lot")
         .orderBy("lot")
         .limit(min(_DRAWS_PER_SHUFFLE_PARTITION * partitions, MAX_DRAWS))
     )

@@ -28,6 +28,13 @@ def distinct_keys(table: Stored, keys: Sequence[str]) -> DataFrame:
     return table.rows.select(*keys).distinct().hint("merge")
 
 
+def narrow_down(rows: DataFrame, table: Stored, keys: Sequence[str]) -> DataFrame:
+    """Skip the rows whose key the table lacks, if that needs no shuffle; else keep them all."""
+    if not fits_broadcast(table):
+        return rows
+    return rows.join(distinct_keys(table, keys), list(keys), "left_semi")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame | Stored,

@@ -116,8 +116,8 @@ def valid_products_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return validity.assortment_timeline(read_lake(spark, data_dir))
 
 
-# A product's first days on sale after a day off, and its first days off after a day on sale.
 def _edges(*keys: str) -> str:
+    """Return SQL for each ``day`` on which a product goes on sale (``step`` 1) or off it (-1)."""
     same = " AND ".join(f"a.{key} IS NOT DISTINCT FROM b.{key}" for key in keys)
     return f"""(
     WITH spans AS (SELECT DISTINCT {", ".join(keys)}, p_create_date, p_expiry_date FROM {PERIODS})

@@ -159,10 +159,10 @@ def read_misfiled(files: DataFrame, spec: RecordSpec, text_label: str) -> DataFr
         "csv": text.rlike(f"{opening}(?i:{re.escape(spec.feed_schema[0].name)}),"),
         "text": text.contains(text_label),
     }
-    judged = files.select(feed, "file_name", first_match(signs, feed).alias("real_format"), text)
+    marked = files.select(feed, "file_name", first_match(signs, feed).alias("real_format"), text)
     return unite(
         *(
-            decode(judged.where((feed != real) & (F.col("real_format") == real)), real, spec)
+            decode(marked.where((feed != real) & (F.col("real_format") == real)), real, spec)
             for real in FEEDS
         )
     )

@@ -13,18 +13,20 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.values import whole_division
 from quayside.sources.decoding import FEEDS
 from quayside.sources.landing import Folder, Landing
 from quayside.storage.filesystem import FileSystem, escape_glob
 from quayside.storage.scratch import work_folder
 
 
-def _even_cuts(rows: DataFrame, time: str, slices: int) -> list[Column]:
-    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    if first is None:
-        return []
-    cuts = (first + (last - first) * n // slices for n in range(1, slices))
-    return [F.timestamp_micros(F.lit(cut)) for cut in cuts]
+def _slice_index(rows: DataFrame, time: str, slices: int | Sequence[datetime]) -> Column:
+    """Return the number of slices that come before a row's own."""
+    if not isinstance(slices, int):
+        return sum(((F.col(time) >= cut).cast("int") for cut in slices), F.lit(0))
+    moment = F.unix_micros(time)
+    first, last = (bound or 0 for bound in rows.agg(F.min(moment), F.max(moment)).first())
+    return whole_division(moment - first, (last - first) // slices + 1)
 
 
 class Replay:
@@ -47,10 +49,8 @@ class Replay:
         self._files = FileSystem(self._spark, self._root)
         self._empty = rows.drop(*split_by).limit(0)
         self._watched = f"{escape_glob(self._root)}/released/*"
-        cuts = _even_cuts(rows, time, slices) if isinstance(slices, int) else map(F.lit, slices)
-        passed = [(F.col(time) >= cut).cast("int") for cut in cuts]
-        self._n_slices = len(passed) + 1
-        sliced = rows.withColumn("slice", sum(passed, F.lit(1)))
+        self._n_slices = slices if isinstance(slices, int) else len(slices) + 1
+        sliced = rows.withColumn("slice", _slice_index(rows, time, slices) + 1)
         sliced.write.partitionBy("slice", *split_by).parquet(f"{self._root}/held")
         self._files.make_folder(f"{self._root}/released")
 

@@ -21,9 +21,8 @@ _BUCKET = "key_bucket"
 class KeyedTable:
     """A versioned table that is split into buckets by a hash of its non-null key.
 
-    A merge rewrites only the buckets that hold a changed key. As long as the changed keys fit a
-    broadcast, the other rows of those buckets are copied without a shuffle. The number of buckets
-    is fixed by the first write, and defaults to the cluster's cores.
+    A merge rewrites only the buckets that hold a changed key, and gathers each into few files
+    again. The number of buckets is fixed by the first write, and defaults to the cluster's cores.
     """
 
     def __init__(
@@ -67,11 +66,11 @@ class KeyedTable:
             touched = {str(bucket) for bucket in stored.figures["buckets"]}
             keys = distinct_keys(stored, self._key)
 
-            def change(rows: DataFrame) -> DataFrame:
-                affected = rows.drop(_BUCKET).join(keys, self._key, "left_semi")
-                merged = self._in_buckets(combine(affected, stored.rows))
+            def change(buckets: DataFrame) -> DataFrame:
+                rows = buckets.drop(_BUCKET)
+                merged = combine(rows.join(keys, self._key, "left_semi"), stored.rows)
                 untouched = rows.join(keys, self._key, "left_anti")
-                return untouched.unionByName(merged).select(*rows.columns)
+                return self._in_buckets(untouched.unionByName(merged).select(*rows.columns))
 
             self.versions.rewrite(lambda partition: partition[_BUCKET] in touched, change)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.values import is_finite
-from quayside.operators.joins import distinct_keys
+from quayside.operators.joins import narrow_down
 from quayside.operators.ordered import as_of_join, greatest_per_key
 from quayside.storage.scratch import store, stored_briefly
 from quayside.streaming.sinks import DEFAULT_TRIGGER, BatchLake, for_each_batch
@@ -50,7 +50,7 @@ def enrich_from_lake(
 ) -> StreamingQuery:
     """Append each record of a stream with the columns of ``with_lake_prices``.
 
-    The lake is reduced to its price list once, when the job starts. Each batch then meets only
+    The lake is reduced to its price list once, when the job starts. A small batch then meets only
     the entries of its own products.
     """
     output.resume(checkpoint)
@@ -58,7 +58,7 @@ def enrich_from_lake(
 
     def tag(batch: DataFrame, number: int) -> None:
         with stored_briefly(batch) as arrived:
-            wanted = prices.join(distinct_keys(arrived, ["p_id"]), "p_id", "left_semi")
+            wanted = narrow_down(prices, arrived, ["p_id"])
             output.append(with_lake_prices(arrived.rows, wanted), number)
 
     return for_each_batch(records, tag, checkpoint, trigger)

@@ -98,10 +98,10 @@ def ingest_validated(
         finally:
             batch.unpersist()
 
-    judged = landing.records(spark, spec, streaming=True).select(
+    checked = landing.records(spark, spec, streaming=True).select(
         "feed", "file_name", *spec.columns, first_match(faults, ACCEPTED).alias("verdict")
     )
-    return for_each_batch(judged, route, checkpoint, trigger)
+    return for_each_batch(checked, route, checkpoint, trigger)
 
 
 def ingest_distinct(

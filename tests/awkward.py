@@ -52,7 +52,8 @@ SCHEMAS = {
 _IDS = ["Pr1"] * 8 + ["Pr2", "Pr3", "Pr10", "Pr4", "pR5", " Pr6", "Pr7\n", "Pr", "", "Ü1", None]
 _NAMES = [
     *("Lamp", "lamp ", "Lump", "Lmp", "Lamps", "Lmap", "Lammp", "a", "b", "ab", "", "  ", None),
-    *("Café", f"Cafe{ACUTE}", "Cafe", "Tea 🌿", "Tea 🌱", "Tea \N{FULLWIDTH TILDE}", "A\rB", "A \t B"),
+    *("Café", f"Cafe{ACUTE}", "Cafe", "Tea 🌿", "Tea 🌱", "Tea \N{FULLWIDTH TILDE}"),
+    *("A\rB", "A \t B"),
     *(f"{NBSP}Lamp", "Category: X", "x" * 200, "x" * 199, "x" * 64 + "y" + "x" * 135),
 ]
 _CATEGORIES = ["Home"] * 5 + ["home", " Home", "HOME", "Thé", f"The{ACUTE}", "Toys", "", " ", None]
@@ -80,11 +81,13 @@ _DOCUMENTS = [
     "Pr1\nProduct:  ",
     "Pr1\nProduct:\n\n",
     "Pr1 Costs Rs.-1,250.50 Costs Rs.3 Best From 2021-02-30 to 0000-01-01",
-    "Pr1 Costs Rs. 5, Costs Rs.१२ Best From 2025-6-1 to 2025-06-02 Best From 2025-06-01to2020-13-01",
+    "Pr1 Costs Rs. 5, Costs Rs.१२ "
+    "Best From 2025-6-1 to 2025-06-02 Best From 2025-06-01to2020-13-01",
     "Pr1 Costs Rs." + "9" * 400 + " Best From 0001-01-01 to 1582-10-10",
     "Pr1\nProduct: A\n \nPr2\nProduct: B\nCosts Rs.5\n\r\nPr3\nProduct:\n\nPr4\n Product: D\n",
     f"\n{NBSP}\nPr2\nProduct: B\nCategory:\n \nPr3\nProduct: C\n\n\nProduct: D",
-    "Brand:\n\nNet Wt. (g): n/a Net Wt. (g):\n2.5.1\nNet Wtx (g): 9\nOffer From 2025-02-29 until 2025-03-01",
+    "Brand:\n\nNet Wt. (g): n/a Net Wt. (g):\n2.5.1\nNet Wtx (g): 9\n"
+    "Offer From 2025-02-29 until 2025-03-01",
     "Barcode: x Barcode:  4006381333931\nSize: 1x2 cm Size:1.5 x2x 3inches",
     "Barcode:0000000000001\nSize: 1 x 2 x 3\nBrand:  ",
     f"  Dépôt  :  \r{'k' * 30} : v\n{'k' * 31}: v\n1st: v\n:v\n\tTab: v\nA B:c:d\nA B:\nA  B:",
@@ -102,11 +105,13 @@ _JSON_TEXTS = [
     f'{BOM}{{"p_id": 17, "P_NAME": "x", "p_price": "5", "p_created_date": "123"}}',
     '{"p_id": "", "p_name": " \\u00e9\\n", "p_price": -0.0, "p_expiry_date": "0000-01-01"}',
     '[{"p_price": "x", "p_id": "Pr1"}, {"p_created_date": "2025-02-30", "p_price": 1e3}]',
-    '{"supplier": "x", "p_id": "Pr1", "tags": [{"a": 1}], "a": {"b": {"c": {"d": null}}}, "a.b": 1}',
+    '{"supplier": "x", "p_id": "Pr1", "tags": [{"a": 1}], '
+    '"a": {"b": {"c": {"d": null}}}, "a.b": 1}',
     '{"supplier": {"name": " N", "address": []}, "p_id": "Pr2", "currency": "INR", "ok": true}',
     '[{"supplier": {"address": {"city": "C", "zone": 4}}}, {"supplier": null, "currency": 7}]',
     f'{BOM}\n \r\n{{"p_id": "Pr1"}}\r\n\t\n{{"p_id": "Pr2", "p_price": "x"}} \r\n{{"p_id": "Pr3"\n',
-    '{"p_id": "Pr1"}\n{"p_id": "Pr2"} {}\n{"p_id": "Pr3"},{}\n[{"p_id": "Pr4"}]\n{}] {}\n{"a": "\t"}\n{}',
+    '{"p_id": "Pr1"}\n{"p_id": "Pr2"} {}\n{"p_id": "Pr3"},{}\n'
+    '[{"p_id": "Pr4"}]\n{}] {}\n{"a": "\t"}\n{}',
     "Pr1\nProduct: Lamp",
     f"{HEADER}\nPr1,Lamp",
 ]
@@ -125,7 +130,10 @@ _CSV_TEXTS = [
     "[]",
     "Pr1\nProduct: Lamp",
 ]
-_ODD_FILE_NAMES = ["_hidden", ".hidden", "a b+%20.txt", "é/../x", "a:b", "[x]*", "x._COPYING_", "a.gz"]
+_ODD_FILE_NAMES = [
+    *("_hidden", ".hidden"),
+    *("a b+%20.txt", "é/../x", "a:b", "[x]*", "x._COPYING_", "a.gz"),
+]
 
 
 def write_table(folder: Path, name: str, rows: list[tuple], row_group_size: int = 100) -> None:
@@ -190,7 +198,8 @@ def write_awkward_folder(folder: Path, seed: int = 7) -> None:
     write_table(folder, "json_files", _files(dice, _JSON_TEXTS + objects))
     write_table(folder, "csv_files", _files(dice, _CSV_TEXTS + sheets))
     write_table(folder, "text_rewrites", rewrites + rewrites[:5])
-    write_table(folder, "name_choices", [("Home", "Lamp")] * 3 + [("Home", "Rug"), ("Thé", "A & B")])
+    choices = [("Home", "Lamp")] * 3 + [("Home", "Rug"), ("Thé", "A & B")]
+    write_table(folder, "name_choices", choices)
     write_table(folder, "part", [(1, " bolt ", None, 1.5), (-2, None, "STEEL", None)])
 
 

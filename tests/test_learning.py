@@ -18,7 +18,7 @@ from tests.helpers import NOON
 
 # Layouts that are made up for the test. None has a label, and none occurs in the sample tables.
 LAYOUTS = [
-    "We now stock {p_name} in {p_category}, reference {p_id}, for {p_price:,.0f} rupees "
+    "We now stock {p_name} in {p_category}, article {p_id}, for {p_price:,.0f} rupees "
     "between {p_create_date:%d.%m.%Y} and {p_expiry_date:%d.%m.%Y}.",
     "{p_category}; {p_price:.2f}; {p_name}; {p_id}; {p_create_date}; {p_expiry_date}",
     "Until {p_expiry_date:%B %d, %Y} (since {p_create_date:%b %d, %Y})\n"
