@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import signal
+import threading
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quayside.lake.flow import ingest_and_query
 from quayside.lake.maintenance import compact, creation_month
@@ -42,9 +45,25 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _run_to_end(job: StreamingQuery) -> None:
+    """Wait for a job, and raise its error if it fails. Ctrl-C or SIGTERM stops it cleanly."""
+    told_to_stop = threading.Event()
+    former_handlers = {
+        number: signal.signal(number, lambda *_: told_to_stop.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        while not job.awaitTermination(timeout=1):
+            if told_to_stop.is_set():
+                job.stop()
+    finally:
+        for number, handler in former_handlers.items():
+            signal.signal(number, handler)
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Append the records of three landing folders to a lake, each file exactly once."""
-    ingest(
+    job = ingest(
         spark,
         _landing(options),
         options.lake,
@@ -52,26 +71,28 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
         options.trigger,
         spec=STRICT_PRODUCTS if options.strict else PRODUCTS,
         extra_columns={"written_at": F.current_timestamp()} if options.stamp else None,
-    ).awaitTermination()
+    )
+    _run_to_end(job)
 
 
 def _validate(spark: SparkSession, options: Namespace) -> None:
     """Append sound records to a lake, and faulty ones to a quarantine with the reason."""
     outputs = BatchLake(spark, options.lake), BatchLake(spark, options.quarantine)
-    ingest_validated(
+    job = ingest_validated(
         spark, _landing(options), *outputs, options.checkpoint, product_faults(), options.trigger
-    ).awaitTermination()
+    )
+    _run_to_end(job)
 
 
 def _preview(spark: SparkSession, options: Namespace) -> None:
     """Print the records of three landing folders batch by batch, and write nothing."""
-    preview(spark, _landing(options), options.trigger, n_rows=options.rows).awaitTermination()
+    _run_to_end(preview(spark, _landing(options), options.trigger, n_rows=options.rows))
 
 
 def _pack(spark: SparkSession, options: Namespace) -> None:
     """Copy a folder of small files into Parquet, one row per file, for faster reading."""
     folder = _folder(options.folder, options)
-    pack(spark, folder, options.target, options.checkpoint, options.trigger).awaitTermination()
+    _run_to_end(pack(spark, folder, options.target, options.checkpoint, options.trigger))
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
@@ -213,7 +234,7 @@ def build_parser() -> ArgumentParser:
 
     sub = add("generate", _generate)
     sub.add_argument("vocabulary", help="CSV file with the columns p_category and p_name")
-    sub.add_argument("folder", help="text landing folder")
+    sub.add_argument("folder", help="text landing folder; files that are there already are kept")
     sub.add_argument("--count", type=int, default=100, help="documents to write (%(default)s)")
     sub.add_argument("--seed", type=int, default=0, help="the same seed gives the same documents")
     sub.add_argument(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import pickle
 from collections.abc import Callable
+from functools import partial
 from typing import Any
 
 from pyspark import cloudpickle
@@ -21,7 +22,7 @@ def portable(function: Callable) -> Callable:
     with the helpers and constants it uses from the same module. Other modules that it imports,
     and functions that cannot be copied, must be installed on the workers.
     """
-    module = inspect.getmodule(function)
+    module = inspect.getmodule(function.func if isinstance(function, partial) else function)
     if module is None or module.__name__ in cloudpickle.list_registry_pickle_by_value():
         return function
     cloudpickle.register_pickle_by_value(module)

@@ -49,8 +49,9 @@ def compact(
     files = FileSystem(spark, target)
     if files.exists(target):
         raise FileExistsError(target)
-    rows = spark.read.option("mergeSchema", True).parquet(lake).select("*", partition)
-    name = rows.columns[-1]
+    source = spark.read.option("mergeSchema", True).parquet(lake)
+    (name,) = source.select(partition).columns
+    rows = source.withColumn(name, partition)
     sizes = store(rows.groupBy(name).agg(F.count("*").alias("_size")), in_lake=F.sum("_size"))
     expected = sizes.figures["in_lake"] or 0
     rows_at_target = expected * target_file_bytes // FileSystem(spark, lake).size(lake)

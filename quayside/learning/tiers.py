@@ -21,7 +21,7 @@ def _middle_of_slice(tier: int, n_tiers: int) -> Place:
 
 def _mean_log_price(members: Column) -> Column:
     copies = F.when(members, F.col("copies"))
-    return F.sum(copies * F.log("p_price")) / F.sum(copies)
+    return F.sum(copies * F.col("log_price")) / F.sum(copies)
 
 
 def cluster_prices(lake: DataFrame, n_tiers: int = 3, iterations: int = 10) -> DataFrame:
@@ -31,19 +31,22 @@ def cluster_prices(lake: DataFrame, n_tiers: int = 3, iterations: int = 10) -> D
     values are not all different is left out. The lake is reduced once to its distinct prices;
     an iteration joins them to the centres and shuffles one row per category and task.
     """
+    if n_tiers < 2:
+        raise ValueError("There must be at least two tiers")
     priced = lake.where(F.col("p_category").isNotNull() & is_positive(F.col("p_price")))
-    prices = store(count_values(priced, ["p_category"], "p_price")).rows
+    counts = count_values(priced, ["p_category"], "p_price")
+    prices = store(counts.withColumn("log_price", F.log("p_price"))).rows
     names = {tier: f"centre_{tier}" for tier in range(1, n_tiers + 1)}
     places = {name: _middle_of_slice(tier, n_tiers) for tier, name in names.items()}
     rising = (F.col(names[tier - 1]) < F.col(names[tier]) for tier in names if tier > 1)
     centres = store(
         values_at(prices, ["p_category"], "p_price", places)
-        .where(all_of([F.lit(True), *rising]))
+        .where(all_of(rising))
         .select("p_category", *(F.log(name).alias(name) for name in names.values()))
     )
 
-    distances = {tier: F.abs(F.log("p_price") - F.col(name)) for tier, name in names.items()}
-    shortest = F.array_min(F.array(*distances.values()))
+    distances = {tier: F.abs(F.col("log_price") - F.col(name)) for tier, name in names.items()}
+    shortest = F.least(*distances.values())
     nearest = F.coalesce(*(F.when(d <= shortest + _TIE, tier) for tier, d in distances.items()))
     moved = [
         F.coalesce(_mean_log_price(F.col("tier") == tier), F.max(name)).alias(name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.lake.documents import DocumentTable
+from quayside.lake.loading import append_to_lake
 from quayside.plans.extraction import PARSE_DOCUMENTS_SQL
 from quayside.plans.sql_parts import (
     CONTENT,
@@ -22,13 +23,23 @@ from quayside.plans.sql_parts import (
 )
 from quayside.plans.tables import feed_files, landing, read_table
 from quayside.products import NAME_LABEL, PRODUCTS
-from quayside.sources.repair import bind_by_header, later_json_lines, read_misfiled, split_documents
+from quayside.sources.repair import (
+    bind_by_header,
+    later_json_lines,
+    read_misfiled,
+    read_repaired,
+    split_documents,
+)
 from quayside.storage.scratch import work_folder
 
 
+def _named_texts(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    return feed_files(spark, data_dir, feed).select("file_name", "file_text")
+
+
 def recover_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the records after the first in JSON-lines files, which the ingest drops."""
-    return later_json_lines(feed_files(spark, data_dir, "json"), PRODUCTS)
+    return later_json_lines(_named_texts(spark, data_dir, "json"), PRODUCTS)
 
 
 RECOVER_JSON_LINES_SQL = rf"""
@@ -49,7 +60,7 @@ QUALIFY row_number() OVER in_file > 1 AND first_value(item) OVER in_file IS NOT
 
 def csv_bind_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each CSV file by its own header and separator instead of by position."""
-    return bind_by_header(feed_files(spark, data_dir, "csv"), PRODUCTS)
+    return bind_by_header(_named_texts(spark, data_dir, "csv"), PRODUCTS)
 
 
 CSV_BIND_BY_HEADER_SQL = f"""
@@ -76,7 +87,7 @@ WHERE NOT (has_header AND line = head)
 
 def split_multi_product_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every product in the text files, also where one file holds several."""
-    return split_documents(feed_files(spark, data_dir, "text"), PRODUCTS, NAME_LABEL)
+    return split_documents(_named_texts(spark, data_dir, "text"), PRODUCTS, NAME_LABEL)
 
 
 SPLIT_MULTI_PRODUCT_DOCUMENTS_SQL = f"""
@@ -106,16 +117,17 @@ def reroute_misfiled_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_misfiled(landing(data_dir).files(spark), PRODUCTS, NAME_LABEL)
 
 
-REROUTE_MISFILED_FILES_SQL = rf"""
-WITH misfiled AS (
-  SELECT feed, file_name, file_text,
-         CASE WHEN regexp_matches({CONTENT}, '^{SPACE}*[{{\[]') THEN 'json'
-              WHEN regexp_matches({CONTENT}, '^{SPACE}*[pP]_[iI][dD],') THEN 'csv'
-              WHEN contains(file_text, 'Product:') THEN 'text'
-              ELSE feed END AS real_format
-  FROM {FILES}
-  WHERE {IS_VISIBLE} AND real_format <> feed
-)
+_MARKED_FILES = rf"""(
+SELECT feed, file_name, file_text,
+       CASE WHEN regexp_matches({CONTENT}, '^{SPACE}*[{{\[]') THEN 'json'
+            WHEN regexp_matches({CONTENT}, '^{SPACE}*[pP]_[iI][dD],') THEN 'csv'
+            WHEN contains(file_text, 'Product:') THEN 'text'
+            ELSE feed END AS real_format
+FROM {FILES}
+WHERE {IS_VISIBLE}
+)"""
+REROUTE_MISFILED_FILES_SQL = f"""
+WITH misfiled AS (FROM {_MARKED_FILES} WHERE real_format <> feed)
 SELECT feed, file_name, real_format, 1 AS record_no, {DOCUMENT_FIELDS}
 FROM misfiled WHERE real_format = 'text'
 UNION ALL
@@ -127,6 +139,30 @@ FROM {csv_rows("(FROM misfiled WHERE real_format = 'csv')")}
 """
 
 
+def backfill_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all feeds into a new lake with every repair applied, to save what can be saved."""
+    records = read_repaired(landing(data_dir).files(spark), PRODUCTS, NAME_LABEL)
+    lake = work_folder(spark, "lake")
+    append_to_lake(records, lake)
+    return spark.read.schema(records.schema).parquet(lake)
+
+
+# The three file tables are redefined by real format, with the feed as a part of each name.
+BACKFILL_REPAIRED_SQL = f"""
+WITH marked AS (SELECT * REPLACE (feed || '/' || file_name AS file_name) FROM {_MARKED_FILES})
+SELECT split_part(path, '/', 1) AS feed, path[strpos(path, '/') + 1:] AS file_name, {FIELDS}
+FROM (
+  WITH text_files AS (FROM marked WHERE real_format = 'text'),
+       json_files AS (FROM marked WHERE real_format = 'json'),
+       csv_files AS (FROM marked WHERE real_format = 'csv')
+  SELECT file_name AS path, {FIELDS} FROM ({SPLIT_MULTI_PRODUCT_DOCUMENTS_SQL})
+  UNION ALL SELECT file_name, {JSON_FIELDS} FROM {json_items("json_files")}
+  UNION ALL SELECT file_name, {FIELDS} FROM ({RECOVER_JSON_LINES_SQL})
+  UNION ALL SELECT file_name, {FIELDS} FROM ({CSV_BIND_BY_HEADER_SQL})
+)
+"""
+
+
 def merge_rewritten_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the edits of text files into a table of one record per file, and say what changed."""
     table = DocumentTable(spark, work_folder(spark, "documents"))

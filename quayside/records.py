@@ -9,6 +9,9 @@ from pyspark.sql.types import StructField, StructType
 
 from quayside.operators.shaping import Extractors
 
+# The columns in which the readers say where a record came from.
+_ORIGIN_COLUMNS = {"feed", "file_name", "file_text", "landed_at", "modified_at", "record_no"}
+
 
 @dataclass(frozen=True)
 class RecordSpec:
@@ -28,6 +31,16 @@ class RecordSpec:
     json_options: Mapping[str, str] = field(default_factory=dict)
     csv_options: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        """Refuse a misspelt name now, rather than fill a lake with nulls."""
+        named = set(self.feed_names)
+        for names in self.extractors:
+            named.update([names] if isinstance(names, str) else names)
+        if unknown := named.difference(self.columns):
+            raise ValueError(f"The schema has no columns {sorted(unknown)}")
+        if reserved := _ORIGIN_COLUMNS.intersection([*self.columns, *self.feed_names.values()]):
+            raise ValueError(f"The names {sorted(reserved)} are reserved for a record's origin")
+
     @property
     def columns(self) -> list[str]:
         """The names of the lake's columns."""

@@ -87,12 +87,13 @@ def record_fields(schema: StructType, record: Column | None = None) -> list[Colu
     return fields
 
 
-def _passed_on(files: DataFrame) -> list[str]:
+def passed_on(files: DataFrame) -> list[str]:
+    """Return the columns that a file hands on to its records: all but its text."""
     return [name for name in files.columns if name != "file_text"]
 
 
 def _one_row_per_record(files: DataFrame, records: Column, schema: StructType) -> DataFrame:
-    kept = _passed_on(files)
+    kept = passed_on(files)
     return files.select(*kept, F.posexplode(records).alias("_index", "_record")).select(
         *kept, (F.col("_index") + 1).alias("record_no"), *record_fields(schema, F.col("_record"))
     )
@@ -128,7 +129,7 @@ def decode_csv(files: DataFrame, schema: StructType, options: Options | None = N
 def decode_text(files: DataFrame, spec: RecordSpec) -> DataFrame:
     """Extract one record from each document, with the columns and types of the lake."""
     numbered = readable(files).withColumn("record_no", F.lit(1))
-    kept = [numbered.schema[name] for name in _passed_on(numbered)]
+    kept = [numbered.schema[name] for name in passed_on(numbered)]
     return conform(apply_extractors(numbered, spec.extractors), StructType([*kept, *spec.schema]))
 
 
@@ -142,4 +143,4 @@ def decode(files: DataFrame, file_format: str, spec: RecordSpec) -> DataFrame:
         records = decode_csv(files, spec.feed_schema, spec.csv_options)
     else:
         raise ValueError(f"Unknown format {file_format!r}; expected one of {FEEDS}")
-    return records.toDF(*_passed_on(files), "record_no", *spec.columns)
+    return records.toDF(*passed_on(files), "record_no", *spec.columns)

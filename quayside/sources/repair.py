@@ -1,4 +1,7 @@
-"""Readers for the files that the plain ingest misreads. Each takes one row per file."""
+"""Readers for the files that the plain ingest misreads.
+
+Like the decoders, each takes one row per file, drops ``file_text`` and passes the rest on.
+"""
 
 from __future__ import annotations
 
@@ -18,6 +21,7 @@ from quayside.sources.decoding import (
     decode,
     file_content,
     json_options,
+    passed_on,
     readable,
     record_fields,
 )
@@ -45,7 +49,7 @@ def later_json_lines(files: DataFrame, spec: RecordSpec) -> DataFrame:
     A file counts as such if its first line that is not blank is one complete object. Each later
     line gives a row with its ``line_no``; one that is no complete object is ``broken`` and null.
     """
-    line, index = F.col("line"), F.col("index")
+    origin, line, index = passed_on(files), F.col("line"), F.col("index")
     opening = F.regexp_extract(file_content(), rf"^[{_JSON_SPACE}\n]*+[^\n]*+", 0)
     parsed = F.from_json(
         F.when(~F.col("broken"), line), spec.feed_schema, json_options(spec.json_options)
@@ -58,8 +62,8 @@ def later_json_lines(files: DataFrame, spec: RecordSpec) -> DataFrame:
         .where((index > F.col("first_index")) & (F.btrim(line, F.lit(_JSON_SPACE)) != ""))
         .withColumn("broken", ~_is_one_object(line))
         .withColumn("record", parsed)
-        .select("file_name", index + 1, *record_fields(spec.feed_schema, F.col("record")), "broken")
-        .toDF("file_name", "line_no", *spec.columns, "broken")
+        .select(*origin, index + 1, *record_fields(spec.feed_schema, F.col("record")), "broken")
+        .toDF(*origin, "line_no", *spec.columns, "broken")
     )
 
 
@@ -92,7 +96,7 @@ def bind_by_header(files: DataFrame, spec: RecordSpec) -> DataFrame:
     separator. Repeats of the header are dropped. A file whose first line has no known name has no
     header, and binds by position. Headers are resolved once per file, within its row.
     """
-    header = F.get("lines", 0)
+    origin, header = passed_on(files), F.get("lines", 0)
 
     def cells(line: Column) -> Column:
         return F.when(F.col("semicolons"), csv_cells(line, ";")).otherwise(csv_cells(line, ","))
@@ -107,7 +111,7 @@ def bind_by_header(files: DataFrame, spec: RecordSpec) -> DataFrame:
     by_position = F.sequence(F.lit(1), F.lit(len(places)))
     bound = (
         readable(files)
-        .select("file_name", csv_lines(file_content()).alias("lines"))
+        .select(*origin, csv_lines(file_content()).alias("lines"))
         .withColumn("semicolons", header.contains(";") & ~header.contains(","))
         .withColumn("names", F.transform(cells(header), lambda cell: F.lower(F.trim(cell))))
         .withColumns(
@@ -123,9 +127,9 @@ def bind_by_header(files: DataFrame, spec: RecordSpec) -> DataFrame:
         for n, field in enumerate(spec.schema)
     )
     return (
-        bound.select("file_name", "semicolons", "places", data)
+        bound.select(*origin, "semicolons", "places", data)
         .withColumn("cells", cells(F.col("line")))
-        .select("file_name", (F.col("index") + 1).alias("record_no"), *fields)
+        .select(*origin, (F.col("index") + 1).alias("record_no"), *fields)
     )
 
 
@@ -140,29 +144,48 @@ def split_documents(files: DataFrame, spec: RecordSpec, second_line: str) -> Dat
     block = rf"(?:(?!{closing_line})[^\n]*\n)*+[^\n]*\n?"
     blocks = F.regexp_extract_all("file_text", F.lit(block), 0)
     filled = F.filter(blocks, lambda text: ~is_blank(text))
-    numbered = readable(files).select("file_name", F.posexplode(filled).alias("index", "block"))
+    numbered = readable(files).select("*", F.posexplode(filled).alias("index", "block"))
     return apply_extractors(numbered, spec.extractors, text="block").select(
-        "file_name", (F.col("index") + 1).alias("block_no"), *spec.columns
+        *passed_on(files), (F.col("index") + 1).alias("block_no"), *spec.columns
     )
 
 
-def read_misfiled(files: DataFrame, spec: RecordSpec, text_label: str) -> DataFrame:
-    """Read the files whose content is not in the format of their ``feed``, in their real one.
-
-    JSON is known by its opening bracket, CSV by the first name of its header, and text by
-    ``text_label``. A file that shows none of these is taken to be where it belongs.
-    """
-    text, feed = F.col("file_text"), F.col("feed")
+def _real_format(spec: RecordSpec, text_label: str) -> Column:
+    """Tell a file's format from its content, or take its ``feed`` if nothing shows it."""
+    text = F.col("file_text")
     opening = f"^{BYTE_ORDER_MARK}?{GAP}"
     signs = {
         "json": text.rlike(opening + r"[{\[]"),
         "csv": text.rlike(f"{opening}(?i:{re.escape(spec.feed_schema[0].name)}),"),
         "text": text.contains(text_label),
     }
-    marked = files.select(feed, "file_name", first_match(signs, feed).alias("real_format"), text)
-    return unite(
-        *(
-            decode(marked.where((feed != real) & (F.col("real_format") == real)), real, spec)
-            for real in FEEDS
-        )
+    return first_match(signs, F.col("feed")).alias("real_format")
+
+
+def read_misfiled(files: DataFrame, spec: RecordSpec, text_label: str) -> DataFrame:
+    """Read the files whose content is not in the format of their ``feed``, in their real one.
+
+    JSON is known by its opening bracket, CSV by the first name of its header, and text by
+    ``text_label``. A file that shows none of these is taken to be where it belongs.
+    """
+    marked = files.select("feed", "file_name", _real_format(spec, text_label), "file_text")
+    feed, real_format = F.col("feed"), F.col("real_format")
+    misfiled = {real: marked.where((feed != real) & (real_format == real)) for real in FEEDS}
+    return unite(*(decode(misfiled[real], real, spec) for real in FEEDS))
+
+
+def read_repaired(files: DataFrame, spec: RecordSpec, second_line: str) -> DataFrame:
+    """Return ``feed``, ``file_name`` and the fields of every record, with all repairs applied.
+
+    Each file is read in its real format: documents block by block, JSON with its later lines, and
+    CSV by its own header. ``second_line`` is the label on the second line of a document.
+    """
+    real_format = _real_format(spec, second_line)
+    text, json, csv = (files.where(real_format == real) for real in FEEDS)
+    readings = (
+        split_documents(text, spec, second_line),
+        decode(json, "json", spec),
+        later_json_lines(json, spec),
+        bind_by_header(csv, spec),
     )
+    return unite(*(records.select("feed", "file_name", *spec.columns) for records in readings))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 import re
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,5 +140,6 @@ def test_python_extractors_need_no_module_on_the_workers(spark, tmp_path, monkey
     source = "MARK = '!'\ndef loud(t): return t.upper()\ndef shout(t): return loud(t) + MARK\n"
     (tmp_path / "only_here.py").write_text(source)
     monkeypatch.syspath_prepend(tmp_path)
-    extractor = python_extractor(importlib.import_module("only_here").shout, "string")
-    assert run(spark, extractor, "mug") == ["MUG!"]
+    shout = importlib.import_module("only_here").shout
+    for function in (shout, partial(shout)):
+        assert run(spark, python_extractor(function, "string"), "mug") == ["MUG!"]

@@ -139,6 +139,13 @@ def test_python_extractors_run_in_the_stream(tmp_path, load):
     assert bag(load(landing, spec=spec), "p_id", "p_name") == {("Pr1", "lamp"): 1}
 
 
+def test_a_spec_with_misspelt_or_reserved_names_is_refused():
+    with pytest.raises(ValueError, match="p_nmae"):
+        replace(PRODUCTS, extractors={"p_nmae": PRODUCTS.extractors["p_name"]})
+    with pytest.raises(ValueError, match="reserved"):
+        replace(PRODUCTS, feed_names={"p_name": "file_name"})
+
+
 def test_preview_prints_every_batch_in_full(spark, tmp_path, capsys):
     landing = empty_landing(tmp_path, max_files_per_batch=1)
     names = ["Long lamp " * 30 + "A", "Long lamp " * 30 + "B"]

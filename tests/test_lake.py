@@ -20,7 +20,7 @@ from quayside.plans.tables import feed_files, landing, read_lake, read_table, ta
 from quayside.storage.filesystem import FileSystem
 from quayside.storage.scratch import store
 from tests.comparison import assert_matches_sql
-from tests.helpers import data_files
+from tests.helpers import bag, data_files
 
 WHOLE_LAKE = "FROM bronze_products"
 
@@ -45,6 +45,17 @@ def test_compaction_splits_a_huge_partition_of_identical_rows(spark, tmp_path, e
     assert max(pq.read_metadata(path).num_rows for path in files) < 1200
 
 
+def test_compacting_again_keeps_a_column_that_only_newer_files_have(spark, tmp_path):
+    lake, once, twice = (str(tmp_path / name) for name in ("lake", "once", "twice"))
+    older = spark.range(1).select(F.lit(date(2025, 1, 1)).alias("p_create_date"))
+    for rows in (older, older.withColumn("currency", F.lit("INR"))):
+        rows.write.mode("append").parquet(lake)
+    compact(spark, lake, once, creation_month())
+    compact(spark, once, twice, creation_month())
+    compacted = bag(spark.read.parquet(twice), "create_month", "currency")
+    assert compacted == Counter([("2025-01", None), ("2025-01", "INR")])
+
+
 def test_a_compaction_that_lost_rows_is_not_published(spark, awkward_dir, tmp_path, monkeypatch):
     def lossy(rows, sizes, keys, **_):
         return rows.join(sizes.rows, keys).limit(5)
