@@ -92,8 +92,10 @@ def train_category_model(examples: DataFrame) -> DataFrame:
 def predict_categories(names: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_category`` to rows with distinct names; it is null under an empty model."""
     ranked = F.when(F.col("category").isNotNull(), F.struct(-F.col("votes"), "category"))
+    # Shuffling the names once is cheaper than shuffling their votes for each of the two groupings.
+    words = _words(names.repartition("p_name"))
     return (
-        lookup(_words(names), model, ["word"])
+        lookup(words, model, ["word"], sample_from=_words(names))
         .groupBy(*names.columns, "category")
         .agg(F.round(F.sum("weight"), 9).alias("votes"))
         .groupBy(*names.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.values import all_of, is_positive, whole_division
 from quayside.operators.joins import lookup
 from quayside.operators.quantiles import Place, count_values, values_at
-from quayside.storage.scratch import store
+from quayside.storage.scratch import checkpointed, store
 
 # Distances that differ by no more than this are equal, and the lower tier wins.
 _TIE = 1e-9
@@ -57,7 +57,7 @@ def cluster_prices(lake: DataFrame, n_tiers: int = 3, iterations: int = 10) -> D
         return lookup(prices, centres, ["p_category"], "inner").withColumn("tier", nearest)
 
     for _ in range(iterations - 1):
-        centres = centres.same_size(assign().groupBy("p_category").agg(*moved))
+        centres = centres.same_size(checkpointed(assign().groupBy("p_category").agg(*moved)))
     return (
         assign()
         .groupBy("p_category", "tier")

@@ -11,22 +11,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# What lies outside the wildcard's block is hashed once per block, which keeps long texts cheap.
-_BLOCK = 64
+from quayside.operators.joins import lookup
 
 
-def _patterns(texts: DataFrame) -> DataFrame:
-    """Return each ``pattern`` of each ``text_id``, with wildcards of width 1 and 0."""
-    text, block = F.col("text"), F.col("block")
-    width, offset, place = F.col("width"), F.col("offset"), F.col("place")
-    block_length = _BLOCK - 1 + width
-    offsets = F.sequence(F.lit(0), F.length(text) - width, F.lit(_BLOCK))
-    rest = F.xxhash64(F.left(text, offset), F.substr(text, offset + block_length + 1))
-    pattern = F.xxhash64("rest", F.left(block, place), F.substr(block, place + width + 1))
+def _blocks(texts: DataFrame) -> DataFrame:
+    """Cut each text into blocks that may hold a wildcard of ``width`` 1 or 0.
+
+    ``rest`` is a hash of all that lies outside the ``block``. A block is as long as the square
+    root of its text, which keeps long texts cheap.
+    """
+    text, width, offset = F.col("text"), F.col("width"), F.col("offset")
+    n_fixed = F.length(text) - width
+    step = F.ceil(F.sqrt(n_fixed + 1)).cast("int")
+    block_length = step - 1 + width
+    rest = F.xxhash64(n_fixed, F.left(text, offset), F.substr(text, offset + block_length + 1))
     return (
         texts.withColumn("width", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("offset", F.explode(offsets))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), n_fixed, step)))
         .withColumns({"block": F.substr(text, offset + 1, block_length), "rest": rest})
+        .select("text_id", "width", "block", "rest")
+    )
+
+
+def _patterns(texts: DataFrame) -> DataFrame:
+    """Return each ``pattern`` of each ``text_id``, but none in a block whose rest is unique."""
+    blocks = _blocks(texts)
+    shared = blocks.groupBy("rest").count().where(F.col("count") > 1).select("rest")
+    block, width, place = F.col("block"), F.col("width"), F.col("place")
+    pattern = F.xxhash64("rest", F.left(block, place), F.substr(block, place + width + 1))
+    return (
+        lookup(blocks, shared, ["rest"], "inner")
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(block) - width)))
         .select(pattern.alias("pattern"), "text_id")
     )

@@ -67,25 +67,29 @@ def later_json_lines(files: DataFrame, spec: RecordSpec) -> DataFrame:
     )
 
 
-def csv_cells(line: Column, separator: str = ",") -> Column:
-    """Split a line into all its cells. Double quotes around a whole cell protect separators."""
+def _raw_cells(line: Column, separator: str) -> Column:
     mark = re.escape(separator)
     cell = rf'{mark}("[^"]*+(?:""[^"]*+)*+"(?={mark}|\z)|[^{mark}]*+)'
-    raw = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(cell), 1)
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(cell), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, mark))
 
-    def unquote(text: Column) -> Column:
-        quoted = text.startswith('"') & text.endswith('"') & (F.length(text) > 1)
-        inner = F.substr(text, F.lit(2), F.length(text) - 2)
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
 
-    return F.when(line.contains('"'), F.transform(raw, unquote)).otherwise(F.split(line, mark))
+def _unquote(cell: Column) -> Column:
+    quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) > 1)
+    inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def _typed_cell(cell: Column, field: StructField) -> Column:
-    cell = F.nullif(cell, F.lit(""))
+def csv_cells(line: Column, separator: str = ",") -> Column:
+    """Split a line into all its cells. Double quotes around a whole cell protect separators."""
+    return F.transform(_raw_cells(line, separator), _unquote)
+
+
+def _typed_cell(field: StructField) -> Column:
+    cell = F.col(field.name)
     if isinstance(field.dataType, DateType):
-        return parse_date(cell)
-    return cell.try_cast(field.dataType)
+        return parse_date(cell).alias(field.name)
+    return F.nullif(cell, F.lit("")).try_cast(field.dataType).alias(field.name)
 
 
 def bind_by_header(files: DataFrame, spec: RecordSpec) -> DataFrame:
@@ -99,13 +103,14 @@ def bind_by_header(files: DataFrame, spec: RecordSpec) -> DataFrame:
     origin, header = passed_on(files), F.get("lines", 0)
 
     def cells(line: Column) -> Column:
-        return F.when(F.col("semicolons"), csv_cells(line, ";")).otherwise(csv_cells(line, ","))
+        return F.when(F.col("semicolons"), _raw_cells(line, ";")).otherwise(_raw_cells(line, ","))
 
     def named_place(name: str) -> Column:
         spellings = (name, spec.feed_names.get(name, name))
         found = (F.array_position("names", spelling.lower()) for spelling in spellings)
         return F.least(*(F.nullif(place, F.lit(0)) for place in found)).cast("int")
 
+    names = F.transform(cells(header), lambda cell: F.lower(F.trim(_unquote(cell))))
     places = [named_place(name) for name in spec.columns]
     has_header = any_of(place.isNotNull() for place in places)
     by_position = F.sequence(F.lit(1), F.lit(len(places)))
@@ -113,7 +118,7 @@ def bind_by_header(files: DataFrame, spec: RecordSpec) -> DataFrame:
         readable(files)
         .select(*origin, csv_lines(file_content()).alias("lines"))
         .withColumn("semicolons", header.contains(";") & ~header.contains(","))
-        .withColumn("names", F.transform(cells(header), lambda cell: F.lower(F.trim(cell))))
+        .withColumn("names", names)
         .withColumns(
             {
                 "places": F.when(has_header, F.array(*places)).otherwise(by_position),
@@ -122,14 +127,12 @@ def bind_by_header(files: DataFrame, spec: RecordSpec) -> DataFrame:
         )
     )
     data = F.posexplode(F.array_remove("lines", F.col("header"))).alias("index", "line")
-    fields = (
-        _typed_cell(F.get("cells", F.col("places")[n] - 1), field).alias(field.name)
-        for n, field in enumerate(spec.schema)
-    )
+    picked = {name: F.get("cells", F.col("places")[n] - 1) for n, name in enumerate(spec.columns)}
     return (
         bound.select(*origin, "semicolons", "places", data)
         .withColumn("cells", cells(F.col("line")))
-        .select(*origin, (F.col("index") + 1).alias("record_no"), *fields)
+        .withColumns({name: _unquote(cell) for name, cell in picked.items()})
+        .select(*origin, (F.col("index") + 1).alias("record_no"), *map(_typed_cell, spec.schema))
     )
 
 

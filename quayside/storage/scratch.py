@@ -49,6 +49,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return _new_folder(spark, purpose).path
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of rows that need not be measured, through the shared folder."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(work_folder(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint()
+
+
 @dataclass(frozen=True)
 class Stored:
     """An intermediate result, with figures that were measured while it was written."""

@@ -166,10 +166,12 @@ def one_edit_apart(a: str, b: str) -> bool:
 
 def test_one_edit_pairs(spark):
     texts = {"".join(letters) for n in range(1, 5) for letters in product("ab🌿", repeat=n)}
-    long = "".join(random.Random(7).choices("xyé", k=192))
-    for n in (0, 62, 63, 64, 65, 127, 128, 191, 192):
-        head, tail = long[:n], long[n:]
-        texts |= {head + tail[1:], head + "#" + tail, head + "#" + tail[1:]}
+    dice = random.Random(7)
+    for length in (15, 16, 17, 192):
+        long = "".join(dice.choices("xyé", k=length))
+        for n in range(length + 1):
+            head, tail = long[:n], long[n:]
+            texts |= {head + tail[1:], head + "#" + tail, head + "#" + tail[1:]}
     pairs = one_edit_pairs(spark.createDataFrame([(t,) for t in texts], "name string"), "name")
     assert bag(pairs, "a.name", "b.name") == Counter(
         pair for pair in combinations(sorted(texts), 2) if one_edit_apart(*pair)
