@@ -92,11 +92,15 @@ def passed_on(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "file_text"]
 
 
-def _one_row_per_record(files: DataFrame, records: Column, schema: StructType) -> DataFrame:
+def _numbered(files: DataFrame, items: Column, first: int = 1) -> DataFrame:
+    """Return one row per ``_item`` of each readable file, with ``record_no`` from ``first``."""
     kept = passed_on(files)
-    return files.select(*kept, F.posexplode(records).alias("_index", "_record")).select(
-        *kept, (F.col("_index") + 1).alias("record_no"), *record_fields(schema, F.col("_record"))
-    )
+    exploded = readable(files).select(*kept, F.posexplode(items).alias("_index", "_item"))
+    return exploded.select(*kept, (F.col("_index") + first).alias("record_no"), "_item")
+
+
+def _with_fields(items: DataFrame, schema: StructType) -> DataFrame:
+    return items.select("*", *record_fields(schema, F.col("_item"))).drop("_item")
 
 
 def decode_json(files: DataFrame, schema: StructType, options: Options | None = None) -> DataFrame:
@@ -107,7 +111,7 @@ def decode_json(files: DataFrame, schema: StructType, options: Options | None =
     """
     parsed = F.from_json(file_content(), ArrayType(schema), json_options(options))
     unparsable = F.when(~is_blank(file_content()), F.array(F.lit(None).cast(schema)))
-    return _one_row_per_record(readable(files), F.coalesce(parsed, unparsable), schema)
+    return _with_fields(_numbered(files, F.coalesce(parsed, unparsable)), schema)
 
 
 def decode_csv(files: DataFrame, schema: StructType, options: Options | None = None) -> DataFrame:
@@ -118,12 +122,11 @@ def decode_csv(files: DataFrame, schema: StructType, options: Options | None = N
     options = csv_options(options)
     if options.get("multiline", "").lower() == "true":
         raise ValueError("Cells that span lines can only be read from loose files")
-    lines = csv_lines(file_content())
-    if options.pop("header").lower() == "true":
-        lines = F.filter(lines, lambda _, index: index > 0)
-    cells = csv_parser_schema(schema, options).toDDL()
-    records = F.transform(lines, lambda line: F.from_csv(line, cells, options))
-    return _one_row_per_record(readable(files), records, schema)
+    first = 0 if options.pop("header").lower() == "true" else 1
+    lines = _numbered(files, csv_lines(file_content()), first).where(F.col("record_no") > 0)
+    cells = F.from_csv("_item", csv_parser_schema(schema, options).toDDL(), options)
+    # Behind a generator, the line is not parsed again for each filter that a caller adds.
+    return _with_fields(lines.withColumn("_item", F.explode(F.array(cells))), schema)
 
 
 def decode_text(files: DataFrame, spec: RecordSpec) -> DataFrame:

@@ -29,7 +29,7 @@ def test_decoding_neither_shuffles_nor_leaves_the_jvm(spark, sample_dir, capsys,
 
 
 def test_each_file_is_parsed_once(spark, sample_dir, capsys):
-    plan = plan_of(ingestion.union_sources(spark, sample_dir), capsys)
+    plan = plan_of(ingestion.union_sources(spark, sample_dir).dropna(), capsys)
     assert (plan.count("from_json("), plan.count("from_csv(")) == (1, 1)
 
 
