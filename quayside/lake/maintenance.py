@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -10,28 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.values import month_label
-from quayside.operators.joins import lookup
-from quayside.session import core_count
+from quayside.operators.layout import one_task_per_file
 from quayside.storage.filesystem import FileSystem, OwnFolder
-from quayside.storage.scratch import store
 from quayside.storage.versioned import VersionedTable
 
-# With spare tasks, the partitions of a small lake seldom have to share one.
-_TASKS_PER_CORE = 3
-
 
 def creation_month() -> Column:
     """Return the partition ``create_month``: ``yyyy-MM``, or ``unknown`` without a date."""
     return F.coalesce(month_label(F.col("p_create_date")), F.lit("unknown")).alias("create_month")
 
 
-def _task_of_file(partition: str, n_files: Column, n_tasks: int) -> Column:
-    """Deal a partition's rows to ``n_files`` neighbouring tasks, so that no two files share one."""
-    first_task = F.pmod(F.xxhash64(partition), F.lit(n_tasks))
-    file_no = F.pmod(F.xxhash64("_place"), n_files)
-    return ((first_task + file_no) % n_tasks).cast("int")
-
-
 def compact(
     spark: SparkSession,
     lake: str,
@@ -51,18 +38,9 @@ def compact(
         raise FileExistsError(target)
     source = spark.read.option("mergeSchema", True).parquet(lake)
     (name,) = source.select(partition).columns
-    rows = source.withColumn(name, partition)
-    sizes = store(rows.groupBy(name).agg(F.count("*").alias("_size")), in_lake=F.sum("_size"))
-    expected = sizes.figures["in_lake"] or 0
+    rows, expected = source.withColumn(name, partition), source.count()
     rows_at_target = expected * target_file_bytes // FileSystem(spark, lake).size(lake)
-    rows_per_file = max(rows_at_target, min_rows_per_file)
-    n_tasks = max(math.ceil(expected / rows_per_file), _TASKS_PER_CORE * core_count(spark))
-    task = _task_of_file(name, F.ceil(F.col("_size") / rows_per_file), n_tasks)
-
-    # A row's place in the scan spreads even identical rows, and is the same in a repeated task.
-    numbered = rows.withColumn("_place", F.monotonically_increasing_id())
-    sized = lookup(numbered, sizes, [name], sample_from=rows)
-    planned = sized.repartitionById(n_tasks, task).select(*rows.columns)
+    planned = one_task_per_file(rows, name, max(rows_at_target, min_rows_per_file))
 
     draft = OwnFolder(spark, files.qualify(target).rpartition("/")[0], "_compacting-")
     try:

@@ -13,29 +13,24 @@ from quayside.lake.current import CurrentProducts, changes_since
 from quayside.lake.history import PriceHistory
 from quayside.lake.loading import append_to_lake
 from quayside.lake.maintenance import TieredLake, compact, creation_month, distinct_records
+from quayside.operators.layout import one_task_per_file
 from quayside.plans.ingestion import lake_figures
 from quayside.plans.sql_parts import FIELDS, RECORDS
 from quayside.plans.tables import LAKE_SCHEMA, job_folders, landing, new_database, read_lake
 from quayside.products import PRODUCT_COLUMNS
 from quayside.session import defaults, small_file_settings
-from quayside.storage.filesystem import FileSystem
 from quayside.storage.scratch import work_folder
 from quayside.storage.versioned import VersionedTable
 from quayside.streaming.sinks import DRAIN
 
+_ROWS_PER_DAILY_FILE = 1_000_000
+
 
 def _as_daily_files(rows: DataFrame) -> str:
     """Lay rows out as daily appends leave them: in one folder, with no file spanning two days."""
-    spark = rows.sparkSession
-    days, lake = f"{work_folder(spark, 'days')}/rows", work_folder(spark, "lake")
+    lake = work_folder(rows.sparkSession, "lake")
     dated = rows.withColumn("day", utc_date(F.col("written_at")))
-    dated.hint("rebalance", "day").write.partitionBy("day").parquet(days)
-    files = FileSystem(spark, lake)
-    for number, day in enumerate(files.names(days)):
-        for name in files.names(f"{days}/{day}"):
-            files.rename(f"{days}/{day}/{name}", f"{lake}/{number}-{name}")
-    if not files.names(lake):
-        append_to_lake(rows, lake)
+    append_to_lake(one_task_per_file(dated, "day", _ROWS_PER_DAILY_FILE).drop("day"), lake)
     return lake
 
 

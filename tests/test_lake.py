@@ -57,10 +57,7 @@ def test_compacting_again_keeps_a_column_that_only_newer_files_have(spark, tmp_p
 
 
 def test_a_compaction_that_lost_rows_is_not_published(spark, awkward_dir, tmp_path, monkeypatch):
-    def lossy(rows, sizes, keys, **_):
-        return rows.join(sizes.rows, keys).limit(5)
-
-    monkeypatch.setattr(maintenance, "lookup", lossy)
+    monkeypatch.setattr(maintenance, "one_task_per_file", lambda rows, *_: rows.limit(5))
     lake = table_path(awkward_dir, "bronze_products")
     with pytest.raises(RuntimeError, match="wrote 5 rows"):
         compact(spark, lake, str(tmp_path / "table"), creation_month())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quayside.operators import periods
 from quayside.operators.components import connected_components
 from quayside.operators.joins import lookup
+from quayside.operators.layout import one_task_per_file
 from quayside.operators.one_edit import one_edit_pairs
 from quayside.operators.ordered import as_of_join, greatest_before
 from quayside.operators.quantiles import medians
@@ -103,6 +104,14 @@ def test_no_task_joins_a_whole_hot_key(skewed):
     assert share_of_largest_task(lookup(skewed, table, ["key"])) < 0.15
 
 
+def test_no_file_mixes_groups_or_holds_a_whole_hot_one(skewed):
+    rows = skewed.withColumn("key", F.col("key") % 10)
+    placed = one_task_per_file(rows, "key", 8000).withColumn("task", F.spark_partition_id())
+    files = bag(placed, "task", "key")
+    assert sorted(task for task, _ in files) == list(range(4 + 5))
+    assert files.total() == 64_000 and max(files.values()) < 8500
+
+
 @pytest.fixture(scope="module")
 def offers() -> list[tuple]:
     dice = random.Random(6)
