@@ -102,14 +102,11 @@ GROUP BY wave
 """
 
 
-def _overwritten(documents: DataFrame, rewrites: DataFrame, moment: datetime) -> DataFrame:
-    """Return those of the documents that were saved again, as a look at their folder finds them."""
+def _overwritten(documents: DataFrame, rewrites: DataFrame) -> DataFrame:
+    """Return those of the documents that were saved again, with their last text."""
     last_saves = greatest_per_key(rewrites, ["file_name"], ["rewritten_at", "file_text"])
-    return (
-        last_saves.join(documents.select("feed", "file_name"), "file_name")
-        .withColumnRenamed("rewritten_at", "modified_at")
-        .withColumn("landed_at", F.lit(moment))
-    )
+    edits = last_saves.withColumnRenamed("rewritten_at", "modified_at")
+    return documents.drop("modified_at", "file_text").join(edits, "file_name")
 
 
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +118,11 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     restart = datetime(2025, 6, 16, tzinfo=timezone.utc)
     files = landing(data_dir).files(spark)
     loaded = files.where((F.col("feed") == "text") & (F.col("landed_at") < restart))
-    edited = _overwritten(loaded, read_table(spark, data_dir, "text_rewrites"), restart)
-    replay = LandingReplay(files.unionByName(edited), [restart])
+    edited = _overwritten(loaded, read_table(spark, data_dir, "text_rewrites"))
+    schedule = files.withColumn("due_at", F.col("landed_at")).unionByName(
+        edited.withColumn("due_at", F.lit(restart))
+    )
+    replay = LandingReplay(schedule, [restart], time="due_at")
     folders = replace(replay.landing, text=replace(replay.landing.text, names_repeat=True))
     lake, checkpoint = job_folders(spark)
 

@@ -73,10 +73,12 @@ class Replay:
 
 
 class LandingReplay(Replay):
-    """A replay of the files of all three feeds in the order of ``landed_at``."""
+    """A replay of the files of all three feeds. A job reads them from ``landing``."""
 
-    def __init__(self, files: DataFrame, slices: int | Sequence[datetime]) -> None:
-        super().__init__(files, "landed_at", slices, split_by=["feed"])
+    def __init__(
+        self, files: DataFrame, slices: int | Sequence[datetime], time: str = "landed_at"
+    ) -> None:
+        super().__init__(files, time, slices, split_by=["feed"])
         folders = (Folder(f"{self._watched}/feed={feed}", packed=True) for feed in FEEDS)
         self.landing = Landing(*folders)
 

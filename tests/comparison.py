@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from quayside.plans.listing import named_queries
+
+# The queries whose SQL is not named after them.
+_SQL_NAMES = {
+    "ingest_feeds": "FEED_RECORDS_SQL",
+    "ingest_loose_files": "FEED_RECORDS_SQL",
+    "union_sources": "FEED_RECORDS_SQL",
+    "lake_sql": "LAKE_PRICE_STATISTICS_SQL",
+}
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -54,3 +65,14 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+
+
+def sql_of(name: str) -> str | None:
+    """Return the SQL beside a named query, if it has any."""
+    module = inspect.getmodule(named_queries()[name])
+    return getattr(module, _SQL_NAMES.get(name, f"{name.upper()}_SQL"), None)
+
+
+def check_query(spark: SparkSession, name: str, data_dir: str) -> None:
+    """Run a named query and compare it with its SQL."""
+    assert_matches_sql(named_queries()[name](spark, data_dir), sql_of(name), data_dir)

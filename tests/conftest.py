@@ -15,14 +15,14 @@ from tests.awkward import write_awkward_folder, write_empty_folder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose zone is far from UTC, so that any reliance on the zone shows."""
+    """A session that retries a task once, in a zone far from UTC so that reliance on it shows."""
     settings = {
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tests", "local[4]", settings)
+    session = build_session("tests", "local[4, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -2,23 +2,13 @@
 
 from __future__ import annotations
 
-import inspect
-
 import pytest
 
-from quayside.plans import cataloging, ingestion
 from quayside.plans.listing import named_queries
-from tests.comparison import assert_matches_sql
+from tests.comparison import check_query
 
 QUERIES = named_queries()
 
-OTHERWISE_NAMED_SQL = {
-    "ingest_feeds": ingestion.FEED_RECORDS_SQL,
-    "ingest_loose_files": ingestion.FEED_RECORDS_SQL,
-    "union_sources": ingestion.FEED_RECORDS_SQL,
-    "lake_sql": cataloging.LAKE_PRICE_STATISTICS_SQL,
-}
-
 # Their results are estimates, predictions or random draws, which have tests of their own.
 WITHOUT_SQL = [
     "approx_distinct_products",
@@ -52,30 +42,24 @@ SIZE_DEPENDENT = [
 ]
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    query = QUERIES[name]
-    sql = OTHERWISE_NAMED_SQL.get(name) or getattr(inspect.getmodule(query), f"{name.upper()}_SQL")
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
-
-
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+    check_query(spark, name, sample_dir)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    check_query(spark, name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_hot_keys_without_broadcasts(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
+    check_query(spark, name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(spark, empty_dir, name):
     if name in WITH_SQL:
-        check(spark, name, empty_dir)
+        check_query(spark, name, empty_dir)
     else:
         assert QUERIES[name](spark, empty_dir).collect() == []

@@ -8,8 +8,8 @@ import random
 import pytest
 
 from tests.awkward import ACUTE, BOM, HEADER, NBSP, write_table
+from tests.comparison import check_query
 from tests.helpers import NOON
-from tests.test_queries import check
 
 TEXT_PIECES = [
     *("\n", "\n", "\n", "\n\n", "\r\n", "\r", " ", " ", "\t", NBSP, "\x85", "\x1c", BOM),
@@ -93,4 +93,4 @@ def scrambled_dir(tmp_path_factory) -> str:
     ],
 )
 def test_scrambled_files(spark, scrambled_dir, name):
-    check(spark, name, scrambled_dir)
+    check_query(spark, name, scrambled_dir)
