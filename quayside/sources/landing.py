@@ -24,6 +24,7 @@ from quayside.storage.filesystem import FileSystem, escape_glob
 
 FILE_SCHEMA = "file_name string, landed_at timestamp, modified_at timestamp, file_text string"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_FILE_TIME = "_metadata.file_modification_time"
 
 # By default Spark passes over a new file that is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
@@ -70,19 +71,21 @@ def watchable(spark: SparkSession, path: str) -> str:
     return f"{escape_glob(folder)}{slash}{{{escape_glob(name)}}}"
 
 
-def _loose_origin() -> list[Column]:
-    """Return a loose file's name and time. Spark reports the name percent-encoded."""
+def _loose_origin(streaming: bool) -> list[Column]:
+    """Return a loose file's ``file_name``, which Spark reports percent-encoded, and ``landed_at``.
+
+    A file's own time can be weeks old when it arrives, which a watermark would take for lateness.
+    So for a stream, a file lands with the batch that finds it.
+    """
     encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return [
-        F.url_decode(encoded).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-    ]
+    landed_at = F.current_timestamp() if streaming else F.col(_FILE_TIME)
+    return [F.url_decode(encoded).alias("file_name"), landed_at.alias("landed_at")]
 
 
 def read_files(spark: SparkSession, folder: Folder | str, *, streaming: bool = False) -> DataFrame:
     """Return one row of ``FILE_SCHEMA`` per file, with its text complete and unchanged.
 
-    Of a loose folder, Spark shows no hidden or empty files, and a file has only one time.
+    Of a loose folder, Spark shows no hidden or empty files.
     """
     folder = _as_folder(folder)
     reader = folder.reader(spark, streaming)
@@ -95,8 +98,8 @@ def read_files(spark: SparkSession, folder: Folder | str, *, streaming: bool = F
     else:
         files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder.path)
         text = F.col("content").cast("string")
-    name, landed_at = _loose_origin()
-    return files.select(name, landed_at, landed_at.alias("modified_at"), text.alias("file_text"))
+    modified_at = F.col(_FILE_TIME).alias("modified_at")
+    return files.select(*_loose_origin(streaming), modified_at, text.alias("file_text"))
 
 
 def read_documents(
@@ -121,7 +124,7 @@ def read_json(
         return decoding.decode_json(files, schema, options).drop("modified_at", "record_no")
     reader = folder.reader(spark, streaming).schema(schema).option("multiLine", True)
     records = reader.options(**decoding.json_options(options)).json(folder.path)
-    return records.select(*_loose_origin(), *decoding.record_fields(schema))
+    return records.select(*_loose_origin(streaming), *decoding.record_fields(schema))
 
 
 def read_csv(
@@ -142,7 +145,7 @@ def read_csv(
         return decoding.decode_csv(files, schema, options).drop("modified_at", "record_no")
     reader = folder.reader(spark, streaming).schema(decoding.csv_parser_schema(schema, options))
     records = reader.options(**decoding.csv_options(options)).csv(folder.path)
-    return records.select(*_loose_origin(), *decoding.record_fields(schema))
+    return records.select(*_loose_origin(streaming), *decoding.record_fields(schema))
 
 
 def _unite_feeds(frames: Iterable[DataFrame]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -11,13 +13,14 @@ from quayside.plans import streams, upkeep
 from quayside.plans.tables import landing, read_lake, stream_settings
 from quayside.products import PRODUCTS
 from quayside.session import defaults
+from quayside.sources.landing import Folder
 from quayside.sources.replay import LandingReplay, Replay
 from quayside.storage.versioned import VersionedTable
 from quayside.streaming import monitors
 from quayside.streaming.alerts import alert_on_price_jumps
 from quayside.streaming.confirmation import ConfirmationLedger
 from quayside.streaming.enrichment import enrich_from_lake
-from quayside.streaming.ingest import ingest_distinct
+from quayside.streaming.ingest import ingest_distinct, pack
 from quayside.streaming.sinks import DRAIN, BatchLake
 from tests.awkward import HEADER
 from tests.comparison import assert_matches_sql
@@ -155,3 +158,18 @@ def test_records_that_can_no_longer_match_are_forgotten(spark, tmp_path, output,
         ledger.follow(folders, checkpoint, DRAIN).awaitTermination()
         assert values(ledger.open.read(), "p_id") == [f"Pr{day}"] * 3
     assert values(ledger.read().where("confirmed_at = landed_at"), "p_id") == ["Pr0", "Pr2"]
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_a_file_with_an_old_time_is_not_too_late(spark, tmp_path, output, checkpoint, packed):
+    loose, distinct = empty_landing(tmp_path), BatchLake(spark, output)
+    text = Folder(str(tmp_path / "packed"), packed=True) if packed else loose.text
+    for p_id, modified in {"Pr1": NOON, "Pr2": NOON - timedelta(days=30)}.items():
+        for feed, content in {"text": p_id, "json": "{}", "csv": f"{HEADER}\n,"}.items():
+            (tmp_path / feed / p_id).write_text(content)
+            os.utime(tmp_path / feed / p_id, (modified.timestamp(),) * 2)
+        if packed:
+            pack(spark, loose.text, text.path, f"{checkpoint}-packing", DRAIN).awaitTermination()
+        folders = replace(loose, text=text)
+        ingest_distinct(spark, folders, distinct, checkpoint, DRAIN).awaitTermination()
+    assert values(distinct.read().dropna(subset="p_id"), "p_id") == ["Pr1", "Pr2"]
