@@ -7,15 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from quayside.functions.values import finite
-from quayside.operators.shaping import quote
+from quayside.operators.shaping import quote, unite
+
+# Grouping sets copy each row once per column, so a wide table is profiled in several scans.
+_COLUMNS_PER_SCAN = 16
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """Return one row per column: nulls, distinct values, the commonest value's count, and range.
 
-    One scan counts the values of all columns, each in its own type, as grouping sets. The range
-    of a numeric column covers its finite values; that of any other is given as text.
+    The range of a numeric column covers its finite values; that of any other is given as text.
     """
+    names = [quote(name) for name in table.columns]
+    starts = range(0, len(names), _COLUMNS_PER_SCAN)
+    return unite(*(_profile(table.select(names[n : n + _COLUMNS_PER_SCAN])) for n in starts))
+
+
+def _profile(table: DataFrame) -> DataFrame:
+    """Count the values of all columns in one scan, each in its own type, as grouping sets."""
     columns = [F.col(quote(name)) for name in table.columns]
     counts = table.groupingSets([[column] for column in columns], *columns).agg(
         F.count("*").alias("_copies"), (F.grouping(columns[0]) == 0).alias("_is_first_set")

@@ -42,6 +42,7 @@ class LakeDatabase:
 
         No row is copied, and dropping the table leaves the files. Registering again is harmless:
         it points the table at ``lake`` and adds the columns that newer files have brought.
+        Partitions are not entered in the catalog; Spark finds and prunes them by their folders.
         """
         found = discover_schema(self.spark, lake)
         if self.spark.catalog.tableExists(self.qualified(table)):
@@ -55,9 +56,6 @@ class LakeDatabase:
 
     def refresh(self, table: str) -> None:
         """Make the files and partitions that were added since the last query visible."""
-        described = self.spark.sql(f"DESCRIBE TABLE {self.qualified(table)}").collect()
-        if any(line.col_name == "# Partition Information" for line in described):
-            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(table)} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(self.qualified(table))
 
     def columns(self, table: str) -> dict[str, str]:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside import DRAIN, LakeDatabase, ingest
+from quayside.audits.columns import profile_columns
 from quayside.lake.loading import append_to_lake
 from quayside.plans.tables import new_database
 from quayside.storage.catalog import SchemaConflict
@@ -83,6 +84,27 @@ def test_new_partitions_become_visible(spark, tmp_path, database):
         assert database.sql("SELECT max(day) FROM daily").first()[0] == day
 
 
+def test_a_partitioned_table_can_move_to_another_lake(spark, tmp_path, database):
+    for number in (1, 2):
+        lake = str(tmp_path / f"compacted-{number}")
+        rows = spark.range(number, number + 1).withColumn("day", F.lit(1))
+        rows.write.partitionBy("day").parquet(lake)
+        database.register("daily", lake)
+        assert values(database.table("daily"), "id") == [number]
+
+
+def test_a_table_that_stays_in_place_is_not_dropped(lake, database):
+    database.sql("ALTER TABLE things SET TBLPROPERTIES (team = 'pricing')")
+    database.register("things", lake + "/")
+    assert database.sql("SHOW TBLPROPERTIES things (team)").first().value == "pricing"
+
+
+def test_a_wide_table_is_profiled_whole(spark):
+    wide = spark.range(100).select(*((F.col("id") % n).alias(f"mod.{n}") for n in range(1, 71)))
+    profile = bag(profile_columns(wide), "column_name", "n_rows", "n_distinct", "max_number")
+    assert profile == {(f"mod.{n}", 100, n, n - 1): 1 for n in range(1, 71)}
+
+
 def test_views_can_stand_beside_the_tables(lake, database):
     database.sql("CREATE VIEW odd AS SELECT id FROM things WHERE id = 1")
     assert values(database.sql("SELECT id FROM odd"), "id") == [1]
