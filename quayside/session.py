@@ -27,6 +27,8 @@ def build_session(
     base = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Spark's default type for instants has no statistics by which a scan could skip files.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Recording the Python line of every column doubles the time that a job takes to declare.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -13,6 +13,7 @@ import pytest
 from quayside.plans import reporting
 from quayside.plans.tables import read_lake, table_path
 from quayside.reports.sketches import estimate_distinct_ids, id_sketches
+from quayside.session import defaults
 from tests.awkward import write_table
 from tests.helpers import NOON, bag
 
@@ -33,8 +34,10 @@ def crowded_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(params=["awkward_dir", "sample_dir", "crowded_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+def data_dir(request, spark):
+    """Each data folder, read in small splits so that several tasks' sketches are merged."""
+    with defaults(spark, {"spark.sql.files.maxPartitionBytes": "128k"}):
+        yield request.getfixturevalue(request.param)
 
 
 @pytest.fixture
