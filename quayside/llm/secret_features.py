@@ -8,19 +8,21 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The end of Base64, as opposed to the sign of an assignment.
+_PADDING = r"""(?:==?(?!["']?[\w=]))?"""
 # The search is generous on purpose. Every branch starts at a boundary and reads up to the next,
 # so it takes linear time on any text.
 CANDIDATE = "|".join(
     (
         # A private key in PEM form.
-        r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----(?s:[^-]*+(?:-(?!----)[^-]*+){0,16})"
+        r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[^-]*+(?:-(?!----)[^-]*+)*+"
         r"-----END [A-Z ]{0,24}PRIVATE KEY-----",
         # The password in a URL.
         r"""(?<=:)[^\s:@/"']{6,}+(?=@[\w-]++[.:/])""",
         # Any value that is assigned to a name.
-        r"""(?<=[=:] ?["']?)(?!//)[^\s"'=:&]{5,}[^\s"'=:&.,;)](?:==?(?![\w"']))?""",
+        r"""(?<=[=:] ?["']?)(?!//)[^\s"'=:&]{5,}[^\s"'=:&.,;)]""" + _PADDING,
         # Any long token with a digit.
-        r"""(?<![\w+/.~-])(?=[A-Za-z_+/.~-]*+\d)[\w+/.~-]{7,}[\w+/~-](?:==?(?![\w"']))?""",
+        r"(?<![\w+/.~-])(?=[A-Za-z_+/.~-]*+\d)[\w+/.~-]{7,}[\w+/~-]" + _PADDING,
     )
 )
 CONTEXT_CHARACTERS = 48

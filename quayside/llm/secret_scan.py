@@ -32,13 +32,15 @@ class SecretScanner:
         """
         text, n_values = F.col("document.text"), F.size("values")
         sides = F.arrays_zip(
+            F.slice(F.array_prepend("values", ""), 1, n_values).alias("previous"),
+            F.slice("gaps", 1, n_values).alias("gap"),
             F.col("values").alias("value"),
-            F.slice("gaps", 1, n_values).alias("before"),
             F.slice("gaps", 2, n_values).alias("after"),
         )
 
         def describe(side: Column) -> Column:
-            return features(side.value, side.before, side.after, F.col("path"), self.dictionary)
+            before = F.concat(side.previous, side.gap)
+            return features(side.value, before, side.after, F.col("path"), self.dictionary)
 
         return (
             docs.select(F.struct("*").alias("document"), F.lit(path).cast("string").alias("path"))
