@@ -102,7 +102,7 @@ class _Exchange:
         return pa.table({"message": inbox["message"], "bitmap": bitmaps})
 
 
-def _screen(docs: DataFrame, false_alarm_rate: float, fingerprints_per_owner: int) -> DataFrame:
+def screen(docs: DataFrame, false_alarm_rate: float, fingerprints_per_owner: int) -> DataFrame:
     """Return each row's ``row_key``, its ``digest``, and whether it is a ``suspect``."""
     n_docs = max(docs.count(), 1)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -157,7 +157,7 @@ def exact_duplicates(
     ``false_alarm_rate`` is the share of unique texts that are verified needlessly, and
     ``fingerprints_per_owner`` bounds an owner's memory. Neither affects the result.
     """
-    screened = _screen(docs, false_alarm_rate, fingerprints_per_owner)
+    screened = screen(docs, false_alarm_rate, fingerprints_per_owner)
     unique = screened.where(~F.col("suspect")).select(
         "row_key",
         F.col("row_key").alias("keeper"),
@@ -178,6 +178,6 @@ def drop_exact_duplicates(
     docs: DataFrame, false_alarm_rate: float = 1 / 1024, fingerprints_per_owner: int = 1 << 21
 ) -> DataFrame:
     """Keep, with all its columns, exactly one row of each group of ``exact_duplicates``."""
-    verified = _verify(docs, _screen(docs, false_alarm_rate, fingerprints_per_owner))
+    verified = _verify(docs, screen(docs, false_alarm_rate, fingerprints_per_owner))
     stays = F.col("row_key") == F.col("keeper")
     return one_per_group(docs, verified.where("group_size > 1").withColumn("stays", stays))

@@ -118,7 +118,7 @@ def _masks(stride: int, radius: int) -> list[int]:
     return np.unique(np.packbits(chosen, axis=1, bitorder="little").view(np.int64)).tolist()
 
 
-def _buckets(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFrame:
+def buckets(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFrame:
     """Copy each fingerprint into its buckets: a ``mask`` and the bits ``shared`` under it."""
     bucket = ["mask", "shared"]
     entries = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
@@ -150,7 +150,7 @@ def hamming_links(fingerprints: DataFrame, radius: int, bucket_size: int = 4096)
         return (_spanning_links(*run, radius) for run in _whole_buckets(batches))
 
     return (
-        _buckets(fingerprints, radius, bucket_size)
+        buckets(fingerprints, radius, bucket_size)
         .repartition("mask", "shared")
         .sortWithinPartitions("mask", "shared", "fingerprint")
         .mapInArrow(link, "node long, other long")
