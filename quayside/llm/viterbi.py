@@ -12,6 +12,7 @@ stay apart if they were merged on their own. So for such a model, all other step
 from __future__ import annotations
 
 import math
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +21,10 @@ from quayside.llm.arrays import find
 from quayside.llm.piece_model import MULTIPLIER, PieceModel
 
 _MEMO_BITS = 21
+# A step over arrays costs as much as this many steps over single values. That matters only for
+# freak words, such as a million equal letters, which have no others of their length to share it.
+_FEWEST_WORDS = 16
+_FREAK_LENGTH = 1024
 
 
 class _MergeRule:
@@ -31,7 +36,8 @@ class _MergeRule:
         # A slot holds twice the number of a pair, plus one if the pair is allowed.
         self._memo = np.full(1 << _MEMO_BITS, -1)
 
-    def _stay_apart(self, pair: int) -> bool:
+    def stay_apart(self, pair: int) -> bool:
+        """Merge the characters of two pieces, given as one number, and see if both come back."""
         left, right = (self._pieces[piece] for piece in divmod(pair, len(self._pieces)))
         symbols = list(left + right)
         while len(symbols) > 1:
@@ -50,7 +56,7 @@ class _MergeRule:
         missed = np.flatnonzero(entries >> 1 != pairs)
         if len(missed):
             new, places = np.unique(pairs[missed], return_inverse=True)
-            entries[missed] = (2 * new + list(map(self._stay_apart, new.tolist())))[places]
+            entries[missed] = (2 * new + list(map(self.stay_apart, new.tolist())))[places]
             self._memo[slots[missed]] = entries[missed]
         return entries & 1 == 1
 
@@ -101,9 +107,28 @@ class Segmenter:
             rows, widths, hashes = rows[begun], widths[begun], hashes[begun]
         return last_ids, last_widths
 
+    def _forward_alone(self, points: np.ndarray) -> tuple[list[int], list[int]]:
+        """Do what ``_forward`` does, for one word."""
+        model, word = self._model, points.tobytes().decode("utf-32-le")
+        known, scores = {piece: n for n, piece in enumerate(model.pieces)}, model.scores.tolist()
+        allows = cache(self._rule.stay_apart) if self._rule else lambda _: True
+        totals, last_ids, last_widths = [0.0], [model.unknown], [0]
+        for end in range(1, len(word) + 1):
+            best = (-math.inf, 1, model.unknown)
+            for start in range(max(end - model.longest, 0), end):
+                piece = known.get(word[start:end], model.unknown if start == end - 1 else None)
+                if piece is not None and allows(last_ids[start] * len(scores) + piece):
+                    best = max(best, (totals[start] + scores[piece], end - start, piece))
+            for column, value in zip((totals, last_widths, last_ids), best):
+                column.append(value)
+        return last_ids, last_widths
+
     def segment(self, words: np.ndarray) -> np.ndarray:
         """Given a column of code points per word, return the id that starts at each, or -1."""
-        last_ids, last_widths = self._forward(words)
+        if len(words) >= _FREAK_LENGTH and words.shape[1] < _FEWEST_WORDS:
+            last_ids, last_widths = np.stack(list(map(self._forward_alone, words.T)), axis=-1)
+        else:
+            last_ids, last_widths = self._forward(words)
         starting = np.full(words.shape, -1, np.int32)
         rows, ends = np.arange(words.shape[1]), np.full(words.shape[1], len(words))
         while len(rows):

@@ -46,6 +46,7 @@ def unigram_model(scores: dict[str, float]) -> bytes:
 def test_bpe_ids_equal_the_models_own(spark, processor, codec):
     pieces = [processor.id_to_piece(n).replace("▁", " ") for n in range(259, 32_000)]
     texts = [*ODD_TEXTS, *scrambles(pieces, 500), *scrambles("aab  -=.\n▁\U00013000", 500)]
+    texts += ["".join(scrambles("aeinrst", 200)), "a" * 300_000]
     expected = processor.encode([text or "" for text in texts])
     assert each(spark, texts, codec.encode("text")) == expected
 
@@ -55,7 +56,7 @@ def test_unigram_ids_equal_the_models_own(spark, tmp_path):
     longer = ["".join(letters) for n in (2, 3, 4) for letters in product("▁abé", repeat=n)]
     scores = {piece: -dice.randint(4, 40) / 4 for piece in [*"▁abé", *dice.sample(longer, 90)]}
     (tmp_path / "model").write_bytes(unigram_model(scores))
-    texts = scrambles([*"aabbé ", "a?b"], 500)
+    texts = scrambles([*"aabbé ", "a?b"], 500) + ["".join(scrambles("abé", 200))]
     expected = SentencePieceProcessor(model_file=f"{tmp_path}/model").encode(texts)
     assert each(spark, texts, PieceCodec(f"{tmp_path}/model").encode("text")) == expected
 
