@@ -4,19 +4,33 @@ No layout is built in. The labelled documents teach what each field looks like:
 and every pair of neighbouring words, the model holds the share of its occurrences that lie inside
 each field. Words that fill the unlabelled layouts, such as "please" or "INR", occur in no field
 and so mark where fields end. A field is then the run of words with the best odds.
+Prices and dates all look alike, so they are told apart by the words next to them.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.extractors import NumberFormat
-from quayside.functions.text import strip
+from quayside.functions.extractors import GROUPED_NUMBER
+from quayside.functions.text import GAP, capture, strip
 from quayside.functions.values import all_of, any_of, calendar_date
 from quayside.operators.joins import lookup
-from quayside.operators.shaping import apply_extractors
-from quayside.products import PRODUCT_COLUMNS, PRODUCTS
+from quayside.operators.shaping import apply_extractors, first_match
+from quayside.products import (
+    CATEGORY_LABEL,
+    ID_PREFIX,
+    NAME_LABEL,
+    PRICE_LABEL,
+    PRODUCT_COLUMNS,
+    PRODUCTS,
+    VALIDITY_COLUMNS,
+    VALIDITY_LABEL,
+    extract_id,
+    extract_validity,
+)
 from quayside.storage.scratch import store
 
 _MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]*"
@@ -32,7 +46,6 @@ _DATE_STYLES = {
 _DATE = "|".join(_DATE_STYLES.values())
 _NUMBER = r"[0-9]++(?:,[0-9]{2,3}(?![0-9]))*+(?:\.[0-9]++)?(?![\p{L}\p{N}])"
 _TOKEN = rf"(?U)[^\S\n]*+((?=[0-9A-Z])(?:{_DATE}|{_NUMBER})|\w+|\S|\n|\z)"
-_PRICE_FORMAT = NumberFormat(group_separator=",", decimal_point=".")
 _DATE_WORD = "<date>"
 
 _TEXT_FIELDS = ("p_id", "p_name", "p_category")
@@ -45,8 +58,20 @@ _PARTS = ("unlabelled", "labelled", *_FIELDS)
 _SMOOTHING = 2.0
 # No share is taken to be nearer to 0 or 1 than this.
 _DOUBT = 0.001
-# A number with a smaller share in prices, such as a barcode, is no candidate for the price.
-_LEAST_PRICE_SHARE = 0.002
+
+# Words that stand next to a price, before a first day, and before a last day.
+_PRICE_CUES = "rs|inr|₹|rupees|price|costs?"
+_START_CUES = "from|since|between|start(?:s|ing)?|created"
+_END_CUES = "to|and|until|till|through|before|by|ends?|expir(?:es|y|ing)"
+
+# The labels in any case, with a value on the same line.
+_REST_OF_LINE = r"[^\S\n]*+([^\n]*\S)"
+_LENIENT_LABELS = {
+    "p_name": f"(?iU){re.escape(NAME_LABEL)}{_REST_OF_LINE}",
+    "p_category": f"(?iU){re.escape(CATEGORY_LABEL)}{_REST_OF_LINE}",
+    "p_price": f"(?i){GAP.join(map(re.escape, PRICE_LABEL))}{GAP}({GROUPED_NUMBER.pattern})",
+}
+_ID_ANYWHERE = f"(?<![A-Za-z0-9])({ID_PREFIX}[0-9]+)"
 
 
 def _word(masked: Column) -> Column:
@@ -100,13 +125,35 @@ def _training_texts(documents: DataFrame) -> DataFrame:
     return parsed.select(F.posexplode(parts).alias("part", "text"))
 
 
+def _lines(documents: DataFrame, *kept: str) -> DataFrame:
+    """Return each ``line`` of ``file_text``, its ``line_no``, and its first word as ``feature``."""
+    lines = F.posexplode(F.split("file_text", "\n")).alias("line_no", "line")
+    opening = F.lower(capture(F.col("line"), r"^\P{L}*+(\p{L}+)"))
+    return documents.select(*kept, lines).withColumn("feature", opening)
+
+
+def _foreign_labels(documents: DataFrame) -> DataFrame:
+    """Count the words that open the further lines of documents in which every label is present."""
+    own = [NAME_LABEL, CATEGORY_LABEL, PRICE_LABEL[0], VALIDITY_LABEL]
+    complete = documents.where(all_of(F.col("file_text").contains(label) for label in own))
+    own_words = [re.match("[a-z]+", label.lower())[0] for label in (ID_PREFIX, *own)]
+    is_own = F.col("feature").isin(own_words) | F.col("feature").rlike(f"^(?:{_PRICE_CUES})$")
+    return (
+        _lines(complete)
+        .where((F.col("line_no") > 0) & ~is_own)
+        .groupBy(F.lit("label").alias("kind"), "feature")
+        .agg(F.count("*").alias("n_all"))
+    )
+
+
 def train_field_model(documents: DataFrame) -> DataFrame:
     """Count each word and pair of words in all documents, and in the fields of the complete ones.
 
     Returns ``kind`` (``word``, ``pair`` or ``shape``), ``feature``, ``n_all`` and a count per
     field. Of the unlabelled documents only recurring words count, as signs of their layout; a
     single use or a pair there may just as well belong to a new product. A shape counts each of its
-    words once, since it stands in for words that are new.
+    words once, since it stands in for words that are new. Rows of the kind ``label`` name the
+    lines, such as a barcode's or an offer's, that hold none of the fields.
     """
     counters = ("n_all", *_FIELDS)
     recurrences = F.when(F.col("kind") == "word", F.col("unlabelled") - 1)
@@ -127,7 +174,8 @@ def train_field_model(documents: DataFrame) -> DataFrame:
         .groupBy(F.lit("shape").alias("kind"), _shape(F.col("feature")).alias("feature"))
         .agg(*(F.sum(F.col(name) / F.col("n_all")).alias(name) for name in counters))
     )
-    return shapes.unionByName(counts)
+    labels = _foreign_labels(documents)
+    return shapes.unionByName(counts).unionByName(labels, allowMissingColumns=True)
 
 
 def _with_counts(words: DataFrame, model: DataFrame) -> DataFrame:
@@ -180,8 +228,8 @@ def _with_best_runs(words: DataFrame) -> DataFrame:
             start["index"].alias("first"),
             F.col("index").alias("last"),
         )
-    scored = words.withColumns({**odds, "price_share": _word_share("p_price")})
-    narrow = scored.select("file_name", "index", "token", "word", "price_share", *odds)
+    odds |= {"price_share": _word_share("p_price"), "was_price": F.col("word_counts.p_price") > 0}
+    narrow = words.withColumns(odds).select("file_name", "index", "token", "word", *odds)
     return narrow.withColumns(sums).withColumns(runs)
 
 
@@ -194,52 +242,108 @@ def _parse_date(token: Column) -> Column:
     return calendar_date(F.coalesce(*attempts))
 
 
+def _validity(day: Column, before: Column) -> dict[str, Column]:
+    """Aggregate all dates of a document into its two.
+
+    The first date after a cue takes the cue's part. Otherwise the earliest date without a cue is
+    the start, and the latest one is the end, unless it is the only date of the document.
+    """
+    starts, ends = (before.rlike(rf"\b(?:{cues})\b") for cues in (_START_CUES, _END_CUES))
+    start, end = (
+        F.min_by(day, F.when(cued & day.isNotNull(), F.col("index"))) for cued in (starts, ends)
+    )
+    bare = F.when(~starts & ~ends, day)
+    spare = F.when(start.isNotNull() | (F.count(bare) > 1), F.max(bare))
+    return dict(zip(VALIDITY_COLUMNS, (F.coalesce(start, F.min(bare)), F.coalesce(end, spare))))
+
+
 def read_unlabelled(documents: DataFrame, model: DataFrame) -> DataFrame:
     """Return ``file_name`` and the six fields of each document, found without labels.
 
-    Id, name and category are their best runs, if the odds favour them. The price is the most
-    price-like number outside these. Of the first two dates, the earlier is the creation date.
+    Id, name and category are their best runs, if the odds favour them. The price is a number
+    outside these: one next to a cue, or else the likeliest of a form that some price has had.
     """
     texts = documents.select("file_name", F.col("file_text").alias("text"))
     as_written = F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("token")
     tokens = _masked_tokens(texts, "file_name", as_written).withColumns(_features())
-    words = _with_best_runs(_with_counts(tokens, model))
-    token = F.struct("index", "token", "word", "price_share")
+    in_order = Window.partitionBy("file_name").orderBy("index")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     runs = {field: F.col(f"{field}_run") for field in _TEXT_FIELDS}
-    found = words.groupBy("file_name").agg(
-        F.sort_array(F.collect_list(token)).alias("tokens"),
-        *(F.max(F.when(run["score"] > 0, run)).alias(f"{name}_run") for name, run in runs.items()),
+    best = {name: F.max(F.when(run["score"] > 0, run)).over(whole) for name, run in runs.items()}
+    index, word = F.col("index"), F.col("word")
+    previous = F.lag(word).over(in_order)
+    # A cue reaches across one word, as in "expires on" or "Rs.", but not across its own value.
+    is_value = (previous == _DATE_WORD) | previous.startswith("9")
+    before = F.concat_ws(" ", F.when(~is_value, F.lag(word, 2).over(in_order)), previous)
+    words = _with_best_runs(_with_counts(tokens, model)).withColumns(
+        {
+            **best,
+            "before": F.lower(before),
+            "after": F.lower(F.lead(word, default="").over(in_order)),
+            "day": F.when(word == _DATE_WORD, _parse_date(F.col("token"))),
+        }
+    )
+    within = {name: index.between(F.col(name)["first"], F.col(name)["last"]) for name in best}
+
+    def text_of(field: str) -> Column:
+        own = F.collect_list(F.when(within[field], F.struct("index", "token")))
+        return F.nullif(strip(F.array_join(F.sort_array(own)["token"], "")), F.lit(""))
+
+    cued = F.concat_ws(" ", "before", "after").rlike(f"(?<![a-z])(?:{_PRICE_CUES})(?![a-z])")
+    is_free = word.rlike("^9+$") & ~any_of(within.values()).eqNullSafe(True)
+    rank = F.when(is_free & (cued | F.col("was_price")), F.struct(cued, "price_share", -index))
+    return words.groupBy("file_name").agg(
+        *(text_of(field).alias(field) for field in _TEXT_FIELDS),
+        GROUPED_NUMBER.parse(strip(F.max_by("token", rank))).alias("p_price"),
+        *(day.alias(name) for name, day in _validity(F.col("day"), F.col("before")).items()),
     )
 
-    def text_of(run: Column) -> Column:
-        tokens = F.slice("tokens.token", run["first"] + 1, run["last"] - run["first"] + 1)
-        return strip(F.array_join(tokens, ""))
-
-    def as_price(item: Column) -> Column:
-        taken = any_of(item["index"].between(run["first"], run["last"]) for run in runs.values())
-        plausible = item["word"].rlike("^9+$") & (item["price_share"] >= _LEAST_PRICE_SHARE)
-        ranked = F.struct(item["price_share"], -item["index"], item["token"].alias("token"))
-        return F.when(plausible & ~taken.eqNullSafe(True), ranked)
-
-    price = F.array_max(F.transform("tokens", as_price))["token"]
-    dates = F.filter("tokens", lambda item: item["word"] == _DATE_WORD)["token"]
-    first, second = F.col("first_date"), F.col("second_date")
-    return found.withColumns(
-        {"first_date": _parse_date(F.get(dates, 0)), "second_date": _parse_date(F.get(dates, 1))}
-    ).select(
-        "file_name",
-        *(text_of(run).alias(field) for field, run in runs.items()),
-        _PRICE_FORMAT.parse(strip(price)).alias("p_price"),
-        F.when(second < first, second).otherwise(first).alias("p_create_date"),
-        F.when(second < first, first).otherwise(second).alias("p_expiry_date"),
+
+def _read_labels(documents: DataFrame) -> DataFrame:
+    """Take what the labels give, however they are cased, and an id wherever it stands."""
+    text = F.col("file_text")
+    found = {field: capture(text, label) for field, label in _LENIENT_LABELS.items()}
+    found.update(p_id=capture(text, _ID_ANYWHERE), p_price=GROUPED_NUMBER.parse(found["p_price"]))
+    parsed = apply_extractors(documents, {VALIDITY_COLUMNS: extract_validity}).withColumns(found)
+    return parsed.select("file_name", *PRODUCT_COLUMNS, has_labels().alias("labelled"), text)
+
+
+def _unexplained(parsed: DataFrame, model: DataFrame) -> DataFrame:
+    """Strike from labelled documents what their labels have given, and lines with other labels."""
+    rest = F.col("file_text")
+    for label in _LENIENT_LABELS.values():
+        rest = F.regexp_replace(rest, label, "")
+    lines = _lines(parsed.where("labelled").withColumn("file_text", rest), "file_name")
+    labels = model.where(F.col("kind") == "label").select("feature", "n_all")
+    kept = F.collect_list(F.when(F.col("n_all").isNull(), F.struct("line_no", "line")))
+    return (
+        lookup(lines, labels, ["feature"])
+        .groupBy("file_name")
+        .agg(F.array_join(F.sort_array(kept)["line"], "\n").alias("file_text"))
+        .union(parsed.where(~F.col("labelled")).select("file_name", "file_text"))
     )
 
 
 def read_any_layout(documents: DataFrame, model: DataFrame) -> DataFrame:
-    """Read each document by its labels, or by the model if it has none; ``method`` tells which."""
-    parsed = apply_extractors(documents, PRODUCTS.extractors)
-    by_labels = parsed.where(has_labels()).select("file_name", *PRODUCT_COLUMNS)
-    by_model = read_unlabelled(parsed.where(~has_labels()), model)
-    return by_labels.withColumn("method", F.lit("labels")).unionByName(
-        by_model.withColumn("method", F.lit("model"))
+    """Read each field by its label, and by the model where that gives nothing.
+
+    ``method`` is ``labels``, ``model`` for a document without any label, or ``mixed``.
+    """
+    parsed = _read_labels(documents)
+    holes = any_of(F.col(name).isNull() for name in PRODUCT_COLUMNS)
+    complete = parsed.where(~holes).select("file_name", *PRODUCT_COLUMNS, F.lit("labels"))
+    incomplete = store(parsed.where(holes)).rows
+    guesses = read_unlabelled(_unexplained(incomplete, model), model)
+    guess = F.col("guess")
+    filled = {name: F.coalesce(name, guess[name]) for name in PRODUCT_COLUMNS}
+    opening = F.when(F.col("labelled"), extract_id(F.col("file_text")))
+    filled["p_id"] = F.coalesce(filled["p_id"], opening)
+    helped = any_of(F.col(name).isNull() & guess[name].isNotNull() for name in PRODUCT_COLUMNS)
+    method = first_match({"model": ~F.col("labelled"), "mixed": helped}, "labels")
+    guesses = guesses.select("file_name", F.struct(*PRODUCT_COLUMNS).alias("guess"))
+    return (
+        incomplete.join(guesses, "file_name", "left")
+        .withColumns({**filled, "method": method})
+        .select("file_name", *PRODUCT_COLUMNS, "method")
+        .union(complete)
     )

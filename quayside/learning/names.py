@@ -23,9 +23,6 @@ TRAIN = "train"
 # Every name has this word. It carries the answer for names in which no other word is known.
 _ANY_NAME = ""
 
-# A word votes only for categories that hold this share of its names, so for ten at most.
-_LEAST_SHARE = 0.1
-
 # Keeps the weights finite if all training prices are equal.
 _LEAST_VARIANCE = 1e-6
 
@@ -64,7 +61,7 @@ def category_examples(lake: DataFrame, test_from: datetime) -> DataFrame:
 
 
 def train_category_model(examples: DataFrame) -> DataFrame:
-    """Learn the ``weight`` with which each ``word`` votes for a ``category``.
+    """Learn each ``word``'s ``votes``: a ``weight`` for every ``category`` that it makes likelier.
 
     The weight is how far the word lifts the category's share from its overall share toward
     certainty. So words that occur everywhere, such as sizes, do not favour the large categories.
@@ -83,10 +80,10 @@ def train_category_model(examples: DataFrame) -> DataFrame:
     per_word = counts.rows.groupBy("word").agg(F.sum(n).alias("n_word"))
     shares = lookup(lookup(counts.rows, per_word, ["word"]), overall, ["category"])
     lift = F.try_divide(n / (F.col("n_word") + 1) - F.col("overall"), 1 - F.col("overall"))
-    is_vote = (n >= _LEAST_SHARE * F.col("n_word")) & (lift > 0)
     is_fallback = is_overall & (F.col("category") == F.lit(counts.figures["commonest"]))
-    weight = F.when(is_vote, lift).otherwise(0.0).alias("weight")
-    return shares.where(is_vote | is_fallback).select("word", "category", weight)
+    vote = F.struct("category", F.greatest(lift, F.lit(0.0)).alias("weight"))
+    voting = shares.where((lift > 0) | is_fallback)
+    return voting.groupBy("word").agg(F.collect_list(vote).alias("votes"))
 
 
 def predict_categories(names: DataFrame, model: DataFrame) -> DataFrame:
@@ -96,6 +93,7 @@ def predict_categories(names: DataFrame, model: DataFrame) -> DataFrame:
     words = _words(names.repartition("p_name"))
     return (
         lookup(words, model, ["word"], sample_from=_words(names))
+        .select(*names.columns, F.inline_outer("votes"))
         .groupBy(*names.columns, "category")
         .agg(F.round(F.sum("weight"), 9).alias("votes"))
         .groupBy(*names.columns)

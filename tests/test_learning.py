@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 import statistics
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
+from quayside.learning.names import predict_categories, train_category_model
 from quayside.plans import extraction, models
 from quayside.plans.tables import feed_files
 from quayside.products import PRODUCT_COLUMNS
@@ -95,12 +96,43 @@ def test_fields_of_held_out_products_in_unseen_layouts(spark, larger_dir, tmp_pa
     assert min(accuracy.values()) >= 0.9, accuracy
 
 
+def test_labels_and_model_fill_in_for_each_other(spark, larger_dir, tmp_path):
+    first, last = date(2025, 6, 3), date(2026, 1, 9)
+    whole = ("Pr990001", "Plain Lantern", "Lighting", 640.0, first, last)
+    dates = f"Best From {first} to {last}"
+    labels = "Product: Plain Lantern\nCategory: Lighting"
+    prose = "Pr990001 | Plain Lantern | Lighting | INR 640"
+    # These documents are made up for the test.
+    cases = {
+        f"Pr990001\nproduct: Plain Lantern\nCATEGORY: Lighting\ncosts rs. 640\n{dates}": whole,
+        f"#Pr990001\n{labels}\nCosts Rs.640\n{dates}": whole,
+        f"Pr990001\n{labels}\nNet Wt. (g): 250\nPrice: 640\n{dates}": whole,
+        f"Pr990001\n{labels}\n{dates}\nNet Wt. (g): 250": (*whole[:3], None, first, last),
+        f"Pr990001\n{labels}\nOffer From {first} until {last}": (*whole[:3], None, None, None),
+        f"2025-01-02: {prose}, from {first} until {last}": whole,
+        f"{prose}, until {last}": (*whole[:4], None, last),
+        f"{prose}, {first}": (*whole[:4], first, None),
+    }
+    texts = dict(feed_files(spark, larger_dir, "text").select("file_name", "file_text").collect())
+    texts |= {f"case {number}": text for number, text in enumerate(cases)}
+    write_table(tmp_path, "text_files", [(name, NOON, NOON, text) for name, text in texts.items()])
+    read = models.extract_free_form_fields(spark, str(tmp_path)).where("file_name LIKE 'case %'")
+    assert [row[1:7] for row in sorted(read.collect())] == list(cases.values())
+
+
+def test_a_word_votes_for_any_number_of_categories(spark):
+    rare = [(f"gadget {n}{copy}", f"rare {n}") for n in range(20) for copy in "abc"]
+    common = [(f"loaf {n}", "bread") for n in range(300)]
+    examples = spark.createDataFrame(rare + common, ["p_name", "known_category"])
+    asked = spark.createDataFrame([("gadget",)], ["p_name"])
+    assert predict_categories(asked, train_category_model(examples)).first()[1] == "rare 0"
+
+
 def test_every_awkward_document_is_read_and_labels_win(spark, awkward_dir, either_size):
     parsed = extraction.parse_documents(spark, awkward_dir).collect()
     by_labels = {row.file_name: row for row in parsed}
     rows = models.extract_free_form_fields(spark, awkward_dir).collect()
     assert sorted(row.file_name for row in rows) == sorted(by_labels)
     for row in rows:
-        labelled = by_labels[row.file_name]
-        if any(value is not None for value in labelled[2:]):
-            assert row == (*labelled, "labels")
+        if None not in (labelled := tuple(by_labels[row.file_name])):
+            assert (*row[:4], math.floor(row.p_price), *row[5:]) == (*labelled, "labels")
