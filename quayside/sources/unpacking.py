@@ -50,6 +50,9 @@ def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         for name, content, modified in zip(*(column.to_pylist() for column in batch.columns)):
             target = f"{folder}/{safe_name(name)}"
             if files.get_file_info(target).type != arrow_fs.FileType.NotFound:
+                with files.open_input_file(target) as present:
+                    if present.read() != content:
+                        raise FileExistsError(f"{target} exists with another content")
                 continue
             with files.open_output_stream(draft, compression=None) as stream:
                 stream.write(content)
@@ -64,8 +67,9 @@ def write_files(files: DataFrame, folder: str) -> int:
     """Write each ``file_text`` under its ``file_name``, on the executors; count the new files.
 
     A file is written under a hidden name and then renamed, so a running ingest never sees part of
-    one. A file that is already there is left as it is, so a task that runs twice does no harm. On
-    a mounted file system, a ``modified_at`` column becomes the files' time.
+    one. A file that is already there is left as it is, so a task that runs twice does no harm; if
+    its content differs, the job fails. On a mounted file system, a ``modified_at`` column becomes
+    the files' time. The folder is opened by PyArrow, with its settings instead of Hadoop's.
     """
     system = FileSystem(files.sparkSession, folder)
     system.make_folder(folder)
