@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,13 +60,15 @@ def replace_cr(text: Column) -> Column:
 def compose(text: Column) -> Column:
     """Bring a text to Unicode form NFC.
 
-    Spark has no function for this. ASCII is in that form already, so only the other values are
-    sent to Python.
+    Spark has no function for this, and Arrow's does not compose. ASCII is in that form already, so
+    only the other values are sent to Python, and each distinct one of a batch is treated once.
     """
 
-    @F.pandas_udf("string")
-    def to_nfc(values: pd.Series) -> pd.Series:
-        return values.map(lambda value: unicodedata.normalize("NFC", value), na_action="ignore")
+    @F.arrow_udf("string")
+    def to_nfc(values: pa.Array) -> pa.Array:
+        coded = values.dictionary_encode()
+        composed = [unicodedata.normalize("NFC", value) for value in coded.dictionary.to_pylist()]
+        return pa.array(composed, pa.string()).take(coded.indices)
 
     beyond_ascii = F.octet_length(text) != F.length(text)
     return F.coalesce(to_nfc(F.when(beyond_ascii, text)), text)

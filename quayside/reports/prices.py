@@ -23,43 +23,45 @@ GROUP BY p_category
 
 # Spark SQL over a table ``products``: price statistics of the records that start from :first_day
 # through :last_day. ``median()`` would hold all prices of a category in one task. So prices are
-# counted in narrow bands, and only the band that holds a middle place is put in order.
+# counted in narrow bands, and only the band that holds a middle place is put in order. The scan
+# that counts the bands also groups by id; those groups have no band, and give the totals.
 PRICE_STATISTICS = """
 WITH priced AS (
   SELECT p_category, p_id, p_price, floor(signum(p_price) * log1p(abs(p_price)) * 1024) AS band
   FROM products
   WHERE p_create_date BETWEEN :first_day AND :last_day AND abs(p_price) < double('inf')
-), bands AS (
-  SELECT p_category, band, count(*) AS n_in_band,
-         sum(count(*)) OVER (PARTITION BY p_category ORDER BY band) - count(*) AS n_below,
-         sum(count(*)) OVER (PARTITION BY p_category) AS n
+), parts AS (
+  SELECT p_category, band, p_id, count(*) AS n, min(p_price) AS low, max(p_price) AS high,
+         sum(p_price) AS total
   FROM priced
+  GROUP BY GROUPING SETS ((p_category, band), (p_category, p_id))
+), bands AS (
+  SELECT p_category, band, sum(n) AS n_in_band,
+         sum(sum(n)) OVER (PARTITION BY p_category ORDER BY band NULLS LAST) - sum(n) AS n_below,
+         max(if(band IS NULL, struct(
+           sum(n) AS n_rows, count(p_id) AS n_ids, min(low) AS min_price, max(high) AS max_price,
+           sum(total) / sum(n) AS avg_price
+         ), NULL)) OVER (PARTITION BY p_category) AS totals
+  FROM parts
   GROUP BY p_category, band
 ), prices AS (
   SELECT p_category, band, p_price, count(*) AS copies
   FROM priced
   GROUP BY p_category, band, p_price
 ), middle AS (
-  SELECT p.p_category, p_price, n,
+  SELECT p.p_category, p_price, totals,
          n_below + sum(copies) OVER (PARTITION BY p.p_category, p.band ORDER BY p_price) AS place
   FROM prices p
   JOIN bands b ON p.p_category <=> b.p_category AND p.band = b.band
-  WHERE n_below <= n / 2 AND n_below + n_in_band >= n / 2
+  WHERE totals.n_rows / 2 BETWEEN n_below AND n_below + n_in_band
 ), medians AS (
-  SELECT p_category,
-         min(p_price) FILTER (WHERE place >= n / 2) / 2
-           + min(p_price) FILTER (WHERE place > n / 2) / 2 AS median_price
+  SELECT p_category, max(totals) AS totals,
+         min(p_price) FILTER (WHERE place >= totals.n_rows / 2) / 2
+           + min(p_price) FILTER (WHERE place > totals.n_rows / 2) / 2 AS median_price
   FROM middle
   GROUP BY p_category
-), totals AS (
-  SELECT p_category, count(*) AS n_rows, count(DISTINCT p_id) AS n_ids,
-         min(p_price) AS min_price, max(p_price) AS max_price, avg(p_price) AS avg_price
-  FROM priced
-  GROUP BY p_category
 )
-SELECT t.*, median_price
-FROM totals t
-JOIN medians m ON t.p_category <=> m.p_category
+SELECT p_category, totals.*, median_price FROM medians
 """
 
 # The names of the groupings of a cube over category and month, by Spark's grouping id.
