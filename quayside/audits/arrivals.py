@@ -11,11 +11,13 @@ from quayside.functions.values import micros_between, seconds_between, utc_date
 from quayside.operators.joins import lookup
 from quayside.operators.ordered import greatest_before
 from quayside.sources.decoding import is_hidden, readable
+from quayside.sources.landing import require_packed
 from quayside.storage.scratch import store
 
 
 def inventory(files: DataFrame, small_bytes: int = 1024) -> DataFrame:
     """Count files and bytes per feed and UTC day, with the skipped and the tiny files."""
+    require_packed(files, "Spark lists no hidden or empty files of a loose one")
     size = F.octet_length("file_text").cast("long")
     return files.groupBy("feed", utc_date(F.col("landed_at")).alias("landed_day")).agg(
         F.count("*").alias("n_files"),
@@ -56,6 +58,7 @@ def find_late(files: DataFrame, memory: timedelta = timedelta(days=7)) -> DataFr
 
     A file stream with Spark's default ``maxFileAge`` of seven days could pass over these.
     """
+    require_packed(files, "a loose one does not tell when its files landed")
     seen = greatest_before(
         files.where(~is_hidden()).select("feed", "file_name", "landed_at", "modified_at"),
         ["feed"],

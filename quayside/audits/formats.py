@@ -21,8 +21,8 @@ from quayside.products import (
     VALIDITY_SEPARATOR,
     extract_price,
 )
+from quayside.sources.cells import Dialect
 from quayside.sources.decoding import csv_lines, file_content, readable
-from quayside.sources.repair import csv_cells
 
 _JSON_TYPES = {
     "str": "string",
@@ -114,7 +114,7 @@ def header_variants(files: DataFrame, declared: Sequence[str]) -> DataFrame:
         .select("landed_at", F.explode(F.array(csv_lines(file_content()))).alias("lines"))
         .where(F.size("lines") > 0)
         .select("landed_at", F.get("lines", 0).alias("header"), F.size("lines").alias("n_lines"))
-        .withColumn("cells", csv_cells(header))
+        .withColumn("cells", Dialect().cells(header))
         .withColumn("verdict", first_match(verdicts, "absent"))
         .groupBy(F.when(F.col("verdict") != "absent", header).alias("header_line"), "verdict")
         .agg(

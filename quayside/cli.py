@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.lake.current import CurrentProducts
 from quayside.lake.flow import ingest_and_query
+from quayside.lake.loading import LineageTable
 from quayside.lake.maintenance import compact, creation_month
+from quayside.lake.relocation import move_to_store
+from quayside.lake.withdrawal import withdraw_files
 from quayside.plans.listing import named_queries
 from quayside.products import PRODUCTS, STRICT_PRODUCTS, product_faults
 from quayside.reports.prices import CATEGORY_REPORT
@@ -30,12 +34,14 @@ from quayside.streaming.sinks import DEFAULT_TRIGGER, DRAIN, BatchLake
 Command = Callable[[SparkSession, Namespace], None]
 
 
-def _folder(path: str, options: Namespace, packed: bool = False) -> Folder:
-    return Folder(path, packed, options.max_files_per_batch, decompress=options.decompress)
+def _folder(path: str, options: Namespace, **kind: bool) -> Folder:
+    steps = options.max_files_per_batch
+    return Folder(path, max_files_per_batch=steps, decompress=options.decompress, **kind)
 
 
 def _landing(options: Namespace) -> Landing:
-    return Landing(*(_folder(getattr(options, feed), options, options.packed) for feed in FEEDS))
+    kind = {"packed": options.packed, "unique_names": options.unique_names}
+    return Landing(*(_folder(getattr(options, feed), options, **kind) for feed in FEEDS))
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -125,6 +131,19 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     compact(spark, options.lake, options.target, creation_month(), options.file_mib * 1024 * 1024)
 
 
+def _move(spark: SparkSession, options: Namespace) -> None:
+    """Copy a lake to another store once, and load and validate the new files there."""
+    database = LakeDatabase(spark, options.database)
+    move_to_store(spark.read.parquet(options.lake), _landing(options), options.store, database)
+
+
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take files back out of a lineage table and of the current products."""
+    tables = LineageTable(spark, options.lineage), CurrentProducts(spark, options.current)
+    report = withdraw_files(F.expr(options.files), *tables, spark.read.parquet(options.lake))
+    _deliver(report, options)
+
+
 def _generate(spark: SparkSession, options: Namespace) -> None:
     """Write made-up product documents into a text landing folder."""
     vocabulary = spark.read.csv(options.vocabulary, header=True)
@@ -150,7 +169,10 @@ def _assignment(text: str) -> tuple[str, str]:
 def _feed_options(parser: ArgumentParser) -> None:
     for feed in FEEDS:
         parser.add_argument(f"--{feed}", required=True, help=f"landing folder of the {feed} feed")
-    parser.add_argument("--packed", action="store_true", help="the folders were written by pack")
+    parser.add_argument("--packed", action="store_true", help="the folders hold a row per file")
+    parser.add_argument(
+        "--unique-names", action="store_true", help="no packed name repeats, as after pack; faster"
+    )
     _folder_options(parser)
 
 
@@ -232,9 +254,19 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("target", help="folder for the new table; it must not exist")
     sub.add_argument("--file-mib", type=int, default=128, help="size of a file (%(default)s)")
 
+    sub = add("move", _move, _feed_options, _database_options)
+    sub.add_argument("lake", help="lake to copy; it is left as it is")
+    sub.add_argument("store", help="URI under which lake, quarantine and checkpoint are kept")
+
+    sub = add("withdraw", _withdraw, _result_options)
+    sub.add_argument("files", help="SQL condition on feed, file_name and landed_at")
+    sub.add_argument("--lineage", required=True, help="folder of the lineage table")
+    sub.add_argument("--current", required=True, help="folder of the table of current products")
+    sub.add_argument("--lake", required=True, help="lake from which that table was started")
+
     sub = add("generate", _generate)
     sub.add_argument("vocabulary", help="CSV file with the columns p_category and p_name")
-    sub.add_argument("folder", help="text landing folder; files that are there already are kept")
+    sub.add_argument("folder", help="text folder; other files of the same names are refused")
     sub.add_argument("--count", type=int, default=100, help="documents to write (%(default)s)")
     sub.add_argument("--seed", type=int, default=0, help="the same seed gives the same documents")
     sub.add_argument(

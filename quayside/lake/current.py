@@ -31,9 +31,9 @@ def current_records(*sightings: DataFrame) -> DataFrame:
 class CurrentProducts:
     """A stored table with one row per product."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.table = KeyedTable(spark, path, ["p_id"], buckets)
+        self.table = KeyedTable(spark, path, ["p_id"])
 
     def build(self, lake: DataFrame) -> None:
         """Start the table from the lake."""

@@ -4,44 +4,51 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.operators.ordered import greatest_per_key
-from quayside.operators.shaping import first_match
+from quayside.operators.shaping import apply_extractors, conform, first_match
 from quayside.products import PRODUCTS
 from quayside.records import RecordSpec
-from quayside.sources.decoding import decode_text, is_hidden
+from quayside.sources.decoding import is_hidden, readable
 from quayside.storage.keyed import KeyedTable
 from quayside.storage.versioned import Version
 
+_SAVE = ["rewritten_at", "file_text"]
+_RECORDS = "SELECT * EXCEPT (last_save) FROM {rows} WHERE last_save.file_text IS DISTINCT FROM ''"
+
 
 class DocumentTable:
-    """A stored table of parsed documents, keyed by ``file_name``."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        spec: RecordSpec = PRODUCTS,
-        buckets: int | None = None,
-    ) -> None:
-        self.table = KeyedTable(spark, path, ["file_name"], buckets)
+    """A stored table of parsed documents, keyed by ``file_name``.
+
+    A rewritten file's ``last_save`` is kept out of sight, even if it emptied the file, so that an
+    older rewrite which is merged later cannot overrule it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, spec: RecordSpec = PRODUCTS) -> None:
+        self.table = KeyedTable(spark, path, ["file_name"], shown_as=_RECORDS)
         self._spec = spec
 
     def build(self, files: DataFrame) -> Version:
         """Start the table from files as they landed, and return that version."""
-        self.table.replace(self._parse(files))
-        return self.table.versions.current()
+        unsaved = F.lit(None).cast("struct<rewritten_at: timestamp, file_text: string>")
+        self.table.replace(self._parse(readable(files).withColumn("last_save", unsaved)))
+        return self.table.versions.newest()
 
     def merge(self, rewrites: DataFrame) -> None:
         """Apply each file's last rewrite by ``rewritten_at``; ties go to the greatest text.
 
         Its record replaces the file's row or is inserted, and an emptied file loses its row. Only
-        the winning texts are parsed. A later merge overrules an earlier one.
+        the winning texts are parsed. The order of merges does not matter.
         """
-        last_saves = greatest_per_key(
-            rewrites.where(~is_hidden()), ["file_name"], ["rewritten_at", "file_text"]
-        )
-        self.table.merge(last_saves, lambda _, saves: self._parse(saves))
+
+        def settle(stored: DataFrame, saves: DataFrame) -> DataFrame:
+            known = saves.unionByName(stored.select("file_name", "last_save.*"))
+            winners = greatest_per_key(known, ["file_name"], _SAVE)
+            return self._parse(winners.withColumn("last_save", F.struct(*_SAVE)))
+
+        last_saves = greatest_per_key(rewrites.where(~is_hidden()), ["file_name"], _SAVE)
+        self.table.merge(last_saves, settle)
 
     def read(self) -> DataFrame:
         """Read the table."""
@@ -56,4 +63,6 @@ class DocumentTable:
         return joined.withColumn("outcome", first_match(changes, "unchanged")).drop("former")
 
     def _parse(self, files: DataFrame) -> DataFrame:
-        return decode_text(files, self._spec).select("file_name", *self._spec.columns)
+        kept = [files.schema[name] for name in ("file_name", "last_save")]
+        parsed = apply_extractors(files, self._spec.extractors)
+        return conform(parsed, StructType([*kept, *self._spec.schema]))

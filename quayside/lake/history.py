@@ -9,6 +9,10 @@ from quayside.functions.values import is_finite
 from quayside.operators.ordered import greatest_per_key
 from quayside.storage.keyed import KeyedTable
 
+_VERSIONS = """
+SELECT p_id, version_no, p_price, p_create_date AS valid_from, valid_until FROM {rows} WHERE starts
+"""
+
 
 def _daily_prices(rows: DataFrame) -> DataFrame:
     """Keep, per product and date, the price that was written last."""
@@ -40,8 +44,8 @@ class PriceHistory:
     the table keeps each priced date with its version, not only the first.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
-        self.table = KeyedTable(spark, path, ["p_id"], buckets)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = KeyedTable(spark, path, ["p_id"], shown_as=_VERSIONS)
 
     def build(self, lake: DataFrame) -> None:
         """Start the history from lake rows."""
@@ -60,6 +64,4 @@ class PriceHistory:
 
     def read(self) -> DataFrame:
         """Return one row per version; ``valid_until`` is exclusive, and null for the last."""
-        valid_from = F.col("p_create_date").alias("valid_from")
-        versions = self.table.read().where("starts")
-        return versions.select("p_id", "version_no", "p_price", valid_from, "valid_until")
+        return self.table.read()

@@ -29,12 +29,11 @@ def append_to_lake(records: DataFrame, lake: str) -> None:
 
 
 def records_with_lineage(files: DataFrame, spec: RecordSpec = PRODUCTS) -> DataFrame:
-    """Decode the files of all feeds, and trace each record to its file, place and UTC day."""
-    dated = files.select(
-        "feed", "file_name", utc_date(F.col("landed_at")).alias("landed_day"), "file_text"
-    )
+    """Decode the files of all feeds, and trace each record to its file, place and landing."""
+    dated = files.withColumn("landed_day", utc_date(F.col("landed_at")))
     records = unite(*(decode(dated.where(F.col("feed") == feed), feed, spec) for feed in FEEDS))
-    return records.select("feed", "file_name", "record_no", "landed_day", *spec.columns)
+    origin = ("feed", "file_name", "record_no", "landed_at", "landed_day")
+    return records.select(*origin, *spec.columns)
 
 
 def _landed_on(days: Collection[date]) -> Column:
@@ -65,6 +64,15 @@ class LineageTable:
             replacing=lambda partition: partition["landed_day"] in names,
         )
 
+    def remove(self, chosen: Column) -> None:
+        """Remove the records that meet a condition. Only the days that hold some are rewritten."""
+        days = self.read().where(chosen).select(F.col("landed_day").cast("string")).distinct()
+        if names := {day for (day,) in days.collect()}:
+            self.table.rewrite(
+                lambda partition: partition["landed_day"] in names,
+                lambda records: records.where(~chosen.eqNullSafe(True)),
+            )
+
     def read(self) -> DataFrame:
         """Read the table."""
         return self.table.read()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date, datetime, timezone
 from itertools import chain
 
@@ -14,13 +13,10 @@ from quayside.lake.loading import LineageTable
 from quayside.operators.ordered import greatest_per_key
 from quayside.operators.shaping import unite
 from quayside.plans.sql_parts import FIELDS, LANDED_DAY, RECORDS
-from quayside.plans.tables import feed_files, job_folders, landing, read_table, stream_settings
+from quayside.plans.tables import job_folders, landing, read_table, stream_settings
 from quayside.products import PRODUCT_COLUMNS, PRODUCTS, product_faults
-from quayside.session import defaults, small_file_settings, use_all_cores
-from quayside.sources.decoding import FEEDS
-from quayside.sources.landing import Landing
+from quayside.session import defaults
 from quayside.sources.replay import LandingReplay
-from quayside.sources.unpacking import write_files
 from quayside.storage.scratch import store, work_folder
 from quayside.streaming.ingest import ACCEPTED, ingest, ingest_validated, preview
 from quayside.streaming.sinks import DRAIN, BatchLake, catch_up
@@ -42,18 +38,6 @@ def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(PRODUCTS.schema).parquet(lake)
 
 
-def ingest_loose_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the same ingest over real text, JSON and CSV files, with Spark's own file readers."""
-    root = work_folder(spark, "landing")
-    for feed in FEEDS:
-        write_files(use_all_cores(feed_files(spark, data_dir, feed)), f"{root}/{feed}")
-    loose = Landing(*(f"{root}/{feed}" for feed in FEEDS))
-    lake, checkpoint = job_folders(spark)
-    with defaults(spark, small_file_settings(spark)):
-        ingest(spark, loose, lake, checkpoint, DRAIN).awaitTermination()
-    return spark.read.schema(PRODUCTS.schema).parquet(lake)
-
-
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query the united records of the three feeds where they landed, without loading them."""
     return landing(data_dir).records(spark, PRODUCTS).select(*PRODUCT_COLUMNS)
@@ -122,8 +106,8 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     schedule = files.withColumn("due_at", F.col("landed_at")).unionByName(
         edited.withColumn("due_at", F.lit(restart))
     )
-    replay = LandingReplay(schedule, [restart], time="due_at")
-    folders = replace(replay.landing, text=replace(replay.landing.text, names_repeat=True))
+    replay = LandingReplay(schedule, [restart], time="due_at", unique_names=False)
+    folders = replay.landing
     lake, checkpoint = job_folders(spark)
 
     with defaults(spark, stream_settings(spark)):
@@ -201,7 +185,7 @@ def backfill_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     table = LineageTable(spark, work_folder(spark, "lineage"))
     table.load(files)
     table.reload(files, [date(2025, 6, 16)])
-    return table.read()
+    return table.read().drop("landed_at")
 
 
 BACKFILL_WITH_LINEAGE_SQL = f"""

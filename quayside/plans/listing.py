@@ -12,6 +12,7 @@ from quayside.plans import (
     cataloging,
     extraction,
     ingestion,
+    maintained,
     models,
     repairs,
     reporting,
@@ -30,6 +31,7 @@ _MODULES = (
     repairs,
     audits,
     upkeep,
+    maintained,
     reporting,
     streams,
     models,

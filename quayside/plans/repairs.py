@@ -22,7 +22,7 @@ from quayside.plans.sql_parts import (
     json_items,
 )
 from quayside.plans.tables import feed_files, landing, read_table
-from quayside.products import NAME_LABEL, PRODUCTS
+from quayside.products import FULL_PRICE_PRODUCTS, NAME_LABEL, PRODUCTS
 from quayside.sources.repair import (
     bind_by_header,
     later_json_lines,
@@ -90,7 +90,7 @@ def split_multi_product_documents(spark: SparkSession, data_dir: str) -> DataFra
     return split_documents(_named_texts(spark, data_dir, "text"), PRODUCTS, NAME_LABEL)
 
 
-SPLIT_MULTI_PRODUCT_DOCUMENTS_SQL = f"""
+_BLOCKS = f"""(
 WITH lines AS (
   SELECT file_name, unnest(parts) AS line, generate_subscripts(parts, 1) AS n
   FROM (SELECT file_name, split(file_text, chr(10)) AS parts FROM text_files WHERE {IS_VISIBLE})
@@ -107,9 +107,10 @@ WITH lines AS (
   HAVING NOT bool_and(blank)
 )
 SELECT file_name, (row_number() OVER (PARTITION BY file_name ORDER BY block))::INT AS block_no,
-       {DOCUMENT_FIELDS}
+       file_text
 FROM blocks
-"""
+)"""
+SPLIT_MULTI_PRODUCT_DOCUMENTS_SQL = f"SELECT file_name, block_no, {DOCUMENT_FIELDS} FROM {_BLOCKS}"
 
 
 def reroute_misfiled_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,24 +142,30 @@ FROM {csv_rows("(FROM misfiled WHERE real_format = 'csv')")}
 
 def backfill_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all feeds into a new lake with every repair applied, to save what can be saved."""
-    records = read_repaired(landing(data_dir).files(spark), PRODUCTS, NAME_LABEL)
+    records = read_repaired(landing(data_dir).files(spark), FULL_PRICE_PRODUCTS, NAME_LABEL)
     lake = work_folder(spark, "lake")
     append_to_lake(records, lake)
     return spark.read.schema(records.schema).parquet(lake)
 
 
 # The three file tables are redefined by real format, with the feed as a part of each name.
-BACKFILL_REPAIRED_SQL = f"""
+BACKFILL_REPAIRED_SQL = rf"""
 WITH marked AS (SELECT * REPLACE (feed || '/' || file_name AS file_name) FROM {_MARKED_FILES})
-SELECT split_part(path, '/', 1) AS feed, path[strpos(path, '/') + 1:] AS file_name, {FIELDS}
+SELECT split_part(path, '/', 1) AS feed, path[strpos(path, '/') + 1:] AS file_name, {FIELDS},
+       broken
 FROM (
   WITH text_files AS (FROM marked WHERE real_format = 'text'),
        json_files AS (FROM marked WHERE real_format = 'json'),
        csv_files AS (FROM marked WHERE real_format = 'csv')
-  SELECT file_name AS path, {FIELDS} FROM ({SPLIT_MULTI_PRODUCT_DOCUMENTS_SQL})
-  UNION ALL SELECT file_name, {JSON_FIELDS} FROM {json_items("json_files")}
-  UNION ALL SELECT file_name, {FIELDS} FROM ({RECOVER_JSON_LINES_SQL})
-  UNION ALL SELECT file_name, {FIELDS} FROM ({CSV_BIND_BY_HEADER_SQL})
+  SELECT file_name AS path, {FIELDS}, false AS broken FROM (
+    SELECT * REPLACE (try_cast(replace(regexp_extract(
+      file_text, 'Costs{SPACE}*Rs\.{SPACE}*(-?\d+(,\d+)*(\.\d+)?)', 1), ',', '') AS DOUBLE
+    ) AS p_price)
+    FROM (SELECT file_name, file_text, {DOCUMENT_FIELDS} FROM {_BLOCKS})
+  )
+  UNION ALL SELECT file_name, {JSON_FIELDS}, item IS NULL FROM {json_items("json_files")}
+  UNION ALL SELECT file_name, {FIELDS}, broken FROM ({RECOVER_JSON_LINES_SQL})
+  UNION ALL SELECT file_name, {FIELDS}, false FROM ({CSV_BIND_BY_HEADER_SQL})
 )
 """
 

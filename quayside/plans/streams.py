@@ -1,7 +1,7 @@
 """Queries that run a stateful streaming job to its end.
 
-Jobs that depend on time get their table replayed in slices and are restarted for each, so every
-result also shows that state survives batches and restarts.
+Jobs that depend on time get their table replayed in slices and are restarted after the first, so
+every result also shows that state survives batches and restarts.
 """
 
 from __future__ import annotations
@@ -33,9 +33,10 @@ from quayside.streaming.alerts import alert_on_price_jumps
 from quayside.streaming.confirmation import ConfirmationLedger
 from quayside.streaming.enrichment import enrich_from_lake
 from quayside.streaming.ingest import ingest_distinct
-from quayside.streaming.sinks import DRAIN, BatchLake
+from quayside.streaming.sinks import DRAIN, BatchLake, catch_up
 
 _SLICE_BYTES_PER_CORE = 128 * 1024 * 1024
+_REPLAY_TRIGGER = "50 milliseconds"
 
 
 def _n_slices(spark: SparkSession, *paths: str) -> int:
@@ -44,9 +45,12 @@ def _n_slices(spark: SparkSession, *paths: str) -> int:
     return max(2, math.ceil(n_bytes / (_SLICE_BYTES_PER_CORE * core_count(spark))))
 
 
+def _n_feed_slices(spark: SparkSession, data_dir: str) -> int:
+    return _n_slices(spark, *(feed_folder(data_dir, feed).path for feed in FEEDS))
+
+
 def _replay_feeds(spark: SparkSession, data_dir: str) -> LandingReplay:
-    n_slices = _n_slices(spark, *(feed_folder(data_dir, feed).path for feed in FEEDS))
-    return LandingReplay(landing(data_dir).files(spark), n_slices)
+    return LandingReplay(landing(data_dir).files(spark), _n_feed_slices(spark, data_dir))
 
 
 def _replay_lake(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
@@ -55,12 +59,19 @@ def _replay_lake(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
 
 
 def _run_slice_by_slice(
-    spark: SparkSession, replay: Replay, start: Callable[[], StreamingQuery]
+    spark: SparkSession, replay: Replay, start: Callable[[str], StreamingQuery]
 ) -> None:
-    """Restart a job from its checkpoint for each slice of a replay, and let it drain."""
+    """Drain a replay's first slice, then restart the job and keep it running through the others."""
+    slices = iter(replay)
     with defaults(spark, stream_settings(spark)):
-        for _ in replay:
-            start().awaitTermination()
+        next(slices)
+        start(DRAIN).awaitTermination()
+        job = start(_REPLAY_TRIGGER)
+        try:
+            for _ in slices:
+                catch_up(job)
+        finally:
+            job.stop()
 
 
 def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +79,7 @@ def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = _replay_feeds(spark, data_dir)
     path, checkpoint = job_folders(spark)
     lake = BatchLake(spark, path)
-    job = partial(ingest_distinct, spark, replay.landing, lake, checkpoint, DRAIN)
+    job = partial(ingest_distinct, spark, replay.landing, lake, checkpoint)
     _run_slice_by_slice(spark, replay, job)
     return lake.read()
 
@@ -81,7 +92,7 @@ def stream_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = _replay_lake(spark, data_dir, "p_category", "p_price")
     path, checkpoint = job_folders(spark)
     table = VersionedTable(spark, path)
-    job = partial(monitors.follow_category_totals, replay.stream(), table, checkpoint, DRAIN)
+    job = partial(monitors.follow_category_totals, replay.stream(), table, checkpoint)
     _run_slice_by_slice(spark, replay, job)
     return table.read()
 
@@ -99,7 +110,7 @@ def stream_parse_health(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = _replay_feeds(spark, data_dir)
     path, checkpoint = job_folders(spark)
     table = monitors.health_table(spark, path)
-    job = partial(monitors.follow_parse_health, spark, replay.landing, table, checkpoint, DRAIN)
+    job = partial(monitors.follow_parse_health, spark, replay.landing, table, checkpoint)
     _run_slice_by_slice(spark, replay, job)
     return table.read()
 
@@ -122,10 +133,11 @@ GROUP BY ALL
 
 def stream_delivery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each feed's arriving files into deliveries that end after 30 minutes of silence."""
-    replay = _replay_feeds(spark, data_dir)
+    sizes = monitors.file_sizes(landing(data_dir).files(spark))
+    replay = Replay(sizes, "landed_at", _n_feed_slices(spark, data_dir))
     path, checkpoint = job_folders(spark)
     table = VersionedTable(spark, path)
-    job = partial(monitors.follow_deliveries, spark, replay.landing, table, checkpoint, DRAIN)
+    job = partial(monitors.follow_deliveries, replay.stream(), table, checkpoint)
     _run_slice_by_slice(spark, replay, job)
     return table.read()
 
@@ -151,7 +163,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = _replay_lake(spark, data_dir, "p_id", "p_price")
     path, checkpoint = job_folders(spark)
     alerts = BatchLake(spark, path)
-    job = partial(alert_on_price_jumps, replay.stream(), alerts, checkpoint, DRAIN)
+    job = partial(alert_on_price_jumps, replay.stream(), alerts, checkpoint)
     _run_slice_by_slice(spark, replay, job)
     return alerts.read()
 
@@ -195,7 +207,7 @@ def stream_cross_feed_match(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = _replay_feeds(spark, data_dir)
     path, checkpoint = job_folders(spark)
     ledger = ConfirmationLedger(spark, path)
-    _run_slice_by_slice(spark, replay, partial(ledger.follow, replay.landing, checkpoint, DRAIN))
+    _run_slice_by_slice(spark, replay, partial(ledger.follow, replay.landing, checkpoint))
     return ledger.read()
 
 

@@ -40,7 +40,7 @@ def read_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_folder(data_dir: str, feed: str) -> Folder:
     """Return the landing folder of one feed."""
-    return Folder(table_path(data_dir, f"{feed}_files"), packed=True)
+    return Folder(table_path(data_dir, f"{feed}_files"), packed=True, unique_names=True)
 
 
 def feed_files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

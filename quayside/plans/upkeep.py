@@ -150,7 +150,7 @@ def current_products_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.read()
 
 
-_IS_CURRENT = """
+IS_CURRENT = """
 p_id IS NOT NULL AND row_number() OVER (
   PARTITION BY p_id
   ORDER BY p_create_date DESC, seen_at DESC, p_price DESC, p_expiry_date DESC, p_name DESC,
@@ -163,7 +163,7 @@ FROM (
   UNION ALL
   SELECT {FIELDS}, landed_at FROM {RECORDS}
 )
-QUALIFY {_IS_CURRENT}
+QUALIFY {IS_CURRENT}
 """
 
 
@@ -182,8 +182,8 @@ SELECT p_id, if(o.seen_at IS NULL, 'added', 'changed') AS change_kind,
          if(o.p_expiry_date IS DISTINCT FROM n.p_expiry_date, 'p_expiry_date', NULL)
        ) END AS changed_fields,
        o.p_price AS old_price, n.p_price AS new_price
-FROM (FROM seen QUALIFY {_IS_CURRENT}) n
-LEFT JOIN (FROM seen WHERE seen_at < TIMESTAMPTZ '2025-01-01 00:00:00+00' QUALIFY {_IS_CURRENT}) o
+FROM (FROM seen QUALIFY {IS_CURRENT}) n
+LEFT JOIN (FROM seen WHERE seen_at < TIMESTAMPTZ '2025-01-01 00:00:00+00' QUALIFY {IS_CURRENT}) o
   USING (p_id)
 WHERE changed_fields IS DISTINCT FROM ''
 """

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
-from quayside.functions.extractors import date_range, labeled_number, labeled_text, leading_token
+from quayside.functions.extractors import (
+    GROUPED_NUMBER,
+    date_range,
+    labeled_number,
+    labeled_text,
+    leading_token,
+)
 from quayside.functions.text import trim_to_null
 from quayside.functions.values import all_of, is_positive
 from quayside.operators.shaping import apply_extractors
@@ -63,6 +69,12 @@ STRICT_PRODUCTS = replace(
     },
 )
 
+# With this spec, a document's price keeps its sign, its digit groups and its decimals.
+FULL_PRICE_PRODUCTS = replace(
+    PRODUCTS,
+    extractors={**PRODUCTS.extractors, "p_price": labeled_number(PRICE_LABEL, GROUPED_NUMBER)},
+)
+
 PRODUCT_COLUMNS = tuple(PRODUCTS.columns)
 
 

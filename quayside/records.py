@@ -22,7 +22,7 @@ class RecordSpec:
         extractors: How each column is found in a text document; columns without one are null.
         feed_names: The JSON key and CSV header of each column that senders call otherwise.
         json_options: Further options for Spark's JSON parser.
-        csv_options: Further options for Spark's CSV parser.
+        csv_options: Further options for CSV, under the names that Spark's reader gives them.
     """
 
     schema: StructType

@@ -1,8 +1,8 @@
 """Turning whole files, one per row, into records.
 
 The input has the columns ``file_name`` and ``file_text``. The text is dropped, the other columns
-are passed on, and ``record_no`` numbers each file's records from 1. The records are the same that
-Spark's file readers give for such files on disk. Nothing here shuffles or leaves the JVM.
+are passed on, and ``record_no`` numbers each file's records from 1. Nothing here shuffles or
+leaves the JVM.
 """
 
 from __future__ import annotations
@@ -11,17 +11,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, StructType
 
 from quayside.functions.text import drop_byte_order_mark, is_blank
 from quayside.functions.values import parse_date
 from quayside.operators.shaping import apply_extractors, conform, quote
 from quayside.records import RecordSpec
+from quayside.sources.cells import Dialect
 
 Options = Mapping[str, object]
 
 FEEDS = ("text", "json", "csv")
 
+# The reader options that choose files and lines, and say nothing about cells.
+LINE_OPTIONS = {"header", "encoding", "charset", "pathglobfilter", "recursivefilelookup"}
+
 
 def json_options(options: Options | None = None) -> dict[str, str]:
     """Return the options for Spark's JSON parser: the library's, overridden by the caller's."""
@@ -61,19 +65,9 @@ def csv_lines(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"(?<![^\r\n])[ \t\x0B\f]*+[^\r\n]+"), 0)
 
 
-def csv_parser_schema(schema: StructType, options: Options | None = None) -> StructType:
-    """Return the schema to give the CSV parser: with dates as text, unless a format is set.
-
-    The cast in ``record_fields`` reads the same dates, and halves the time that a line takes.
-    """
-    if "dateformat" in csv_options(options):
-        return schema
-    return StructType(
-        [
-            StructField(field.name, StringType()) if field.dataType == DateType() else field
-            for field in schema
-        ]
-    )
+def csv_dialect(options: Options | None = None) -> Dialect | None:
+    """Return how cells are written, or None if only Spark's parser knows one of the options."""
+    return Dialect.of({k: v for k, v in csv_options(options).items() if k not in LINE_OPTIONS})
 
 
 def record_fields(schema: StructType, record: Column | None = None) -> list[Column]:
@@ -103,29 +97,51 @@ def _with_fields(items: DataFrame, schema: StructType) -> DataFrame:
     return items.select("*", *record_fields(schema, F.col("_item"))).drop("_item")
 
 
+def json_records(text: Column, schema: StructType, options: Options | None = None) -> Column:
+    """Return the records in a text's first JSON value, or null if that is unparsable.
+
+    Spark takes a syntax error within a wanted field for a bad value, and keeps the other fields.
+    So the text is first skimmed with no field wanted.
+    """
+    skimmed = F.from_json(text, ArrayType(StructType()), json_options(options))
+    return F.when(skimmed.isNotNull(), F.from_json(text, ArrayType(schema), json_options(options)))
+
+
 def decode_json(files: DataFrame, schema: StructType, options: Options | None = None) -> DataFrame:
     """Read each file's first JSON value, binding keys to ``schema`` by exact name.
 
     An object is one record and an array one per element. A bad value nulls its field, unparsable
     text is one record of nulls, and a blank file has no record.
     """
-    parsed = F.from_json(file_content(), ArrayType(schema), json_options(options))
+    parsed = json_records(file_content(), schema, options)
     unparsable = F.when(~is_blank(file_content()), F.array(F.lit(None).cast(schema)))
     return _with_fields(_numbered(files, F.coalesce(parsed, unparsable)), schema)
 
 
+def bind_cells(lines: DataFrame, line: str, schema: StructType, dialect: Dialect) -> DataFrame:
+    """Replace the column ``line`` by the fields of ``schema``, read from its cells by position."""
+    kept = lines.drop(line).columns
+    texts = (dialect.text(F.get(line, n)).alias(field.name) for n, field in enumerate(schema))
+    values = (dialect.value(F.col(quote(f.name)), f.dataType).alias(f.name) for f in schema)
+    # Behind a generator, the line is not split again for each filter that a caller adds.
+    split = lines.withColumn(line, F.explode(F.array(dialect.raw_cells(F.col(line)))))
+    return split.select(*kept, *texts).select(*kept, *values)
+
+
 def decode_csv(files: DataFrame, schema: StructType, options: Options | None = None) -> DataFrame:
     """Read each line after a file's header, binding cells to ``schema`` by position.
 
-    Blank lines are skipped. Missing, empty and bad cells are null, and extra ones are dropped.
+    Blank lines are skipped. Missing, empty and bad cells are null, and any number of extra ones
+    are dropped. Options beyond those of a ``Dialect`` bring in Spark's parser, with its limits.
     """
     options = csv_options(options)
     if options.get("multiline", "").lower() == "true":
         raise ValueError("Cells that span lines can only be read from loose files")
     first = 0 if options.pop("header").lower() == "true" else 1
     lines = _numbered(files, csv_lines(file_content()), first).where(F.col("record_no") > 0)
-    cells = F.from_csv("_item", csv_parser_schema(schema, options).toDDL(), options)
-    # Behind a generator, the line is not parsed again for each filter that a caller adds.
+    if dialect := csv_dialect(options):
+        return bind_cells(lines, "_item", schema, dialect)
+    cells = F.from_csv("_item", schema.toDDL(), options)
     return _with_fields(lines.withColumn("_item", F.explode(F.array(cells))), schema)
 
 

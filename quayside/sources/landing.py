@@ -9,7 +9,7 @@ large feeds should be packed once, where they arrive.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,16 @@ _FILE_TIME = "_metadata.file_modification_time"
 # By default Spark passes over a new file that is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
 
+# With Unicode's non-characters as marks, Spark's CSV reader only finds the lines after the header.
+_WHOLE_LINES = {
+    "sep": "\uffff\ufffe\uffff",
+    "quote": "\ufdd0",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+# The mark, in the metadata of ``landed_at``, of files that were listed from a loose folder.
+_LOOSE = "loose"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -37,8 +47,8 @@ class Folder:
     Attributes:
         packed: The folder holds Parquet files with one row per sent file.
         max_files_per_batch: A stream works off a backlog in steps of so many stored files.
-        names_repeat: An overwritten file appears again in this packed folder. A stream then takes
-            each name once, as it does for loose files, and keeps the names on the executors.
+        unique_names: No name occurs twice in this packed folder, as ``pack`` ensures. Without this
+            promise a stream shuffles the files by name and remembers the names, to take each once.
         decompress: Whole loose files with names like ``*.gz`` are decompressed, as the JSON and
             CSV readers always do. This needs a reader that opens files several times more slowly.
     """
@@ -46,7 +56,7 @@ class Folder:
     path: str
     packed: bool = False
     max_files_per_batch: int | None = None
-    names_repeat: bool = False
+    unique_names: bool = False
     decompress: bool = False
 
     def reader(self, spark: SparkSession, streaming: bool) -> DataFrameReader | DataStreamReader:
@@ -79,20 +89,35 @@ def _loose_origin(streaming: bool) -> list[Column]:
     """
     encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     landed_at = F.current_timestamp() if streaming else F.col(_FILE_TIME)
-    return [F.url_decode(encoded).alias("file_name"), landed_at.alias("landed_at")]
+    marked = landed_at.alias("landed_at", metadata={} if streaming else {_LOOSE: True})
+    return [F.url_decode(encoded).alias("file_name"), marked]
+
 
+def require_packed(files: DataFrame, reason: str) -> None:
+    """Refuse the listing of a loose folder, for a question that it would answer wrongly."""
+    if files.schema["landed_at"].metadata.get(_LOOSE):
+        raise ValueError(f"A packed folder is needed: {reason}")
 
-def read_files(spark: SparkSession, folder: Folder | str, *, streaming: bool = False) -> DataFrame:
+
+def read_files(
+    spark: SparkSession,
+    folder: Folder | str,
+    options: Options | None = None,
+    *,
+    streaming: bool = False,
+) -> DataFrame:
     """Return one row of ``FILE_SCHEMA`` per file, with its text complete and unchanged.
 
-    Of a loose folder, Spark shows no hidden or empty files.
+    Of a loose folder, Spark shows no hidden or empty files; ``options`` may narrow it further.
     """
     folder = _as_folder(folder)
     reader = folder.reader(spark, streaming)
     if folder.packed:
         path = watchable(spark, folder.path) if streaming else folder.path
         files = reader.schema(FILE_SCHEMA).parquet(path)
-        return files.dropDuplicates(["file_name"]) if streaming and folder.names_repeat else files
+        may_repeat = streaming and not folder.unique_names
+        return files.dropDuplicates(["file_name"]) if may_repeat else files
+    reader = reader.options(**options or {})
     if folder.decompress:
         files, text = reader.text(folder.path, wholetext=True), F.col("value")
     else:
@@ -118,13 +143,11 @@ def read_json(
     streaming: bool = False,
 ) -> DataFrame:
     """Return ``file_name``, ``landed_at`` and the fields of each record in multi-line JSON."""
-    folder = _as_folder(folder)
-    if folder.packed:
-        files = read_files(spark, folder, streaming=streaming)
-        return decoding.decode_json(files, schema, options).drop("modified_at", "record_no")
-    reader = folder.reader(spark, streaming).schema(schema).option("multiLine", True)
-    records = reader.options(**decoding.json_options(options)).json(folder.path)
-    return records.select(*_loose_origin(streaming), *decoding.record_fields(schema))
+    folder, options = _as_folder(folder), decoding.json_options(options)
+    files = read_files(spark, replace(folder, decompress=True), options, streaming=streaming)
+    if (encoding := options.pop("encoding", None)) and not folder.packed:
+        files = files.withColumn("file_text", F.decode(F.col("file_text").cast("binary"), encoding))
+    return decoding.decode_json(files, schema, options).drop("modified_at", "record_no")
 
 
 def read_csv(
@@ -143,9 +166,12 @@ def read_csv(
     if folder.packed:
         files = read_files(spark, folder, streaming=streaming)
         return decoding.decode_csv(files, schema, options).drop("modified_at", "record_no")
-    reader = folder.reader(spark, streaming).schema(decoding.csv_parser_schema(schema, options))
-    records = reader.options(**decoding.csv_options(options)).csv(folder.path)
-    return records.select(*_loose_origin(streaming), *decoding.record_fields(schema))
+    reader = folder.reader(spark, streaming).options(**decoding.csv_options(options))
+    origin = _loose_origin(streaming)
+    if dialect := decoding.csv_dialect(options):
+        lines = reader.options(**_WHOLE_LINES).schema("_line string").csv(folder.path)
+        return decoding.bind_cells(lines.select(*origin, "_line"), "_line", schema, dialect)
+    return reader.schema(schema).csv(folder.path).select(*origin, *decoding.record_fields(schema))
 
 
 def _unite_feeds(frames: Iterable[DataFrame]) -> DataFrame:
@@ -163,28 +189,19 @@ class Landing:
 
     def files(self, spark: SparkSession, *, streaming: bool = False) -> DataFrame:
         """Return the files of all feeds, each with its ``feed``."""
-        folders = (self.text, self.json, self.csv)
-        return _unite_feeds(read_files(spark, folder, streaming=streaming) for folder in folders)
+        folders = [_as_folder(folder) for folder in (self.text, self.json, self.csv)]
+        files = _unite_feeds(read_files(spark, folder, streaming=streaming) for folder in folders)
+        all_packed = all(folder.packed for folder in folders)
+        return files if all_packed else files.withMetadata("landed_at", {_LOOSE: True})
 
     def records(
-        self,
-        spark: SparkSession,
-        spec: RecordSpec,
-        *,
-        streaming: bool = False,
-        lateness: str | None = None,
+        self, spark: SparkSession, spec: RecordSpec, *, streaming: bool = False
     ) -> DataFrame:
-        """Return ``feed``, ``file_name``, ``landed_at`` and the lake's columns for every record.
-
-        ``lateness`` puts a watermark on each feed's ``landed_at``. Spark follows the slowest of
-        the three, so a feed that is working off a backlog loses nothing.
-        """
+        """Return ``feed``, ``file_name``, ``landed_at`` and the lake's columns for every record."""
         documents = read_files(spark, self.text, streaming=streaming)
         feeds = [
             decoding.decode_text(documents, spec).drop("modified_at", "record_no"),
             read_json(spark, self.json, spec.feed_schema, spec.json_options, streaming=streaming),
             read_csv(spark, self.csv, spec.feed_schema, spec.csv_options, streaming=streaming),
         ]
-        if lateness:
-            feeds = [rows.withWatermark("landed_at", lateness) for rows in feeds]
         return _unite_feeds(feeds)

@@ -9,22 +9,24 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField
 
 from quayside.functions.text import BYTE_ORDER_MARK, GAP, is_blank
-from quayside.functions.values import any_of, parse_date
+from quayside.functions.values import any_of
 from quayside.operators.shaping import apply_extractors, first_match, unite
 from quayside.records import RecordSpec
+from quayside.sources.cells import Dialect
 from quayside.sources.decoding import (
     FEEDS,
     csv_lines,
     decode,
     file_content,
     json_options,
+    json_records,
     passed_on,
     readable,
     record_fields,
 )
+from quayside.storage.scratch import store
 
 _JSON_SPACE = " \t\r"
 
@@ -43,6 +45,15 @@ def _is_one_object(line: Column) -> Column:
     return value.startswith("{") & value.endswith("}") & sealed
 
 
+def _opening() -> Column:
+    """Return a file's content up to the end of its first line that is not blank."""
+    return F.regexp_extract(file_content(), rf"^[{_JSON_SPACE}\n]*+[^\n]*+", 0)
+
+
+def _opens_with_object() -> Column:
+    return _is_one_object(F.substring_index(_opening(), "\n", -1))
+
+
 def later_json_lines(files: DataFrame, spec: RecordSpec) -> DataFrame:
     """Recover what the multi-line reader drops from JSON-lines files: all after the first record.
 
@@ -50,14 +61,13 @@ def later_json_lines(files: DataFrame, spec: RecordSpec) -> DataFrame:
     line gives a row with its ``line_no``; one that is no complete object is ``broken`` and null.
     """
     origin, line, index = passed_on(files), F.col("line"), F.col("index")
-    opening = F.regexp_extract(file_content(), rf"^[{_JSON_SPACE}\n]*+[^\n]*+", 0)
     parsed = F.from_json(
         F.when(~F.col("broken"), line), spec.feed_schema, json_options(spec.json_options)
     )
     return (
         readable(files)
-        .where(_is_one_object(F.substring_index(opening, "\n", -1)))
-        .withColumn("first_index", F.regexp_count(opening, F.lit("\n")))
+        .where(_opens_with_object())
+        .withColumn("first_index", F.regexp_count(_opening(), F.lit("\n")))
         .select("*", F.posexplode(F.split("file_text", "\n")).alias("index", "line"))
         .where((index > F.col("first_index")) & (F.btrim(line, F.lit(_JSON_SPACE)) != ""))
         .withColumn("broken", ~_is_one_object(line))
@@ -67,29 +77,27 @@ def later_json_lines(files: DataFrame, spec: RecordSpec) -> DataFrame:
     )
 
 
-def _raw_cells(line: Column, separator: str) -> Column:
-    mark = re.escape(separator)
-    cell = rf'{mark}("[^"]*+(?:""[^"]*+)*+"(?={mark}|\z)|[^{mark}]*+)'
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(cell), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, mark))
-
-
-def _unquote(cell: Column) -> Column:
-    quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) > 1)
-    inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-
-def csv_cells(line: Column, separator: str = ",") -> Column:
-    """Split a line into all its cells. Double quotes around a whole cell protect separators."""
-    return F.transform(_raw_cells(line, separator), _unquote)
-
+def all_json_values(files: DataFrame, spec: RecordSpec) -> DataFrame:
+    """Read JSON files in one pass: JSON lines line by line, and any other by its first value.
 
-def _typed_cell(field: StructField) -> Column:
-    cell = F.col(field.name)
-    if isinstance(field.dataType, DateType):
-        return parse_date(cell).alias(field.name)
-    return F.nullif(cell, F.lit("")).try_cast(field.dataType).alias(field.name)
+    A line or file that cannot be read gives one record of nulls that is marked ``broken``.
+    """
+    origin, part, by_line = passed_on(files), F.col("part"), F.col("by_line")
+    parts = F.when(by_line, F.split(file_content(), "\n")).otherwise(F.array(file_content()))
+    filled = F.when(by_line, F.btrim(part, F.lit(_JSON_SPACE)) != "").otherwise(~is_blank(part))
+    parsed = json_records(part, spec.feed_schema, spec.json_options)
+    unread = F.array(F.lit(None).cast(spec.feed_schema))
+    records = F.coalesce(F.when(~by_line | _is_one_object(part), parsed), unread)
+    record = F.col("record")
+    return (
+        readable(files)
+        .withColumn("by_line", _opens_with_object())
+        .select(*origin, "by_line", F.explode(parts).alias("part"))
+        .where(filled)
+        .select(*origin, F.explode(records).alias("record"))
+        .select(*origin, *record_fields(spec.feed_schema, record), record.isNull())
+        .toDF(*origin, *spec.columns, "broken")
+    )
 
 
 def bind_by_header(files: DataFrame, spec: RecordSpec) -> DataFrame:
@@ -100,17 +108,18 @@ def bind_by_header(files: DataFrame, spec: RecordSpec) -> DataFrame:
     separator. Repeats of the header are dropped. A file whose first line has no known name has no
     header, and binds by position. Headers are resolved once per file, within its row.
     """
-    origin, header = passed_on(files), F.get("lines", 0)
+    origin, header, dialect = passed_on(files), F.get("lines", 0), Dialect()
 
     def cells(line: Column) -> Column:
-        return F.when(F.col("semicolons"), _raw_cells(line, ";")).otherwise(_raw_cells(line, ","))
+        by_semicolon = F.when(F.col("semicolons"), Dialect(";").raw_cells(line))
+        return by_semicolon.otherwise(dialect.raw_cells(line))
 
     def named_place(name: str) -> Column:
         spellings = (name, spec.feed_names.get(name, name))
         found = (F.array_position("names", spelling.lower()) for spelling in spellings)
         return F.least(*(F.nullif(place, F.lit(0)) for place in found)).cast("int")
 
-    names = F.transform(cells(header), lambda cell: F.lower(F.trim(_unquote(cell))))
+    names = F.transform(cells(header), lambda cell: F.lower(F.trim(dialect.text(cell))))
     places = [named_place(name) for name in spec.columns]
     has_header = any_of(place.isNotNull() for place in places)
     by_position = F.sequence(F.lit(1), F.lit(len(places)))
@@ -128,11 +137,12 @@ def bind_by_header(files: DataFrame, spec: RecordSpec) -> DataFrame:
     )
     data = F.posexplode(F.array_remove("lines", F.col("header"))).alias("index", "line")
     picked = {name: F.get("cells", F.col("places")[n] - 1) for n, name in enumerate(spec.columns)}
+    values = (dialect.value(F.col(f.name), f.dataType).alias(f.name) for f in spec.schema)
     return (
         bound.select(*origin, "semicolons", "places", data)
         .withColumn("cells", cells(F.col("line")))
-        .withColumns({name: _unquote(cell) for name, cell in picked.items()})
-        .select(*origin, (F.col("index") + 1).alias("record_no"), *map(_typed_cell, spec.schema))
+        .withColumns({name: dialect.text(cell) for name, cell in picked.items()})
+        .select(*origin, (F.col("index") + 1).alias("record_no"), *values)
     )
 
 
@@ -165,30 +175,40 @@ def _real_format(spec: RecordSpec, text_label: str) -> Column:
     return first_match(signs, F.col("feed")).alias("real_format")
 
 
+def _set_misfiled_aside(files: DataFrame, spec: RecordSpec, text_label: str) -> DataFrame:
+    """Store the few files whose ``real_format`` is not that of their feed."""
+    marked = files.select("feed", "file_name", _real_format(spec, text_label), "file_text")
+    return store(marked.where(F.col("feed") != F.col("real_format"))).rows
+
+
 def read_misfiled(files: DataFrame, spec: RecordSpec, text_label: str) -> DataFrame:
     """Read the files whose content is not in the format of their ``feed``, in their real one.
 
     JSON is known by its opening bracket, CSV by the first name of its header, and text by
     ``text_label``. A file that shows none of these is taken to be where it belongs.
     """
-    marked = files.select("feed", "file_name", _real_format(spec, text_label), "file_text")
-    feed, real_format = F.col("feed"), F.col("real_format")
-    misfiled = {real: marked.where((feed != real) & (real_format == real)) for real in FEEDS}
-    return unite(*(decode(misfiled[real], real, spec) for real in FEEDS))
+    misfiled, real_format = _set_misfiled_aside(files, spec, text_label), F.col("real_format")
+    return unite(*(decode(misfiled.where(real_format == real), real, spec) for real in FEEDS))
 
 
 def read_repaired(files: DataFrame, spec: RecordSpec, second_line: str) -> DataFrame:
     """Return ``feed``, ``file_name`` and the fields of every record, with all repairs applied.
 
     Each file is read in its real format: documents block by block, JSON with its later lines, and
-    CSV by its own header. ``second_line`` is the label on the second line of a document.
+    CSV by its own header. JSON that cannot be read is marked ``broken``. ``second_line`` is the
+    label on the second line of a document. Each feed is scanned twice.
     """
-    real_format = _real_format(spec, second_line)
-    text, json, csv = (files.where(real_format == real) for real in FEEDS)
+    misfiled = _set_misfiled_aside(files, spec, second_line)
+    in_place = files.where(_real_format(spec, second_line) == F.col("feed"))
+    text, json, csv = (
+        in_place.where(F.col("feed") == real)
+        .select("feed", "file_name", "file_text")
+        .unionByName(misfiled.where(F.col("real_format") == real).drop("real_format"))
+        for real in FEEDS
+    )
     readings = (
-        split_documents(text, spec, second_line),
-        decode(json, "json", spec),
-        later_json_lines(json, spec),
-        bind_by_header(csv, spec),
+        split_documents(text, spec, second_line).withColumn("broken", F.lit(False)),
+        all_json_values(json, spec),
+        bind_by_header(csv, spec).withColumn("broken", F.lit(False)),
     )
-    return unite(*(records.select("feed", "file_name", *spec.columns) for records in readings))
+    return unite(*(rows.select("feed", "file_name", *spec.columns, "broken") for rows in readings))

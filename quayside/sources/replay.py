@@ -13,7 +13,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.values import whole_division
 from quayside.sources.decoding import FEEDS
 from quayside.sources.landing import Folder, Landing
 from quayside.storage.filesystem import FileSystem, escape_glob
@@ -24,17 +23,24 @@ def _slice_index(rows: DataFrame, time: str, slices: int | Sequence[datetime]) -
     """Return the number of slices that come before a row's own."""
     if not isinstance(slices, int):
         return sum(((F.col(time) >= cut).cast("int") for cut in slices), F.lit(0))
-    moment = F.unix_micros(time)
-    first, last = (bound or 0 for bound in rows.agg(F.min(moment), F.max(moment)).first())
-    return whole_division(moment - first, (last - first) // slices + 1)
+    moment, shares = F.unix_micros(time), [n / slices for n in range(slices)]
+    starts = rows.agg(F.percentile_approx(moment, shares, max(10_000, 100 * slices))).first()[0]
+
+    def search(low: int, high: int) -> Column:
+        middle = (low + high) // 2
+        if middle == low:
+            return F.lit(low)
+        return F.when(moment > starts[middle], search(middle, high)).otherwise(search(low, middle))
+
+    return search(0, len(starts or ()))
 
 
 class Replay:
     """Rows that are released to a watched folder slice by slice, as the replay is iterated.
 
-    ``slices`` is a number of equally long slices, or the instants at which further slices start.
-    Rows of equal time always share a slice. The rows are copied once, without a shuffle, and a
-    release is one rename.
+    ``slices`` is a number of slices with about equally many rows, or the instants at which further
+    slices start. Rows of equal time always share a slice. The rows are copied once, without a
+    shuffle, and a release is one rename.
     """
 
     def __init__(
@@ -73,14 +79,21 @@ class Replay:
 
 
 class LandingReplay(Replay):
-    """A replay of the files of all three feeds. A job reads them from ``landing``."""
+    """A replay of the files of all three feeds. A job reads them from ``landing``.
+
+    ``unique_names`` tells whether ``files`` holds each name at most once per feed.
+    """
 
     def __init__(
-        self, files: DataFrame, slices: int | Sequence[datetime], time: str = "landed_at"
+        self,
+        files: DataFrame,
+        slices: int | Sequence[datetime],
+        time: str = "landed_at",
+        unique_names: bool = True,
     ) -> None:
         super().__init__(files, time, slices, split_by=["feed"])
-        folders = (Folder(f"{self._watched}/feed={feed}", packed=True) for feed in FEEDS)
-        self.landing = Landing(*folders)
+        paths = (f"{self._watched}/feed={feed}" for feed in FEEDS)
+        self.landing = Landing(*(Folder(path, True, unique_names=unique_names) for path in paths))
 
     def _write_empty_slice(self, folder: str) -> None:
         super()._write_empty_slice(f"{folder}/feed={FEEDS[0]}")

@@ -12,12 +12,22 @@ from pyspark.sql.types import StructType
 
 from quayside.operators.shaping import quote
 from quayside.storage.filesystem import FileSystem
+from quayside.storage.versioned import VersionedTable
+
+# The properties in which a view names the maintained table that it shows, and the version.
+_PATH, _VERSION = "quayside.path", "quayside.version"
+# What the table of all files behind such a view is called, after the view's name.
+_FILES = "__files"
 
 
 class SchemaConflict(ValueError):
     """A lake's files disagree about a column's type, with each other or with the catalog."""
 
 
+def _literal(text: str | None) -> str:
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def discover_schema(spark: SparkSession, lake: str) -> StructType:
     """Return the columns of all files of a lake. The executors read the file footers."""
     try:
@@ -43,7 +53,13 @@ class LakeDatabase:
         No row is copied, and dropping the table leaves the files. Registering again is harmless:
         it points the table at ``lake`` and adds the columns that newer files have brought.
         Partitions are not entered in the catalog; Spark finds and prunes them by their folders.
+
+        ``lake`` may also be the folder of a table that the library maintains. Its name then stands
+        for the latest committed version, whenever it is queried through this class.
         """
+        if FileSystem(self.spark, lake).exists(f"{lake}/versions"):
+            self._show_newest(table, lake)
+            return
         found = discover_schema(self.spark, lake)
         if self.spark.catalog.tableExists(self.qualified(table)):
             self._update(self.qualified(table), lake, found)
@@ -55,8 +71,12 @@ class LakeDatabase:
         self.refresh(table)
 
     def refresh(self, table: str) -> None:
-        """Make the files and partitions that were added since the last query visible."""
-        self.spark.catalog.refreshTable(self.qualified(table))
+        """Make the files, partitions and versions that were added since the last query visible."""
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
+        if _PATH in properties:
+            self._show_newest(table, properties[_PATH], int(properties[_VERSION]))
+        else:
+            self.spark.catalog.refreshTable(self.qualified(table))
 
     def columns(self, table: str) -> dict[str, str]:
         """Return the names and types of a table's columns, as the catalog lists them."""
@@ -75,7 +95,7 @@ class LakeDatabase:
         value, so parameters cannot change the statement.
         """
         for listed in self.spark.sql(f"SHOW TABLES IN {quote(self.name)}").collect():
-            if not listed.isTemporary:
+            if not listed.isTemporary and not listed.tableName.endswith(_FILES):
                 self.refresh(listed.tableName)
         catalog = self.spark.catalog
         former = catalog.currentDatabase()
@@ -89,6 +109,32 @@ class LakeDatabase:
         """Return a table's full name for use in SQL."""
         return f"{quote(self.name)}.{quote(table)}"
 
+    def _show_newest(self, table: str, path: str, shown: int | None = None) -> None:
+        """Define a view of a maintained table's newest version, over a table of all its files."""
+        stored = VersionedTable(self.spark, path)
+        version = stored.newest()
+        if version.number == shown:
+            return
+        schema, files = StructType.fromJson(version.schema), self.qualified(table + _FILES)
+        columns = (f"{quote(column.name)} {column.dataType.simpleString()}" for column in schema)
+        definition = f"{', '.join(columns)}, write string"
+        if self.spark.catalog.tableExists(files):
+            self._update(files, stored.data, StructType.fromDDL(definition))
+        else:
+            place = self._location(stored.data)
+            self.spark.sql(f"CREATE TABLE {files} ({definition}) USING parquet LOCATION {place}")
+        in_force = " OR ".join(
+            " AND ".join(f"{quote(name)} <=> {_literal(value)}" for name, value in folder.items())
+            for folder in version.partitions
+        )
+        names = ", ".join(map(quote, schema.names))
+        rows = f"(SELECT {names} FROM {files} WHERE {in_force or 'false'})"
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(table)} TBLPROPERTIES "
+            f"({_PATH} = {self._location(path)}, {_VERSION} = {version.number}) "
+            f"AS {version.view.replace('{rows}', rows)}"
+        )
+
     def _update(self, table: str, lake: str, found: StructType) -> None:
         if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} exists and is not a table over a lake")
@@ -108,5 +154,4 @@ class LakeDatabase:
             self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.toDDL()})")
 
     def _location(self, path: str) -> str:
-        absolute = FileSystem(self.spark, path).qualify(path)
-        return "'" + absolute.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return _literal(FileSystem(self.spark, path).qualify(path))

@@ -18,7 +18,8 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, uri: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(uri).getFileSystem(spark._jsc.hadoopConfiguration())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(uri).getFileSystem(settings)
 
     def exists(self, path: str) -> bool:
         """Tell whether a file or folder exists."""

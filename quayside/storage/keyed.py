@@ -4,33 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import distinct_keys
-from quayside.session import core_count
-from quayside.storage.scratch import stored_briefly
-from quayside.storage.versioned import Version, VersionedTable
+from quayside.operators.shaping import quote
+from quayside.storage.scratch import Stored, stored_briefly
+from quayside.storage.versioned import ALL_ROWS, Version, VersionedTable
 
 # Takes the stored rows of the changed keys and the changes; returns those keys' new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-_BUCKET = "key_bucket"
+_LAYER = "merge_layer"
+_DELETED = "is_deleted"
+# A layer is left alone while it has more than this many times the rows of all that is newer.
+_GROWTH = 2
 
 
 class KeyedTable:
-    """A versioned table that is split into buckets by a hash of its non-null key.
+    """A versioned table in which a merge writes only the rows of the non-null keys that it changes.
 
-    A merge rewrites only the buckets that hold a changed key, and gathers each into few files
-    again. The number of buckets is fixed by the first write, and defaults to the cluster's cores.
+    Each merge adds a layer, and a key's rows are those in the newest layer that has the key. A new
+    layer takes in the older ones that are not much larger than it. So there are few layers, and a
+    row is rewritten only when its layer grows by half or more.
+
+    ``shown_as`` is SQL over ``{rows}`` that tells readers and the catalog what to make of the rows.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], buckets: int | None = None
+        self, spark: SparkSession, path: str, key: Sequence[str], shown_as: str = ALL_ROWS
     ) -> None:
-        self.versions = VersionedTable(spark, path, partition_by=[_BUCKET])
+        self.versions = VersionedTable(spark, path, partition_by=[_LAYER])
         self._key = list(key)
-        self._buckets = self.versions.notes().get("buckets") or buckets or core_count(spark)
+        self._shown_as = shown_as
 
     def exists(self) -> bool:
         """Tell whether anything was published yet."""
@@ -38,44 +44,85 @@ class KeyedTable:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """Read a version, by default the newest."""
-        return self.versions.read(version=version).drop(_BUCKET)
+        version = version or self.versions.newest()
+        return self.versions.spark.sql(version.view, rows=self.versions.read(version=version))
+
+    def rows_of(self, keys: Stored, version: Version | None = None) -> DataFrame:
+        """Return the stored rows of some keys. If these are few, no other row is shuffled."""
+        version = version or self.versions.newest()
+        wanted = distinct_keys(keys, self._key)
+        rows = self.versions.read(version=version).join(wanted, self._key, "left_semi")
+        return self.versions.spark.sql(self._live_sql(len(version.notes["layers"])), rows=rows)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, **notes: object) -> None:
         """Publish ``rows`` as the whole table."""
-        self.versions.write(self._in_buckets(rows), buckets=self._buckets)
+        self._publish(rows.withColumn(_DELETED, F.lit(False)), [], self.versions.current(), notes)
 
-    def upsert(self, rows: DataFrame, combine: Combine = lambda _, changes: changes) -> None:
+    def upsert(
+        self, rows: DataFrame, combine: Combine = lambda _, changes: changes, **notes: object
+    ) -> None:
         """Merge rows of the table's own shape, or start the table with them.
 
         By default they take the place of the stored rows with the same keys.
         """
         if self.exists():
-            self.merge(rows, combine)
+            self.merge(rows, combine, **notes)
         else:
-            self.replace(rows)
+            self.replace(rows, **notes)
 
-    def merge(self, changes: DataFrame, combine: Combine) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, **notes: object) -> None:
         """Replace the rows of each key in ``changes`` by what ``combine`` makes of them.
 
-        A key for which ``combine`` returns no row is deleted.
+        A key for which ``combine`` returns no row is deleted. ``notes`` are published along.
         """
-        self._buckets = self.versions.notes().get("buckets", self._buckets)
-        with stored_briefly(changes, buckets=F.collect_set(self._bucket())) as stored:
-            if not stored.n_rows:
+        base = self.versions.newest()
+        with stored_briefly(changes) as changed:
+            if not (changed.n_rows or notes):
                 return
-            touched = {str(bucket) for bucket in stored.figures["buckets"]}
-            keys = distinct_keys(stored, self._key)
-
-            def change(buckets: DataFrame) -> DataFrame:
-                rows = buckets.drop(_BUCKET)
-                merged = combine(rows.join(keys, self._key, "left_semi"), stored.rows)
-                untouched = rows.join(keys, self._key, "left_anti")
-                return self._in_buckets(untouched.unionByName(merged).select(*rows.columns))
-
-            self.versions.rewrite(lambda partition: partition[_BUCKET] in touched, change)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self._key), F.lit(self._buckets)).cast("int")
+            with stored_briefly(combine(self.rows_of(changed, base), changed.rows)) as merged:
+                gone = changed.rows.join(distinct_keys(merged, self._key), self._key, "left_anti")
+                layer = merged.rows.withColumn(_DELETED, F.lit(False)).unionByName(
+                    gone.select(*self._key, F.lit(True).alias(_DELETED)), allowMissingColumns=True
+                )
+                self._stack(layer, max(changed.n_rows, merged.n_rows), base, notes)
+
+    def _stack(self, layer: DataFrame, n_rows: int, base: Version, notes: dict) -> None:
+        """Publish a layer of about ``n_rows``, folded together with the small ones below it."""
+        top = len(base.notes["layers"])
+        kept = [*base.notes["layers"], self._layers(top, base).count()]
+        while kept and kept[-1] <= _GROWTH * n_rows:
+            n_rows += kept.pop()
+        folded = self._layers(len(kept), base).unionByName(layer.withColumn(_LAYER, F.lit(top + 1)))
+        newest = self.versions.spark.sql(self._newest_sql(len(kept), top + 1), rows=folded)
+        self._publish(newest, kept, base, notes)
+
+    def _layers(self, lowest: int, version: Version) -> DataFrame:
+        return self.versions.read(lambda partition: int(partition[_LAYER]) >= lowest, version)
+
+    def _publish(self, rows: DataFrame, kept: list[int], base: Version | None, notes: dict) -> None:
+        """Make rows the top layer, above those whose numbers of rows are in ``kept``."""
+        top = len(kept)
+        rows = rows if top else rows.where(~F.col(_DELETED))
+        view = self._shown_as.replace("{rows}", f"({self._live_sql(top)})")
+        self.versions.publish(
+            base,
+            rows.hint("rebalance").withColumn(_LAYER, F.lit(top)),
+            lambda partition: int(partition[_LAYER]) >= top,
+            {**notes, "layers": kept, "view": view},
+        )
+
+    def _newest_sql(self, lowest: int, top: int) -> str:
+        """Return SQL that keeps, of the layers from ``lowest`` to ``top``, each key's newest."""
+        if lowest == top:
+            return f"SELECT * EXCEPT ({_LAYER}) FROM {{rows}}"
+        keys = list(map(quote, self._key))
+        return f"""
+            SELECT r.* EXCEPT ({_LAYER}) FROM {{rows}} r LEFT JOIN (
+                SELECT {", ".join(keys)}, max({_LAYER}) AS newest FROM {{rows}}
+                WHERE {_LAYER} > {lowest} GROUP BY ALL
+            ) later ON {" AND ".join(f"r.{key} = later.{key}" for key in keys)}
+            WHERE r.{_LAYER} = coalesce(later.newest, {lowest})
+        """
 
-    def _in_buckets(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+    def _live_sql(self, top: int) -> str:
+        return f"SELECT * EXCEPT ({_DELETED}) FROM ({self._newest_sql(0, top)}) WHERE !{_DELETED}"

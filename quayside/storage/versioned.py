@@ -24,6 +24,8 @@ from quayside.storage.filesystem import FileSystem, OwnFolder
 # Chooses partitions by their values, given as text under the names of the partition columns.
 PartitionFilter = Callable[[Mapping[str, str | None]], bool]
 
+ALL_ROWS = "SELECT * FROM {rows}"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -32,7 +34,7 @@ def _every_partition(_: Mapping[str, str | None]) -> bool:
 
 
 def _partition_values(folder: str) -> dict[str, str | None]:
-    levels = (level.split("=", 1) for level in folder.split("/")[1:])
+    levels = (level.split("=", 1) for level in folder.split("/"))
     return {name: None if value == _NULL_PARTITION else unquote(value) for name, value in levels}
 
 
@@ -50,6 +52,16 @@ class Version:
         """The writes from which this version takes folders."""
         return {folder.split("/")[0] for folder in self.folders}
 
+    @property
+    def partitions(self) -> list[dict[str, str | None]]:
+        """Each folder's ``write`` and its values of the partition columns."""
+        return [_partition_values(folder) for folder in self.folders]
+
+    @property
+    def view(self) -> str:
+        """SQL over ``{rows}`` that turns the stored rows into those that readers are to see."""
+        return self.notes.get("view", ALL_ROWS)
+
 
 class VersionedTable:
     """A table with one writer at a time, whose readers always see one whole version.
@@ -70,7 +82,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self._partition_by = list(partition_by)
         self._retention_seconds = retention_seconds
-        self._data = f"{self.path}/data"
+        self.data = f"{self.path}/data"
         self._files = FileSystem(spark, self.path)
         self._known: Version | None = None
         self._last_used: dict[OwnFolder, float] = {}
@@ -86,6 +98,13 @@ class VersionedTable:
             self._known = self.version(self._known.number + 1)
         return self._known
 
+    def newest(self) -> Version:
+        """Return the newest version of a table that must exist."""
+        version = self.current()
+        if version is None:
+            raise FileNotFoundError(f"No table has been published at {self.path}")
+        return version
+
     def version(self, number: int) -> Version:
         """Return an earlier or the current version by its number, counted from 1."""
         return Version(**json.loads(self._files.read_text(self._version_file(number))))
@@ -95,51 +114,63 @@ class VersionedTable:
         version = self.current()
         return version.notes if version else {}
 
+    def has_batch(self, batch: int) -> bool:
+        """Tell whether a stream that notes each ``batch`` with its rows has come so far."""
+        return batch <= self.notes().get("batch", -1)
+
     def locations(
         self, only: PartitionFilter = _every_partition, version: Version | None = None
     ) -> list[str]:
         """Return the plain Parquet folders of a version, for the catalog or for other tools."""
-        folders = (version or self._require_current()).folders
-        return [f"{self._data}/{folder}" for folder in folders if only(_partition_values(folder))]
+        folders = (version or self.newest()).folders
+        return [f"{self.data}/{folder}" for folder in folders if only(_partition_values(folder))]
 
     def read(
         self, only: PartitionFilter = _every_partition, version: Version | None = None
     ) -> DataFrame:
         """Read a version, by default the newest. Later writes do not change the result."""
-        version = version or self._require_current()
+        version = version or self.newest()
         schema = StructType.fromJson(version.schema)
         with_write = StructType(list(schema)).add("write", "string")
-        reader = self.spark.read.schema(with_write).option("basePath", self._data)
+        reader = self.spark.read.schema(with_write).option("basePath", self.data)
         return reader.parquet(*self.locations(only, version)).select(*schema.fieldNames())
 
     def write(
         self, rows: DataFrame, replacing: PartitionFilter = _every_partition, **notes: Any
     ) -> None:
         """In one step, add ``rows`` and drop the partitions that ``replacing`` chooses."""
-        self._publish(self.current(), rows, replacing, notes)
+        self.publish(self.current(), rows, replacing, notes)
 
     def rewrite(self, only: PartitionFilter, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some partitions by ``change`` of their rows. The others' files stay untouched."""
-        base = self._require_current()
-        self._publish(base, change(self.read(only, base)), only, {})
+        base = self.newest()
+        self.publish(base, change(self.read(only, base)), only, {})
 
     def unused_folders(self) -> list[str]:
         """List the writes of which the newest version uses nothing, for a retention job."""
-        unused = set(self._files.names(self._data)) - self._require_current().writes
-        return [f"{self._data}/{name}" for name in sorted(unused)]
+        unused = set(self._files.names(self.data)) - self.newest().writes
+        return [f"{self.data}/{name}" for name in sorted(unused)]
 
-    def _publish(
-        self, base: Version | None, rows: DataFrame, replacing: PartitionFilter, notes: dict
+    def publish(
+        self,
+        base: Version | None,
+        rows: DataFrame,
+        replacing: PartitionFilter,
+        notes: dict[str, Any],
+        verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
+        """Write the version after ``base``. ``verify`` may refuse the rows as they read back."""
         base = base or Version(0, rows.schema.jsonValue(), [], {})
         kept = [folder for folder in base.folders if not replacing(_partition_values(folder))]
         former = StructType.fromJson(base.schema).simpleString()
         if kept and former != rows.schema.simpleString():
             raise ValueError(f"{self.path} holds {former}, not {rows.schema.simpleString()}")
 
-        target = OwnFolder(self.spark, self._data, "write=")
+        target = OwnFolder(self.spark, self.data, "write=")
         try:
             rows.write.mode("append").partitionBy(*self._partition_by).parquet(target.path)
+            if verify:
+                verify(self.spark.read.schema(rows.schema).parquet(target.path))
         except Exception:
             target.remove()
             raise
@@ -164,14 +195,8 @@ class VersionedTable:
                 folder.remove()
                 del self._last_used[folder]
 
-    def _require_current(self) -> Version:
-        version = self.current()
-        if version is None:
-            raise FileNotFoundError(f"No table has been published at {self.path}")
-        return version
-
     def _names_in(self, folder: str) -> list[str]:
-        return self._files.names(f"{self._data}/{folder}")
+        return self._files.names(f"{self.data}/{folder}")
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:012d}.json"

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.values import is_positive
-from quayside.operators.joins import narrow_down
 from quayside.operators.ordered import greatest_before, greatest_per_key
 from quayside.operators.shaping import unite
 from quayside.storage.keyed import KeyedTable
@@ -65,7 +64,7 @@ def alert_on_price_jumps(
         with stored_briefly(observed) as new:
             timeline = new.rows.withColumn("is_new", F.lit(True))
             if last_prices.exists():
-                known = narrow_down(last_prices.read(), new, ["p_id"])
+                known = last_prices.rows_of(new)
                 timeline = timeline.unionByName(known.withColumn("is_new", F.lit(False)))
             alerts.append(price_jumps(timeline, tolerance).where("is_new").drop("is_new"), number)
             last_prices.upsert(_latest(new.rows), _latest)

@@ -1,29 +1,34 @@
 """Checking, as files arrive, whether a JSON or CSV record confirms each text document.
 
-A join of two streams would pair every document of a busy product with every confirmation. Here a
-document is joined only to the next confirmation, and what can still match is kept in a table.
+A join of two streams would pair every document of a busy product with every confirmation, and its
+watermark would either wait for a silent feed or drop that feed's backlog. Here the records are
+filed by their landing day, and a batch meets only those of its own products and days.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.values import micros_between
+from quayside.functions.values import micros_between, utc_date
+from quayside.operators.joins import lookup
 from quayside.operators.ordered import as_of_join
 from quayside.products import PRODUCTS
-from quayside.sources.decoding import FEEDS
 from quayside.sources.landing import Landing
+from quayside.storage.filesystem import FileSystem, escape_glob
 from quayside.storage.scratch import stored_briefly
-from quayside.storage.versioned import VersionedTable
-from quayside.streaming.sinks import DEFAULT_TRIGGER, BatchLake, for_each_batch
+from quayside.streaming.sinks import DEFAULT_TRIGGER, for_each_batch
 
 _TERMS = ["p_id", "p_create_date"]
-_COLUMNS = ["file_name", *_TERMS, "landed_at", "confirmed_at"]
-_BEFORE_ALL_TIME = -(2**63)
+_DOCUMENT = ["file_name", *_TERMS, "landed_at"]
+# A confirmation is an entry without a file name.
+_ENTRY = """
+    file_name string, p_id string, p_create_date date, landed_at timestamp, confirmed_at timestamp
+"""
 
 
 def _micros(duration: timedelta) -> int:
@@ -31,8 +36,8 @@ def _micros(duration: timedelta) -> int:
 
 
 def confirm_documents(records: DataFrame, within: timedelta) -> DataFrame:
-    """Return the text records with ``confirmed_at``: when another feed next brought their terms."""
-    is_document = F.col("feed") == "text"
+    """Return the records with a ``file_name``, and when one without next brought their terms."""
+    is_document = F.col("file_name").isNotNull()
     paired = as_of_join(
         records.where(is_document),
         records.where(~is_document).select(*_TERMS, F.col("landed_at").alias("confirmed_at")),
@@ -47,65 +52,66 @@ def confirm_documents(records: DataFrame, within: timedelta) -> DataFrame:
 class ConfirmationLedger:
     """Every text document with an id and a creation date, and when it was confirmed.
 
-    A document is settled, and appended for good, once no file can change its outcome. Until then
-    it waits among the open records, beside the confirmations that later documents could use. Time
-    is that of the slowest feed, less ``lateness``.
+    The job remembers nothing between batches. A day's folder is no longer opened once the arriving
+    files are too far from it to match, whichever feeds are silent; a late file opens it again, so
+    the order of arrival never changes the result. Entries are only added, and a document's earliest
+    confirmation counts, so a batch that is repeated after a crash does no harm.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        within: timedelta = timedelta(hours=24),
-        lateness: timedelta = timedelta(hours=1),
+        self, spark: SparkSession, path: str, within: timedelta = timedelta(hours=24)
     ) -> None:
         self.spark = spark
-        self.settled = BatchLake(spark, f"{path}/settled")
-        self.open = VersionedTable(spark, f"{path}/open")
+        self.path = path
         self._within = within
-        self._lateness = lateness
+        self._files = FileSystem(spark, path)
 
     def follow(
         self, landing: Landing, checkpoint: str, trigger: str = DEFAULT_TRIGGER
     ) -> StreamingQuery:
         """Keep the ledger up to date with the three feeds."""
-        self.settled.resume(checkpoint)
         records = landing.records(self.spark, PRODUCTS, streaming=True)
         document_name = F.when(F.col("feed") == "text", F.col("file_name")).alias("file_name")
-        arrivals = records.select("feed", document_name, *_TERMS, "landed_at")
-        return for_each_batch(arrivals, self._take, checkpoint, trigger)
+        arrivals = records.select(document_name, *_TERMS, "landed_at")
+        return for_each_batch(arrivals, lambda batch, _: self._take(batch), checkpoint, trigger)
 
     def read(self) -> DataFrame:
-        """Return all documents up to the last finished batch; open ones as they stand so far."""
-        version = self.open.current()
-        waiting = self.open.read(version=version).where(F.col("feed") == "text")
-        return self.settled.read(version.notes["batch"]).unionByName(waiting.select(*_COLUMNS))
-
-    def _take(self, arrivals: DataFrame, number: int) -> None:
-        notes = self.open.notes()
-        if notes.get("batch") == number:
-            return
-        records = arrivals.dropna(subset=_TERMS).distinct()
-        if notes:
-            records = records.unionByName(self.open.read().drop("confirmed_at"))
-
-        landed = F.unix_micros("landed_at")
-        progress = {
-            feed: F.greatest(
-                F.max(F.when(F.col("feed") == feed, landed)),
-                F.lit(notes.get("reached", {}).get(feed)).cast("long"),
-            )
-            for feed in FEEDS
-        }
-        with (
-            stored_briefly(records, **progress) as known,
-            stored_briefly(confirm_documents(known.rows, self._within)) as documents,
-        ):
-            reached = list(known.figures.values())
-            now = _BEFORE_ALL_TIME if None in reached else min(reached) - _micros(self._lateness)
-            outcome_at = F.coalesce(F.unix_micros("confirmed_at"), landed + _micros(self._within))
-            self.settled.append(documents.rows.where(outcome_at < now).select(*_COLUMNS), number)
-            waiting = documents.rows.where(outcome_at >= now)
-            usable = known.rows.where((F.col("feed") != "text") & (landed >= now))
-            still_open = waiting.unionByName(usable, allowMissingColumns=True)
-            self.open.write(still_open, batch=number, reached=known.figures)
+        """Return all documents; those of the last day as they stand so far."""
+        documents = self._entries([self.path]).where(F.col("file_name").isNotNull())
+        return documents.groupBy(*_DOCUMENT).agg(F.min("confirmed_at").alias("confirmed_at"))
+
+    def within_reach(self, days: Iterable[date]) -> DataFrame:
+        """Return all that a batch consults if its files landed on the given UTC days."""
+        reach = -(-self._within // timedelta(days=1))
+        near = {day + timedelta(shift) for day in days for shift in range(-reach, reach + 1)}
+        folders = (f"{self.path}/landed_day={day}" for day in sorted(near))
+        return self._entries(filter(self._files.exists, folders))
+
+    def _entries(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(_ENTRY).parquet(*map(escape_glob, folders))
+
+    def _take(self, arrivals: DataFrame) -> None:
+        landed, is_document = F.col("landed_at"), F.col("file_name").isNotNull()
+        figures = {"days": F.collect_set(utc_date(landed)), "first": F.min(F.unix_micros(landed))}
+        with stored_briefly(arrivals.dropna(subset=_TERMS).distinct(), **figures) as new:
+            nearby = self.within_reach(new.figures["days"])
+            known = new.rows.withColumn("is_new", F.lit(True))
+            known = known.unionByName(nearby, allowMissingColumns=True)
+
+            # All up to a product's last confirmation before this batch is settled.
+            is_earlier = F.unix_micros(landed) < F.lit(new.figures["first"])
+            last_confirmed = F.max(F.when(~is_document & is_earlier, landed)).alias("settled_until")
+            products = known.groupBy(*_TERMS).agg(last_confirmed, F.max("is_new").alias("arrived"))
+            with stored_briefly(products.where("arrived")) as arrived:
+                unsettled = lookup(known, arrived, _TERMS, "inner").where(
+                    F.coalesce(landed > F.col("settled_until"), F.lit(True))
+                )
+                self._file(new.rows.where(~is_document), unsettled)
+
+    def _file(self, confirmations: DataFrame, unsettled: DataFrame) -> None:
+        """Add the new records, and those waiting documents that have found a confirmation."""
+        matched = confirm_documents(unsettled.select(*_DOCUMENT, "is_new"), self._within)
+        changed = matched.where(F.col("is_new") | F.col("confirmed_at").isNotNull()).drop("is_new")
+        entries = changed.distinct().unionByName(confirmations, allowMissingColumns=True)
+        dated = entries.withColumn("landed_day", utc_date(F.col("landed_at")))
+        dated.hint("rebalance", "landed_day").write.parquet(self.path, "append", "landed_day")

@@ -50,15 +50,20 @@ def enrich_from_lake(
 ) -> StreamingQuery:
     """Append each record of a stream with the columns of ``with_lake_prices``.
 
-    The lake is reduced to its price list once, when the job starts. A small batch then meets only
-    the entries of its own products.
+    The lake is reduced to its price list once, when the job starts, and stored in the order of ids.
+    A batch reads the stretch that its ids span once, and shuffles only the entries of those ids.
     """
     output.resume(checkpoint)
-    prices = store(price_list(lake)).rows
+    prices = store(price_list(lake).orderBy("p_id")).rows
 
     def tag(batch: DataFrame, number: int) -> None:
-        with stored_briefly(batch) as arrived:
-            wanted = narrow_down(prices, arrived, ["p_id"])
-            output.append(with_lake_prices(arrived.rows, wanted), number)
+        span = {"least": F.min("p_id"), "greatest": F.max("p_id")}
+        with (
+            stored_briefly(batch) as arrived,
+            stored_briefly(arrived.rows.select("p_id").distinct(), **span) as ids,
+        ):
+            spanned = prices.where(F.col("p_id").between(*ids.figures.values()))
+            with stored_briefly(narrow_down(spanned, ids, ["p_id"])) as wanted:
+                output.append(with_lake_prices(arrived.rows, wanted.rows), number)
 
     return for_each_batch(records, tag, checkpoint, trigger)

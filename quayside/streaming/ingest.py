@@ -14,12 +14,18 @@ from quayside.products import PRODUCTS
 from quayside.records import RecordSpec
 from quayside.session import LARGE_STATE_SETTINGS, defaults
 from quayside.sources.landing import Folder, Landing, read_files
-from quayside.storage.scratch import work_folder
-from quayside.streaming.sinks import DEFAULT_TRIGGER, BatchLake, for_each_batch, write_lake
+from quayside.storage.scratch import stored_briefly, work_folder
+from quayside.streaming.sinks import (
+    DEFAULT_TRIGGER,
+    BatchLake,
+    batch_watermark,
+    for_each_batch,
+    write_lake,
+)
 
 ACCEPTED = "ok"
 
-# How far out of landed_at order a feed's files may be read without losing any.
+# How long a day is remembered after the first feed has left it.
 DEFAULT_LATENESS = "1 hour"
 
 
@@ -36,9 +42,10 @@ def ingest(
 ) -> StreamingQuery:
     """Append the records of all files, present and future, to a Parquet lake exactly once.
 
-    No record is filtered, merged or shuffled. Files are known by their feed and name, so one
-    that is overwritten later is not loaded again. ``extra_columns`` may use the record's fields,
-    ``feed``, ``file_name`` and ``landed_at``.
+    No record is filtered or merged. Files are known by their feed and name, so one that is
+    overwritten later is not loaded again. Only packed folders without ``unique_names`` need a
+    shuffle for that. ``extra_columns`` may use the record's fields, ``feed``, ``file_name`` and
+    ``landed_at``.
     """
     extras = (value.alias(name) for name, value in (extra_columns or {}).items())
     records = landing.records(spark, spec, streaming=True).select(*spec.columns, *extras)
@@ -101,7 +108,8 @@ def ingest_validated(
     checked = landing.records(spark, spec, streaming=True).select(
         "feed", "file_name", *spec.columns, first_match(faults, ACCEPTED).alias("verdict")
     )
-    return for_each_batch(checked, route, checkpoint, trigger)
+    with defaults(spark, LARGE_STATE_SETTINGS):
+        return for_each_batch(checked, route, checkpoint, trigger)
 
 
 def ingest_distinct(
@@ -118,19 +126,40 @@ def ingest_distinct(
 
     ``dropDuplicates`` would send all copies of a record to one task. An aggregation merges them
     before the shuffle instead, and remembers the first and last batch that saw the record: it is
-    new while these are the same. The watermark forgets days that are over.
+    new while these are the same.
+
+    A day is forgotten when any feed is ``lateness`` past it, so a silent feed holds nothing back.
+    Records that still come for such a day bypass the aggregation and are compared with the lake
+    itself. That is slower, but none is lost or doubled.
     """
     lake.resume(checkpoint)
+    records = landing.records(spark, spec, streaming=True).withWatermark("landed_at", lateness)
     first_sightings = (
-        landing.records(spark, spec, streaming=True, lateness=lateness)
-        .withColumn("_batch_time", F.current_timestamp())
+        records.withColumn("_batch_time", F.current_timestamp())
         .groupBy(F.window("landed_at", "1 day"), *spec.columns)
         .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
         .where("_is_new")
-        .select(utc_date(F.col("window.start")).alias("landed_day"), *spec.columns)
+        .select(utc_date(F.col("window.start")).alias("landed_day"), *spec.columns, "_is_new")
     )
+    unchecked = records.select(utc_date(F.col("landed_at")), *spec.columns, F.lit(False))
+
+    def append(batch: DataFrame, number: int) -> None:
+        day, record = F.col("landed_day"), F.struct("*").alias("record")
+        forgotten = day < batch_watermark(spark, checkpoint, number).date()
+        wanted = batch.where(F.col("_is_new") != forgotten).drop("_is_new")
+        with stored_briefly(wanted, late_days=F.collect_set(F.when(forgotten, day))) as arrived:
+            rows, late_days = arrived.rows.where(~forgotten), arrived.figures["late_days"]
+            if late_days:
+                late = arrived.rows.where(forgotten).select(record).distinct()
+                if number:
+                    stored = lake.read().where(day.isin(late_days)).select(record)
+                    late = late.join(stored, "record", "left_anti")
+                rows = rows.union(late.select("record.*"))
+            lake.append(rows, number)
+
+    both = first_sightings.union(unchecked)
     with defaults(spark, LARGE_STATE_SETTINGS):
-        return for_each_batch(first_sightings, lake.append, checkpoint, trigger, "update")
+        return for_each_batch(both, append, checkpoint, trigger, "update")
 
 
 def pack(

@@ -1,8 +1,7 @@
-"""Running summaries of the feeds and the lake, kept in Spark's state and published as tables.
+"""Running summaries of the feeds and the lake, published as tables.
 
 All of them aggregate within each task before they shuffle, so a busy feed or category costs its
-reducer a few rows per task. Each batch publishes totals rather than increments, so a batch that
-is repeated after a crash counts nothing twice.
+reducer a few rows per task. A batch that is repeated after a crash counts nothing twice.
 """
 
 from __future__ import annotations
@@ -12,17 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.values import all_of, any_of, finite
+from quayside.operators.shaping import unite
 from quayside.products import PRODUCTS
 from quayside.records import RecordSpec
 from quayside.session import defaults
 from quayside.sources.landing import Landing
 from quayside.storage.keyed import KeyedTable
 from quayside.storage.versioned import VersionedTable
-from quayside.streaming.ingest import DEFAULT_LATENESS
-from quayside.streaming.sinks import DEFAULT_TRIGGER, for_each_batch
+from quayside.streaming.sinks import DEFAULT_TRIGGER, check_progress, for_each_batch
 
 _MERGE_SESSIONS_IN_TASKS = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
+_WINDOW_KEY = ["feed", "window_start"]
+_WITH_SHARE = "SELECT *, n_incomplete / n_records AS incomplete_share FROM {rows}"
+
 
 def _publish_whole(
     summary: DataFrame, table: VersionedTable, checkpoint: str, trigger: str
@@ -48,24 +50,26 @@ def follow_category_totals(
     return _publish_whole(totals, table, checkpoint, trigger)
 
 
+def file_sizes(files: DataFrame) -> DataFrame:
+    """Reduce the files of all feeds to what ``follow_deliveries`` needs."""
+    return files.select("feed", "landed_at", F.octet_length("file_text").alias("n_bytes"))
+
+
 def follow_deliveries(
-    spark: SparkSession,
-    landing: Landing,
+    sizes: DataFrame,
     table: VersionedTable,
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     *,
     longest_pause: str = "30 minutes",
 ) -> StreamingQuery:
-    """Group each feed's files into deliveries, which end with a pause above ``longest_pause``.
+    """Group a stream of ``file_sizes`` into deliveries, ended by a pause above ``longest_pause``.
 
     The table includes the deliveries that are still open. A feed can start only one delivery per
     pause, 48 a day by default, so all of them are kept whatever the number of files.
     """
     deliveries = (
-        landing.files(spark, streaming=True)
-        .select("feed", "landed_at", F.octet_length("file_text").alias("n_bytes"))
-        .groupBy("feed", F.session_window("landed_at", longest_pause))
+        sizes.groupBy("feed", F.session_window("landed_at", longest_pause))
         .agg(
             F.min("landed_at").alias("first_landed"),
             F.max("landed_at").alias("last_landed"),
@@ -74,13 +78,18 @@ def follow_deliveries(
         )
         .drop("session_window")
     )
-    with defaults(spark, {_MERGE_SESSIONS_IN_TASKS: "true"}):
+    with defaults(sizes.sparkSession, {_MERGE_SESSIONS_IN_TASKS: "true"}):
         return _publish_whole(deliveries, table, checkpoint, trigger)
 
 
 def health_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Open the table of ``follow_parse_health``. At three rows an hour, one bucket is enough."""
-    return KeyedTable(spark, path, ["feed", "window_start"], buckets=1)
+    """Open the table of ``follow_parse_health``."""
+    return KeyedTable(spark, path, _WINDOW_KEY, shown_as=_WITH_SHARE)
+
+
+def _add_counts(*tables: DataFrame) -> DataFrame:
+    counts = (F.sum(name).alias(name) for name in tables[0].drop(*_WINDOW_KEY).columns)
+    return unite(*tables).groupBy(*_WINDOW_KEY).agg(*counts)
 
 
 def follow_parse_health(
@@ -93,29 +102,26 @@ def follow_parse_health(
     spec: RecordSpec = PRODUCTS,
     window: str = "6 hours",
     slide: str = "1 hour",
-    lateness: str = DEFAULT_LATENESS,
 ) -> StreamingQuery:
     """Count each feed's records, and those with holes, over sliding windows of ``landed_at``.
 
-    A window is in the table from its first record on, and leaves Spark's state when it is over.
+    Each batch adds its counts to the table, together with its number. The job itself remembers no
+    window, so it waits for no feed, and a record counts however late it comes.
     """
+    check_progress(spark, table.versions.path, checkpoint, table.versions.has_batch)
     holes = [F.col(name).isNull() for name in spec.columns]
-    health = (
-        landing.records(spark, spec, streaming=True, lateness=lateness)
-        .withColumns({"incomplete": any_of(holes), "unreadable": all_of(holes)})
-        .groupBy("feed", F.window("landed_at", window, slide))
-        .agg(
+    records = landing.records(spark, spec, streaming=True).select(
+        "feed", "landed_at", any_of(holes).alias("incomplete"), all_of(holes).alias("unreadable")
+    )
+
+    def add(batch: DataFrame, number: int) -> None:
+        windows = batch.withColumn("window_start", F.window("landed_at", window, slide)["start"])
+        counts = windows.groupBy(*_WINDOW_KEY).agg(
             F.count("*").alias("n_records"),
             F.count_if("incomplete").alias("n_incomplete"),
             F.count_if("unreadable").alias("n_unreadable"),
         )
-        .select(
-            "feed",
-            F.col("window.start").alias("window_start"),
-            "n_records",
-            "n_incomplete",
-            "n_unreadable",
-            (F.col("n_incomplete") / F.col("n_records")).alias("incomplete_share"),
-        )
-    )
-    return for_each_batch(health, lambda rows, _: table.upsert(rows), checkpoint, trigger, "update")
+        if not table.versions.has_batch(number):
+            table.upsert(counts, _add_counts, batch=number)
+
+    return for_each_batch(records, add, checkpoint, trigger)

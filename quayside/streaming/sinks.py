@@ -6,13 +6,15 @@ to work off what is there and end.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.storage.filesystem import FileSystem, OwnFolder
+from quayside.storage.versioned import VersionedTable
 
 DEFAULT_TRIGGER = "5 seconds"
 DRAIN = "drain"
@@ -42,6 +44,22 @@ def _progress(spark: SparkSession, checkpoint: str) -> tuple[int, int]:
     return _last_batch(spark, f"{checkpoint}/commits"), _last_batch(spark, f"{checkpoint}/offsets")
 
 
+def check_progress(
+    spark: SparkSession, output: str, checkpoint: str, has_batch: Callable[[int], bool]
+) -> None:
+    """Make sure that an output ends where its checkpoint does."""
+    finished, started = _progress(spark, checkpoint)
+    if has_batch(started + 1) or (finished >= 0 and not has_batch(finished)):
+        raise CheckpointMismatch(output, checkpoint)
+
+
+def batch_watermark(spark: SparkSession, checkpoint: str, batch: int) -> datetime:
+    """Return the watermark with which a batch runs, as its checkpoint records it."""
+    entry = FileSystem(spark, checkpoint).read_text(f"{checkpoint}/offsets/{batch}")
+    milliseconds = json.loads(entry.splitlines()[1])["batchWatermarkMs"]
+    return datetime.fromtimestamp(milliseconds / 1000, timezone.utc)
+
+
 def _start(writer: DataStreamWriter, checkpoint: str, trigger: str) -> StreamingQuery:
     timing = {"availableNow": True} if trigger == DRAIN else {"processingTime": trigger}
     return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
@@ -103,9 +121,7 @@ class BatchLake:
 
     def resume(self, checkpoint: str) -> None:
         """Make sure that the lake ends where the checkpoint does."""
-        finished, started = _progress(self.spark, checkpoint)
-        if self.has(started + 1) or (finished >= 0 and not self.has(finished)):
-            raise CheckpointMismatch(self.path, checkpoint)
+        check_progress(self.spark, self.path, checkpoint, self.has)
 
     def has(self, batch: int) -> bool:
         """Tell whether a batch is in the lake."""
@@ -124,9 +140,33 @@ class BatchLake:
         finally:
             draft.remove()
 
-    def read(self, up_to_batch: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """Read the lake, without the batch numbers."""
-        rows = self.spark.read.parquet(self.path)
-        if up_to_batch is not None:
-            rows = rows.where(F.col("batch") <= up_to_batch)
-        return rows.drop("batch")
+        return self.spark.read.parquet(self.path).drop("batch")
+
+
+class VersionedLake(BatchLake):
+    """A ``BatchLake`` for stores that cannot rename a folder in one step, such as object stores.
+
+    A batch is published by a single small file that lists all batches so far, so this suits few
+    large batches. Read it through ``read`` or the catalog, not as a plain folder.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.table = VersionedTable(spark, path)
+
+    def has(self, batch: int) -> bool:
+        """Tell whether a batch is in the lake."""
+        return self.table.has_batch(batch)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add the rows of a batch, unless an earlier attempt did; they are computed either way."""
+        if self.has(batch):
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.table.write(rows, replacing=lambda _: False, batch=batch)
+
+    def read(self) -> DataFrame:
+        """Read the lake."""
+        return self.table.read()

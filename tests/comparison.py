@@ -15,7 +15,6 @@ from quayside.plans.listing import named_queries
 # The queries whose SQL is not named after them.
 _SQL_NAMES = {
     "ingest_feeds": "FEED_RECORDS_SQL",
-    "ingest_loose_files": "FEED_RECORDS_SQL",
     "union_sources": "FEED_RECORDS_SQL",
     "lake_sql": "LAKE_PRICE_STATISTICS_SQL",
 }

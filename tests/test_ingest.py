@@ -13,10 +13,16 @@ from pyspark.errors import StreamingQueryException
 from quayside import DRAIN, PRODUCTS, STRICT_PRODUCTS, ingest
 from quayside.functions.python import python_extractor
 from quayside.lake.loading import append_to_lake
+from quayside.plans.ingestion import FEED_RECORDS_SQL
+from quayside.plans.tables import feed_files
 from quayside.products import product_faults
+from quayside.session import defaults, small_file_settings
+from quayside.sources.decoding import FEEDS
+from quayside.sources.unpacking import write_files
 from quayside.streaming.ingest import ingest_validated, preview
 from quayside.streaming.sinks import COMMIT_LOG, BatchLake, CheckpointMismatch, catch_up
 from tests.awkward import HEADER
+from tests.comparison import assert_matches_sql
 from tests.helpers import (
     bag,
     data_files,
@@ -53,6 +59,34 @@ def test_three_formats_become_one_lake(tmp_path, load):
     assert bag(lake) == {("Pr1", "Lamp", "Home", 10.0, date(2025, 6, 1), date(2026, 6, 1)): 3}
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_loose_files_give_the_records_of_packed_ones(spark, tmp_path, load, request, tables):
+    data_dir, landing = request.getfixturevalue(tables), empty_landing(tmp_path)
+    for feed in FEEDS:
+        write_files(feed_files(spark, data_dir, feed), str(tmp_path / feed))
+    with defaults(spark, small_file_settings(spark)):
+        assert_matches_sql(load(landing), FEED_RECORDS_SQL, data_dir)
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_no_csv_line_stops_or_garbles_the_ingest(spark, tmp_path, load, packed):
+    landing, terms = empty_landing(tmp_path, packed=packed), "Tools,5,2025-01-01,2025-02-01"
+    sheet = f'{HEADER}\nPr1,Saw,{terms}{"," * 100_000}\nPr2,"Pipe 1/2\\",{terms}'
+    if packed:
+        land_packed(tmp_path / "csv", {"a": sheet})
+    else:
+        (tmp_path / "csv/a").write_text(sheet)
+    rest = ("Tools", 5.0, date(2025, 1, 1), date(2025, 2, 1))
+    expected = Counter([("Pr1", "Saw", *rest), ("Pr2", "Pipe 1/2\\", *rest)])
+    assert bag(load(landing)) == expected
+
+    sound, rejected = (BatchLake(spark, str(tmp_path / name)) for name in ("sound", "rejected"))
+    checkpoint = str(tmp_path / "validated")
+    job = ingest_validated(spark, landing, sound, rejected, checkpoint, product_faults(), DRAIN)
+    job.awaitTermination()
+    assert bag(sound.read(), *PRODUCTS.columns) == expected
+
+
 def test_loose_files_are_known_by_name_whatever_their_age(tmp_path, load):
     landing = empty_landing(tmp_path)
     (tmp_path / "text/a").write_text(document("Pr1"))
@@ -66,7 +100,7 @@ def test_loose_files_are_known_by_name_whatever_their_age(tmp_path, load):
 
 
 def test_packed_files_are_known_by_feed_and_name(tmp_path, load):
-    landing = empty_landing(tmp_path, packed=True, names_repeat=True)
+    landing = empty_landing(tmp_path, packed=True)
     land_packed(tmp_path / "text", {"a": "Pr1", "was_empty": ""})
     load(landing)
     land_packed(tmp_path / "text", {"a": "Edited", "was_empty": "Filled", "copy": "Pr1"})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,7 +20,7 @@ from quayside.plans.tables import feed_files, landing, read_lake, read_table, ta
 from quayside.storage.filesystem import FileSystem
 from quayside.storage.scratch import store
 from tests.comparison import assert_matches_sql
-from tests.helpers import bag, data_files
+from tests.helpers import NOON, bag, data_files
 
 WHOLE_LAKE = "FROM bronze_products"
 
@@ -89,7 +89,8 @@ def test_a_reload_replaces_only_its_days(spark, awkward_dir, tmp_path):
     table.reload(files, [date(2025, 6, 16)])
     replaced = loaded - set(table.read().inputFiles())
     assert replaced and replaced == {path for path in loaded if "2025-06-16" in path}
-    assert_matches_sql(table.read(), ingestion.BACKFILL_WITH_LINEAGE_SQL, awkward_dir)
+    reloaded = table.read().drop("landed_at")
+    assert_matches_sql(reloaded, ingestion.BACKFILL_WITH_LINEAGE_SQL, awkward_dir)
 
 
 def test_merging_rewrites_twice_changes_nothing(spark, awkward_dir, tmp_path):
@@ -101,6 +102,20 @@ def test_merging_rewrites_twice_changes_nothing(spark, awkward_dir, tmp_path):
     assert_matches_sql(merged, repairs.MERGE_REWRITTEN_FILES_SQL, awkward_dir)
 
 
+def test_an_older_rewrite_that_is_merged_later_loses(spark, tmp_path):
+    def saves(day: int, texts: dict[str, str]):
+        rows = [(name, NOON + timedelta(day), text) for name, text in texts.items()]
+        return spark.createDataFrame(rows, ["file_name", "rewritten_at", "file_text"])
+
+    table = DocumentTable(spark, str(tmp_path))
+    table.build(saves(0, {"edited": "Pr0", "emptied": "Pr0", "tied": "Pr0", "other": "Pr0"}))
+    table.merge(saves(9, {"edited": "Pr9", "emptied": "", "tied": "Pr8"}))
+    table.merge(saves(2, {"edited": "Pr2", "emptied": "Pr2", "other": "Pr2"}))
+    table.merge(saves(9, {"tied": "Pr7"}))
+    merged = dict(table.read().select("file_name", "p_id").collect())
+    assert merged == {"edited": "Pr9", "tied": "Pr8", "other": "Pr2"}
+
+
 def test_the_price_history_takes_rows_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     lake, history = read_lake(spark, awkward_dir), PriceHistory(spark, str(tmp_path))
     is_recent = F.year("written_at") == 2025

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import gzip
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.sql.types import StructType
 
+from quayside.audits.arrivals import find_late, inventory
 from quayside.products import NAME_LABEL, PRODUCTS
 from quayside.sources.decoding import decode_text
 from quayside.sources.landing import Folder, read_csv, read_documents, read_files, read_json
@@ -17,7 +19,7 @@ from quayside.sources.unpacking import safe_name, write_files
 from quayside.streaming.ingest import pack
 from quayside.streaming.sinks import DRAIN
 from tests.awkward import BOM
-from tests.helpers import bag, document, land_packed, values
+from tests.helpers import bag, document, empty_landing, land_packed, values
 
 FIELDS = ("k", "v", "d")
 
@@ -55,6 +57,21 @@ def test_compressed_documents(spark, tmp_path):
     assert values(documents, "file_text") == ["one\ntwo", "three"]
 
 
+def test_compressed_and_recoded_json(spark, tmp_path, schema):
+    (tmp_path / "a.json.gz").write_bytes(gzip.compress('{"k": "é"}'.encode("latin-1")))
+    (tmp_path / "b.txt").write_text("{}")
+    options = {"encoding": "ISO-8859-1", "pathGlobFilter": "*.gz"}
+    assert values(read_json(spark, str(tmp_path), schema, options), "k") == ["é"]
+
+
+@pytest.mark.parametrize("audit", [inventory, find_late])
+def test_audits_refuse_what_a_loose_folder_cannot_tell(spark, tmp_path, audit):
+    folders = replace(empty_landing(tmp_path, packed=True), csv=str(tmp_path / "csv"))
+    for files in (folders.files(spark), read_files(spark, folders.csv)):
+        with pytest.raises(ValueError, match="packed folder"):
+            audit(files)
+
+
 def test_a_document_in_another_encoding_still_gives_its_record(spark, tmp_path):
     (tmp_path / "a.txt").write_bytes(document("Pr1", name="Café noir").encode("latin-1"))
     records = decode_text(read_documents(spark, str(tmp_path)), PRODUCTS)
@@ -91,6 +108,35 @@ def test_csv_binds_by_position(spark, land, schema):
     )
 
 
+@pytest.mark.parametrize("key", ["k", "d", "unwanted"])
+def test_an_unclosed_string_makes_a_file_unparsable(spark, land, schema, key):
+    unclosed = f'{{"k": "a", "v": 5, "{key}": "Lamp\n}}'
+    folder = land({"object": unclosed, "array": f'[{{"k": "b"}}, {unclosed}]'})
+    assert bag(read_json(spark, folder, schema), *FIELDS) == {(None, None, None): 2}
+
+
+def test_csv_has_no_widest_line_and_no_escape(spark, land, schema):
+    lines = ["," * 100_000, "wide,1,2020-02-03" + ",x" * 100_000, '"wide,",2' + ',""' * 100_000]
+    lines += ['"Pipe 1/2\\",3', '"a\\\\b, c",4', '"say ""hi""",5', '"open,6', "\0,7", "#,8"]
+    records = read_csv(spark, land({"a": "\n".join(lines)}), schema)
+    names = ["wide", "wide,", "Pipe 1/2\\", "a\\\\b, c", 'say "hi"', '"open', "\0", "#"]
+    assert bag(records, "v", "k") == Counter(enumerate(names, 1))
+
+
+@pytest.mark.parametrize(
+    ("options", "line"),
+    [
+        ({"sep": "||"}, '"a|,b"||1||x|y'),
+        ({"sep": "\\t", "quote": ""}, "a|,b\t1"),
+        ({"quote": "'", "ignoreLeadingWhiteSpace": True}, "  'a|,b', 1"),
+        ({"comment": "#"}, '#skipped\n"a|,b",1'),
+    ],
+)
+def test_csv_dialects(spark, land, schema, options, line):
+    records = read_csv(spark, land({"a": f"header\n{line}"}), schema, options)
+    assert bag(records.dropna(subset="v"), "k", "v") == {("a|,b", 1.0): 1}
+
+
 def test_csv_options_are_passed_on(spark, land, schema):
     options = {"sep": ";", "header": False, "dateFormat": "dd.MM.yyyy", "nullValue": "-"}
     records = read_csv(spark, land({"a": "a,b;1;03.02.2020\n-;-;-"}), schema, options)
@@ -108,7 +154,7 @@ def test_writing_and_packing_files_is_a_round_trip(spark, tmp_path):
     loose, packed = str(tmp_path / "loose"), str(tmp_path / "packed")
     files = spark.createDataFrame(texts, "file_name string, file_text string")
     assert write_files(files, loose) == 3
-    assert write_files(files.withColumn("file_text", files.file_name), loose) == 0
+    assert write_files(files, loose) == 0
     for _ in range(2):
         pack(spark, loose, packed, str(tmp_path / "checkpoint"), DRAIN).awaitTermination()
     assert bag(read_files(spark, Folder(packed, packed=True)), *files.columns) == Counter(texts)

@@ -7,7 +7,11 @@ import re
 import pytest
 
 from quayside.operators.joins import lookup
-from quayside.plans import audits, extraction, ingestion, repairs, reporting, scans
+from quayside.plans import audits, cataloging, extraction, ingestion, repairs, reporting, scans
+from quayside.plans.tables import landing
+from quayside.products import NAME_LABEL, PRODUCTS
+from quayside.sources.decoding import FEEDS
+from quayside.sources.repair import read_repaired
 from tests.helpers import plan_of
 
 
@@ -30,7 +34,17 @@ def test_decoding_neither_shuffles_nor_leaves_the_jvm(spark, sample_dir, capsys,
 
 def test_each_file_is_parsed_once(spark, sample_dir, capsys):
     plan = plan_of(ingestion.union_sources(spark, sample_dir).dropna(), capsys)
-    assert (plan.count("from_json("), plan.count("from_csv(")) == (1, 1)
+    assert plan.count("from_json(ArrayType(StructType(StructField") == plan.count("split(") == 1
+
+
+def scans_of(table: str, plan: str) -> int:
+    return len(re.findall(rf"Location: .*{table}", plan))
+
+
+def test_tables_are_not_scanned_again_and_again(spark, sample_dir, capsys):
+    repaired = read_repaired(landing(sample_dir).files(spark), PRODUCTS, NAME_LABEL)
+    assert [scans_of(f"{feed}_files", plan_of(repaired, capsys)) for feed in FEEDS] == [1, 1, 1]
+    assert scans_of("bronze", plan_of(cataloging.lake_sql(spark, sample_dir), capsys)) == 2
 
 
 def test_a_python_extractor_of_several_fields_runs_once(spark, sample_dir, capsys):

@@ -39,6 +39,7 @@ SIZE_DEPENDENT = [
     "stream_cross_feed_match",
     "stream_enrich_from_lake",
     "stream_price_alerts",
+    "withdraw_delivery",
 ]
 
 

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 from dataclasses import replace
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
+from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.lake.current import CurrentProducts
 from quayside.plans import streams, upkeep
 from quayside.plans.tables import landing, read_lake, stream_settings
 from quayside.products import PRODUCTS
 from quayside.session import defaults
+from quayside.sources.decoding import FEEDS
 from quayside.sources.landing import Folder
 from quayside.sources.replay import LandingReplay, Replay
 from quayside.storage.versioned import VersionedTable
@@ -21,10 +24,10 @@ from quayside.streaming.alerts import alert_on_price_jumps
 from quayside.streaming.confirmation import ConfirmationLedger
 from quayside.streaming.enrichment import enrich_from_lake
 from quayside.streaming.ingest import ingest_distinct, pack
-from quayside.streaming.sinks import DRAIN, BatchLake
+from quayside.streaming.sinks import DRAIN, BatchLake, CheckpointMismatch, write_lake
 from tests.awkward import HEADER
 from tests.comparison import assert_matches_sql
-from tests.helpers import NOON, document, empty_landing, forget_last_entry, land_packed, values
+from tests.helpers import NOON, bag, document, empty_landing, forget_last_entry, land_packed, values
 
 # These instants fall within days, deliveries and windows of the awkward files.
 CUTS = [
@@ -88,7 +91,8 @@ def test_parse_health(spark, awkward_dir, feeds, output, run_with_crashes):
 
 def test_deliveries(spark, awkward_dir, feeds, output, run_with_crashes):
     table = VersionedTable(spark, output)
-    run_with_crashes(feeds, monitors.follow_deliveries, spark, feeds.landing, table)
+    sizes = monitors.file_sizes(feeds.landing.files(spark, streaming=True))
+    run_with_crashes(feeds, monitors.follow_deliveries, sizes, table)
     assert_matches_sql(table.read(), streams.STREAM_DELIVERY_SESSIONS_SQL, awkward_dir)
 
 
@@ -119,45 +123,87 @@ def test_current_products(spark, awkward_dir, feeds, output, run_with_crashes):
     assert_matches_sql(current.read(), upkeep.CURRENT_PRODUCTS_UPSERT_SQL, awkward_dir)
 
 
-def deliver_to_all_feeds(root, p_id: str, days_later: int) -> None:
+@pytest.fixture
+def folders(tmp_path):
+    return empty_landing(tmp_path, packed=True, unique_names=True)
+
+
+def deliver(root, p_id: str, days_later: float, feeds=FEEDS) -> None:
+    """Land one made-up file per feed; each gives another record with the same id and date."""
     texts = {
         "text": document(p_id),
         "json": f'{{"p_id": "{p_id}", "p_created_date": "2025-06-01"}}',
         "csv": f"{HEADER}\n{p_id},,,5,2025-06-01",
     }
-    for feed, text in texts.items():
-        land_packed(root / feed, {p_id: text}, NOON + timedelta(days=days_later))
+    for feed in feeds:
+        land_packed(root / feed, {uuid4().hex: texts[feed]}, NOON + timedelta(days=days_later))
 
 
 def rows_in_state(job) -> int:
     job.awaitTermination()
-    return job.lastProgress.stateOperators[0].numRowsTotal
+    return sum(operator.numRowsTotal for operator in job.lastProgress.stateOperators)
 
 
-def test_days_that_are_over_are_forgotten(spark, tmp_path, output, checkpoint):
-    folders, distinct = empty_landing(tmp_path, packed=True), BatchLake(spark, output)
-    for day in range(2):
-        deliver_to_all_feeds(tmp_path, "Pr1", day)
-        assert rows_in_state(ingest_distinct(spark, folders, distinct, checkpoint, DRAIN)) == 3
-    assert distinct.read().count() == 6
+@pytest.mark.parametrize("speaking", [FEEDS, ("text", "json")])
+def test_days_that_are_over_are_forgotten(spark, tmp_path, folders, output, checkpoint, speaking):
+    distinct = BatchLake(spark, output)
+    for day in (0, 1, 30):
+        deliver(tmp_path, "Pr1", day, speaking)
+        job = ingest_distinct(spark, folders, distinct, checkpoint, DRAIN)
+        assert rows_in_state(job) == len(speaking)
+    assert distinct.read().count() == 3 * len(speaking)
+
+
+def test_records_of_forgotten_days_land_once(spark, tmp_path, folders, output, checkpoint):
+    distinct = BatchLake(spark, output)
+    for p_id, day in [("Pr6", 5), ("Pr7", 6), ("Pr2", 1), ("Pr2", 1), ("Pr6", 5)]:
+        deliver(tmp_path, p_id, day)
+        ingest_distinct(spark, folders, distinct, checkpoint, DRAIN).awaitTermination()
+    expected = {(f"Pr{day}", date(2025, 6, day)): 3 for day in (2, 6, 7)}
+    assert bag(distinct.read(), "p_id", "landed_day") == expected
 
 
-def test_windows_that_are_over_are_forgotten(spark, tmp_path, output, checkpoint):
-    folders, table = empty_landing(tmp_path, packed=True), monitors.health_table(spark, output)
-    for day in range(2):
-        deliver_to_all_feeds(tmp_path, "Pr1", day)
+def test_windows_need_no_state_and_count_late_records(spark, tmp_path, folders, output, checkpoint):
+    table = monitors.health_table(spark, output)
+    for day in (0, 30, 0):
+        deliver(tmp_path, "Pr1", day, ["text", "json"])
         job = monitors.follow_parse_health(spark, folders, table, checkpoint, DRAIN)
-        assert rows_in_state(job) == 18
-    assert table.read().count() == 36
+        assert rows_in_state(job) == 0
+    expected = {("text", 2, 0.0): 6, ("text", 1, 0.0): 6, ("json", 2, 1.0): 6, ("json", 1, 1.0): 6}
+    assert bag(table.read(), "feed", "n_records", "incomplete_share") == expected
+    with pytest.raises(CheckpointMismatch):
+        monitors.follow_parse_health(spark, folders, table, f"{checkpoint}-new", DRAIN)
 
 
-def test_records_that_can_no_longer_match_are_forgotten(spark, tmp_path, output, checkpoint):
-    folders, ledger = empty_landing(tmp_path, packed=True), ConfirmationLedger(spark, output)
-    for day in (0, 2):
-        deliver_to_all_feeds(tmp_path, f"Pr{day}", day)
+def test_records_out_of_reach_are_forgotten(spark, tmp_path, folders, output, checkpoint):
+    ledger = ConfirmationLedger(spark, output)
+    for day in (0, 2, 30):
+        deliver(tmp_path, f"Pr{day}", day, ["text", "json"])
+        ledger.follow(folders, checkpoint, DRAIN).awaitTermination()
+        consulted = ledger.within_reach([NOON.date() + timedelta(day)])
+        assert values(consulted, "p_id") == [f"Pr{day}"] * 2
+    confirmed = ledger.read().where("confirmed_at = landed_at")
+    assert values(confirmed, "p_id") == ["Pr0", "Pr2", "Pr30"]
+
+
+def test_a_backlog_still_confirms(spark, tmp_path, folders, output, checkpoint):
+    ledger = ConfirmationLedger(spark, output)
+    arrivals = [(0, "text"), (0.75, "json"), (30, "text"), (0.25, "csv"), (0.5, "text")]
+    for day, feed in arrivals:
+        deliver(tmp_path, "Pr1", day, [feed])
         ledger.follow(folders, checkpoint, DRAIN).awaitTermination()
-        assert values(ledger.open.read(), "p_id") == [f"Pr{day}"] * 3
-    assert values(ledger.read().where("confirmed_at = landed_at"), "p_id") == ["Pr0", "Pr2"]
+    days = [(F.unix_seconds(t) - NOON.timestamp()) / 86_400 for t in ("landed_at", "confirmed_at")]
+    assert bag(ledger.read(), *days) == {(0, 0.25): 1, (0.5, 0.75): 1, (30, None): 1}
+
+
+def test_an_outlying_time_leaves_the_slices_even(spark, output, checkpoint):
+    seconds = F.when(F.col("id") > 0, F.col("id") + NOON.timestamp()).otherwise(0)
+    replay = Replay(spark.range(4000).select(F.timestamp_seconds(seconds).alias("at")), "at", 4)
+    released = []
+    for _ in replay:
+        write_lake(replay.stream(), output, checkpoint, DRAIN).awaitTermination()
+        released.append(spark.read.parquet(output).count())
+    assert released == pytest.approx([1000, 2000, 3000, 4000], abs=5)
 
 
 @pytest.mark.parametrize("packed", [False, True])
