@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.extractors import NumberFormat, labeled_number, written_date_range
-from quayside.functions.python import portable
 from quayside.functions.values import any_of, parse_date
-from quayside.operators.shaping import apply_extractors, first_match
+from quayside.operators.shaping import apply_extractors, first_match, unite
 from quayside.products import (
     PRICE_LABEL,
     VALIDITY_COLUMNS,
@@ -21,79 +17,78 @@ from quayside.products import (
     VALIDITY_SEPARATOR,
     extract_price,
 )
+from quayside.session import defaults
 from quayside.sources.cells import Dialect
 from quayside.sources.decoding import csv_lines, file_content, readable
+from quayside.storage.scratch import store
 
-_JSON_TYPES = {
-    "str": "string",
-    "float": "number",
-    "bool": "boolean",
-    "NoneType": "null",
-    "dict": "object",
-    "list": "array",
-}
-
-
-def _key_uses(text: str) -> Counter:
-    """Count the key paths and types in the records of a file's first JSON value."""
-    try:
-        value, _ = json.JSONDecoder(parse_int=float).raw_decode(text.lstrip(" \t\r\n"))
-    except (ValueError, RecursionError):
-        return Counter()
-    records = value if isinstance(value, list) else [value]
-    if not all(isinstance(record, dict) for record in records):
-        return Counter()
-    uses = Counter()
-    pending = [("", record) for record in records]
-    while pending:
-        prefix, members = pending.pop()
-        for key, member in members.items():
-            uses[prefix + key, _JSON_TYPES[type(member).__name__]] += 1
-            if isinstance(member, dict):
-                pending.append((f"{prefix}{key}.", member))
-    return uses
-
-
-def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each batch of texts and landing times to one row per key path and type."""
-    for batch in batches:
-        values, files, first = Counter(), Counter(), {}
-        for text, landed in zip(*(column.to_pylist() for column in batch.columns)):
-            for use, count in _key_uses(text).items():
-                values[use] += count
-                files[use] += 1
-                first[use] = min(landed, first.get(use, landed))
-        if values:
-            yield pa.record_batch(
-                {
-                    "key_path": [path.encode(errors="replace").decode() for path, _ in values],
-                    "json_type": [json_type for _, json_type in values],
-                    "n_values": list(values.values()),
-                    "n_files": [files[use] for use in values],
-                    "first": [first[use] for use in values],
-                }
-            )
+_ALLOW_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+
+def _json_type(value: Column) -> Column:
+    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    named = F.regexp_replace(kind, r"^(?:bigint|double|decimal.*)", "number")
+    return F.coalesce(F.replace(named, F.lit("void"), F.lit("null")), F.lit("null"))
+
+
+def _members(parent: Column) -> Column:
+    """Return the ``path``, ``type`` and ``value`` of each member of an object with a ``path``."""
+
+    def describe(entry: Column) -> Column:
+        path, value = F.concat_ws(".", parent["path"], entry["key"]), entry["value"]
+        return F.struct(path.alias("path"), _json_type(value).alias("type"), value.alias("value"))
+
+    return F.transform(F.map_entries(parent["value"].cast("map<string, variant>")), describe)
+
+
+def _records(files: DataFrame) -> DataFrame:
+    """Return each file's first JSON value as ``objects``, if it is one or an array of them."""
+    whole = F.col("whole")
+    items = F.coalesce(whole.try_cast("array<variant>"), F.array(whole))
+    no_path = F.lit(None).cast("string").alias("path")
+    objects = F.transform("items", lambda item: F.struct(no_path, item.alias("value")))
+    return (
+        readable(files)
+        .select("landed_at", F.explode(F.array(F.try_parse_json(file_content()))).alias("whole"))
+        .select("landed_at", F.explode(F.array(items)).alias("items"))
+        .where(F.forall("items", lambda item: _json_type(item) == "object"))
+        .select("landed_at", objects.alias("objects"))
+    )
 
 
 def discover_json_keys(files: DataFrame, declared: Sequence[str]) -> DataFrame:
     """List every key path and type in the JSON records, with its use and first appearance.
 
-    Nested objects are entered to any depth, which no Spark expression can do, so a small Python
-    walk runs on Arrow batches. Arrays within a record are not entered.
+    Objects are opened level by level until none is left; arrays within a record are not entered.
+    A level keeps one row per file, so files are counted within their row and only totals are
+    shuffled.
     """
-    partial = (
-        readable(files)
-        .select(file_content().alias("text"), F.unix_micros("landed_at").alias("landed"))
-        .mapInArrow(
-            portable(_count_keys),
-            "key_path string, json_type string, n_values long, n_files long, first long",
+    uses = F.transform("members", lambda member: F.concat_ws(" ", member["type"], member["path"]))
+    nested = F.filter("members", lambda member: member["type"] == "object")
+    level, finished = _records(files).withColumn("uses", F.array().cast("array<string>")), []
+    with defaults(files.sparkSession, _ALLOW_REPEATED_KEYS):
+        while level is not None:
+            opened = store(
+                level.withColumn("members", F.flatten(F.transform("objects", _members))).select(
+                    "landed_at", F.concat("uses", uses).alias("uses"), nested.alias("objects")
+                ),
+                n_nested=F.sum(F.size("objects")),
+            )
+            finished.append(opened.rows.where(F.size("objects") == 0).drop("objects"))
+            level = opened.rows.where(F.size("objects") > 0) if opened.figures["n_nested"] else None
+    counted = F.posexplode(F.array("uses", F.array_distinct("uses"))).alias("once", "listed")
+    json_type, key_path = (F.split("use", " ", 2)[part] for part in (0, 1))
+    return (
+        unite(*finished)
+        .select("landed_at", counted)
+        .select("landed_at", "once", F.explode("listed").alias("use"))
+        .groupBy(key_path.alias("key_path"), json_type.alias("json_type"))
+        .agg(
+            F.count_if(F.col("once") == 0).alias("n_values"),
+            F.count_if(F.col("once") == 1).alias("n_files"),
+            F.min("landed_at").alias("first_landed"),
         )
-    )
-    return partial.groupBy("key_path", "json_type").agg(
-        F.sum("n_values").alias("n_values"),
-        F.sum("n_files").alias("n_files"),
-        F.timestamp_micros(F.min("first")).alias("first_landed"),
-        F.col("key_path").isin(*declared).alias("is_declared"),
+        .withColumn("is_declared", F.col("key_path").isin(*declared))
     )
 
 
