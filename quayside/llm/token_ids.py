@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ from quayside.llm.arrays import (
     spell_out,
 )
 
-# The bytes with which a Unicode white space character can begin in UTF-8.
-_WHITE_SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
+# Whether a byte in UTF-8 surely does not begin a white space character.
+_BEGINS_NO_SPACE = ~np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 _WORDS_PER_CALL = 256
 
 
@@ -28,12 +29,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Mark the places before each space that opens a word. No byte-level token reaches across."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut[spaces] = _BEGINS_NO_SPACE[data[spaces + 1]]
+    return is_cut
+
+
 def _cut_before_spaces(texts: pa.Array) -> Words:
-    """Cut texts before each space that opens a word. No byte-level token reaches across that."""
     data, offsets = flat_values(texts)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~np.isin(data[spaces + 1], _WHITE_SPACE_LEADS)]] = True
+    is_cut = _safe_cuts(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = binary_column(data, cuts).dictionary_encode()
@@ -45,6 +51,7 @@ class TextEncoder:
     """Encodes whole texts without special tokens, whose names count as ordinary text."""
 
     def __init__(self, definition: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
@@ -65,17 +72,17 @@ class TextEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def _ids(self, text: str | list[str]) -> list[int]:
-        split = isinstance(text, list)
-        return self._tokenizer.encode(text, is_pretokenized=split, add_special_tokens=False).ids
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode many words per call, and tell their ids apart by the bytes that they cover."""
-        strings = words.to_numpy(zero_copy_only=False)
-        groups = np.array_split(strings, len(strings) // _WORDS_PER_CALL + 1)
-        ids = np.concatenate([np.array(self._ids(group.tolist()), np.uint32) for group in groups])
-        covered = offsets_of(self._token_bytes[ids])
-        return list_column(ids, np.searchsorted(covered, flat_values(words)[1]))
+        """Encode runs of words as one text, and tell their ids apart by the bytes they cover."""
+        data, offsets = flat_values(words)
+        opens_run = ~_safe_cuts(data)[offsets] | (np.diff(offsets, append=0) < 2)
+        opens_run[::_WORDS_PER_CALL] = True
+        runs = binary_column(data, offsets[opens_run]).cast(pa.string()).to_pylist()
+        ids = np.fromiter(chain.from_iterable(map(self._ids, runs)), np.uint32)
+        return list_column(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the ids of each text, as unsigned 32-bit numbers."""
