@@ -1,4 +1,4 @@
-"""A random forest that Spark trains, and that is then evaluated as a plain SQL expression.
+"""A random forest that Spark trains, and that is then evaluated by SQL functions.
 
 As an expression it can score the elements of an array inside their row, which a model's
 ``transform`` cannot: that would need one row per element and a shuffle to gather them again.
@@ -6,55 +6,80 @@ As an expression it can score the elements of an array inside their row, which a
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A leaf's vote, or a feature and a threshold with the trees for up to it and for above it.
-Tree = float | tuple[str, float, "Tree", "Tree"]
 
+class Node(NamedTuple):
+    """Leads to ``low`` if a feature is at most ``value``, and else to ``high``.
 
-def _read_tree(lines: Iterator[str], features: list[str]) -> Tree:
-    """Read a tree from the description that Spark prints of it."""
-    line = next(lines).strip()
-    if split := re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line):
-        low = _read_tree(lines, features)
-        next(lines)
-        return features[int(split[1])], float(split[2]), low, _read_tree(lines, features)
-    return float(line.removeprefix("Predict: "))
-
+    A leaf leads to itself either way, and its ``value`` is its vote.
+    """
 
-def _tree_sql(tree: Tree, row: str) -> str:
-    if isinstance(tree, float):
-        return f"{tree!r}D"
-    feature, threshold, low, high = tree
-    return f"IF({row}.`{feature}` <= {threshold!r}D, {_tree_sql(low, row)}, {_tree_sql(high, row)})"
+    feature: int
+    value: float
+    low: int
+    high: int
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees that each vote 0 or 1."""
+    """Trees that each vote 0 or 1. They are data, so a larger forest makes no larger plan."""
+
+    nodes: tuple[Node, ...]
+    roots: tuple[int, ...]
+    depth: int
+
+    def vote(self, features: Column) -> Column:
+        """Return the share of votes for 1, given a computed array of features."""
+        kinds = ("int", "double", "int", "int")
+        feature, value, low, high = map(_constant_array, zip(*self.nodes), kinds)
+
+        def descend(node: Column, _: Column) -> Column:
+            return F.when(features[feature[node]] <= value[node], low[node]).otherwise(high[node])
+
+        def add_vote(votes: Column, root: Column) -> Column:
+            return votes + value[F.aggregate(F.array_repeat(F.lit(0), self.depth), root, descend)]
 
-    trees: tuple[Tree, ...]
+        votes = F.aggregate(_constant_array(self.roots, "int"), F.lit(0.0), add_vote)
+        return votes / len(self.roots)
 
-    def vote_sql(self, row: str) -> str:
-        """Return SQL for the share of votes for 1, given the name of a struct of features."""
-        votes = " + ".join(_tree_sql(tree, row) for tree in self.trees)
-        return f"({votes}) / {len(self.trees)}"
+
+ALWAYS_YES = Forest((Node(0, 1.0, 0, 0),), (0,), 0)
+
+
+def _constant_array(values: tuple, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+
+def _read_tree(lines: Iterator[str], nodes: list[Node]) -> int:
+    """Add the nodes of a tree as Spark describes it, and return the number of its root."""
+    line = next(lines).strip()
+    if split := re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line):
+        low = _read_tree(lines, nodes)
+        next(lines)
+        high = _read_tree(lines, nodes)
+        nodes.append(Node(int(split[1]), float(split[2]), low, high))
+    else:
+        nodes.append(Node(0, float(line.removeprefix("Predict: ")), len(nodes), len(nodes)))
+    return len(nodes) - 1
 
 
 def fit_forest(examples: DataFrame, n_trees: int, max_depth: int, seed: int = 0) -> Forest:
-    """Learn a boolean ``label`` from the numbers in the struct ``features``; none may be null."""
-    features = examples.schema["features"].dataType.names
-    vector = array_to_vector(F.array(*(F.col("features")[name] for name in features)))
+    """Learn a boolean ``label`` from the array of numbers ``features``; none may be null."""
     learner = RandomForestClassifier(
         numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="onethird", seed=seed
     )
-    model = learner.fit(examples.select(vector.alias("features"), F.col("label").cast("double")))
-    descriptions = (tree.toDebugString.splitlines()[1:] for tree in model.trees)
-    return Forest(tuple(_read_tree(iter(lines), features) for lines in descriptions))
+    vector = array_to_vector("features").alias("features")
+    model = learner.fit(examples.select(vector, F.col("label").cast("double")))
+    nodes: list[Node] = []
+    roots = [_read_tree(iter(tree.toDebugString.splitlines()[1:]), nodes) for tree in model.trees]
+    return Forest(tuple(nodes), tuple(roots), max_depth)

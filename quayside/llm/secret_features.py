@@ -62,7 +62,7 @@ _CONFIG_PATHS = "env|conf|config|settings|secrets?|credentials?|deploy|prod|prod
 def features(
     value: Column, before: Column, after: Column, path: Column, dictionary: Iterable[str]
 ) -> Column:
-    """Describe a candidate, the text on both sides of it and its file's path as a struct.
+    """Describe a candidate, the text on both sides of it and its path by an array of numbers.
 
     A null side or path counts as empty.
     """
@@ -98,4 +98,4 @@ def features(
         "secret_words": count(around, f"(?:{_SECRET_WORDS})(?![a-z])"),
         "harmless_words": count(around, f"(?:{_HARMLESS_WORDS})(?![a-z])"),
     }
-    return F.struct(*(number.cast("double").alias(name) for name, number in described.items()))
+    return F.array(*(number.cast("double") for number in described.values()))

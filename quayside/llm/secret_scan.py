@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.forest import Forest, fit_forest
+from quayside.llm.forest import ALWAYS_YES, Forest, fit_forest
 from quayside.llm.secret_features import CANDIDATE, DICTIONARY, features
 from quayside.storage.scratch import stored_briefly
 
@@ -46,8 +46,7 @@ class SecretScanner:
             docs.select(F.struct("*").alias("document"), F.lit(path).cast("string").alias("path"))
             .withColumn("values", F.regexp_extract_all(text, F.lit(CANDIDATE), 0))
             .withColumn("gaps", F.when(n_values > 0, F.split(text, CANDIDATE)))
-            .withColumn("features", F.transform(sides, describe))
-            .withColumn("scores", F.expr(f"transform(features, f -> {self.forest.vote_sql('f')})"))
+            .withColumn("scores", F.transform(F.transform(sides, describe), self.forest.vote))
         )
 
     def findings(self, docs: DataFrame, path: Column | None = None) -> DataFrame:
@@ -98,12 +97,7 @@ class SecretScanner:
     def rescore(self, findings: DataFrame) -> DataFrame:
         """Set ``score`` on findings in the form that ``fit_scanner`` takes, to measure a forest."""
         described = features(*map(F.col, ("value", "before", "after", "path")), self.dictionary)
-        score = F.expr(f"transform(array(features), f -> {self.forest.vote_sql('f')})[0]")
-        return (
-            findings.select(F.struct("*").alias("finding"), described.alias("features"))
-            .select(F.col("finding").withField("score", score).alias("finding"))
-            .select("finding.*")
-        )
+        return findings.withColumn("score", F.transform(F.array(described), self.forest.vote)[0])
 
 
 def fit_scanner(
@@ -130,5 +124,5 @@ def fit_scanner(
         )
     )
     with stored_briefly(examples) as stored:
-        forest = fit_forest(stored.rows, n_trees, max_depth) if stored.n_rows else Forest((1.0,))
+        forest = fit_forest(stored.rows, n_trees, max_depth) if stored.n_rows else ALWAYS_YES
     return SecretScanner(forest, dictionary)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.secret_features import DICTIONARY
+from quayside.storage.scratch import store
 
 _SECRET_NAMES = """
     password passwd pwd DB_PASSWORD secret client_secret token TOKEN access_token api_key apiKey
@@ -152,10 +153,12 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0)
     fields = "struct<value: string, context: string, path: string, is_secret: boolean>"
     case = dice.pick([F.struct(*columns, F.lit(label)).cast(fields) for *columns, label in cases])
     prose = _join(" ", dice.pick(_PROSE))
-    return drawn.select("id", case.alias("case")).select(
+    findings = drawn.select("id", case.alias("case")).select(
         "case.value",
         _join(dice.pick(_PROSE), F.col("case.context")).alias("before"),
         F.when(F.col("case.context").contains("://"), "@db/main").otherwise(prose).alias("after"),
         "case.path",
         "case.is_secret",
     )
+    # Stored, or Spark would copy all these expressions into each filter that a caller adds.
+    return store(findings).rows
