@@ -18,6 +18,7 @@ from quayside.llm.token_ids import tokenizer_file
 from quayside.llm.url_filter import (
     ALLOW,
     BLOCK,
+    MALFORMED,
     UNWANTED_PAGES,
     UrlRule,
     judge_url,
@@ -89,7 +90,7 @@ FROM parts
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every page by the longest site ``rule``, and else by wildcards for unwanted pages."""
-    judged = judge_url("url", [*longest_first(SITE_RULES), *UNWANTED_PAGES])
+    judged = judge_url("url", [*longest_first(SITE_RULES), MALFORMED, *UNWANTED_PAGES])
     by_site = judged["pattern"].isin([rule.pattern for rule in SITE_RULES])
     return read_table(spark, data_dir, "pages").select(
         "page_id",

@@ -42,6 +42,9 @@ class UrlRule:
         return f"*.{host.encode().lower().decode()}{_SEPARATOR}{slash}{path}*"
 
 
+# Fits a URL without a host, and one whose host ends with a dot to slip past the other rules.
+MALFORMED = UrlRule(BLOCK, "")
+
 # Kinds of sites and of pages that seldom hold prose worth training on.
 UNWANTED_PAGES = tuple(
     UrlRule(BLOCK, pattern)

@@ -49,9 +49,10 @@ CASES = {
     "http://best-casino.example.org/": ("best-casino.example.org", "/", None, BLOCK),
     "http://example.org/casino": ("example.org", "/casino", None, ALLOW),
     f"http://{'a' * 20_000}.net/fr/": (f"{'a' * 20_000}.net", "/fr/", "net/fr/", BLOCK),
-    "example.com/en/": ("", "", None, ALLOW),
-    "": ("", "", None, ALLOW),
-    None: ("", "", None, ALLOW),
+    "http://example.com./en/": ("example.com.", "/en/", None, BLOCK),
+    "example.com/en/": ("", "", None, BLOCK),
+    "": ("", "", None, BLOCK),
+    None: ("", "", None, BLOCK),
 }
 
 
