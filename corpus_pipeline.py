@@ -5,6 +5,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from quayside.llm.simhash import drop_near_duplicates
 from quayside.llm.starter_findings import starter_findings
 from quayside.llm.token_ids import tokenizer_file
 from quayside.plans.tables import read_table
-from quayside.session import use_all_cores
+from quayside.session import build_session, use_all_cores
 from quayside.storage.scratch import store
 
 
@@ -74,3 +77,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.folder.remove()
         docs, previous = stored.rows, stored
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Pack the documents of a data folder into a new Parquet folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the pieces of the sequences")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    run(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
