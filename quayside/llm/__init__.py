@@ -4,6 +4,7 @@ A corpus is a DataFrame with an integer ``doc_id`` and a string ``text``. An ope
 one row at a time is a function from columns to a column, so it fits any table and cannot clash
 with its names. The others take a corpus and ignore its further columns, whatever they are called;
 those that filter a corpus hand these columns back untouched. An empty table gives an empty result.
+A corpus may be read more than once, so store one that is costly or random to compute.
 
 The package travels to the executors with each job, so it need not be installed on them.
 """

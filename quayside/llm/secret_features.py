@@ -88,7 +88,7 @@ def features(
         "separators": share(value, "[-_./]+"),
         "dictionary_coverage": share(F.lower(value), known_words),
         "issuer_prefix": value.rlike(f"^(?:{_ISSUER_PREFIXES})"),
-        "reference": value.rlike(r"^[$<{%]|[(\[]"),
+        "variable": value.rlike(r"^[$<{%]|[(\[]"),
         "sample_path": path.rlike(f"(?<![a-z])(?:{_SAMPLE_PATHS})(?![a-z])"),
         "config_path": path.rlike(f"(?<![a-z])(?:{_CONFIG_PATHS})(?![a-z])"),
         "assigned": before.rlike(r"""[=:] ?["']?\z"""),

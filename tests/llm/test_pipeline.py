@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -81,7 +84,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     ids = b"".join(piece.ids for piece in sorted(docs.where("doc_id = 8").collect()))
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
     assert tokenizer.decode(np.frombuffer(ids, "<u4")[:-1].tolist()) == masked.text
-    whole = corpus_pipeline.run(spark, folder)
+    corpus_pipeline.main([folder, f"{tmp_path}/whole"])
+    whole = spark.read.parquet(f"{tmp_path}/whole")
     assert bag(whole, "doc_id", "doc_tokens").keys() == bag(docs, "doc_id", "doc_tokens").keys()
 
 
@@ -92,6 +96,13 @@ def test_clean_sample_documents_pass_language_identification(spark, data_root):
     assert clean.join(kept, "doc_id", "left_anti").isEmpty()
 
 
+def test_the_example_in_the_readme(spark, sample_dir, capsys):
+    readme = Path(corpus_pipeline.__file__).with_name("README.md").read_text()
+    example = re.search("## Training data.*?```python\n(.*?)```", readme, re.DOTALL)[1]
+    exec(example, {"spark": spark, "root": sample_dir})
+    assert re.search(r"\|good\|\D+1\d\d\|", capsys.readouterr().out)
+
+
 @pytest.fixture(scope="module")
 def odd_folder(spark, tmp_path_factory):
     return write_folder(spark, tmp_path_factory.mktemp("odd"), ODD_ROWS)
