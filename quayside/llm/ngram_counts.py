@@ -189,7 +189,9 @@ class CountedCorpus:
             n_training=F.sum("n_training"),
         )
         self._blocks = blocks.rows
-        self._n_owners = math.ceil((blocks.figures["n_tokens"] or 1) / tokens_per_owner)
+        needed = math.ceil((blocks.figures["n_tokens"] or 0) / tokens_per_owner)
+        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._n_owners = max(needed, partitions)
         self._replies: list[DataFrame] = []
         self.levels: list[Level] = []
         self.n_training: int = blocks.figures["n_training"] or 0
