@@ -79,22 +79,24 @@ class KeyedTable:
         with stored_briefly(changes) as changed:
             if not (changed.n_rows or notes):
                 return
-            with stored_briefly(combine(self.rows_of(changed, base), changed.rows)) as merged:
-                gone = changed.rows.join(distinct_keys(merged, self._key), self._key, "left_anti")
-                layer = merged.rows.withColumn(_DELETED, F.lit(False)).unionByName(
-                    gone.select(*self._key, F.lit(True).alias(_DELETED)), allowMissingColumns=True
-                )
-                self._stack(layer, max(changed.n_rows, merged.n_rows), base, notes)
-
-    def _stack(self, layer: DataFrame, n_rows: int, base: Version, notes: dict) -> None:
-        """Publish a layer of about ``n_rows``, folded together with the small ones below it."""
-        top = len(base.notes["layers"])
+            merged = combine(self.rows_of(changed, base), changed.rows)
+            # Every changed key is struck out, so that one without new rows hides its old ones.
+            struck = changed.rows.select(*self._key, F.lit(True).alias(_DELETED))
+            layer = merged.withColumn(_DELETED, F.lit(False))
+            layer = layer.unionByName(struck, allowMissingColumns=True)
+            kept, folded = self._fold(base, changed)
+            self._publish(folded.unionByName(layer), kept, base, notes)
+
+    def _fold(self, base: Version, changed: Stored) -> tuple[list[int], DataFrame]:
+        """Return the sizes of the layers that stay, and the unchanged keys' rows in the others."""
+        top, n_rows = len(base.notes["layers"]), 2 * changed.n_rows
         kept = [*base.notes["layers"], self._layers(top, base).count()]
         while kept and kept[-1] <= _GROWTH * n_rows:
             n_rows += kept.pop()
-        folded = self._layers(len(kept), base).unionByName(layer.withColumn(_LAYER, F.lit(top + 1)))
-        newest = self.versions.spark.sql(self._newest_sql(len(kept), top + 1), rows=folded)
-        self._publish(newest, kept, base, notes)
+        small = self._layers(len(kept), base)
+        unchanged = small.join(distinct_keys(changed, self._key), self._key, "left_anti")
+        newest = self._newest_sql(len(kept), top)
+        return kept, self.versions.spark.sql(newest, rows=unchanged.select(*small.columns))
 
     def _layers(self, lowest: int, version: Version) -> DataFrame:
         return self.versions.read(lambda partition: int(partition[_LAYER]) >= lowest, version)
@@ -113,7 +115,7 @@ class KeyedTable:
 
     def _newest_sql(self, lowest: int, top: int) -> str:
         """Return SQL that keeps, of the layers from ``lowest`` to ``top``, each key's newest."""
-        if lowest == top:
+        if lowest >= top:
             return f"SELECT * EXCEPT ({_LAYER}) FROM {{rows}}"
         keys = list(map(quote, self._key))
         return f"""
