@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import distinct_keys
+from quayside.operators.joins import fits_broadcast
 from quayside.storage.scratch import Stored, store
 
 
@@ -22,7 +22,10 @@ def row_key() -> Column:
 def with_keys_in(docs: DataFrame, keys: Stored, how: str = "left_semi") -> DataFrame:
     """Keep the documents whose ``row_key`` is in a table, or with ``left_anti`` the others."""
     keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("document"))
-    return keyed.join(distinct_keys(keys, ["row_key"]), "row_key", how).select("document.*")
+    # Keys are tiny beside their documents, so they are hashed and the documents need no sorting.
+    listed = keys.rows.select("row_key")
+    listed = F.broadcast(listed) if fits_broadcast(keys) else listed.distinct().hint("shuffle_hash")
+    return keyed.join(listed, "row_key", how).select("document.*")
 
 
 def one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
