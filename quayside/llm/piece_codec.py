@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from quayside.llm.arrays import (
@@ -21,6 +22,7 @@ from quayside.llm.arrays import (
     list_column,
     offsets_of,
     spell_out,
+    struct_column,
 )
 from quayside.llm.batches import MIB, batch_function, whole_text
 from quayside.llm.piece_model import PieceModel
@@ -86,6 +88,10 @@ class PieceCodec:
         spans = zip(byte_offsets[offsets[:-1]] + added_spaces, byte_offsets[offsets[1:]])
         return pa.array([str(data[start:stop], "utf-8", "replace") for start, stop in spans])
 
+    def _encode_checked(self, texts: pa.Array) -> pa.StructArray:
+        ids = self._encode(texts)
+        return struct_column(ids=ids, round_trip=pc.equal(self._decode(ids), texts))
+
     def encode(self, text: Column | str) -> Column:
         """Return the ids of a whole text, without marks for its beginning and end.
 
@@ -94,6 +100,14 @@ class PieceCodec:
         """
         return batch_function(self._encode, "array<int>")(whole_text(text))
 
+    def encode_checked(self, text: Column | str) -> Column:
+        """Return a struct of a text's ``ids`` and whether they decode to it (``round_trip``).
+
+        Asked for both ``encode`` and ``decode`` of it, Spark would encode each text twice.
+        """
+        fields = "ids array<int>, round_trip boolean"
+        return batch_function(self._encode_checked, fields)(whole_text(text))
+
     def decode(self, ids: Column | str) -> Column:
         """Return the text of an array of ids; a null or empty array gives the empty text.
 

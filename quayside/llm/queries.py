@@ -143,13 +143,12 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document to SentencePiece ids, and tell whether they decode to its text."""
-    codec = PieceCodec(tokenizer_file(PIECE_MODEL))
-    docs = read_documents(spark, data_dir)
-    return docs.select("doc_id", "text", codec.encode("text").alias("ids")).select(
+    encoded = PieceCodec(tokenizer_file(PIECE_MODEL)).encode_checked("text")
+    return read_documents(spark, data_dir).select(
         "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_pieces"),
-        (codec.decode("ids") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+        encoded["ids"].alias("ids"),
+        F.size(encoded["ids"]).cast("long").alias("n_pieces"),
+        encoded["round_trip"].alias("round_trip"),
     )
 
 

@@ -68,6 +68,11 @@ def test_odd_texts_round_trip(spark, codec):
     assert each(spark, [], codec.encode("text")) == []
 
 
+def test_the_check_tells_which_texts_come_back_changed(spark, codec):
+    survives = codec.encode_checked("text")["round_trip"]
+    assert each(spark, ["a b", "a▁b", None], survives) == [True, False, True]
+
+
 def test_odd_ids_decode(spark, processor, codec):
     word, lone_byte = processor.piece_to_id(["▁a", "<0xC5>"])
     lists = [None, [], [1, word, word, 2], [word, lone_byte], [word, None], [word, 10**6], [2]]
