@@ -10,7 +10,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -69,8 +69,12 @@ class LanguageProfiles:
     language_size: int
     document_size: int
 
-    def _nearest(self, text: str, letters: np.ndarray) -> tuple[str, float]:
-        grams, counts = _count_grams(text, letters)
+    @cached_property
+    def _letters(self) -> np.ndarray:
+        return _letter_table()
+
+    def _nearest(self, text: str) -> tuple[str, float]:
+        grams, counts = _count_grams(text, self._letters)
         if not len(grams) or not self.languages:
             return UNDETERMINED, 0.0
         places = find(self.grams, grams)[np.argsort(-counts, kind="stable")[: self.document_size]]
@@ -87,12 +91,9 @@ class LanguageProfiles:
         Ties between n-grams and between languages go to the one that sorts first. A text that is
         null or has no letter is ``und`` with score 0, as is every text if nothing was learned.
         """
-        letters: list[np.ndarray] = []
 
         def identify_language(texts: pa.Array) -> pa.Array:
-            letters[:] = letters or [_letter_table()]
-            lowered = pc.utf8_lower(texts).to_pylist()
-            names, scores = zip(*(self._nearest(text, letters[0]) for text in lowered))
+            names, scores = zip(*map(self._nearest, pc.utf8_lower(texts).to_pylist()))
             return struct_column(lang=pa.array(names), score=pa.array(scores, pa.float64()))
 
         return batch_function(identify_language, "lang string, score double")(whole_text(text))

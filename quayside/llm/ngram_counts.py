@@ -123,8 +123,7 @@ class Block:
 
 def _requests(block: Block, known_contexts: Sequence[np.ndarray], n_owners: int) -> pa.RecordBatch:
     """Deal a block's longest n-grams to their owners, each of which has one range of keys."""
-    for grams in block.grams(known_contexts):
-        longest = grams
+    *_, longest = block.grams(known_contexts)
     counts = np.bincount(longest.indices[block.trains[longest.places]], minlength=len(longest.keys))
     contexts = np.empty(len(longest.keys), np.int32)
     contexts[longest.indices] = longest.contexts

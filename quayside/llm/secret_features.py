@@ -53,6 +53,7 @@ _HARMLESS_WORDS = (
 # How well-known issuers begin their credentials.
 _ISSUER_PREFIXES = (
     r"A[KS]IA[A-Z0-9]{16}|gh[opsu]_|github_pat_|glpat-|xox[abps]-|[rs]k_live_|AIza|eyJ|-----BEGIN"
+    r"|(?:sk-|hf_|npm_|pypi-|SG\.)[\w.-]{30}"
 )
 # Parts of paths under which credentials are mostly made up, and under which they are mostly real.
 _SAMPLE_PATHS = "tests?|spec|fixtures?|mocks?|examples?|samples?|docs?|readme|lock"
