@@ -155,5 +155,5 @@ def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge everything in the documents that might be a credential, showing only its digest."""
     scanner = fit_scanner(starter_findings(spark))
-    findings = scanner.findings(read_documents(spark, data_dir), path=F.col("source"))
+    findings = scanner.findings(read_table(spark, data_dir, "documents"), path=F.col("source"))
     return findings.withColumn("value_sha256", F.sha2("value", 256)).drop("value")

@@ -1,14 +1,14 @@
 """Finding and masking credentials in texts, with nothing but Spark's own functions.
 
 A generous pattern proposes candidates, and a random forest that was trained on labelled findings
-removes the false positives. Both run inside the document's row, so no text is shuffled.
+removes the false positives. Both run inside the document's row, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.forest import ALWAYS_YES, Forest, fit_forest
@@ -16,6 +16,16 @@ from quayside.llm.secret_features import CANDIDATE, DICTIONARY, features
 from quayside.storage.scratch import stored_briefly
 
 
+def _running_sums(numbers: Column, count: Column) -> Column:
+    """Sum up an array of ``count`` numbers within its row, doubling the reach with each step."""
+
+    def add_earlier(sums: Column, step: Column) -> Column:
+        shifted = F.concat(F.array_repeat(F.lit(0), F.pow(2, step).cast("int")), sums)
+        return F.zip_with(sums, F.slice(shifted, 1, count), lambda own, earlier: own + earlier)
+
+    return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(count))), numbers, add_earlier)
+
+
 @dataclass(frozen=True)
 class SecretScanner:
     """Takes a candidate for a secret if at least ``threshold`` of the forest's trees do."""
@@ -56,24 +66,21 @@ class SecretScanner:
         ``value``, its ``score`` from 0 to 1, and ``is_secret``. A null or empty text has no
         candidates. A repeated row is reported each time, and a null id is passed on.
         """
-        candidates = self._scanned(docs, path).select(
-            "document.doc_id",
-            F.monotonically_increasing_id().alias("row"),
-            F.arrays_zip("values", "scores", "gaps").alias("candidates"),
-        )
-        end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("row").orderBy("place"))
+        widths = F.zip_with("gaps", "values", lambda gap, value: F.length(gap) + F.length(value))
+        ends = _running_sums(widths, F.size("gaps"))
+        candidates = F.arrays_zip("values", "scores", ends.alias("end"))
+        length = F.length("values").cast("long")
         return (
-            candidates.select("doc_id", "row", F.posexplode("candidates").alias("place", "found"))
-            .where(F.col("found.values").isNotNull())
-            .withColumns({"value": F.col("found.values"), "score": F.col("found.scores")})
-            .withColumns({"gap": F.length("found.gaps"), "length": F.length("value").cast("long")})
+            self._scanned(docs, path)
+            .select("document.doc_id", F.inline(candidates))
+            .where(F.col("values").isNotNull())
             .select(
                 "doc_id",
-                (end - F.col("length")).alias("start"),
-                "length",
-                "value",
-                "score",
-                (F.col("score") >= self.threshold).alias("is_secret"),
+                (F.col("end") - length).alias("start"),
+                length.alias("length"),
+                F.col("values").alias("value"),
+                F.col("scores").alias("score"),
+                (F.col("scores") >= self.threshold).alias("is_secret"),
             )
         )
 
