@@ -80,11 +80,11 @@ def pack_documents(
     Returns a row per piece: ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` ids
     of its document, its ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian
     unsigned 32-bit numbers. A null or empty text is the end id alone. Each row is a document of
-    its own, even if it is repeated or its id is null; ties in length go to the row read first.
+    its own, even if it is repeated or its id is null; ties in length go to the smaller id.
 
     A pool of ``pool_bytes`` of text leaves less than one sequence unfilled. Which documents share
-    a sequence follows the partitions and the order of ``docs``, so write the result before reading
-    it twice unless ``docs`` is a plain scan.
+    a sequence follows the partitions of ``docs``, but not the order within them, so a task that
+    runs again gives the same pieces.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
@@ -111,11 +111,12 @@ def pack_documents(
                 }
             )
 
-    return docs.select(
-        F.col("doc_id").cast("long"),
-        whole_text("text").alias("text"),
-        F.spark_partition_id().alias("partition"),
-    ).mapInArrow(pack, _PIECES)
+    return (
+        docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
+        .sortWithinPartitions("doc_id", "text")
+        .withColumn("partition", F.spark_partition_id())
+        .mapInArrow(pack, _PIECES)
+    )
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

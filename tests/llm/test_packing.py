@@ -19,7 +19,8 @@ from quayside.llm.packing import assemble_sequences, balance, pack_documents
 from quayside.llm.queries import PACKING_TOKENIZER, packed_pieces
 from quayside.llm.token_ids import TextEncoder, tokenizer_file
 from quayside.plans.tables import read_table
-from tests.helpers import plan_of
+from quayside.storage.scratch import store
+from tests.helpers import bag, plan_of
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, corpus
 
 
@@ -98,6 +99,15 @@ def test_sequences_hold_repeated_rows_and_null_ids(spark):
     assert found == expected
 
 
+def test_the_order_of_rows_does_not_matter(spark):
+    docs, path = corpus(spark, ODD_ROWS), tokenizer_file(PACKING_TOKENIZER)
+    forward, backward = (
+        pack_documents(store(docs.coalesce(1).sortWithinPartitions(order)).rows, path, 1)
+        for order in (docs.text.asc(), docs.text.desc())
+    )
+    assert bag(forward) == bag(backward)
+
+
 def test_an_empty_corpus_and_no_shuffle(spark, sample_dir, capsys):
     docs = read_table(spark, sample_dir, "documents").where("doc_id < 0")
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), 1)
