@@ -1,6 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
+
+Every stage takes any rows. A null id or source is a value like any other, and a null text counts as
+empty. A repeated row is judged like its twin, and the two deduplications keep it once. Further
+columns pass through all stages but the last, and an empty table stays empty.
 """
 
 from __future__ import annotations
