@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import offsets_of
@@ -18,6 +18,17 @@ from quayside.llm.arrays import offsets_of
 MIB = 1024 * 1024
 # What a row costs even if it is empty.
 _ROW_BYTES = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python 4 MiB at a time, unless the session has chosen a size.
+
+    Both sides hold several copies of a batch, which by default is 10,000 documents. The setting
+    stays, since it counts when a result is computed. It affects no result.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * MIB)
 
 
 def whole_text(text: Column | str) -> Column:
@@ -53,7 +64,7 @@ def regroup(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Reco
 
 
 def batch_function(
-    compute: Callable[..., pa.Array], result_type: str, n_bytes: int = 4 * MIB
+    compute: Callable[..., pa.Array], result_type: str, n_bytes: int = 5 * MIB
 ) -> Callable[..., Column]:
     """Make a Spark function of one that maps Arrow columns to a column, ``n_bytes`` at a time."""
 

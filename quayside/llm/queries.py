@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.batches import prefer_small_batches
 from quayside.llm.exact_dedup import exact_duplicates
 from quayside.llm.language import fit_profiles
 from quayside.llm.packing import pack_documents
@@ -47,6 +48,7 @@ _NORMALISED_TEXT_SQL = _LOWER_ASCII_SQL.format("coalesce(text, '')")
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the corpus, spread over all cores if its files are too few for that."""
+    prefer_small_batches(spark)
     return use_all_cores(read_table(spark, data_dir, "documents"))
 
 
