@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside.functions.text import trim_to_null
 from quayside.functions.values import any_of, finite, utc_date
-from quayside.operators.joins import lookup
+from quayside.operators.joins import lookup, part_of
 from quayside.operators.shaping import first_match
 from quayside.products import PRODUCT_COLUMNS
 from quayside.sources.decoding import FEEDS
@@ -78,7 +78,7 @@ def reconcile(records: DataFrame, lake: DataFrame) -> DataFrame:
     """
     landed = store(records.groupBy(*PRODUCT_COLUMNS).agg(F.count("*").alias("n_in_feeds")))
     id_hash = F.xxhash64("p_id").alias("id_hash")
-    delivered = landed.rows.select(id_hash).distinct()
+    delivered = part_of(landed, landed.rows.select(id_hash).distinct())
     related = store(
         lookup(lake.select(*PRODUCT_COLUMNS, id_hash), delivered, ["id_hash"], "inner")
         .groupBy(*PRODUCT_COLUMNS)
@@ -93,7 +93,7 @@ def reconcile(records: DataFrame, lake: DataFrame) -> DataFrame:
         )
         .where(F.col("n_in_feeds").isNotNull())
     )
-    known = related.rows.select("p_id", F.lit(True).alias("is_known")).distinct()
+    known = part_of(related, related.rows.select("p_id", F.lit(True).alias("is_known")).distinct())
     verdict = first_match({"present": F.col("n_in_lake") > 0, "revised": F.col("is_known")}, "new")
     return lookup(counted, known, ["p_id"], sample_from=landed.rows).select(
         *counted.columns, verdict.alias("verdict")

@@ -21,6 +21,11 @@ def fits_broadcast(table: Stored) -> bool:
     return table.n_bytes <= int(limit)
 
 
+def part_of(table: Stored, rows: DataFrame) -> Stored:
+    """Size up rows that are no larger than a table; they are written only if that one is large."""
+    return table.same_size(rows) if fits_broadcast(table) else store(rows)
+
+
 def distinct_keys(table: Stored, keys: Sequence[str]) -> DataFrame:
     """Return a table's keys for a semi or anti join, marked for broadcast if they are small."""
     if fits_broadcast(table):

@@ -106,7 +106,7 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     schedule = files.withColumn("due_at", F.col("landed_at")).unionByName(
         edited.withColumn("due_at", F.lit(restart))
     )
-    replay = LandingReplay(schedule, [restart], time="due_at", unique_names=False)
+    replay = LandingReplay(schedule, [restart], time="due_at", overwritten=["text"])
     folders = replay.landing
     lake, checkpoint = job_folders(spark)
 

@@ -81,7 +81,7 @@ class Replay:
 class LandingReplay(Replay):
     """A replay of the files of all three feeds. A job reads them from ``landing``.
 
-    ``unique_names`` tells whether ``files`` holds each name at most once per feed.
+    Names may occur more than once only in the feeds that are listed as ``overwritten``.
     """
 
     def __init__(
@@ -89,11 +89,14 @@ class LandingReplay(Replay):
         files: DataFrame,
         slices: int | Sequence[datetime],
         time: str = "landed_at",
-        unique_names: bool = True,
+        overwritten: Sequence[str] = (),
     ) -> None:
         super().__init__(files, time, slices, split_by=["feed"])
-        paths = (f"{self._watched}/feed={feed}" for feed in FEEDS)
-        self.landing = Landing(*(Folder(path, True, unique_names=unique_names) for path in paths))
+        folders = (
+            Folder(f"{self._watched}/feed={feed}", True, unique_names=feed not in overwritten)
+            for feed in FEEDS
+        )
+        self.landing = Landing(*folders)
 
     def _write_empty_slice(self, folder: str) -> None:
         super()._write_empty_slice(f"{folder}/feed={FEEDS[0]}")
