@@ -8,6 +8,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How well-known issuers begin their credentials.
+_ISSUER_PREFIXES = (
+    r"A[KS]IA[A-Z0-9]{16}|gh[opsu]_|github_pat_|glpat-|xox[abps]-|[rs]k_live_|AIza|eyJ|-----BEGIN"
+    r"|(?:sk-|hf_|npm_|pypi-|SG\.)[\w.-]{30}"
+)
 # The end of Base64, as opposed to the sign of an assignment.
 _PADDING = r"""(?:==?(?!["']?[\w=]))?"""
 # The search is generous on purpose. Every branch starts at a boundary and reads up to the next,
@@ -21,8 +26,9 @@ CANDIDATE = "|".join(
         r"""(?<=:)[^\s:@/"']{6,}+(?=@[\w-]++[.:/])""",
         # Any value that is assigned to a name.
         r"""(?<=[=:] ?["']?)(?!//)[^\s"'=:&]{5,}[^\s"'=:&.,;)]""" + _PADDING,
-        # Any long token with a digit.
-        r"(?<![\w+/.~-])(?=[A-Za-z_+/.~-]*+\d)[\w+/.~-]{7,}[\w+/~-]" + _PADDING,
+        # Any long token with a digit or an issuer's prefix.
+        rf"(?<![\w+/.~-])(?=[\w+/.~-]{{8}})(?=[A-Za-z_+/.~-]*+\d|{_ISSUER_PREFIXES})"
+        r"[\w+/.~-]{7,}[\w+/~-]" + _PADDING,
     )
 )
 CONTEXT_CHARACTERS = 48
@@ -50,11 +56,6 @@ _HARMLESS_WORDS = (
     r"commit|revision|sha\d*|md5|hash|digest|checksum|etag|uuid|(?<![a-z])id|version|build"
     "|example|sample|(?:public|primary|foreign|cache|sort)[ _-]?key"
 )
-# How well-known issuers begin their credentials.
-_ISSUER_PREFIXES = (
-    r"A[KS]IA[A-Z0-9]{16}|gh[opsu]_|github_pat_|glpat-|xox[abps]-|[rs]k_live_|AIza|eyJ|-----BEGIN"
-    r"|(?:sk-|hf_|npm_|pypi-|SG\.)[\w.-]{30}"
-)
 # Parts of paths under which credentials are mostly made up, and under which they are mostly real.
 _SAMPLE_PATHS = "tests?|spec|fixtures?|mocks?|examples?|samples?|docs?|readme|lock"
 _CONFIG_PATHS = "env|conf|config|settings|secrets?|credentials?|deploy|prod|production|ini|ya?ml"

@@ -96,6 +96,7 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0)
         ),
         "issued": (
             _join(dice.pick(("AKIA", "ASIA")), dice.characters("A-Z0-9", 16, 16)),
+            _join("AKIA", dice.characters("A-Z", 16, 16)),
             _join(dice.pick(("ghp_", "glpat-", "AIza")), dice.characters(alphanumeric, 20, 36)),
             _join("xoxb-", dice.characters("0-9", 11, 13), "-", dice.hex(24, 32)),
             _join("eyJ", dice.characters(alphanumeric, 40, 90), ".", dice.hex(40, 60)),
