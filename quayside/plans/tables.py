@@ -72,7 +72,7 @@ def drained(stream: DataFrame) -> DataFrame:
 
 
 def stream_settings(spark: SparkSession) -> dict[str, object]:
-    """Return settings for a stateful job that is drained and restarted again and again.
+    """Return settings for a stateful job that works off a replay.
 
     A stream's shuffles are not resized at run time, so their width is the number of cores. State
     is dropped with the next input, not in a batch of its own.

@@ -14,7 +14,8 @@ from quayside.operators.shaping import quote
 from quayside.storage.filesystem import FileSystem
 from quayside.storage.versioned import VersionedTable
 
-# The properties in which a view names the maintained table that it shows, and the version.
+# The properties in which a view names the maintained table that it shows, and the version. The path
+# is kept in hex, because Spark hides a value that holds a word such as "url" or "token".
 _PATH, _VERSION = "quayside.path", "quayside.version"
 # What the table of all files behind such a view is called, after the view's name.
 _FILES = "__files"
@@ -57,8 +58,9 @@ class LakeDatabase:
         ``lake`` may also be the folder of a table that the library maintains. Its name then stands
         for the latest committed version, whenever it is queried through this class.
         """
-        if FileSystem(self.spark, lake).exists(f"{lake}/versions"):
-            self._show_newest(table, lake)
+        files = FileSystem(self.spark, lake)
+        if files.exists(f"{lake}/versions"):
+            self._show_newest(table, files.qualify(lake))
             return
         found = discover_schema(self.spark, lake)
         if self.spark.catalog.tableExists(self.qualified(table)):
@@ -74,7 +76,8 @@ class LakeDatabase:
         """Make the files, partitions and versions that were added since the last query visible."""
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
         if _PATH in properties:
-            self._show_newest(table, properties[_PATH], int(properties[_VERSION]))
+            path = bytes.fromhex(properties[_PATH]).decode()
+            self._show_newest(table, path, int(properties[_VERSION]))
         else:
             self.spark.catalog.refreshTable(self.qualified(table))
 
@@ -131,7 +134,7 @@ class LakeDatabase:
         rows = f"(SELECT {names} FROM {files} WHERE {in_force or 'false'})"
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(table)} TBLPROPERTIES "
-            f"({_PATH} = {self._location(path)}, {_VERSION} = {version.number}) "
+            f"({_PATH} = '{path.encode().hex()}', {_VERSION} = {version.number}) "
             f"AS {version.view.replace('{rows}', rows)}"
         )
 

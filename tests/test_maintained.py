@@ -83,6 +83,14 @@ def test_each_table_answers_sql_after_its_change(spark, data_dir, tmp_path):
     assert list(again.columns("a")) == current.read().columns
 
 
+def test_a_path_that_spark_would_take_for_a_secret(spark, tmp_path):
+    database, table = new_database(spark), VersionedTable(spark, f"{tmp_path}/it's hourly")
+    table.write(spark.range(1))
+    database.register("things", table.path)
+    table.write(spark.range(5, 6))
+    assert values(database.table("things"), "id") == [5]
+
+
 def test_a_withdrawal_survives_a_stop_and_a_rerun(spark, data_dir, tmp_path, monkeypatch):
     lake, feeds = read_lake(spark, data_dir), landing(data_dir)
     lineage, current = LineageTable(spark, f"{tmp_path}/l"), CurrentProducts(spark, f"{tmp_path}/c")
