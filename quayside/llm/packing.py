@@ -67,6 +67,32 @@ def balance(lengths: list[int], capacity: int, attention: float) -> np.ndarray:
     return np.array(sorted(placed), np.int64).reshape(-1, 5)
 
 
+def _pack_pool(
+    pool: pa.RecordBatch,
+    encoder: TextEncoder,
+    first_sequence: int,
+    end_id: int,
+    capacity: int,
+    attention: float,
+) -> pa.RecordBatch:
+    encoded = encoder.encode(pool["text"])
+    ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
+    doc_tokens = encoded.value_lengths().to_numpy().astype(np.int64) + 1
+    placed = balance(doc_tokens.tolist(), capacity, attention)
+    documents, starts, lengths, sequences, offsets = placed.T
+    return pa.record_batch(
+        {
+            "doc_id": pool["doc_id"].take(documents),
+            "start": starts,
+            "length": lengths,
+            "doc_tokens": doc_tokens[documents],
+            "sequence_id": first_sequence + sequences,
+            "offset": offsets,
+            "ids": binary_column(ids.astype("<u4", copy=False), offsets_of(lengths)),
+        }
+    )
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -92,24 +118,13 @@ def pack_documents(
         encoder, n_sequences = None, 0
         for pool in regroup(batches, pool_bytes):
             encoder = encoder or TextEncoder(definition.value)
-            encoded = encoder.encode(pool["text"])
-            ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
-            doc_tokens = encoded.value_lengths().to_numpy().astype(np.int64) + 1
-            pieces = balance(doc_tokens.tolist(), capacity, attention)
-            documents, starts, lengths, sequences, offsets = pieces.T
             first = (pool["partition"][0].as_py() << _SEQUENCE_BITS_PER_PARTITION) + n_sequences
-            n_sequences += sequences.max() + 1
-            yield pa.record_batch(
-                {
-                    "doc_id": pool["doc_id"].take(documents),
-                    "start": starts,
-                    "length": lengths,
-                    "doc_tokens": doc_tokens[documents],
-                    "sequence_id": first + sequences,
-                    "offset": offsets,
-                    "ids": binary_column(ids.astype("<u4", copy=False), offsets_of(lengths)),
-                }
-            )
+            pieces = _pack_pool(pool, encoder, first, end_id, capacity, attention)
+            n_sequences += len(pieces["sequence_id"].unique())
+            yield pieces
+            # Workers outlive their tasks, and Arrow would keep a pool's memory for reuse.
+            del pieces
+            pa.default_memory_pool().release_unused()
 
     return (
         docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
