@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.bloom import bloom_filter
 from quayside.operators.joins import fits_broadcast
 from quayside.storage.scratch import Stored, store
 
@@ -20,12 +21,24 @@ def row_key() -> Column:
 
 
 def with_keys_in(docs: DataFrame, keys: Stored, how: str = "left_semi") -> DataFrame:
-    """Keep the documents whose ``row_key`` is in a table, or with ``left_anti`` the others."""
+    """Keep the documents whose ``row_key`` is in a table, or with ``left_anti`` the others.
+
+    Few keys are broadcast. Of many, only a Bloom filter is; it settles most other documents where
+    they are read, and those that pass it are shuffled to the keys.
+    """
     keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("document"))
-    # Keys are tiny beside their documents, so they are hashed and the documents need no sorting.
     listed = keys.rows.select("row_key")
-    listed = F.broadcast(listed) if fits_broadcast(keys) else listed.distinct().hint("shuffle_hash")
-    return keyed.join(listed, "row_key", how).select("document.*")
+    if fits_broadcast(keys):
+        return keyed.join(F.broadcast(listed), "row_key", how).select("document.*")
+    probed = bloom_filter(keys, "row_key").probe(keyed, "row_key", "passes")
+    # Keys are tiny beside their documents, so they are hashed and the documents need no sorting.
+    # The join is an outer one because Spark would move a semi or anti join ahead of the filter.
+    marks = listed.distinct().withColumn("listed", F.lit(True)).hint("shuffle_hash")
+    checked = probed.where("passes").join(marks, "row_key", "left")
+    kept = checked.where(F.coalesce("listed", F.lit(False)) == (how == "left_semi"))
+    if how == "left_anti":
+        kept = kept.drop("listed").unionByName(probed.where(~F.col("passes")))
+    return kept.select("document.*")
 
 
 def one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
