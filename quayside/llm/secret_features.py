@@ -10,26 +10,39 @@ from pyspark.sql import functions as F
 
 # How well-known issuers begin their credentials.
 _ISSUER_PREFIXES = (
-    r"A[KS]IA[A-Z0-9]{16}|gh[opsu]_|github_pat_|glpat-|xox[abps]-|[rs]k_live_|AIza|eyJ|-----BEGIN"
+    r"A[KS]IA[A-Z0-9]{16}|gh[oprsu]_|github_pat_|glpat-|xox[abps]-|[rs]k_live_|AIza|eyJ"
     r"|(?:sk-|hf_|npm_|pypi-|SG\.)[\w.-]{30}"
 )
+_KEY_LABEL = "[A-Z ]{0,24}PRIVATE KEY(?: BLOCK)?-----"
 # The end of Base64, as opposed to the sign of an assignment.
 _PADDING = r"""(?:==?(?!["']?[\w=]))?"""
+_ASSIGNMENT = r"(?:[=:]|=>)[ \t]{0,8}"
+
+# A private key in PEM form, whole or cut off.
+_PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY_LABEL}(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END {_KEY_LABEL}"
+    r"|(?:(?:\r?\n|\\n)++[A-Za-z0-9+/=]{16,}+)++)"
+)
+_URL_PASSWORD = r"""(?<=:)(?<=://[^\s/:]{0,64}:)[^\s:@/"']{6,}+(?=@\w)"""
+# All that stands in quotes after the name of a credential, whatever signs it holds.
+_QUOTED_VALUE = (
+    rf"""(?<=["'`])(?=[^\s"'`\\]{{6}})(?<={_ASSIGNMENT}.)"""
+    r"""(?<=(?i:key|secret|token|pass|passwd|password)\W{2,20})[^\s"'`\\]++(?=\\?["'`])"""
+)
+# Any value that is assigned to a name.
+_ASSIGNED_VALUE = (
+    rf"""(?<={_ASSIGNMENT}["'`]?)(?!//)[^\s"'`\\=:&,;]{{5,}}[^\s"'`\\=:&,;.)]{_PADDING}"""
+)
+# Any long token with a digit or an issuer's prefix.
+_LONG_TOKEN = (
+    rf"(?<![+/.~-])(?=[\w+/.~-]{{8}})(?=[A-Za-z_+/.~-]*+\d|{_ISSUER_PREFIXES})"
+    rf"[\w+/.~-]{{7,}}[\w+/~-]{_PADDING}"
+)
 # The search is generous on purpose. Every branch starts at a boundary and reads up to the next,
-# so it takes linear time on any text.
-CANDIDATE = "|".join(
-    (
-        # A private key in PEM form.
-        r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[^-]*+(?:-(?!----)[^-]*+)*+"
-        r"-----END [A-Z ]{0,24}PRIVATE KEY-----",
-        # The password in a URL.
-        r"""(?<=:)[^\s:@/"']{6,}+(?=@[\w-]++[.:/])""",
-        # Any value that is assigned to a name.
-        r"""(?<=[=:] ?["']?)(?!//)[^\s"'=:&]{5,}[^\s"'=:&.,;)]""" + _PADDING,
-        # Any long token with a digit or an issuer's prefix.
-        rf"(?<![\w+/.~-])(?=[\w+/.~-]{{8}})(?=[A-Za-z_+/.~-]*+\d|{_ISSUER_PREFIXES})"
-        r"[\w+/.~-]{7,}[\w+/~-]" + _PADDING,
-    )
+# so it takes linear time on any text. Two short looks back spare plain prose the long ones.
+CANDIDATE = (
+    rf"{_PRIVATE_KEY}|(?<!\w)"
+    rf"(?:(?<![\w.,]\s)(?:{_URL_PASSWORD}|{_QUOTED_VALUE}|{_ASSIGNED_VALUE})|{_LONG_TOKEN})"
 )
 CONTEXT_CHARACTERS = 48
 
@@ -51,10 +64,15 @@ DICTIONARY = tuple(
 )
 
 # Words that announce a credential, and words that announce a harmless string of the same look.
-_SECRET_WORDS = "pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|bearer|basic|auth"
+# The shortest must open a word, or they would be found in "monkey" and "compass".
+_SECRET_WORDS = (
+    "pass(?:word|wd|phrase)|pwd|secret|token|credentials?|bearer|basic"
+    "|(?<![a-z])(?:pass|auth|(?:api|app|access|secret|private)?key)"
+)
 _HARMLESS_WORDS = (
     r"commit|revision|sha\d*|md5|hash|digest|checksum|etag|uuid|(?<![a-z])id|version|build"
     "|example|sample|(?:public|primary|foreign|cache|sort)[ _-]?key"
+    "|(?<=[_.-])(?:name|type|file|path|url|length|count|expiry|algorithm|ref)"
 )
 # Parts of paths under which credentials are mostly made up, and under which they are mostly real.
 _SAMPLE_PATHS = "tests?|spec|fixtures?|mocks?|examples?|samples?|docs?|readme|lock"
@@ -66,14 +84,16 @@ def features(
 ) -> Column:
     """Describe a candidate, the text on both sides of it and its path by an array of numbers.
 
-    A null side or path counts as empty.
+    A null side or path counts as empty. A name like ``apiKey`` is read as two words.
     """
-    before = F.lower(F.right(F.coalesce(before, F.lit("")), F.lit(CONTEXT_CHARACTERS)))
+    before = F.right(F.coalesce(before, F.lit("")), F.lit(CONTEXT_CHARACTERS))
+    before = F.lower(F.regexp_replace(before, "(?<=[a-z])(?=[A-Z])", "_"))
     after = F.lower(F.left(F.coalesce(after, F.lit("")), F.lit(CONTEXT_CHARACTERS)))
     path = F.lower(F.coalesce(path, F.lit("")))
     around = F.concat_ws(" ", before, after)
     known_words = "|".join(map(re.escape, sorted(dictionary, key=len, reverse=True))) or "(?!)"
     length = F.greatest(F.length(value), F.lit(1))
+    in_url = before.rlike(r"://[^\s/:]*:\z") & after.startswith("@")
 
     def count(text: Column, pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern))
@@ -89,13 +109,13 @@ def features(
         "letters": share(value, "[a-zA-Z]+"),
         "separators": share(value, "[-_./]+"),
         "dictionary_coverage": share(F.lower(value), known_words),
-        "issuer_prefix": value.rlike(f"^(?:{_ISSUER_PREFIXES})"),
-        "variable": value.rlike(r"^[$<{%]|[(\[]"),
+        "issuer_prefix": value.rlike(f"^(?:{_ISSUER_PREFIXES}|-----BEGIN )"),
+        "variable": value.rlike(r"^(?:[$<{%]|[A-Za-z_.]+[(\[])"),
         "sample_path": path.rlike(f"(?<![a-z])(?:{_SAMPLE_PATHS})(?![a-z])"),
         "config_path": path.rlike(f"(?<![a-z])(?:{_CONFIG_PATHS})(?![a-z])"),
-        "assigned": before.rlike(r"""[=:] ?["']?\z"""),
-        "url_password": before.rlike(r"://[^\s/:]+:\z") & after.startswith("@"),
-        "named_secret": before.rlike(rf"(?:{_SECRET_WORDS})(?: is)?\W*\z"),
+        "assigned": before.rlike(rf"""{_ASSIGNMENT}\\?["'`]?\z"""),
+        "login": in_url | before.rlike(r"(?:-u|--user) [^\s:]+:\z"),
+        "named_secret": before.rlike(rf"(?:{_SECRET_WORDS})(?:[_.-][\w.-]*| is)?\W*\z"),
         "named_harmless": before.rlike(rf"(?:{_HARMLESS_WORDS})(?: is)?\W*\z"),
         "secret_words": count(around, f"(?:{_SECRET_WORDS})(?![a-z])"),
         "harmless_words": count(around, f"(?:{_HARMLESS_WORDS})(?![a-z])"),

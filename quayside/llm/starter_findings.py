@@ -23,8 +23,11 @@ _HARMLESS_NAMES = """
     commit revision sha256 md5 hash digest checksum etag uuid id request_id build cache_key
     public_key
 """.split()
+# After a credential's name, the first kind of ending says which one, the second what about it.
+_VARIANTS = "_prod _PROD _base _value _2 Staging .old".split()
+_ATTRIBUTES = "_name _type _FILE _path _id Name .length".split()
 _PLAIN_NAMES = "name title file host date note status author city total".split()
-_ASSIGNMENTS = ("=", " = ", ": ", '="', ' = "', '": "', " = '")
+_ASSIGNMENTS = ("=", " = ", ": ", '="', ' = "', '": "', " = '", "' => '")
 _PLACEHOLDERS = """
     changeme your_api_key_here YOUR_TOKEN <password> ${SECRET} {{token}} xxxxxxxxxxxx ********
     REDACTED os.environ[ getenv( example123 undefined required 00000000 settings.secret_key
@@ -83,6 +86,7 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0)
     values = {
         "random": (
             dice.hex(12, 64),
+            dice.hex(64, 128),
             F.upper(dice.hex(12, 64)),
             dice.characters("0-9ab", 12, 32),
             dice.characters(alphanumeric, 12, 48),
@@ -91,6 +95,8 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0)
         ),
         "chosen": (
             dice.characters(alphanumeric, 8, 14),
+            dice.characters("A-Za-z", 10, 20),
+            F.translate(dice.characters(alphanumeric, 12, 50), "AEIOU", "&=(#!"),
             _join(dice.characters("A-Za-z", 3, 7), dice.pick("!@#%*"), dice.hex(4, 8)),
             _join(F.initcap(dice.characters("a-z", 5, 9)), number, dice.pick(("", "!", "#"))),
         ),
@@ -120,8 +126,10 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0)
         "secret_name": (
             _join(dice.pick(_SECRET_NAMES), dice.pick(_ASSIGNMENTS)),
             _join(dice.pick(_SECRET_NAMES), dice.pick((*_ASSIGNMENTS, " is ", " "))),
+            _join(*map(dice.pick, (_SECRET_NAMES, _VARIANTS, _ASSIGNMENTS))),
         ),
-        "login": ("Authorization: Bearer ", "postgres://app:"),
+        "login": ("Authorization: Bearer ", "postgres://app:", "curl -u app:"),
+        "attribute": (_join(*map(dice.pick, (_SECRET_NAMES, _ATTRIBUTES, _ASSIGNMENTS))),),
         "harmless_name": (_join(dice.pick(_HARMLESS_NAMES), dice.pick((*_ASSIGNMENTS, " "))),),
         "plain": ("", _join(dice.pick(_PLAIN_NAMES), dice.pick(_ASSIGNMENTS))),
     }
@@ -146,6 +154,7 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0)
         ("random", "harmless_name", "anywhere", False),
         ("random", "plain", "anywhere", False),
         ("ordinary", "harmless_name", "anywhere", False),
+        ("ordinary", "attribute", "anywhere", False),
         ("ordinary", "plain", "anywhere", False),
     )
     drawn = spark.range(n_findings, numPartitions=1).withColumns(
