@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Session setting: the least number of rows that one draw stands for.
@@ -22,8 +22,6 @@ DEFAULT_ROWS_PER_DRAW = 20_000
 MAX_DRAWS = 32_768
 _DRAWS_PER_SHUFFLE_PARTITION = 16
 _DRAWS_OF_A_HOT_KEY = 4
-# Every task hands in its own best draws, so their number must not grow with the cluster.
-_DRAWING_TASKS = 8
 
 IS_HOT = "_is_hot"
 STRETCH = "_stretch"
@@ -36,15 +34,19 @@ def draw_hot_keys(
     settings = rows.sparkSession.conf
     rows_per_draw = int(settings.get(ROWS_PER_DRAW_SETTING, str(DEFAULT_ROWS_PER_DRAW)))
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    # The lots are dealt into an urn per shuffle partition, so the work spreads with the cluster.
+    n_urns = min(partitions, MAX_DRAWS // _DRAWS_PER_SHUFFLE_PARTITION)
+    in_urn = Window.partitionBy(F.pmod(F.xxhash64("lot"), n_urns)).orderBy("lot")
     draws = (
-        rows.select(F.xxhash64(*keys), F.lit(value), F.rand(0).alias("lot"))
+        rows.select(F.xxhash64(*keys), F.lit(value), F.rand(0))
+        .toDF("key_hash", "value", "lot")
         .where(F.col("lot") < 1 / rows_per_draw)
-        .repartition(_DRAWING_TASKS, "lot")
-        .orderBy("lot")
-        .limit(min(_DRAWS_PER_SHUFFLE_PARTITION * partitions, MAX_DRAWS))
+        .withColumn("turn", F.row_number().over(in_urn))
+        .where(F.col("turn") <= _DRAWS_PER_SHUFFLE_PARTITION)
+        .select("key_hash", "value")
     )
     drawn = defaultdict(list)
-    for key_hash, drawn_value, _ in draws.collect():
+    for key_hash, drawn_value in draws.collect():
         drawn[key_hash].append(drawn_value)
     return {key: values for key, values in drawn.items() if len(values) >= _DRAWS_OF_A_HOT_KEY}
 

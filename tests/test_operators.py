@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators import periods
 from quayside.operators.components import connected_components
+from quayside.operators.hot_keys import draw_hot_keys
 from quayside.operators.joins import lookup
 from quayside.operators.layout import one_task_per_file
 from quayside.operators.one_edit import one_edit_pairs
@@ -195,3 +196,9 @@ def test_connected_components_of_a_long_chain_a_star_and_a_ring(spark):
     groups = connected_components(edges).groupBy("component")
     extents = groups.agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
     assert bag(extents) == Counter([(0, 999, 1000), (2000, 2499, 500), (3000, 3002, 3)])
+
+
+def test_the_draw_is_bounded_and_finds_the_hot_key(spark, as_if_large):
+    rows = spark.range(60_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"), "id")
+    (drawn,) = draw_hot_keys(rows, ["key"], F.col("id")).values()
+    assert 10 < len(drawn) < 35 and all(value % 3 == 0 for value in drawn)
