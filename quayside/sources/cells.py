@@ -21,6 +21,7 @@ _ATTRIBUTES = {
     "sep": "separator",
     "delimiter": "separator",
     "quote": "quote",
+    "escape": "escape",
     "nullvalue": "null_value",
     "dateformat": "date_format",
     "timestampformat": "timestamp_format",
@@ -31,10 +32,14 @@ _ATTRIBUTES = {
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a sender writes cells. An empty ``quote`` turns quoting off."""
+    """How a sender writes cells. An empty ``quote`` turns quoting off.
+
+    Within quotes, a quote is written twice, or after ``escape`` if there is one.
+    """
 
     separator: str = ","
     quote: str = '"'
+    escape: str = ""
     null_value: str = ""
     date_format: str | None = None
     timestamp_format: str | None = None
@@ -50,6 +55,11 @@ class Dialect:
         switches = {name: given[name].lower() == "true" for name in given if "trim" in name}
         return cls(**given | switches)
 
+    def _signs(self) -> tuple[str, str]:
+        """Return patterns for the sign that escapes, and for a class of the signs that need it."""
+        escape = re.escape(self.escape or self.quote)
+        return escape, escape + re.escape(self.quote)
+
     def raw_cells(self, line: Column) -> Column:
         """Split a line into all its cells, with their quotes."""
         mark, quote = re.escape(self.separator), re.escape(self.quote)
@@ -57,22 +67,24 @@ class Dialect:
         if not self.quote:
             return plain
         before, after = (" *+" if trim else "" for trim in (self.trim_start, self.trim_end))
-        quoted = f"{before}{quote}[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+{quote}{after}"
+        escape, signs = self._signs()
+        escaped = f"(?:{escape}[{signs}]|(?!{quote}){escape})"
+        quoted = f"{before}{quote}[^{signs}]*+(?:{escaped}[^{signs}]*+)*+{quote}{after}"
         bare = f"[^{mark}]*+" if len(self.separator) == 1 else rf"(?s:.*?)(?={mark}|\z)"
         cell = F.lit(rf"{mark}({quoted}(?={mark}|\z)|{bare})")
         with_quotes = F.regexp_extract_all(F.concat(F.lit(self.separator), line), cell, 1)
         return F.when(line.contains(self.quote), with_quotes).otherwise(plain)
 
     def text(self, cell: Column) -> Column:
-        """Return a raw cell without the quotes around it; within them, a doubled quote is one."""
+        """Return a raw cell without the quotes around it and the escapes within them."""
         cell = F.ltrim(cell) if self.trim_start else cell
         cell = F.rtrim(cell) if self.trim_end else cell
         if not self.quote:
             return cell
         quoted = cell.startswith(self.quote) & cell.endswith(self.quote) & (F.length(cell) > 1)
         inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
-        unquoted = F.replace(inner, F.lit(2 * self.quote), F.lit(self.quote))
-        return F.when(quoted, unquoted).otherwise(cell)
+        escape, signs = self._signs()
+        return F.when(quoted, F.regexp_replace(inner, f"{escape}([{signs}])", "$1")).otherwise(cell)
 
     def cells(self, line: Column) -> Column:
         """Split a line into the texts of all its cells."""
