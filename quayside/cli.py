@@ -18,6 +18,7 @@ from quayside.lake.current import CurrentProducts
 from quayside.lake.flow import ingest_and_query
 from quayside.lake.loading import LineageTable
 from quayside.lake.maintenance import compact, creation_month
+from quayside.lake.orphans import find_orphans
 from quayside.lake.relocation import move_to_store
 from quayside.lake.withdrawal import withdraw_files
 from quayside.plans.listing import named_queries
@@ -131,6 +132,11 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     compact(spark, options.lake, options.target, creation_month(), options.file_mib * 1024 * 1024)
 
 
+def _orphans(spark: SparkSession, options: Namespace) -> None:
+    """List the data files that failed batches left in a lake; nothing is removed."""
+    _deliver(find_orphans(spark, options.lake), options)
+
+
 def _move(spark: SparkSession, options: Namespace) -> None:
     """Copy a lake to another store once, and load and validate the new files there."""
     database = LakeDatabase(spark, options.database)
@@ -254,6 +260,9 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("target", help="folder for the new table; it must not exist")
     sub.add_argument("--file-mib", type=int, default=128, help="size of a file (%(default)s)")
 
+    sub = add("orphans", _orphans, _result_options)
+    sub.add_argument("lake", help="lake that an ingest appends to; it may be running")
+
     sub = add("move", _move, _feed_options, _database_options)
     sub.add_argument("lake", help="lake to copy; it is left as it is")
     sub.add_argument("store", help="URI under which lake, quarantine and checkpoint are kept")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,11 @@ class FileSystem:
         """Return the bytes of all files under a path."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def modified_at(self, path: str) -> datetime:
+        """Return when a file was last written, by the clock of its store."""
+        milliseconds = self._fs.getFileStatus(self._path(path)).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, timezone.utc)
+
     def names(self, folder: str) -> list[str]:
         """Return the names in a folder, without hidden ones; a missing folder has none."""
         if not self.exists(folder):

@@ -39,6 +39,13 @@ def _last_batch(spark: SparkSession, log: str) -> int:
     return max((int(number) for number in numbers if number.isdigit()), default=-1)
 
 
+def last_commit_time(spark: SparkSession, lake: str) -> datetime | None:
+    """Return when ``write_lake`` last committed a batch to a lake, or None if it never did."""
+    files, log = FileSystem(spark, lake), f"{lake}/{COMMIT_LOG}"
+    entry = f"{log}/{_last_batch(spark, log)}"
+    return next(map(files.modified_at, filter(files.exists, (entry, f"{entry}.compact"))), None)
+
+
 def _progress(spark: SparkSession, checkpoint: str) -> tuple[int, int]:
     """Return the last batch that a checkpoint has finished, and the last that it has started."""
     return _last_batch(spark, f"{checkpoint}/commits"), _last_batch(spark, f"{checkpoint}/offsets")
