@@ -3,7 +3,8 @@
 The corpus is stored once, as blocks of compressed word numbers. For one length of n-gram, each
 block sends its distinct n-grams with their local counts to their owners. An owner adds them up and
 replies with the totals in the order in which it was asked, so the keys travel only once. However
-frequent an n-gram is, it costs one entry per block, and no machine holds all the counts.
+frequent an n-gram is, it costs one entry per block, and no machine holds all the counts. What is
+known of a context, such as its number of distinct followers, is summed and sent back the same way.
 
 Words and n-grams are known by 64-bit hashes.
 """
@@ -12,7 +13,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
@@ -21,18 +21,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.llm.arrays import (
     binary_column,
-    find,
     flat_values,
     hash_strings,
     list_column,
+    offsets_of,
     split_words,
 )
 from quayside.llm.batches import regroup, whole_text
-from quayside.storage.scratch import store
+from quayside.session import defaults
+from quayside.storage.scratch import checkpointed, store, stored_briefly
 
 # Word number 0 of every block is the mark that ends each document, and so also opens the next.
 _END = 0
@@ -41,12 +41,12 @@ _BLOCK = """
     doc_ids array<long>, training array<boolean>, lengths array<int>,
     n_tokens long, n_training long, vocabulary binary, tokens binary
 """
-_REQUEST = "block long, owner long, keys binary, contexts binary, counts binary"
-# An owner writes three kinds of rows: replies, totals by context, and frequent n-grams.
-_TALLY = pa.schema(
-    {"block": pa.int64(), "owner": pa.int64(), "counts": pa.binary()}
-    | dict.fromkeys(("context", "total", "followers", "frequent"), pa.int64())
-)
+_REPLY = "block long, owner long, topic string, depth long, small binary, large binary"
+_REQUEST = f"{_REPLY}, keys binary"
+# A number below this travels as one byte. Any other leaves this byte and is sent in full.
+_LARGE = 255
+# A checkpoint of a fixed plan remembers its partitioning, so replies move and the blocks stay.
+_KEEP_LAYOUT = {"spark.sql.adaptive.enabled": "false"}
 
 
 def _encode_block(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -75,23 +75,42 @@ def _scramble(keys: np.ndarray) -> np.ndarray:
     return keys ^ keys >> 29
 
 
+def _pack(numbers: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """Cut 64-bit numbers, most of them small, into messages."""
+    numbers = numbers.view(np.uint64)
+    large = np.flatnonzero(numbers >= _LARGE)
+    return {
+        "small": binary_column(np.minimum(numbers, _LARGE).astype(np.uint8), offsets),
+        "large": binary_column(numbers[large], np.searchsorted(large, offsets)),
+    }
+
+
+def _unpack(messages: pa.Table) -> np.ndarray:
+    numbers = flat_values(messages["small"])[0].astype(np.int64)
+    numbers[numbers == _LARGE] = flat_values(messages["large"], np.int64)[0]
+    return numbers
+
+
 class Grams(NamedTuple):
-    """The tokens at ``places`` follow ``contexts``, and with them form ``keys[indices]``."""
+    """The tokens at ``places`` follow ``context_keys[contexts]``, and form ``keys[indices]``.
+
+    ``totals`` tells how many training tokens of the whole corpus follow each context key.
+    """
 
     places: np.ndarray
+    context_keys: np.ndarray
+    totals: np.ndarray
     contexts: np.ndarray
     keys: np.ndarray
     indices: np.ndarray
 
 
-# With each of the places, how often its n-gram occurs in all training documents.
-CountedGrams = tuple[Grams, np.ndarray]
-
-
 class Block:
-    """The documents of one stored row, as one array of tokens."""
+    """The documents of one stored row, as one array of tokens, and the replies that it has got."""
 
-    def __init__(self, row: pa.RecordBatch | pa.Table) -> None:
+    def __init__(
+        self, row: pa.RecordBatch | pa.Table, replies: pa.Table | None, n_training: int, least: int
+    ) -> None:
         cell = {name: row[name][0] for name in row.schema.names}
         self.number = cell["block"].as_py()
         self.doc_ids = cell["doc_ids"].values
@@ -101,146 +120,187 @@ class Block:
         self._vocabulary = np.frombuffer(cell["vocabulary"].as_py(), "<u8")
         planes = pa.decompress(cell["tokens"].as_buffer(), 4 * len(self.trains), "zstd")
         self._tokens = np.frombuffer(planes, np.uint8).reshape(4, -1).T.ravel().view("<u4")
+        self._replies, self._n_training, self._least = replies, n_training, least
+        self._grams: list[Grams] = []
+
+    def reply(self, topic: str, depth: int) -> np.ndarray:
+        """Return the answers to an earlier question, in the order of its keys."""
+        own = self._replies.filter((pc.field("topic") == topic) & (pc.field("depth") == depth))
+        return _unpack(own.sort_by("owner"))
+
+    def counts(self, depth: int) -> np.ndarray:
+        """Return how often each of the block's n-grams occurs in all training documents."""
+        return self.reply("counts", depth) >> 1
 
-    def grams(self, known_contexts: Sequence[np.ndarray]) -> Iterator[Grams]:
-        """Yield all tokens, then those after a known context of one word, of two words, and so on.
+    def followers(self, depth: int) -> np.ndarray:
+        """Return how many distinct tokens follow each context in all training documents."""
+        return self.reply("followers", depth)
+
+    def grams(self, depth: int) -> Grams:
+        """Return the tokens that follow a frequent context of ``depth`` words; at 0, all tokens.
 
         A context may begin with the mark before its document, but reaches no further back.
         """
+        while len(self._grams) <= depth:
+            self._grams.append(self._longer(len(self._grams) - 1) if self._grams else self._words())
+        return self._grams[depth]
+
+    def _words(self) -> Grams:
         n_tokens = len(self._tokens)
         keys, indices = np.unique(self._vocabulary, return_inverse=True)
-        grams = Grams(np.arange(n_tokens), np.zeros(n_tokens, int), keys, indices[self._tokens])
-        yield grams
-        for depth, known in enumerate(known_contexts):
-            contexts = find(known, grams.keys)[grams.indices]
-            goes_on = (contexts >= 0) & ((self._tokens[grams.places] != _END) | (depth == 0))
-            places = (grams.places[goes_on] + 1) % n_tokens
-            before = _scramble(grams.keys)[grams.indices[goes_on]]
-            longer = before + self._vocabulary[self._tokens[places]]
-            grams = Grams(places, contexts[goes_on], *np.unique(longer, return_inverse=True))
-            yield grams
-
-
-def _requests(block: Block, known_contexts: Sequence[np.ndarray], n_owners: int) -> pa.RecordBatch:
-    """Deal a block's longest n-grams to their owners, each of which has one range of keys."""
-    *_, longest = block.grams(known_contexts)
-    counts = np.bincount(longest.indices[block.trains[longest.places]], minlength=len(longest.keys))
-    contexts = np.empty(len(longest.keys), np.int32)
-    contexts[longest.indices] = longest.contexts
-    owners, starts = np.unique((longest.keys >> 32) * n_owners >> 32, return_index=True)
-    offsets = np.append(starts, len(longest.keys))
-    return pa.record_batch(
+        root = np.zeros(1, np.uint64), np.array([self._n_training]), np.zeros(n_tokens, np.int32)
+        return Grams(np.arange(n_tokens, dtype=np.int32), *root, keys, indices[self._tokens])
+
+    def _longer(self, depth: int) -> Grams:
+        grams, counts = self._grams[depth], self.counts(depth)
+        frequent = counts >= self._least
+        if depth:
+            frequent[grams.indices[self._tokens[grams.places] == _END]] = False
+        goes_on = np.flatnonzero(frequent[grams.indices])
+        places = (grams.places[goes_on] + 1) % len(self._tokens)
+        known = grams.keys[frequent]
+        contexts = (np.cumsum(frequent, dtype=np.int32) - 1)[grams.indices[goes_on]]
+        longer = _scramble(known)[contexts] + self._vocabulary[self._tokens[places]]
+        keys, indices = np.unique(longer, return_inverse=True)
+        return Grams(places, known, counts[frequent], contexts, keys, indices.astype(np.int32))
+
+
+class Question(NamedTuple):
+    """Something that every block asks the owners of its keys.
+
+    ``ask`` gives a block's sorted keys and, for each, one 64-bit number or a row of them.
+    ``answer`` gets the rows that reach an owner, as integers, and the number of each row's key.
+    It returns one integer per row.
+    """
+
+    topic: str
+    depth: int
+    ask: Callable[[Block], tuple[np.ndarray, np.ndarray]]
+    answer: Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def _add_up(rows: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    return np.bincount(indices, rows[:, 0]).astype(np.int64)[indices]
+
+
+def count_grams(depth: int) -> Question:
+    """Ask for ``Block.counts``, once those of the depth before are known.
+
+    The lowest bit of an answer picks one block per training n-gram to report it as a follower.
+    """
+
+    def ask(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        grams = block.grams(depth)
+        trained = grams.indices[block.trains[grams.places]]
+        return grams.keys, np.bincount(trained, minlength=len(grams.keys))
+
+    def answer(rows: np.ndarray, indices: np.ndarray) -> np.ndarray:
+        counts, picked = _add_up(rows, indices), np.empty(indices.max() + 1, np.int64)
+        picked[indices] = np.arange(len(indices))
+        answers = counts << 1
+        answers[picked] += counts[picked] > 0
+        return answers
+
+    return Question("counts", depth, ask, answer)
+
+
+def count_followers(depth: int) -> Question:
+    """Ask for ``Block.followers``, once the counts of the same depth are known."""
+
+    def ask(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        grams = block.grams(depth)
+        contexts = np.empty(len(grams.keys), np.int32)
+        contexts[grams.indices] = grams.contexts
+        reported = contexts[block.reply("counts", depth) & 1 == 1]
+        return grams.context_keys, np.bincount(reported, minlength=len(grams.context_keys))
+
+    return Question("followers", depth, ask, _add_up)
+
+
+def _requests(block: Block, question: Question, n_owners: int) -> pa.Table:
+    """Deal a block's keys to their owners, each of which has one range of keys."""
+    keys, rows = question.ask(block)
+    owners, starts = np.unique((keys >> 32) * n_owners >> 32, return_index=True)
+    offsets = np.append(starts, len(keys))
+    return pa.table(
         {
             "block": np.full(len(owners), block.number),
             "owner": owners.astype(np.int64),
-            "keys": binary_column(longest.keys, offsets),
-            "contexts": binary_column(contexts, offsets),
-            "counts": binary_column(counts.astype(np.int32), offsets),
+            "topic": pa.repeat(question.topic, len(owners)),
+            "depth": np.full(len(owners), question.depth),
+            **_pack(rows.ravel(), offsets * math.prod(rows.shape[1:])),
+            "keys": binary_column(keys, offsets),
         }
     )
 
 
-def _tally(requests: pa.Table, least_frequent: int) -> pa.Table:
+def _replies(requests: pa.Table, question: Question) -> pa.Table:
+    # In a fixed order, so that sums of fractions round the same way in every run.
+    requests = requests.sort_by("block")
     asked, offsets = flat_values(requests["keys"], np.uint64)
-    keys, indices = np.unique(asked, return_inverse=True)
-    counts = np.bincount(indices, flat_values(requests["counts"], np.int32)[0]).astype(np.int64)
-    contexts = np.empty(len(keys), np.int32)
-    contexts[indices] = flat_values(requests["contexts"], np.int32)[0]
-    seen, followers = np.unique(contexts[counts > 0], return_counts=True)
-    totals = np.bincount(contexts, counts)[seen].astype(np.int64)
-    replies = binary_column(counts[indices], offsets)
-    kinds = [
-        requests.select(["block", "owner"]).append_column("counts", replies),
-        pa.table({"context": seen, "total": totals, "followers": followers}),
-        pa.table({"frequent": keys[counts >= least_frequent].view(np.int64)}),
-    ]
-    return pa.concat_tables(kinds, promote_options="default").cast(_TALLY)
-
-
-@dataclass(frozen=True)
-class Level:
-    """What was counted after the contexts of one length.
-
-    ``totals`` and ``followers`` give each context's tokens and distinct tokens. ``frequent`` holds
-    the sorted keys of the frequent n-grams, which can serve as contexts that are one word longer.
-    """
-
-    totals: np.ndarray
-    followers: np.ndarray
-    frequent: np.ndarray
+    _, indices = np.unique(asked, return_inverse=True)
+    answers = question.answer(_unpack(requests).reshape(len(asked), -1), indices)
+    address = {name: requests[name] for name in ("block", "owner", "topic", "depth")}
+    return pa.table(address | _pack(answers, offsets))
 
 
 class CountedCorpus:
-    """A corpus whose n-grams are counted, over its ``training`` rows, one length after another."""
+    """A corpus whose n-grams are counted, over its ``training`` rows, one length after another.
+
+    Every n-gram with at least ``least`` occurrences is a context for the next length.
+    """
 
     def __init__(
-        self, docs: DataFrame, training: Column, block_bytes: int, tokens_per_owner: int
+        self, docs: DataFrame, training: Column, least: int, block_bytes: int, tokens_per_owner: int
     ) -> None:
-        blocks = store(
+        spark = docs.sparkSession
+        encoded = (
             docs.select(
                 F.col("doc_id").cast("long"),
                 F.coalesce(training, F.lit(False)).alias("training"),
                 whole_text("text").alias("text"),
             )
             .mapInArrow(lambda batches: map(_encode_block, regroup(batches, block_bytes)), _BLOCK)
-            .withColumn("block", F.monotonically_increasing_id()),
-            n_tokens=F.sum("n_tokens"),
-            n_training=F.sum("n_training"),
+            .withColumn("block", F.monotonically_increasing_id())
         )
-        self._blocks = blocks.rows
-        needed = math.ceil((blocks.figures["n_tokens"] or 0) / tokens_per_owner)
-        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._n_owners = max(needed, partitions)
+        sums = {name: F.sum(name) for name in ("n_tokens", "n_training")}
+        with stored_briefly(encoded, **sums) as blocks, defaults(spark, _KEEP_LAYOUT):
+            needed = math.ceil((blocks.figures["n_tokens"] or 0) / tokens_per_owner)
+            self._n_owners = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+            dealt = blocks.rows.repartition(self._n_owners, "block").sortWithinPartitions("block")
+            self._blocks = checkpointed(dealt)
         self._replies: list[DataFrame] = []
-        self.levels: list[Level] = []
-        self.n_training: int = blocks.figures["n_training"] or 0
+        self._least = least
+        self._n_training: int = blocks.figures["n_training"] or 0
 
-    def count_next_length(self, least_frequent: int) -> Level:
-        """Count the words first, and with each further call what follows the frequent n-grams.
+    def exchange(self, questions: Sequence[Question]) -> int:
+        """Store the replies to questions on different topics; return the greatest depth asked."""
+        by_topic, n_owners = {question.topic: question for question in questions}, self._n_owners
 
-        An n-gram is frequent from ``least_frequent`` occurrences on. So there are at most
-        ``n_training / least_frequent`` of them, which bounds all that is collected here.
-        """
-        known, n_owners = [level.frequent for level in self.levels], self._n_owners
+        def ask(block: Block) -> pa.Table:
+            return pa.concat_tables(_requests(block, question, n_owners) for question in questions)
+
+        def answer(requests: pa.Table) -> pa.Table:
+            return _replies(requests, by_topic[requests["topic"][0].as_py()])
+
+        requests = self.map_blocks(ask, _REQUEST).groupBy("owner", "topic")
+        replies = store(requests.applyInArrow(answer, _REPLY), depth=F.max("depth"))
+        self._replies.append(replies.rows)
+        return replies.figures["depth"] or 0
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def map_blocks(self, function: Callable[[Block], pa.Table], schema: str) -> DataFrame:
+        """Call a function with each block, which has the replies to all questions so far."""
+        figures = self._n_training, self._least
+
+        def apply_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(len(batch)):
-                    yield _requests(Block(batch.slice(row, 1)), known, n_owners)
-
-        tallies = store(
-            self._blocks.mapInArrow(ask, _REQUEST)
-            .groupBy("owner")
-            .applyInArrow(lambda asked: _tally(asked, least_frequent), from_arrow_schema(_TALLY))
-        ).rows
-        sums = (
-            tallies.where(F.col("context").isNotNull())
-            .groupBy("context")
-            .agg(F.sum("total"), F.sum("followers"))
-            .toArrow()
-        )
-        figures = np.zeros((2, len(known[-1]) if known else 1), np.int64)
-        figures[:, sums[0].to_numpy()] = [sums[1].to_numpy(), sums[2].to_numpy()]
-        frequent = tallies.select("frequent").where(F.col("frequent").isNotNull()).toArrow()[0]
-        replies = tallies.where(F.col("block").isNotNull()).select("block", "owner", "counts")
-        self._replies.append(replies.withColumn("depth", F.lit(len(known))))
-        self.levels.append(Level(*figures, np.sort(frequent.to_numpy().view(np.uint64))))
-        return self.levels[-1]
-
-    def map_blocks(
-        self, function: Callable[[Block, Iterator[CountedGrams]], pa.Table], schema: str
-    ) -> DataFrame:
-        """Call a function with each block and, length by length, its n-grams and their counts."""
-        known = [level.frequent for level in self.levels[:-1]]
-
-        def counted(block: Block, replies: pa.Table) -> Iterator[CountedGrams]:
-            for depth, grams in enumerate(block.grams(known)):
-                own = replies.filter(pc.field("depth") == depth).sort_by("owner")
-                yield grams, flat_values(own["counts"], np.int64)[0][grams.indices]
+                    yield from function(Block(batch.slice(row, 1), None, *figures)).to_batches()
 
         def apply(row: pa.Table, replies: pa.Table) -> pa.Table:
-            block = Block(row)
-            return function(block, counted(block, replies))
+            return function(Block(row, replies, *figures))
 
+        if not self._replies:
+            return self._blocks.mapInArrow(apply_alone, schema)
         replies = reduce(DataFrame.union, self._replies).groupBy("block")
         return self._blocks.groupBy("block").cogroup(replies).applyInArrow(apply, schema)

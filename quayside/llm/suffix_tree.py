@@ -7,14 +7,12 @@ The tree's nodes are contexts of varying length, each with a distribution of the
 3. A candidate is retained if its distribution diverges enough from those of all its suffixes.
 4. A token is predicted by the longest retained suffix of what precedes it.
 
-See Ron, Singer and Tishby, "The power of amnesia", 1996. The shape of the tree is bounded and goes
-to every task. The distributions grow with the corpus and stay spread over the cluster.
+See Ron, Singer and Tishby, "The power of amnesia", 1996. The contexts and their distributions
+grow with the corpus and stay spread over the cluster. A task sees only those of its own documents.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,13 +22,12 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrays import offsets_of
 from quayside.llm.batches import MIB
-from quayside.llm.ngram_counts import Block, CountedCorpus, CountedGrams, Level
+from quayside.llm.ngram_counts import Block, CountedCorpus, Question, count_followers, count_grams
 from quayside.session import defaults
 
 # What every word, and the unknown word, is counted in addition when there is no context.
 PRIOR_COUNT = 0.5
 
-_GAINS = "depth long, context long, suffix long, gain double"
 _SCORES = """
     doc_id long, training boolean, n_tokens long, n_known long, train_tokens long,
     base_score double, score double
@@ -43,111 +40,95 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 class TreeSettings:
     """How a tree is grown.
 
-    A candidate context has up to ``max_depth`` words, and occurs at least ``min_count`` times and
-    in ``min_share`` of the training tokens. So a depth has at most ``1 / min_share`` of them.
+    A candidate context has up to ``max_depth`` words, and occurs at least ``min_count`` times in
+    the training rows, however many these are.
     ``min_divergence`` is in nats per token. The last two settings bound the memory of a task and do
     not affect the result.
     """
 
     max_depth: int = 3
     min_count: int = 5
-    min_share: float = 1e-5
     min_divergence: float = 0.01
     discount: float = 0.9
     block_bytes: int = 6 * MIB
     tokens_per_owner: int = 1 << 21
 
     def __post_init__(self) -> None:
-        if self.min_count < 2 or self.min_share <= 0 or not 0 < self.discount < 1:
-            raise ValueError("A tree needs min_count >= 2, min_share > 0 and 0 < discount < 1")
+        if self.min_count < 2 or not 0 < self.discount < 1:
+            raise ValueError("A tree needs min_count >= 2 and 0 < discount < 1")
 
 
-@dataclass(frozen=True)
-class _Candidates:
-    """The candidate contexts by depth. Depth 0 is the root, the empty context."""
-
-    levels: list[Level]
-    discount: float
-
-    def _root(self, counts: np.ndarray, left_out: int) -> np.ndarray:
-        root = self.levels[0]
-        mass = root.totals[0] - left_out + PRIOR_COUNT * (root.followers[0] + 1)
-        return (counts - left_out + PRIOR_COUNT) / mass
-
-    def _smooth(
-        self, depth: int, contexts: np.ndarray, counts: np.ndarray, below: np.ndarray, left_out: int
-    ) -> np.ndarray:
-        """Return the probabilities of tokens, given those ``below``, after one word less."""
-        level = self.levels[depth]
-        followers = level.followers[contexts] - left_out * (counts == 1)
-        own = np.maximum(counts - left_out - self.discount, 0)
-        return (own + self.discount * followers * below) / (level.totals[contexts] - left_out)
-
-    def gains(self, block: Block, counted: Iterator[CountedGrams]) -> pa.Table:
-        """Sum, by context, how much likelier its training tokens are than after each suffix.
-
-        The mean of these log ratios is the Kullback-Leibler divergence of the two distributions.
-        Each token is left out of its own estimate, or every rare context would seem to diverge.
-        """
-        _, counts = next(counted)
-        shorter = [self._root(counts, left_out=1)]
-        tables = []
-        for depth, (grams, counts) in enumerate(counted, 1):
-            trains = block.trains[grams.places]
-            places, contexts = grams.places[trains], grams.contexts[trains]
-            own = self._smooth(depth, contexts, counts[trains], shorter[-1][places], left_out=1)
-            seen = np.flatnonzero(np.bincount(contexts))
-            for suffix, other in enumerate(shorter):
-                sums = np.bincount(contexts, np.log(own / other[places]))[seen].astype(float)
-                columns = np.broadcast_arrays(depth, seen, suffix, sums)
-                tables.append(pa.table(list(columns), ["depth", "context", "suffix", "gain"]))
-            shorter.append(np.empty(len(block.trains)))
-            shorter[-1][places] = own
-        return pa.concat_tables(tables)
-
-    def scores(
-        self, retained: list[np.ndarray], block: Block, counted: Iterator[CountedGrams]
-    ) -> pa.Table:
-        """Score a block's documents, each token in the state of its longest retained context."""
-        _, word_counts = next(counted)
-        base = self._root(word_counts, left_out=0)
-        deepest, chosen = base.copy(), base.copy()
-        for depth, ((places, contexts, _, _), counts) in enumerate(counted, 1):
-            deepest[places] = self._smooth(depth, contexts, counts, deepest[places], left_out=0)
-            in_state = places[retained[depth][contexts]]
-            chosen[in_state] = deepest[in_state]
-        starts = offsets_of(block.lengths)[:-1]
-        return pa.table(
-            {
-                "doc_id": block.doc_ids,
-                "training": block.training,
-                "n_tokens": block.lengths.astype(np.int64),
-                "n_known": np.add.reduceat(word_counts > 0, starts, dtype=np.int64),
-                "train_tokens": np.full(len(starts), self.levels[0].totals[0]),
-                "base_score": np.add.reduceat(np.log10(base), starts),
-                "score": np.add.reduceat(np.log10(chosen), starts),
-            }
-        )
+def _root(block: Block, left_out: int) -> np.ndarray:
+    """Return the probability of each of a block's tokens without a context."""
+    words = block.grams(0)
+    mass = words.totals[0] - left_out + PRIOR_COUNT * (block.followers(0)[0] + 1)
+    return ((block.counts(0) - left_out + PRIOR_COUNT) / mass)[words.indices]
+
+
+def _smooth(
+    block: Block, depth: int, below: np.ndarray, discount: float, left_out: int
+) -> np.ndarray:
+    """Return the probabilities of a block's tokens, given those ``below``, after one word less."""
+    grams = block.grams(depth)
+    counts, totals = block.counts(depth)[grams.indices], grams.totals[grams.contexts] - left_out
+    followers = block.followers(depth)[grams.contexts] - left_out * (counts == 1)
+    own = np.maximum(counts - left_out - discount, 0)
+    smoothed = below.copy()
+    smoothed[grams.places] = (own + discount * followers * below[grams.places]) / totals
+    return smoothed
 
 
-def _retain(corpus: CountedCorpus, tree: _Candidates, min_divergence: float) -> list[np.ndarray]:
-    """Tell, for each depth and candidate context, whether it passes the divergence test."""
-    retained = [np.zeros(len(level.totals), bool) for level in tree.levels]
-    if len(retained) == 1:
-        return retained
-    least_gains = (
-        corpus.map_blocks(tree.gains, _GAINS)
-        .groupBy("depth", "context", "suffix")
-        .agg(F.sum("gain").alias("gain"))
-        .groupBy("depth", "context")
-        .agg(F.min("gain"))
-        .toArrow()
+def _retain(depth: int, settings: TreeSettings) -> Question:
+    """Ask which contexts pass the divergence test, once their followers are known.
+
+    Blocks sum, by context, how much likelier its training tokens are than after each suffix. The
+    mean of these log ratios is the Kullback-Leibler divergence of the two distributions. Each
+    token is left out of its own estimate, or every rare context would seem to diverge.
+    """
+
+    def ask(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        estimates = [_root(block, left_out=1)]
+        for length in range(1, depth + 1):
+            estimates.append(_smooth(block, length, estimates[-1], settings.discount, left_out=1))
+        grams = block.grams(depth)
+        trains = block.trains[grams.places]
+        places, contexts = grams.places[trains], grams.contexts[trains]
+        own = estimates.pop()[places]
+        margins = np.empty((len(grams.context_keys), depth))
+        for suffix, other in enumerate(estimates):
+            excess = np.log(own / other[places]) - settings.min_divergence
+            margins[:, suffix] = np.bincount(contexts, excess, len(margins))
+        return grams.context_keys, margins
+
+    def answer(rows: np.ndarray, indices: np.ndarray) -> np.ndarray:
+        passed = [np.bincount(indices, margins) >= 0 for margins in rows.view(np.float64).T]
+        return np.all(passed, axis=0)[indices].astype(np.int64)
+
+    return Question("retained", depth, ask, answer)
+
+
+def _scores(block: Block, max_depth: int, discount: float) -> pa.Table:
+    """Score a block's documents, each token in the state of its longest retained context."""
+    deepest = base = _root(block, left_out=0)
+    chosen = base.copy()
+    for depth in range(1, max_depth + 1):
+        grams = block.grams(depth)
+        deepest = _smooth(block, depth, deepest, discount, left_out=0)
+        in_state = grams.places[(block.reply("retained", depth) > 0)[grams.contexts]]
+        chosen[in_state] = deepest[in_state]
+    words, starts = block.grams(0), offsets_of(block.lengths)[:-1]
+    known = (block.counts(0) > 0)[words.indices]
+    return pa.table(
+        {
+            "doc_id": block.doc_ids,
+            "training": block.training,
+            "n_tokens": block.lengths.astype(np.int64),
+            "n_known": np.add.reduceat(known, starts, dtype=np.int64),
+            "train_tokens": np.full(len(starts), words.totals[0]),
+            "base_score": np.add.reduceat(np.log10(base), starts),
+            "score": np.add.reduceat(np.log10(chosen), starts),
+        }
     )
-    depths, contexts, gains = (column.to_numpy() for column in least_gains.columns)
-    for depth, level in enumerate(tree.levels):
-        own = contexts[depths == depth]
-        retained[depth][own] = gains[depths == depth] >= min_divergence * level.totals[own]
-    return retained
 
 
 def score_documents(
@@ -164,11 +145,18 @@ def score_documents(
     the tree (``score``). Without training rows every token is the unknown word, and both are 0.
     """
     with defaults(docs.sparkSession, _FREE_SHUFFLES):
-        corpus = CountedCorpus(docs, training, settings.block_bytes, settings.tokens_per_owner)
-        least = max(settings.min_count, math.ceil(settings.min_share * corpus.n_training))
-        for _ in range(settings.max_depth + 1):
-            if not len(corpus.count_next_length(least).frequent):
-                break
-        tree = _Candidates(corpus.levels, settings.discount)
-        retained = _retain(corpus, tree, settings.min_divergence)
-    return corpus.map_blocks(lambda *block: tree.scores(retained, *block), _SCORES)
+        corpus = CountedCorpus(
+            docs, training, settings.min_count, settings.block_bytes, settings.tokens_per_owner
+        )
+        # A depth takes three steps: counts, followers, the test. Three depths share each exchange.
+        step, depth = 0, settings.max_depth
+        while step <= depth + 2:
+            questions = [count_grams(step)] if step <= depth else []
+            if 0 <= step - 1 <= depth:
+                questions.append(count_followers(step - 1))
+            if step - 2 > 0:
+                questions.append(_retain(step - 2, settings))
+            if questions and corpus.exchange(questions) < step <= depth:
+                depth = step - 1
+            step += 1
+    return corpus.map_blocks(lambda block: _scores(block, depth, settings.discount), _SCORES)

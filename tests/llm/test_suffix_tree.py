@@ -27,7 +27,7 @@ class PlainTree:
             for start in range(len(history) + 1):
                 self.after[history[start:]][word] += 1
         self.totals = Counter({context: seen.total() for context, seen in self.after.items()})
-        least = max(settings.min_count, settings.min_share * len(events))
+        least = settings.min_count
         frequent = [context for context, n in self.totals.items() if context and n >= least]
         self.retained = {(), *filter(self.diverges, frequent)}
 
@@ -79,7 +79,7 @@ ROWS += [(n, sentences(n)) for n in range(200, 400)]
 
 
 @pytest.mark.parametrize(
-    "change", [{}, {"max_depth": 0}, {"min_share": 0.02, "block_bytes": 1 << 20}]
+    "change", [{}, {"max_depth": 0}, {"min_count": 41, "block_bytes": 1 << 20}]
 )
 def test_scores_equal_those_of_a_plain_tree(spark, change):
     settings = replace(SETTINGS, **change)
@@ -91,6 +91,14 @@ def test_scores_equal_those_of_a_plain_tree(spark, change):
     assert found == [pytest.approx(row) for row in expected]
 
 
+def test_a_rare_context_counts_however_large_the_corpus_is(spark):
+    rows = [*enumerate(["rare pair"] * 5 + ["filler " * 100_000] * 6)]
+    tree = PlainTree([text for _, text in rows], TreeSettings())
+    assert ("rare",) in tree.retained
+    rare = min(score_documents(corpus(spark, rows), F.lit(True)).collect())
+    assert rare[2:] == pytest.approx(tree.figures("rare pair"))
+
+
 def test_the_tree_keeps_telling_contexts_and_proper_distributions():
     tree = PlainTree(map(sentences, range(400)), SETTINGS)
     assert ("a", "red", "fox") in tree.retained and ("x", "y") not in tree.retained
