@@ -38,6 +38,12 @@ def _powers(base: int, count: int, prime: int) -> np.ndarray:
     return powers
 
 
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Return ``counts`` consecutive numbers from each of ``starts`` on."""
+    offsets = offsets_of(counts)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
+
+
 class _PrefixArray:
     """The hashes of all prefixes of one string, modulo one prime."""
 
@@ -60,6 +66,14 @@ class _PrefixArray:
         back = self._back_windows[starts // _WINDOW] * self._back_steps[starts % _WINDOW] % prime
         return sums * back % prime
 
+    def many_spans(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Return the same as ``spans``, a window at a time to save memory."""
+        hashes = np.empty(len(starts), np.uint32)
+        for start in range(0, len(starts), _WINDOW):
+            window = slice(start, start + _WINDOW)
+            hashes[window] = self.spans(starts[window], lengths[window])
+        return hashes
+
 
 class SpanIndex:
     """Columns of texts laid end to end; ``starts[c, r]`` is where row ``r`` of column ``c`` is."""
@@ -96,6 +110,40 @@ class SpanIndex:
             low, high = np.where(agree, tried, low), np.where(agree, high, tried - 1)
         return low
 
+    def shared(self, starts: np.ndarray, lengths: np.ndarray, widths: np.ndarray) -> np.ndarray:
+        """Return how many characters of each row's two stretches lie in spans that both hold.
+
+        The spans of the row's width at all places are compared. The n-th occurrence of one is
+        paired with its n-th in the other stretch, and the stretch that is covered less counts.
+        """
+        counts = np.where(lengths.min(axis=0) >= widths, lengths - widths + 1, 0)
+        places = _ranges(starts.ravel(), counts.ravel())
+        rows = np.repeat(np.tile(np.arange(len(widths), dtype=np.uint32), 2), counts.ravel())
+
+        # A few bits of one hash rule out most spans without a partner, and never one that has one.
+        slots = self._arrays[0].many_spans(places, widths[rows]) + rows * np.uint32(BASE)
+        slots &= (1 << min((8 * len(slots)).bit_length(), 28)) - 1
+        left, right = np.split(slots, [counts[0].sum()])
+        in_right, in_left = np.isin(left, right, kind="table"), np.isin(right, left, kind="table")
+        possible = np.concatenate([in_right, in_left])
+        places, rows = places[possible], rows[possible]
+
+        keys = [*(array.many_spans(places, widths[rows]) for array in self._arrays), rows]
+        order, opens = np.lexsort(keys), np.arange(len(rows)) == 0
+        for key in keys:
+            opens[1:] |= np.diff(key[order]) != 0
+        firsts = np.flatnonzero(opens)
+        n_left = np.add.reduceat(order < in_right.sum(), firsts, dtype=np.int64)
+        n_pairs = np.minimum(n_left, np.diff(firsts, append=len(order)) - n_left)
+
+        def covered(occurrences: np.ndarray) -> np.ndarray:
+            paired = np.sort(order[_ranges(occurrences, n_pairs)])
+            reach = widths[rows[paired]]
+            reach[:-1] = np.minimum(reach[:-1], np.diff(places[paired]))
+            return np.bincount(rows[paired], reach, len(widths)).astype(np.int64)
+
+        return np.minimum(covered(firsts), covered(firsts + n_left))
+
 
 def _place(value: Column | int) -> Column:
     return F.greatest(F.lit(value).cast("long"), F.lit(0))
@@ -148,27 +196,42 @@ def common_extension(
     return apply(whole_text(text), whole_text(other), _place(start), _place(other_start))
 
 
-def _compare(texts: pa.Array, others: pa.Array) -> pa.Array:
+def _compare(texts: pa.Array, others: pa.Array, min_span: int) -> pa.Array:
     index = SpanIndex(texts, others)
     shorter, longer = index.lengths.min(axis=0), index.lengths.max(axis=0)
     prefix = index.extension(*index.starts, shorter)
     suffix = index.extension(*(index.starts + index.lengths), shorter - prefix, backward=True)
+    between = index.lengths - prefix - suffix
+    widths = np.clip(between.max(axis=0) // 2, 1, min_span)
+    shared = prefix + suffix + index.shared(index.starts + prefix, between, widths)
+    # Texts that hold the same stretches in another order still differ.
+    shared = np.minimum(shared, longer - (prefix < longer))
     return struct_column(
         fingerprint=index.fingerprints(index.starts[0], index.lengths[0]),
         other_fingerprint=index.fingerprints(index.starts[1], index.lengths[1]),
         prefix=prefix,
         suffix=suffix,
-        likeness=np.where(longer > 0, (prefix + suffix) / np.maximum(longer, 1), 1.0),
+        likeness=np.where(longer > 0, shared / np.maximum(longer, 1), 1.0),
     )
 
 
-def compare(text: Column | str, other: Column | str) -> Column:
+def compare(text: Column | str, other: Column | str, min_span: int = 12) -> Column:
     """Locate the stretch in which two whole texts differ, such as two versions of a page.
 
     Returns a struct of ``fingerprint`` and ``other_fingerprint``, the lengths of the common
     ``prefix`` and of the common ``suffix`` of what is left, and ``likeness``: the share of the
-    longer text that these two cover. It is 1 just for equal texts, empty ones included.
+    longer text that these two and all shared stretches between them cover, in whatever order. It
+    is 1 just for equal texts, empty ones included.
+
+    Any two texts share letters and short words, so a stretch counts from ``min_span`` characters
+    on, or from half the longer of the parts between prefix and suffix if that is less.
     """
+    if min_span < 1:
+        raise ValueError("A shared stretch needs min_span >= 1")
+
+    def compare_texts(texts: pa.Array, others: pa.Array) -> pa.Array:
+        return _compare(texts, others, min_span)
+
     fields = "fingerprint string, other_fingerprint string, prefix long, suffix long"
-    apply = batch_function(_compare, f"{fields}, likeness double", 2 * MIB)
+    apply = batch_function(compare_texts, f"{fields}, likeness double", 2 * MIB)
     return apply(whole_text(text), whole_text(other))

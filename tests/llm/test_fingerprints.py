@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from os.path import commonprefix
 
 import numpy as np
@@ -32,6 +34,31 @@ def plain_fingerprint(text: str | None) -> str:
     return digits
 
 
+def plain_likeness(a: str, b: str) -> float:
+    if a == b:
+        return 1.0
+    longer, prefix = max(len(a), len(b)), len(commonprefix([a, b]))
+    suffix = len(commonprefix([a[prefix:][::-1], b[prefix:][::-1]]))
+    a, b = a[prefix : len(a) - suffix], b[prefix : len(b) - suffix]
+    width = min(max(len(a) // 2, len(b) // 2, 1), 12)
+
+    def covered(own: str, other: str) -> int:
+        unpaired = Counter(other[n : n + width] for n in range(len(other) - width + 1))
+        places = set()
+        for n in range(len(own) - width + 1):
+            if unpaired[own[n : n + width]]:
+                unpaired[own[n : n + width]] -= 1
+                places.update(range(n, n + width))
+        return len(places)
+
+    return min(prefix + suffix + min(covered(a, b), covered(b, a)), longer - 1) / longer
+
+
+def likenesses(spark, pairs) -> list[float]:
+    compared = spark.createDataFrame(pairs, "a string, b string").select(compare("a", "b"))
+    return [found.likeness for (found,) in compared.collect()]
+
+
 def test_fingerprints_are_the_polynomial(spark):
     texts = [*ODD_TEXTS, "a", "a\0"]
     assert each(spark, texts, fingerprint("text")) == [*map(plain_fingerprint, texts)]
@@ -85,3 +112,24 @@ def test_comparisons_locate_the_edit(spark):
     for (found,), case in zip(pairs.select(compare("prefix", "suffix")).collect(), cases):
         assert found[2:] == case[2:]
         assert (found.fingerprint == found.other_fingerprint) == (found.likeness == 1)
+
+
+def test_likeness_covers_what_lies_between_scattered_edits(spark):
+    text = "".join(f"{n:03} " for n in range(250))
+    cases = [
+        ("(abcd)", "[abcd]", 4 / 6),
+        (text, f"!{text[1:-1]}!", 998 / 1000),
+        (text, f"!{text[:300]}😀😀{text[300:600]}{text[640:]}!", 960 / 1000),
+        (text, text[500:] + text[:500], 999 / 1000),
+        ("a" * 80 + "b" * 20, "b" * 80 + "a" * 20, 40 / 100),
+        (f"({LONG_TEXT})", f"[{LONG_TEXT}]", len(LONG_TEXT) / (len(LONG_TEXT) + 2)),
+    ]
+    assert likenesses(spark, [case[:2] for case in cases]) == [case[2] for case in cases]
+
+
+def test_likeness_equals_a_direct_comparison(spark):
+    dice = random.Random(0)
+    parts = ["a", "b", "😀", "the red fox runs ", "an old dog sleeps "]
+    texts = ["".join(dice.choices(parts, k=dice.randint(0, 12))) for _ in range(500)]
+    pairs = list(zip(texts, texts[1:]))
+    assert likenesses(spark, pairs) == [plain_likeness(*pair) for pair in pairs]
