@@ -23,13 +23,39 @@ _PRIVATE_KEY = (
     rf"-----BEGIN {_KEY_LABEL}(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END {_KEY_LABEL}"
     r"|(?:(?:\r?\n|\\n)++[A-Za-z0-9+/=]{16,}+)++)"
 )
-_URL_PASSWORD = r"""(?<=:)(?<=://[^\s/:]{0,64}:)[^\s:@/"']{6,}+(?=@\w)"""
+# A URL's password ends at the last "@" before the host. A port and a path are no password.
+_URL_PASSWORD = r"""(?<=:)(?<=://[^\s/:]{0,64}:)(?!\d{2,5}/)[^\s:@"']++[^\s:/"',;]*(?=@\w)"""
 # All that stands in quotes after the name of a credential, whatever signs it holds.
 _QUOTED_VALUE = (
     rf"""(?<=["'`])(?=[^\s"'`\\]{{6}})(?<={_ASSIGNMENT}.)"""
     r"""(?<=(?i:key|secret|token|pass|passwd|password)\W{2,20})[^\s"'`\\]++(?=\\?["'`])"""
 )
-# Any value that is assigned to a name.
+_NAMES = """
+    password passwd passphrase pass pwd secret token credential credentials auth key bearer basic
+""".split()
+_NAME = f"(?i:{'|'.join(_NAMES)})"
+_NAME_ENDING = f"(?i:{'|'.join(name[-3:] for name in _NAMES)}| is)"
+_PARAMETER = r"[A-Za-z_-][A-Za-z_.-]{0,63}+\d{0,2}+"
+# A token of any length, less the punctuation at its end. It runs on over "&", "," and ";" unless
+# another parameter or credential begins there. Of a URL, only the parts are candidates.
+_WHOLE_TOKEN = (
+    rf"(?![=:>]|(?:[\w+]{{1,32}}+:)?//|{_NAME}[=:])"
+    rf"(?:(?:(?![&,;]{_PARAMETER}[=:]|;{_PARAMETER} {_PARAMETER}=|[&,;:](?:{_ISSUER_PREFIXES}))"
+    r"""[&,;.:)])*+[^\s"'`\\&,;.:)]++)++"""
+)
+# Any token that is assigned to the name of a credential, or given with a user's name.
+_NAMED_VALUE = (
+    rf"""(?<={_ASSIGNMENT}["'`]?)"""
+    rf"(?:(?<={_NAME}(?:[_.A-Z0-9-][\w.-]{{0,23}}| is)?\W{{1,20}})"
+    rf"|(?<=(?:-u|--user) [^\s:]{{1,64}}:)){_WHOLE_TOKEN}"
+)
+# Any token that follows such a name in a header or a sentence, unless it opens an assignment.
+_ANNOUNCED_VALUE = (
+    rf"""(?:(?<={_NAME_ENDING}[ \t])|(?<=[ \t][ \t"'`]))(?=\S)"""
+    rf"""(?<={_NAME}(?i: is)?[ \t]{{1,8}}["'`]?)(?!(?i:is):?\s)"""
+    rf"""(?!{_PARAMETER}(?::|=["'`]?[^\s"'`=,;])|\S{{0,64}}?{_NAME}[=:]){_WHOLE_TOKEN}"""
+)
+# Any value that is assigned to another name.
 _ASSIGNED_VALUE = (
     rf"""(?<={_ASSIGNMENT}["'`]?)(?!//)[^\s"'`\\=:&,;]{{5,}}[^\s"'`\\=:&,;.)]{_PADDING}"""
 )
@@ -39,10 +65,11 @@ _LONG_TOKEN = (
     rf"[\w+/.~-]{{7,}}[\w+/~-]{_PADDING}"
 )
 # The search is generous on purpose. Every branch starts at a boundary and reads up to the next,
-# so it takes linear time on any text. Two short looks back spare plain prose the long ones.
+# so it takes linear time on any text. Short looks back spare plain prose the long ones.
 CANDIDATE = (
     rf"{_PRIVATE_KEY}|(?<!\w)"
-    rf"(?:(?<![\w.,]\s)(?:{_URL_PASSWORD}|{_QUOTED_VALUE}|{_ASSIGNED_VALUE})|{_LONG_TOKEN})"
+    rf"(?:(?<![\w.,]\s)(?:{_URL_PASSWORD}|{_QUOTED_VALUE}|{_NAMED_VALUE}|{_ASSIGNED_VALUE})"
+    rf"|{_ANNOUNCED_VALUE}|{_LONG_TOKEN})"
 )
 CONTEXT_CHARACTERS = 48
 
@@ -74,6 +101,8 @@ _HARMLESS_WORDS = (
     "|example|sample|(?:public|primary|foreign|cache|sort)[ _-]?key"
     "|(?<=[_.-])(?:name|type|file|path|url|length|count|expiry|algorithm|ref)"
 )
+# A word as prose spells it, or a name such as "JavaScript" or "HTML5".
+_PLAIN_WORD = r"\p{Lu}?[\p{Ll}-]++|(?:\p{Lu}\p{Ll}{3,}+){0,4}+(?:\p{Lu}{1,9}+\d{0,3}+)?"
 # Parts of paths under which credentials are mostly made up, and under which they are mostly real.
 _SAMPLE_PATHS = "tests?|spec|fixtures?|mocks?|examples?|samples?|docs?|readme|lock"
 _CONFIG_PATHS = "env|conf|config|settings|secrets?|credentials?|deploy|prod|production|ini|ya?ml"
@@ -107,6 +136,7 @@ def features(
         "repeats": share(value, r"(.)(?=\1)"),
         "digits": share(value, "[0-9]+"),
         "letters": share(value, "[a-zA-Z]+"),
+        "plain_word": value.rlike(rf"^\W?(?:{_PLAIN_WORD})\W?\z"),
         "separators": share(value, "[-_./]+"),
         "dictionary_coverage": share(F.lower(value), known_words),
         "issuer_prefix": value.rlike(f"^(?:{_ISSUER_PREFIXES}|-----BEGIN )"),

@@ -32,6 +32,7 @@ _PLACEHOLDERS = """
     changeme your_api_key_here YOUR_TOKEN <password> ${SECRET} {{token}} xxxxxxxxxxxx ********
     REDACTED os.environ[ getenv( example123 undefined required 00000000 settings.secret_key
 """.split()
+_LITERALS = "None null nil true false yes no on off str int { [ [] {} | - * $1".split()
 _PROSE = (
     "",
     "and then they went on to the ",
@@ -121,6 +122,20 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0)
         ),
         "placeholder": (dice.pick(_PLACEHOLDERS), _join(word, dice.pick("_-."), other_word)),
         "weak": (_join(word, number),),
+        "short": (
+            _join(dice.characters("A-Z", 1, 1), dice.number(0, 9), dice.characters("a-z", 1, 3)),
+            _join(dice.characters("A-Za-z", 2, 3), dice.number(0, 9), dice.pick("!#xQ")),
+        ),
+        "literal": (dice.pick(_LITERALS), dice.characters("a-z", 1, 5), _join(dice.number(0, 99))),
+        "word": (
+            word,
+            dice.characters("a-z", 1, 14),
+            F.initcap(dice.characters("a-z", 2, 14)),
+            _join(dice.characters("A-Z", 2, 6), dice.pick(("", "2", "5", "256"))),
+            _join(F.initcap(word), F.initcap(dice.characters("a-z", 4, 8))),
+            _join(F.initcap(dice.characters("a-z", 4, 8)), dice.characters("A-Z", 2, 3)),
+            _join(number),
+        ),
     }
     contexts = {
         "secret_name": (
@@ -128,7 +143,14 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0)
             _join(dice.pick(_SECRET_NAMES), dice.pick((*_ASSIGNMENTS, " is ", " "))),
             _join(*map(dice.pick, (_SECRET_NAMES, _VARIANTS, _ASSIGNMENTS))),
         ),
-        "login": ("Authorization: Bearer ", "postgres://app:", "curl -u app:"),
+        "login": (
+            _join("Authorization: ", dice.pick(("Bearer ", "Basic "))),
+            "postgres://app:",
+            "curl -u app:",
+        ),
+        "sentence": (
+            _join(dice.pick((*_SECRET_NAMES, "key", "basic", "bearer")), dice.pick((" ", " is "))),
+        ),
         "attribute": (_join(*map(dice.pick, (_SECRET_NAMES, _ATTRIBUTES, _ASSIGNMENTS))),),
         "harmless_name": (_join(dice.pick(_HARMLESS_NAMES), dice.pick((*_ASSIGNMENTS, " "))),),
         "plain": ("", _join(dice.pick(_PLAIN_NAMES), dice.pick(_ASSIGNMENTS))),
@@ -149,6 +171,10 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0)
         ("issued", "plain", "anywhere", True),
         ("weak", "secret_name", "config", True),
         ("weak", "secret_name", "samples", False),
+        ("short", "secret_name", "anywhere", True),
+        ("chosen", "sentence", "anywhere", True),
+        ("word", "sentence", "anywhere", False),
+        ("literal", "secret_name", "anywhere", False),
         ("placeholder", "secret_name", "anywhere", False),
         ("placeholder", "login", "anywhere", False),
         ("random", "harmless_name", "anywhere", False),
