@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import fold
@@ -23,6 +23,10 @@ TRAIN = "train"
 # Every name has this word. It carries the answer for names in which no other word is known.
 _ANY_NAME = ""
 
+# Totals of votes are compared to so many decimals. Those further apart than the margin cannot tie.
+_VOTE_DIGITS = 9
+_TIE_MARGIN = 2 * 10.0**-_VOTE_DIGITS
+
 # Keeps the weights finite if all training prices are equal.
 _LEAST_VARIANCE = 1e-6
 
@@ -86,19 +90,60 @@ def train_category_model(examples: DataFrame) -> DataFrame:
     return voting.groupBy("word").agg(F.collect_list(vote).alias("votes"))
 
 
+def _band(weight: str) -> Column:
+    """Count how often 1 can be halved without falling below a weight."""
+    return F.floor(-F.log2(F.greatest(weight, F.lit(_TIE_MARGIN))))
+
+
+def _deciding_votes(names: DataFrame, model: DataFrame) -> DataFrame:
+    """Return, by ``_name``, every vote for a ``category`` that can win or tie.
+
+    The winner's total is at least the name's strongest vote, so one of its votes reaches that
+    weight divided by the number of words. Only the bands of weight down to this bar are searched
+    for contenders. A common word's faint votes for ever more rare categories are thus fetched just
+    where they can matter.
+    """
+    votes = store(model.select("word", F.inline("votes")))
+    strongest = model.select("word", F.array_max("votes.weight").alias("strongest"))
+    known = store(
+        lookup(_words(names).select("_name", "word"), strongest, ["word"], "inner")
+        .groupBy("_name")
+        .agg(
+            F.collect_list(F.struct("word", "strongest")).alias("words"),
+            ((F.max("strongest") - _TIE_MARGIN) / F.count("*")).alias("bar"),
+        )
+    ).rows
+    searched = (
+        known.select("_name", "bar", F.inline("words"))
+        .where(F.col("strongest") >= F.col("bar"))
+        .withColumn("band", F.explode(F.sequence(_band("strongest"), _band("bar"))))
+    )
+    banded = votes.same_size(votes.rows.withColumn("band", _band("weight")))
+    contenders = store(
+        lookup(searched, banded, ["word", "band"], "inner")
+        .where(F.col("weight") >= F.col("bar"))
+        .select("_name", "category")
+        .distinct()
+    ).rows
+    asked = contenders.join(known.hint("merge"), "_name").select(
+        "_name", "category", F.explode("words.word").alias("word")
+    )
+    return lookup(asked, votes, ["word", "category"], "inner")
+
+
 def predict_categories(names: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_category`` to rows with distinct names; it is null under an empty model."""
-    ranked = F.when(F.col("category").isNotNull(), F.struct(-F.col("votes"), "category"))
-    # Shuffling the names once is cheaper than shuffling their votes for each of the two groupings.
-    words = _words(names.repartition("p_name"))
-    return (
-        lookup(words, model, ["word"], sample_from=_words(names))
-        .select(*names.columns, F.inline_outer("votes"))
-        .groupBy(*names.columns, "category")
-        .agg(F.round(F.sum("weight"), 9).alias("votes"))
-        .groupBy(*names.columns)
-        .agg(F.min(ranked)["category"].alias("predicted_category"))
+    named = names.dropna(subset="p_name").distinct()
+    # A number travels with each word and vote, in place of a name of any length.
+    numbered = store(named.withColumn("_name", F.monotonically_increasing_id())).rows
+    winners = (
+        _deciding_votes(numbered, model)
+        .groupBy("_name", "category")
+        .agg(F.round(F.sum("weight"), _VOTE_DIGITS).alias("votes"))
+        .groupBy("_name")
+        .agg(F.min(F.struct(-F.col("votes"), "category"))["category"].alias("predicted_category"))
     )
+    return numbered.join(winners.hint("merge"), "_name", "left").drop("_name")
 
 
 def price_examples(lake: DataFrame, test_from: datetime) -> DataFrame:

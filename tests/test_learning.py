@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import random
 import statistics
 from collections import Counter
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from quayside.learning import names
 from quayside.learning.names import predict_categories, train_category_model
 from quayside.plans import extraction, models
 from quayside.plans.tables import feed_files
@@ -128,6 +131,40 @@ def test_a_word_votes_for_any_number_of_categories(spark):
     assert predict_categories(asked, train_category_model(examples)).first()[1] == "rare 0"
 
 
+def test_predictions_equal_a_count_of_all_votes(spark, either_size):
+    dice, weights = random.Random(0), [1e-10, 1e-4, 0.01, 0.125, 0.2, 0.25, 0.3, 0.5]
+    votes = {
+        f"w{n}": {f"c{c}": dice.choice(weights[: n % 8 + 1]) for c in dice.sample(range(20), 6)}
+        for n in range(40)
+    }
+    # Together, these words elect a category that none of them puts first.
+    votes |= {word: {word: 0.5, "second": 0.17} for word in "xyz"} | {"": {"c5": 0.0}}
+    texts = {" ".join(dice.sample(sorted(votes), dice.randint(1, 7))) for _ in range(400)}
+
+    def winner(name: str) -> str:
+        totals = Counter()
+        for word in {"", *name.split()}:
+            totals.update(votes.get(word, {}))
+        return min(totals, key=lambda category: (-round(totals[category], 9), category))
+
+    model = spark.createDataFrame(
+        [(word, list(cast.items())) for word, cast in votes.items()],
+        "word string, votes array<struct<category string, weight double>>",
+    )
+    expected = {name: winner(name) for name in texts} | {"x y z": "second", "unknown": "c5"}
+    asked = spark.createDataFrame([(name,) for name in expected], ["p_name"])
+    assert dict(predict_categories(asked, model).collect()) == expected
+
+
+def test_votes_per_name_do_not_grow_with_the_rare_categories(spark):
+    rare = [(f"classic odd{n}", f"rare {n}") for n in range(200)]
+    common = [(f"loaf {n}", "bread") for n in range(300)]
+    model = train_category_model(spark.createDataFrame(rare + common, ["p_name", "known_category"]))
+    assert len(model.where("word = 'classic'").first().votes) == 200
+    asked = spark.range(50).toDF("_name").withColumn("p_name", F.lit("classic loaf"))
+    assert names._deciding_votes(asked, model).count() <= 2 * 50
+
+
 def test_every_awkward_document_is_read_and_labels_win(spark, awkward_dir, either_size):
     parsed = extraction.parse_documents(spark, awkward_dir).collect()
     by_labels = {row.file_name: row for row in parsed}
