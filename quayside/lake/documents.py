@@ -32,7 +32,8 @@ class DocumentTable:
     def build(self, files: DataFrame) -> Version:
         """Start the table from files as they landed, and return that version."""
         unsaved = F.lit(None).cast("struct<rewritten_at: timestamp, file_text: string>")
-        self.table.replace(self._parse(readable(files).withColumn("last_save", unsaved)))
+        records = self._parse(readable(files).withColumn("last_save", unsaved))
+        self.table.replace(records.hint("rebalance"))
         return self.table.versions.newest()
 
     def merge(self, rewrites: DataFrame) -> None:

@@ -25,14 +25,13 @@ def _daily_prices(rows: DataFrame) -> DataFrame:
 def _with_versions(daily: DataFrame) -> DataFrame:
     """Mark the days that start a version. A product's window has at most one row per day."""
     by_date = Window.partitionBy("p_id").orderBy("p_create_date")
-    newest_first = Window.partitionBy("p_id").orderBy(F.desc("p_create_date"))
     so_far = by_date.rowsBetween(Window.unboundedPreceding, 0)
-    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    next_start = F.expr("lead(CASE WHEN starts THEN p_create_date END) IGNORE NULLS")
     starts = ~F.lag("p_price").over(by_date).eqNullSafe(F.col("p_price"))
     return daily.withColumn("starts", starts).withColumns(
         {
             "version_no": F.count_if("starts").over(so_far).cast("int"),
-            "valid_until": F.min(F.when(F.col("starts"), F.col("p_create_date"))).over(later),
+            "valid_until": next_start.over(by_date),
         }
     )
 

@@ -84,12 +84,13 @@ class TieredLake:
         self.table.write(placed, replacing=lambda _: False)
 
     def archive_expired(self, before: date) -> None:
-        """Move the rows that expired before a day. Later years are not even read."""
+        """Move the rows that expired before a day. Years without an earlier day are not read."""
+        last_year = before.year - 1 if (before.month, before.day) == (1, 1) else before.year
 
         def may_hold_expired(partition: Mapping[str, str | None]) -> bool:
             year = partition["expiry_year"]
             is_live = partition["store_name"] == self.LIVE
-            return is_live and year is not None and int(year) <= before.year
+            return is_live and year is not None and int(year) <= last_year
 
         store_name = F.when(F.col("p_expiry_date") < before, self.ARCHIVE).otherwise(self.LIVE)
         self.table.rewrite(may_hold_expired, lambda rows: rows.withColumn("store_name", store_name))

@@ -18,6 +18,7 @@ from quayside.plans.ingestion import INGEST_WITH_QUARANTINE_SQL
 from quayside.plans.sql_parts import FIELDS, LANDED_DAY, RECORDS
 from quayside.plans.tables import landing, new_database, read_lake
 from quayside.plans.upkeep import CURRENT_PRODUCTS_UPSERT_SQL, IS_CURRENT, PRODUCT_PRICE_HISTORY_SQL
+from quayside.session import side_by_side
 from quayside.storage.scratch import work_folder
 from quayside.streaming.sinks import DRAIN
 
@@ -46,21 +47,30 @@ def catalog_maintained_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     lineage = LineageTable(spark, f"{root}/lineage")
     tiers = TieredLake(spark, f"{root}/tiers")
 
-    current.build(lake)
-    history.build(lake.where(is_early))
-    lineage.load(feeds.files(spark))
-    tiers.append(lake)
-    tiers.archive_expired(before=date(2025, 1, 1))
+    def build_tiers() -> None:
+        tiers.append(lake)
+        tiers.archive_expired(before=date(2025, 1, 1))
+
+    side_by_side(
+        spark,
+        lambda: current.build(lake),
+        lambda: history.build(lake.where(is_early)),
+        lambda: lineage.load(feeds.files(spark)),
+        build_tiers,
+    )
 
     database = new_database(spark)
     for name in ("current_products", "price_history", "lineage", "tiers"):
         database.register(name, f"{root}/{name}")
         database.table(name).count()
 
-    current.follow(feeds, f"{root}/checkpoint", DRAIN).awaitTermination()
-    history.merge(lake.where(~is_early))
-    lineage.reload(feeds.files(spark), [date(2025, 6, 16)])
-    tiers.archive_expired(before=date(2025, 6, 1))
+    side_by_side(
+        spark,
+        lambda: current.follow(feeds, f"{root}/checkpoint", DRAIN).awaitTermination(),
+        lambda: history.merge(lake.where(~is_early)),
+        lambda: lineage.reload(feeds.files(spark), [date(2025, 6, 16)]),
+        lambda: tiers.archive_expired(before=date(2025, 6, 1)),
+    )
     return database.sql(_PRODUCT_DOSSIERS)
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # For streams whose state grows with their input: it is kept on the executors' disks instead of
@@ -48,6 +50,18 @@ def defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[No
             spark.conf.unset(key)
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run independent jobs at once, so that each fills the cores that the others leave idle.
+
+    They belong to the caller's job group and share the session, whose settings they must not
+    change. All have ended when this returns, or raises the error of the first that failed.
+    """
+    with ThreadPoolExecutor(len(jobs) or 1) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for job in started:
+        job.result()
+
+
 def core_count(spark: SparkSession) -> int:
     """Return the number of tasks that the cluster can run at once."""
     return spark.sparkContext.defaultParallelism

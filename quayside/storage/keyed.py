@@ -55,7 +55,7 @@ class KeyedTable:
         return self.versions.spark.sql(self._live_sql(len(version.notes["layers"])), rows=rows)
 
     def replace(self, rows: DataFrame, **notes: object) -> None:
-        """Publish ``rows`` as the whole table."""
+        """Publish ``rows`` as the whole table, with a file for each of their partitions."""
         self._publish(rows.withColumn(_DELETED, F.lit(False)), [], self.versions.current(), notes)
 
     def upsert(
@@ -68,7 +68,7 @@ class KeyedTable:
         if self.exists():
             self.merge(rows, combine, **notes)
         else:
-            self.replace(rows, **notes)
+            self.replace(rows.hint("rebalance"), **notes)
 
     def merge(self, changes: DataFrame, combine: Combine, **notes: object) -> None:
         """Replace the rows of each key in ``changes`` by what ``combine`` makes of them.
@@ -85,7 +85,7 @@ class KeyedTable:
             layer = merged.withColumn(_DELETED, F.lit(False))
             layer = layer.unionByName(struck, allowMissingColumns=True)
             kept, folded = self._fold(base, changed)
-            self._publish(folded.unionByName(layer), kept, base, notes)
+            self._publish(folded.unionByName(layer).hint("rebalance"), kept, base, notes)
 
     def _fold(self, base: Version, changed: Stored) -> tuple[list[int], DataFrame]:
         """Return the sizes of the layers that stay, and the unchanged keys' rows in the others."""
@@ -108,7 +108,7 @@ class KeyedTable:
         view = self._shown_as.replace("{rows}", f"({self._live_sql(top)})")
         self.versions.publish(
             base,
-            rows.hint("rebalance").withColumn(_LAYER, F.lit(top)),
+            rows.withColumn(_LAYER, F.lit(top)),
             lambda partition: int(partition[_LAYER]) >= top,
             {**notes, "layers": kept, "view": view},
         )

@@ -6,6 +6,7 @@ All records here are made up for the tests.
 from __future__ import annotations
 
 from datetime import date, timedelta
+from threading import Barrier
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,14 +21,15 @@ from quayside.lake.loading import LineageTable
 from quayside.lake.maintenance import TieredLake
 from quayside.lake.relocation import copy_verified, move_to_store
 from quayside.lake.withdrawal import withdraw_files
-from quayside.plans.maintained import mounted
+from quayside.plans.maintained import catalog_maintained_tables, mounted
 from quayside.plans.tables import feed_folder, landing, new_database, read_lake, table_path
+from quayside.session import side_by_side
 from quayside.sources.decoding import FEEDS
 from quayside.storage.filesystem import FileSystem
 from quayside.storage.versioned import VersionedTable
 from quayside.streaming.sinks import VersionedLake
 from tests.awkward import write_empty_folder, write_table
-from tests.helpers import NOON, bag, data_files, document, values
+from tests.helpers import NOON, bag, data_files, document, plan_of, values
 
 MAY, JUNE = date(2025, 5, 1), date(2025, 6, 1)
 
@@ -156,3 +158,50 @@ def test_the_plain_ingest_on_another_uri_scheme(spark, data_dir, tmp_path):
         ingest(spark, landing(data_dir), f"{store}/lake", f"{store}/log", DRAIN).awaitTermination()
         database.register("products", f"{store}/lake")
         assert database.sql("SELECT count(*) FROM products").first()[0] == 6
+
+
+def test_archiving_at_new_year_leaves_that_year_alone(spark, tmp_path):
+    lake, days = TieredLake(spark, str(tmp_path)), [date(2024, 12, 31), date(2025, 1, 1)]
+    lake.append(spark.createDataFrame([(day,) for day in days], ["p_expiry_date"]))
+    (unexpired,) = (path for path in lake.read().inputFiles() if "expiry_year=2025" in path)
+    lake.archive_expired(before=days[1])
+    assert lake.read(lake.LIVE).inputFiles() == [unexpired]
+    assert values(lake.read(lake.ARCHIVE), "p_expiry_date") == days[:1]
+    lake.archive_expired(before=date(2025, 1, 2))
+    assert values(lake.read(lake.ARCHIVE), "p_expiry_date") == days
+
+
+def test_a_history_is_built_in_one_order_of_dates(spark, empty_dir, tmp_path, monkeypatch, capsys):
+    written = []
+    monkeypatch.setattr(VersionedTable, "publish", lambda _, base, rows, *__: written.append(rows))
+    PriceHistory(spark, str(tmp_path)).build(read_lake(spark, empty_dir))
+    plan = plan_of(written[0], capsys)
+    assert "Window" in plan and " DESC " not in plan and "REBALANCE" not in plan
+
+
+def test_independent_tables_are_maintained_at_once(spark, empty_dir, monkeypatch):
+    meeting = Barrier(2, timeout=60)
+
+    def after_meeting(step):
+        def run(*arguments):
+            meeting.wait()
+            return step(*arguments)
+
+        return run
+
+    steps = {PriceHistory: ("build", "merge"), LineageTable: ("load", "reload")}
+    for table, names in steps.items():
+        for name in names:
+            monkeypatch.setattr(table, name, after_meeting(getattr(table, name)))
+    assert catalog_maintained_tables(spark, empty_dir).isEmpty()
+
+
+def test_jobs_side_by_side_keep_their_tags_and_errors(spark):
+    context, seen = spark.sparkContext, []
+    context.addJobTag("nightly")
+    try:
+        with pytest.raises(ZeroDivisionError):
+            side_by_side(spark, lambda: 1 / 0, lambda: seen.extend(context.getJobTags()))
+    finally:
+        context.removeJobTag("nightly")
+    assert "nightly" in seen
