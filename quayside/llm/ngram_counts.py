@@ -6,14 +6,19 @@ replies with the totals in the order in which it was asked, so the keys travel o
 frequent an n-gram is, it costs one entry per block, and no machine holds all the counts. What is
 known of a context, such as its number of distinct followers, is summed and sent back the same way.
 
+The requests are several times larger than the corpus, so they are sent in passes, each to a range
+of owners. Only the replies are kept: compressed, and partitioned like the blocks that read them.
+
 Words and n-grams are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
+import struct
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +37,7 @@ from quayside.llm.arrays import (
 )
 from quayside.llm.batches import regroup, whole_text
 from quayside.session import defaults
-from quayside.storage.scratch import checkpointed, store, stored_briefly
+from quayside.storage.scratch import checkpointed, stored_briefly
 
 # Word number 0 of every block is the mark that ends each document, and so also opens the next.
 _END = 0
@@ -43,18 +48,73 @@ _BLOCK = """
 """
 _REPLY = "block long, owner long, topic string, depth long, small binary, large binary"
 _REQUEST = f"{_REPLY}, keys binary"
+# The replies that a block got on one topic in one pass, from ``owner`` on.
+_GATHERED = "block long, owner long, topic string, depth long, answers binary"
+# What precedes compressed numbers: how many they are, and the bytes of the largest.
+_HEADER = "<QB"
+# The requests of a pass may take so many bytes per token of the corpus, or, if that is more, so
+# many per token that one owner is meant for.
+_PASS_BYTES_PER_TOKEN = 3.5
+_PASS_BYTES_PER_OWNED_TOKEN = 32
+# The blocks whose requests are measured to choose the number of passes, which affects no result.
+_MEASURED_BLOCKS = 4
 # A number below this travels as one byte. Any other leaves this byte and is sent in full.
 _LARGE = 255
-# A checkpoint of a fixed plan remembers its partitioning, so replies move and the blocks stay.
+# A checkpoint of a fixed plan remembers its partitioning, so blocks and replies move only once.
 _KEEP_LAYOUT = {"spark.sql.adaptive.enabled": "false"}
 
 
+def _compress(numbers: np.ndarray) -> bytes:
+    """Compress one or more integers that are not negative."""
+    width = int(numbers.max()).bit_length() // 8 + 1
+    # Like bytes are put side by side, because the high ones are nearly all zero.
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width]
+    packed = pa.compress(np.concatenate(list(planes)), "zstd", asbytes=True)
+    return struct.pack(_HEADER, len(numbers), width) + packed
+
+
+def _decompress(cell: pa.BinaryScalar) -> np.ndarray:
+    packed = cell.as_buffer()
+    size, width = struct.unpack_from(_HEADER, packed)
+    planes = pa.decompress(packed[struct.calcsize(_HEADER) :], size * width, "zstd")
+    numbers = np.zeros(size, np.uint32 if width <= 4 else np.uint64)
+    for plane in np.frombuffer(planes, np.uint8).reshape(width, size)[::-1]:
+        numbers <<= 8
+        numbers |= plane
+    return numbers
+
+
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the sorted distinct hashes, and the place of each given one among them.
+
+    Sorting values is much faster than sorting indices, so each hash carries its index in its low
+    bits. The rare hashes that differ only there are put in order afterwards.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = hashes & ~low
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order &= low
+    order = order.view(np.int64)
+    ordered = hashes.take(order)
+    if np.any(ordered[1:] < ordered[:-1]):
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    is_new = np.ones(len(hashes), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    indices = np.empty(len(hashes), np.int32)
+    indices[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered.compress(is_new), indices
+
+
 def _encode_block(docs: pa.RecordBatch) -> pa.RecordBatch:
     words = split_words(pc.ascii_lower(docs["text"]))
-    vocabulary = np.concatenate([hash_strings(pa.array([""])), hash_strings(words.distinct)])
-    tokens = np.insert(words.indices + 1, words.offsets[1:], _END).astype("<u4")
-    # Like bytes are put side by side, because the high ones are nearly all zero.
-    planes = tokens.view(np.uint8).reshape(-1, 4).T.tobytes()
+    # Frequent words get the small numbers, which compress best.
+    by_count = np.argsort(-np.bincount(words.indices), kind="stable")
+    numbers = np.empty_like(by_count)
+    numbers[by_count] = np.arange(1, len(by_count) + 1)
+    vocabulary = np.append(hash_strings(pa.array([""])), hash_strings(words.distinct)[by_count])
+    tokens = np.insert(numbers.take(words.indices), words.offsets[1:], _END)
     lengths, everything = np.diff(words.offsets) + 1, np.array([0, len(docs)])
     return pa.record_batch(
         {
@@ -64,7 +124,7 @@ def _encode_block(docs: pa.RecordBatch) -> pa.RecordBatch:
             "n_tokens": [len(tokens)],
             "n_training": [lengths[docs["training"].to_numpy(zero_copy_only=False)].sum()],
             "vocabulary": [vocabulary.astype("<u8").tobytes()],
-            "tokens": [pa.compress(planes, "zstd", asbytes=True)],
+            "tokens": [_compress(tokens)],
         }
     )
 
@@ -118,20 +178,43 @@ class Block:
         self.lengths = cell["lengths"].values.to_numpy()
         self.trains = np.repeat(self.training, self.lengths)
         self._vocabulary = np.frombuffer(cell["vocabulary"].as_py(), "<u8")
-        planes = pa.decompress(cell["tokens"].as_buffer(), 4 * len(self.trains), "zstd")
-        self._tokens = np.frombuffer(planes, np.uint8).reshape(4, -1).T.ravel().view("<u4")
+        self._tokens = _decompress(cell["tokens"])
+        self._hashes, self._ends = self._vocabulary.take(self._tokens), self._tokens == _END
         self._replies, self._n_training, self._least = replies, n_training, least
         self._grams: list[Grams] = []
+        self._unpacked: dict[tuple[str, int], np.ndarray] = {}
 
     def reply(self, topic: str, depth: int) -> np.ndarray:
         """Return the answers to an earlier question, in the order of its keys."""
-        own = self._replies.filter((pc.field("topic") == topic) & (pc.field("depth") == depth))
-        return _unpack(own.sort_by("owner"))
+        if (topic, depth) not in self._unpacked:
+            replies = self._replies
+            is_own = pc.and_(pc.equal(replies["topic"], topic), pc.equal(replies["depth"], depth))
+            passes = map(_decompress, replies.filter(is_own).sort_by("owner")["answers"])
+            parts = [np.empty(0, np.int64), *passes]
+            self._unpacked[topic, depth] = np.concatenate(parts, dtype=np.int64)
+        return self._unpacked[topic, depth]
 
     def counts(self, depth: int) -> np.ndarray:
         """Return how often each of the block's n-grams occurs in all training documents."""
         return self.reply("counts", depth) >> 1
 
+    def reported(self, depth: int) -> np.ndarray:
+        """Pick, among the tokens of ``grams``, one for each n-gram that this block speaks for.
+
+        Exactly one block of the corpus speaks for each training n-gram.
+        """
+        grams = self.grams(depth)
+        examples = np.empty(len(grams.keys), np.int32)
+        examples[grams.indices] = np.arange(len(grams.indices), dtype=np.int32)
+        return np.sort(examples.compress(self.reply("counts", depth) & 1 == 1))
+
+    def locate(self, depth: int, places: np.ndarray) -> np.ndarray:
+        """Find, among the tokens of ``grams``, those at some places of the block."""
+        own = self.grams(depth).places
+        numbers = np.zeros(len(self._tokens), np.int32)
+        numbers[own] = np.arange(len(own), dtype=np.int32)
+        return numbers.take(places)
+
     def followers(self, depth: int) -> np.ndarray:
         """Return how many distinct tokens follow each context in all training documents."""
         return self.reply("followers", depth)
@@ -147,22 +230,25 @@ class Block:
 
     def _words(self) -> Grams:
         n_tokens = len(self._tokens)
-        keys, indices = np.unique(self._vocabulary, return_inverse=True)
+        keys, indices = _distinct(self._vocabulary)
         root = np.zeros(1, np.uint64), np.array([self._n_training]), np.zeros(n_tokens, np.int32)
-        return Grams(np.arange(n_tokens, dtype=np.int32), *root, keys, indices[self._tokens])
+        return Grams(np.arange(n_tokens, dtype=np.int32), *root, keys, indices.take(self._tokens))
 
     def _longer(self, depth: int) -> Grams:
         grams, counts = self._grams[depth], self.counts(depth)
         frequent = counts >= self._least
         if depth:
-            frequent[grams.indices[self._tokens[grams.places] == _END]] = False
-        goes_on = np.flatnonzero(frequent[grams.indices])
-        places = (grams.places[goes_on] + 1) % len(self._tokens)
-        known = grams.keys[frequent]
-        contexts = (np.cumsum(frequent, dtype=np.int32) - 1)[grams.indices[goes_on]]
-        longer = _scramble(known)[contexts] + self._vocabulary[self._tokens[places]]
-        keys, indices = np.unique(longer, return_inverse=True)
-        return Grams(places, known, counts[frequent], contexts, keys, indices.astype(np.int32))
+            frequent[grams.indices.compress(self._ends.take(grams.places))] = False
+        kept = np.flatnonzero(frequent)
+        numbers = np.full(len(counts), -1, np.int32)
+        numbers[kept] = np.arange(len(kept), dtype=np.int32)
+        contexts = numbers.take(grams.indices)
+        goes_on = np.flatnonzero(contexts >= 0)
+        places, contexts = grams.places.take(goes_on) + 1, contexts.take(goes_on)
+        places[places == len(self._tokens)] = 0
+        known = grams.keys.take(kept)
+        keys, indices = _distinct(_scramble(known).take(contexts) + self._hashes.take(places))
+        return Grams(places, known, counts.take(kept), contexts, keys, indices)
 
 
 class Question(NamedTuple):
@@ -186,7 +272,7 @@ def _add_up(rows: np.ndarray, indices: np.ndarray) -> np.ndarray:
 def count_grams(depth: int) -> Question:
     """Ask for ``Block.counts``, once those of the depth before are known.
 
-    The lowest bit of an answer picks one block per training n-gram to report it as a follower.
+    The lowest bit of an answer picks one block per training n-gram to speak for it.
     """
 
     def ask(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -209,23 +295,25 @@ def count_followers(depth: int) -> Question:
 
     def ask(block: Block) -> tuple[np.ndarray, np.ndarray]:
         grams = block.grams(depth)
-        contexts = np.empty(len(grams.keys), np.int32)
-        contexts[grams.indices] = grams.contexts
-        reported = contexts[block.reply("counts", depth) & 1 == 1]
+        reported = grams.contexts[block.reported(depth)]
         return grams.context_keys, np.bincount(reported, minlength=len(grams.context_keys))
 
     return Question("followers", depth, ask, _add_up)
 
 
-def _requests(block: Block, question: Question, n_owners: int) -> pa.Table:
-    """Deal a block's keys to their owners, each of which has one range of keys."""
+def _requests(block: Block, question: Question, n_owners: int, asked: range) -> pa.Table:
+    """Deal a block's keys to the ``asked`` owners, each of which has one range of keys."""
     keys, rows = question.ask(block)
-    owners, starts = np.unique((keys >> 32) * n_owners >> 32, return_index=True)
+    dealt = ((keys >> 32) * n_owners >> 32).view(np.int64)
+    sent = slice(*np.searchsorted(dealt, [asked.start, asked.stop]))
+    keys, rows, dealt = keys[sent], rows[sent], dealt[sent]
+    starts = np.flatnonzero(np.diff(dealt, prepend=-1))
+    owners = dealt[starts]
     offsets = np.append(starts, len(keys))
     return pa.table(
         {
             "block": np.full(len(owners), block.number),
-            "owner": owners.astype(np.int64),
+            "owner": owners,
             "topic": pa.repeat(question.topic, len(owners)),
             "depth": np.full(len(owners), question.depth),
             **_pack(rows.ravel(), offsets * math.prod(rows.shape[1:])),
@@ -238,12 +326,18 @@ def _replies(requests: pa.Table, question: Question) -> pa.Table:
     # In a fixed order, so that sums of fractions round the same way in every run.
     requests = requests.sort_by("block")
     asked, offsets = flat_values(requests["keys"], np.uint64)
-    _, indices = np.unique(asked, return_inverse=True)
+    _, indices = _distinct(asked)
     answers = question.answer(_unpack(requests).reshape(len(asked), -1), indices)
     address = {name: requests[name] for name in ("block", "owner", "topic", "depth")}
     return pa.table(address | _pack(answers, offsets))
 
 
+def _gathered(replies: pa.Table) -> pa.Table:
+    replies = replies.sort_by("owner")
+    address = replies.select(["block", "owner", "topic", "depth"]).slice(0, 1)
+    return address.append_column("answers", pa.array([_compress(_unpack(replies))]))
+
+
 class CountedCorpus:
     """A corpus whose n-grams are counted, over its ``training`` rows, one length after another.
 
@@ -264,29 +358,59 @@ class CountedCorpus:
             .withColumn("block", F.monotonically_increasing_id())
         )
         sums = {name: F.sum(name) for name in ("n_tokens", "n_training")}
-        with stored_briefly(encoded, **sums) as blocks, defaults(spark, _KEEP_LAYOUT):
-            needed = math.ceil((blocks.figures["n_tokens"] or 0) / tokens_per_owner)
+        with stored_briefly(encoded, **sums) as blocks:
+            self._n_tokens: int = blocks.figures["n_tokens"] or 0
+            needed = math.ceil(self._n_tokens / tokens_per_owner)
             self._n_owners = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
-            dealt = blocks.rows.repartition(self._n_owners, "block").sortWithinPartitions("block")
-            self._blocks = checkpointed(dealt)
+            self._blocks = self._kept_by_block(blocks.rows)
         self._replies: list[DataFrame] = []
-        self._least = least
+        self._least, self._tokens_per_owner = least, tokens_per_owner
         self._n_training: int = blocks.figures["n_training"] or 0
 
     def exchange(self, questions: Sequence[Question]) -> int:
         """Store the replies to questions on different topics; return the greatest depth asked."""
+        n_passes = self._count_passes(questions)
+        cuts = [self._n_owners * n // n_passes for n in range(n_passes + 1)]
+        return max(self._ask_owners(questions, range(*ends)) for ends in pairwise(cuts))
+
+    def _count_passes(self, questions: Sequence[Question]) -> int:
+        """Choose enough passes to keep the shuffle files in proportion to the corpus."""
+        if self._n_tokens <= self._tokens_per_owner:
+            return 1
+
+        def measure(block: Block) -> pa.Table:
+            sent = sum(_requests(block, question, 1, range(1)).nbytes for question in questions)
+            return pa.table({"n_bytes": [sent], "n_tokens": [len(block.trains)]})
+
+        sizes = self.map_blocks(measure, "n_bytes long, n_tokens long").take(_MEASURED_BLOCKS)
+        n_bytes, n_tokens = map(sum, zip(*sizes))
+        room = max(
+            _PASS_BYTES_PER_TOKEN * self._n_tokens,
+            _PASS_BYTES_PER_OWNED_TOKEN * self._tokens_per_owner,
+        )
+        needed = math.ceil(n_bytes / n_tokens * self._n_tokens / room)
+        return min(max(needed, 1), self._n_owners)
+
+    def _ask_owners(self, questions: Sequence[Question], asked: range) -> int:
         by_topic, n_owners = {question.topic: question for question in questions}, self._n_owners
 
         def ask(block: Block) -> pa.Table:
-            return pa.concat_tables(_requests(block, question, n_owners) for question in questions)
+            return pa.concat_tables(_requests(block, each, n_owners, asked) for each in questions)
 
         def answer(requests: pa.Table) -> pa.Table:
             return _replies(requests, by_topic[requests["topic"][0].as_py()])
 
         requests = self.map_blocks(ask, _REQUEST).groupBy("owner", "topic")
-        replies = store(requests.applyInArrow(answer, _REPLY), depth=F.max("depth"))
-        self._replies.append(replies.rows)
-        return replies.figures["depth"] or 0
+        replies = requests.applyInArrow(answer, _REPLY).groupBy("block", "topic")
+        gathered = replies.applyInArrow(_gathered, _GATHERED)
+        with stored_briefly(gathered, depth=F.max("depth")) as stored:
+            self._replies.append(self._kept_by_block(stored.rows))
+        return stored.figures["depth"] or 0
+
+    def _kept_by_block(self, rows: DataFrame) -> DataFrame:
+        with defaults(rows.sparkSession, _KEEP_LAYOUT):
+            dealt = rows.repartition(self._n_owners, "block").sortWithinPartitions("block")
+            return checkpointed(dealt)
 
     def map_blocks(self, function: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         """Call a function with each block, which has the replies to all questions so far."""

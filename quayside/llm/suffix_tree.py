@@ -28,6 +28,7 @@ from quayside.session import defaults
 # What every word, and the unknown word, is counted in addition when there is no context.
 PRIOR_COUNT = 0.5
 
+_ALL = slice(None)
 _SCORES = """
     doc_id long, training boolean, n_tokens long, n_known long, train_tokens long,
     base_score double, score double
@@ -58,24 +59,28 @@ class TreeSettings:
             raise ValueError("A tree needs min_count >= 2 and 0 < discount < 1")
 
 
-def _root(block: Block, left_out: int) -> np.ndarray:
-    """Return the probability of each of a block's tokens without a context."""
+def _root(block: Block, at: np.ndarray | slice, left_out: int) -> np.ndarray:
+    """Return the probabilities of a block's tokens ``at`` some places, without a context."""
     words = block.grams(0)
     mass = words.totals[0] - left_out + PRIOR_COUNT * (block.followers(0)[0] + 1)
-    return ((block.counts(0) - left_out + PRIOR_COUNT) / mass)[words.indices]
+    return ((block.counts(0) - left_out + PRIOR_COUNT) / mass)[words.indices[at]]
 
 
 def _smooth(
-    block: Block, depth: int, below: np.ndarray, discount: float, left_out: int
+    block: Block,
+    depth: int,
+    at: np.ndarray | slice,
+    below: np.ndarray,
+    discount: float,
+    left_out: int,
 ) -> np.ndarray:
-    """Return the probabilities of a block's tokens, given those ``below``, after one word less."""
+    """Return the probabilities of some tokens of a depth, given those after one word less."""
     grams = block.grams(depth)
-    counts, totals = block.counts(depth)[grams.indices], grams.totals[grams.contexts] - left_out
-    followers = block.followers(depth)[grams.contexts] - left_out * (counts == 1)
+    contexts, counts = grams.contexts[at], block.counts(depth).take(grams.indices[at])
+    totals = grams.totals.take(contexts) - left_out
+    followers = block.followers(depth).take(contexts) - left_out * (counts == 1)
     own = np.maximum(counts - left_out - discount, 0)
-    smoothed = below.copy()
-    smoothed[grams.places] = (own + discount * followers * below[grams.places]) / totals
-    return smoothed
+    return (own + discount * followers * below) / totals
 
 
 def _retain(depth: int, settings: TreeSettings) -> Question:
@@ -84,19 +89,21 @@ def _retain(depth: int, settings: TreeSettings) -> Question:
     Blocks sum, by context, how much likelier its training tokens are than after each suffix. The
     mean of these log ratios is the Kullback-Leibler divergence of the two distributions. Each
     token is left out of its own estimate, or every rare context would seem to diverge.
+    The tokens of one n-gram have the same ratio, so a single block sums for all of them.
     """
 
     def ask(block: Block) -> tuple[np.ndarray, np.ndarray]:
-        estimates = [_root(block, left_out=1)]
+        grams, reported = block.grams(depth), block.reported(depth)
+        places, contexts = grams.places[reported], grams.contexts[reported]
+        estimates = [_root(block, places, left_out=1)]
         for length in range(1, depth + 1):
-            estimates.append(_smooth(block, length, estimates[-1], settings.discount, left_out=1))
-        grams = block.grams(depth)
-        trains = block.trains[grams.places]
-        places, contexts = grams.places[trains], grams.contexts[trains]
-        own = estimates.pop()[places]
+            at = block.locate(length, places) if length < depth else reported
+            below = estimates[-1]
+            estimates.append(_smooth(block, length, at, below, settings.discount, left_out=1))
+        own, counts = estimates.pop(), block.counts(depth)[grams.indices[reported]]
         margins = np.empty((len(grams.context_keys), depth))
         for suffix, other in enumerate(estimates):
-            excess = np.log(own / other[places]) - settings.min_divergence
+            excess = counts * (np.log(own / other) - settings.min_divergence)
             margins[:, suffix] = np.bincount(contexts, excess, len(margins))
         return grams.context_keys, margins
 
@@ -109,11 +116,12 @@ def _retain(depth: int, settings: TreeSettings) -> Question:
 
 def _scores(block: Block, max_depth: int, discount: float) -> pa.Table:
     """Score a block's documents, each token in the state of its longest retained context."""
-    deepest = base = _root(block, left_out=0)
-    chosen = base.copy()
+    base = _root(block, _ALL, left_out=0)
+    deepest, chosen = base.copy(), base.copy()
     for depth in range(1, max_depth + 1):
         grams = block.grams(depth)
-        deepest = _smooth(block, depth, deepest, discount, left_out=0)
+        below = deepest[grams.places]
+        deepest[grams.places] = _smooth(block, depth, _ALL, below, discount, left_out=0)
         in_state = grams.places[(block.reply("retained", depth) > 0)[grams.contexts]]
         chosen[in_state] = deepest[in_state]
     words, starts = block.grams(0), offsets_of(block.lengths)[:-1]
