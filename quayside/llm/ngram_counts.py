@@ -9,15 +9,16 @@ known of a context, such as its number of distinct followers, is summed and sent
 The requests are several times larger than the corpus, so they are sent in passes, each to a range
 of owners. Only the replies are kept: compressed, and partitioned like the blocks that read them.
 
-Words and n-grams are known by 64-bit hashes.
+Words and n-grams are first known by 64-bit hashes. Once an owner has counted them, it gives the
+words and the frequent n-grams consecutive keys from its own range. Keys are sent and stored as the
+gaps between them, so these take a byte or two, and the blocks can do without their words' hashes.
 """
 
 from __future__ import annotations
 
 import math
-import struct
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -27,94 +28,97 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import (
-    binary_column,
-    flat_values,
-    hash_strings,
-    list_column,
-    offsets_of,
-    split_words,
-)
+from quayside.llm.arrays import hash_strings, list_column, split_words
 from quayside.llm.batches import regroup, whole_text
+from quayside.llm.short_numbers import (
+    compress,
+    decompress,
+    from_gaps,
+    pack,
+    packed_columns,
+    to_gaps,
+    unpack,
+)
 from quayside.session import defaults
-from quayside.storage.scratch import checkpointed, stored_briefly
+from quayside.storage.scratch import checkpointed, store, stored_briefly
 
 # Word number 0 of every block is the mark that ends each document, and so also opens the next.
 _END = 0
 
+# The vocabulary is sorted by key. A token is its word's place when that is sorted again by rarity.
 _BLOCK = """
     doc_ids array<long>, training array<boolean>, lengths array<int>,
-    n_tokens long, n_training long, vocabulary binary, tokens binary
+    n_tokens long, n_training long, vocabulary binary, rarities binary, tokens binary
 """
-_REPLY = "block long, owner long, topic string, depth long, small binary, large binary"
-_REQUEST = f"{_REPLY}, keys binary"
+_ADDRESS = "block long, owner long, topic string, depth long"
+_REPLY = f"{_ADDRESS}, {packed_columns('numbers')}"
+_REQUEST = f"{_REPLY}, {packed_columns('keys')}"
 # The replies that a block got on one topic in one pass, from ``owner`` on.
-_GATHERED = "block long, owner long, topic string, depth long, answers binary"
-# What precedes compressed numbers: how many they are, and the bytes of the largest.
-_HEADER = "<QB"
-# The requests of a pass may take so many bytes per token of the corpus, or, if that is more, so
+_GATHERED = f"{_ADDRESS}, small binary, large binary"
+# The messages of a pass may take so many bytes per token of the corpus, or, if that is more, so
 # many per token that one owner is meant for.
 _PASS_BYTES_PER_TOKEN = 3.5
 _PASS_BYTES_PER_OWNED_TOKEN = 32
+# About what the answer for one key takes, shuffled and stored, while its request is still on disk.
+_ANSWER_BYTES = 2
 # The blocks whose requests are measured to choose the number of passes, which affects no result.
 _MEASURED_BLOCKS = 4
-# A number below this travels as one byte. Any other leaves this byte and is sent in full.
+# An answer below this is stored as one byte. Any other leaves this byte and is stored apart.
 _LARGE = 255
 # A checkpoint of a fixed plan remembers its partitioning, so blocks and replies move only once.
 _KEEP_LAYOUT = {"spark.sql.adaptive.enabled": "false"}
 
 
-def _compress(numbers: np.ndarray) -> bytes:
-    """Compress one or more integers that are not negative."""
-    width = int(numbers.max()).bit_length() // 8 + 1
-    # Like bytes are put side by side, because the high ones are nearly all zero.
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width]
-    packed = pa.compress(np.concatenate(list(planes)), "zstd", asbytes=True)
-    return struct.pack(_HEADER, len(numbers), width) + packed
-
-
-def _decompress(cell: pa.BinaryScalar) -> np.ndarray:
-    packed = cell.as_buffer()
-    size, width = struct.unpack_from(_HEADER, packed)
-    planes = pa.decompress(packed[struct.calcsize(_HEADER) :], size * width, "zstd")
-    numbers = np.zeros(size, np.uint32 if width <= 4 else np.uint64)
-    for plane in np.frombuffer(planes, np.uint8).reshape(width, size)[::-1]:
-        numbers <<= 8
-        numbers |= plane
-    return numbers
-
-
-def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the sorted distinct hashes, and the place of each given one among them.
+def _nearly_sorted(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the order of hashes by their high bits, and where in that order these change.
 
     Sorting values is much faster than sorting indices, so each hash carries its index in its low
-    bits. The rare hashes that differ only there are put in order afterwards.
+    bits.
     """
     low = np.uint64((1 << len(hashes).bit_length()) - 1)
     order = hashes & ~low
     order |= np.arange(len(hashes), dtype=np.uint64)
     order.sort()
+    is_new = np.ones(len(hashes), bool)
+    is_new[1:] = (order[1:] ^ order[:-1]) > low
     order &= low
-    order = order.view(np.int64)
+    return order.view(np.int64), is_new
+
+
+def _ranks(order: np.ndarray, is_new: np.ndarray) -> np.ndarray:
+    ranks = np.empty(len(order), np.int32)
+    ranks[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ranks
+
+
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the sorted distinct hashes, and the place of each given one among them."""
+    order, is_new = _nearly_sorted(hashes)
     ordered = hashes.take(order)
     if np.any(ordered[1:] < ordered[:-1]):
         mended = np.argsort(ordered, kind="stable")
         order, ordered = order[mended], ordered[mended]
-    is_new = np.ones(len(hashes), bool)
     is_new[1:] = ordered[1:] != ordered[:-1]
-    indices = np.empty(len(hashes), np.int32)
-    indices[order] = np.cumsum(is_new, dtype=np.int32) - 1
-    return ordered.compress(is_new), indices
+    return ordered.compress(is_new), _ranks(order, is_new)
+
+
+def _places_among(hashes: np.ndarray, n_distinct: int) -> np.ndarray:
+    """Return the places that ``_distinct`` gives, by the high bits if these tell all apart."""
+    order, is_new = _nearly_sorted(hashes)
+    return _ranks(order, is_new) if np.count_nonzero(is_new) == n_distinct else _distinct(hashes)[1]
 
 
 def _encode_block(docs: pa.RecordBatch) -> pa.RecordBatch:
     words = split_words(pc.ascii_lower(docs["text"]))
+    hashes = np.append(hash_strings(words.distinct), hash_strings(pa.array([""])))
+    vocabulary, places = _distinct(hashes)
     # Frequent words get the small numbers, which compress best.
-    by_count = np.argsort(-np.bincount(words.indices), kind="stable")
-    numbers = np.empty_like(by_count)
-    numbers[by_count] = np.arange(1, len(by_count) + 1)
-    vocabulary = np.append(hash_strings(pa.array([""])), hash_strings(words.distinct)[by_count])
-    tokens = np.insert(numbers.take(words.indices), words.offsets[1:], _END)
+    counts = np.bincount(places[:-1], np.bincount(words.indices), len(vocabulary))
+    rarities = (255 - 4 * np.log2(counts + 1)).astype(np.uint8)
+    rarities[places[-1]] = 0
+    numbers = np.empty(len(vocabulary), np.int32)
+    numbers[np.argsort(rarities, kind="stable")] = np.arange(len(vocabulary))
+    tokens = np.insert(numbers.take(places).take(words.indices), words.offsets[1:], _END)
     lengths, everything = np.diff(words.offsets) + 1, np.array([0, len(docs)])
     return pa.record_batch(
         {
@@ -123,36 +127,43 @@ def _encode_block(docs: pa.RecordBatch) -> pa.RecordBatch:
             "lengths": list_column(lengths.astype(np.int32), everything),
             "n_tokens": [len(tokens)],
             "n_training": [lengths[docs["training"].to_numpy(zero_copy_only=False)].sum()],
-            "vocabulary": [vocabulary.astype("<u8").tobytes()],
-            "tokens": [_compress(tokens)],
+            "vocabulary": [compress(np.diff(vocabulary, prepend=np.uint64(0)))],
+            "rarities": [compress(rarities)],
+            "tokens": [compress(tokens)],
         }
     )
 
 
 def _scramble(keys: np.ndarray) -> np.ndarray:
-    """Mix the bits of hashes, with the multiplier of Fibonacci hashing."""
-    keys = (keys ^ keys >> 31) * np.uint64(0x9E3779B97F4A7C15)
-    return keys ^ keys >> 29
+    """Turn keys into hashes, even consecutive ones, with the last step of SplitMix64."""
+    keys = (keys ^ keys >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ keys >> 27) * np.uint64(0x94D049BB133111EB)
+    return keys ^ keys >> 31
+
 
+class Share(NamedTuple):
+    """The owners from ``start`` to before ``stop``, of ``n_owners`` with one range of keys each."""
 
-def _pack(numbers: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
-    """Cut 64-bit numbers, most of them small, into messages."""
-    numbers = numbers.view(np.uint64)
-    large = np.flatnonzero(numbers >= _LARGE)
-    return {
-        "small": binary_column(np.minimum(numbers, _LARGE).astype(np.uint8), offsets),
-        "large": binary_column(numbers[large], np.searchsorted(large, offsets)),
-    }
+    start: int
+    stop: int
+    n_owners: int
 
+    def owners(self, keys: np.ndarray) -> np.ndarray:
+        """Return the owner of each key, in this share or not."""
+        return ((keys >> 32) * self.n_owners >> 32).view(np.int64)
 
-def _unpack(messages: pa.Table) -> np.ndarray:
-    numbers = flat_values(messages["small"])[0].astype(np.int64)
-    numbers[numbers == _LARGE] = flat_values(messages["large"], np.int64)[0]
-    return numbers
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        """Tell which keys belong to this share."""
+        first, beyond = (-(-(n << 32) // self.n_owners) << 32 for n in (self.start, self.stop))
+        return (keys >= first) & (keys <= beyond - 1)
+
+    def among(self, keys: np.ndarray) -> slice:
+        """Return the stretch of sorted keys that belongs to this share."""
+        return slice(*np.searchsorted(self.owners(keys), [self.start, self.stop]).tolist())
 
 
 class Grams(NamedTuple):
-    """The tokens at ``places`` follow ``context_keys[contexts]``, and form ``keys[indices]``.
+    """The tokens at ``places`` follow ``context_keys[contexts]``, and form the n-grams ``indices``.
 
     ``totals`` tells how many training tokens of the whole corpus follow each context key.
     """
@@ -161,7 +172,6 @@ class Grams(NamedTuple):
     context_keys: np.ndarray
     totals: np.ndarray
     contexts: np.ndarray
-    keys: np.ndarray
     indices: np.ndarray
 
 
@@ -176,44 +186,85 @@ class Block:
         self.doc_ids = cell["doc_ids"].values
         self.training = cell["training"].values.to_numpy(zero_copy_only=False)
         self.lengths = cell["lengths"].values.to_numpy()
-        self.trains = np.repeat(self.training, self.lengths)
-        self._vocabulary = np.frombuffer(cell["vocabulary"].as_py(), "<u8")
-        self._tokens = _decompress(cell["tokens"])
-        self._hashes, self._ends = self._vocabulary.take(self._tokens), self._tokens == _END
+        self._vocabulary = cell.get("vocabulary")
+        tokens = decompress(cell["tokens"])
+        self._words = np.argsort(decompress(cell["rarities"]), kind="stable").take(tokens)
+        self._ends = tokens == _END
         self._replies, self._n_training, self._least = replies, n_training, least
-        self._grams: list[Grams] = []
+        self._grams: dict[int, Grams] = {}
+        self._counts: dict[int, np.ndarray] = {}
         self._unpacked: dict[tuple[str, int], np.ndarray] = {}
 
+    @cached_property
+    def trains(self) -> np.ndarray:
+        """Tell which tokens are those of training documents."""
+        return np.repeat(self.training, self.lengths)
+
+    @cached_property
+    def _hashes(self) -> np.ndarray:
+        # Scrambled once more than contexts, so that the order of two words matters.
+        return _scramble(_scramble(self._keys(0))).take(self._words)
+
+    def _answers(self, topic: str, depth: int) -> Iterator[np.ndarray]:
+        """Yield the answers of each pass, in the order of their keys."""
+        replies = self._replies
+        is_own = pc.and_(pc.equal(replies["topic"], topic), pc.equal(replies["depth"], depth))
+        own = replies.filter(is_own).sort_by("owner")
+        for small, large in zip(map(decompress, own["small"]), map(decompress, own["large"])):
+            numbers = small.astype(np.uint64)
+            numbers[np.flatnonzero(small == _LARGE)] = large
+            yield numbers
+
+    def _keys(self, depth: int) -> np.ndarray:
+        """Return the keys that owners gave to all words, or to the frequent longer n-grams."""
+        passes = map(np.cumsum, self._answers("keys", depth))
+        return np.concatenate([np.empty(0, np.uint64), *passes])
+
     def reply(self, topic: str, depth: int) -> np.ndarray:
         """Return the answers to an earlier question, in the order of its keys."""
         if (topic, depth) not in self._unpacked:
-            replies = self._replies
-            is_own = pc.and_(pc.equal(replies["topic"], topic), pc.equal(replies["depth"], depth))
-            passes = map(_decompress, replies.filter(is_own).sort_by("owner")["answers"])
-            parts = [np.empty(0, np.int64), *passes]
-            self._unpacked[topic, depth] = np.concatenate(parts, dtype=np.int64)
+            parts = [np.empty(0, np.uint64), *self._answers(topic, depth)]
+            self._unpacked[topic, depth] = np.concatenate(parts).view(np.int64)
         return self._unpacked[topic, depth]
 
+    def own_counts(self, depth: int, share: Share) -> tuple[np.ndarray, np.ndarray]:
+        """Return a share of the block's n-grams as sorted hashes, and its own training counts."""
+        if not depth:
+            hashes = np.cumsum(decompress(self._vocabulary), dtype=np.uint64)
+            counts = np.bincount(self._words.compress(self.trains), minlength=len(hashes))
+            sent = share.among(hashes)
+            return hashes[sent], counts[sent]
+        places, *_, hashes = self._continued(depth)
+        sent = np.flatnonzero(share.holds(hashes))
+        hashes, indices = _distinct(hashes.take(sent))
+        trained = indices.compress(self.trains.take(places.take(sent)))
+        return hashes, np.bincount(trained, minlength=len(hashes))
+
     def counts(self, depth: int) -> np.ndarray:
         """Return how often each of the block's n-grams occurs in all training documents."""
-        return self.reply("counts", depth) >> 1
+        if depth not in self._counts:
+            self._counts[depth] = self.reply("counts", depth) >> 1
+        return self._counts[depth]
 
-    def reported(self, depth: int) -> np.ndarray:
+    def reported(self, depth: int, contexts: slice) -> np.ndarray:
         """Pick, among the tokens of ``grams``, one for each n-gram that this block speaks for.
 
-        Exactly one block of the corpus speaks for each training n-gram.
+        Only those after the given ``contexts`` are returned. Exactly one block of the corpus
+        speaks for each training n-gram.
         """
-        grams = self.grams(depth)
-        examples = np.empty(len(grams.keys), np.int32)
-        examples[grams.indices] = np.arange(len(grams.indices), dtype=np.int32)
-        return np.sort(examples.compress(self.reply("counts", depth) & 1 == 1))
+        grams, speaks = self.grams(depth), self.reply("counts", depth) & 1 == 1
+        wanted = (grams.contexts >= contexts.start) & (grams.contexts < contexts.stop)
+        tokens = np.flatnonzero(wanted & speaks.take(grams.indices))
+        indices, examples = grams.indices.take(tokens), np.empty(len(speaks), np.int32)
+        examples.put(indices, tokens)
+        return tokens.compress(examples.take(indices) == tokens)
 
     def locate(self, depth: int, places: np.ndarray) -> np.ndarray:
         """Find, among the tokens of ``grams``, those at some places of the block."""
         own = self.grams(depth).places
-        numbers = np.zeros(len(self._tokens), np.int32)
+        numbers = np.zeros(len(self._words), np.int32)
         numbers[own] = np.arange(len(own), dtype=np.int32)
-        return numbers.take(places)
+        return numbers.take(places).astype(np.intp)
 
     def followers(self, depth: int) -> np.ndarray:
         """Return how many distinct tokens follow each context in all training documents."""
@@ -222,51 +273,56 @@ class Block:
     def grams(self, depth: int) -> Grams:
         """Return the tokens that follow a frequent context of ``depth`` words; at 0, all tokens.
 
-        A context may begin with the mark before its document, but reaches no further back.
+        A context may begin with the mark before its document, but reaches no further back. The
+        counts of that depth must be known.
         """
-        while len(self._grams) <= depth:
-            self._grams.append(self._longer(len(self._grams) - 1) if self._grams else self._words())
+        if depth not in self._grams:
+            self._grams[depth] = self._longer(depth) if depth else self._single()
         return self._grams[depth]
 
-    def _words(self) -> Grams:
-        n_tokens = len(self._tokens)
-        keys, indices = _distinct(self._vocabulary)
+    def _single(self) -> Grams:
+        n_tokens = len(self._words)
         root = np.zeros(1, np.uint64), np.array([self._n_training]), np.zeros(n_tokens, np.int32)
-        return Grams(np.arange(n_tokens, dtype=np.int32), *root, keys, indices.take(self._tokens))
+        return Grams(np.arange(n_tokens), *root, self._words)
 
     def _longer(self, depth: int) -> Grams:
-        grams, counts = self._grams[depth], self.counts(depth)
-        frequent = counts >= self._least
-        if depth:
-            frequent[grams.indices.compress(self._ends.take(grams.places))] = False
-        kept = np.flatnonzero(frequent)
+        *tokens, hashes = self._continued(depth)
+        return Grams(*tokens, _places_among(hashes, len(self.reply("counts", depth))))
+
+    def _continued(self, depth: int) -> tuple[np.ndarray, ...]:
+        """Return the fields of ``grams``, with the n-grams' hashes in place of their indices."""
+        shorter, counts = self.grams(depth - 1), self.counts(depth - 1)
+        kept = np.flatnonzero(counts >= self._least)
         numbers = np.full(len(counts), -1, np.int32)
         numbers[kept] = np.arange(len(kept), dtype=np.int32)
-        contexts = numbers.take(grams.indices)
+        contexts, keys = numbers.take(shorter.indices), self._keys(depth - 1)
+        if depth == 1:
+            keys = keys.take(kept)
+        else:
+            contexts[self._ends.take(shorter.places)] = -1
         goes_on = np.flatnonzero(contexts >= 0)
-        places, contexts = grams.places.take(goes_on) + 1, contexts.take(goes_on)
-        places[places == len(self._tokens)] = 0
-        known = grams.keys.take(kept)
-        keys, indices = _distinct(_scramble(known).take(contexts) + self._hashes.take(places))
-        return Grams(places, known, counts.take(kept), contexts, keys, indices)
+        places, contexts = shorter.places.take(goes_on) + 1, contexts.take(goes_on)
+        places[places == len(self._words)] = 0
+        hashes = _scramble(keys).take(contexts) + self._hashes.take(places)
+        return places, keys, counts.take(kept), contexts, hashes
 
 
 class Question(NamedTuple):
-    """Something that every block asks the owners of its keys.
+    """Something that every block asks the owners of its n-grams ("counts") or of its contexts.
 
-    ``ask`` gives a block's sorted keys and, for each, one 64-bit number or a row of them.
-    ``answer`` gets the rows that reach an owner, as integers, and the number of each row's key.
-    It returns one integer per row.
+    ``ask`` gives a block's sorted keys of one share and, for each, one 64-bit number or a row of
+    them. ``answer`` gets the rows that reach an owner, as integers, and the number of each row's
+    key. It returns one integer per row.
     """
 
     topic: str
     depth: int
-    ask: Callable[[Block], tuple[np.ndarray, np.ndarray]]
+    ask: Callable[[Block, Share], tuple[np.ndarray, np.ndarray]]
     answer: Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def _add_up(rows: np.ndarray, indices: np.ndarray) -> np.ndarray:
-    return np.bincount(indices, rows[:, 0]).astype(np.int64)[indices]
+    return np.bincount(indices, rows[:, 0]).astype(np.int64).take(indices)
 
 
 def count_grams(depth: int) -> Question:
@@ -275,17 +331,15 @@ def count_grams(depth: int) -> Question:
     The lowest bit of an answer picks one block per training n-gram to speak for it.
     """
 
-    def ask(block: Block) -> tuple[np.ndarray, np.ndarray]:
-        grams = block.grams(depth)
-        trained = grams.indices[block.trains[grams.places]]
-        return grams.keys, np.bincount(trained, minlength=len(grams.keys))
+    def ask(block: Block, share: Share) -> tuple[np.ndarray, np.ndarray]:
+        return block.own_counts(depth, share)
 
     def answer(rows: np.ndarray, indices: np.ndarray) -> np.ndarray:
         counts, picked = _add_up(rows, indices), np.empty(indices.max() + 1, np.int64)
         picked[indices] = np.arange(len(indices))
-        answers = counts << 1
-        answers[picked] += counts[picked] > 0
-        return answers
+        speaks = np.zeros(len(indices), bool)
+        speaks[picked] = True
+        return counts << 1 | speaks & (counts > 0)
 
     return Question("counts", depth, ask, answer)
 
@@ -293,21 +347,20 @@ def count_grams(depth: int) -> Question:
 def count_followers(depth: int) -> Question:
     """Ask for ``Block.followers``, once the counts of the same depth are known."""
 
-    def ask(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    def ask(block: Block, share: Share) -> tuple[np.ndarray, np.ndarray]:
         grams = block.grams(depth)
-        reported = grams.contexts[block.reported(depth)]
-        return grams.context_keys, np.bincount(reported, minlength=len(grams.context_keys))
+        sent = share.among(grams.context_keys)
+        reported = grams.contexts.take(block.reported(depth, sent))
+        return grams.context_keys[sent], np.bincount(reported, minlength=sent.stop)[sent]
 
     return Question("followers", depth, ask, _add_up)
 
 
-def _requests(block: Block, question: Question, n_owners: int, asked: range) -> pa.Table:
-    """Deal a block's keys to the ``asked`` owners, each of which has one range of keys."""
-    keys, rows = question.ask(block)
-    dealt = ((keys >> 32) * n_owners >> 32).view(np.int64)
-    sent = slice(*np.searchsorted(dealt, [asked.start, asked.stop]))
-    keys, rows, dealt = keys[sent], rows[sent], dealt[sent]
-    starts = np.flatnonzero(np.diff(dealt, prepend=-1))
+def _requests(block: Block, question: Question, share: Share) -> pa.Table:
+    """Deal a block's keys to the owners of one share."""
+    keys, rows = question.ask(block, share)
+    dealt = share.owners(keys)
+    starts = np.flatnonzero(np.diff(dealt, prepend=-1) > 0)
     owners = dealt[starts]
     offsets = np.append(starts, len(keys))
     return pa.table(
@@ -316,26 +369,57 @@ def _requests(block: Block, question: Question, n_owners: int, asked: range) ->
             "owner": owners,
             "topic": pa.repeat(question.topic, len(owners)),
             "depth": np.full(len(owners), question.depth),
-            **_pack(rows.ravel(), offsets * math.prod(rows.shape[1:])),
-            "keys": binary_column(keys, offsets),
+            **pack("numbers", rows.ravel(), offsets * math.prod(rows.shape[1:])),
+            **pack("keys", to_gaps(keys, offsets), offsets),
         }
     )
 
 
-def _replies(requests: pa.Table, question: Question) -> pa.Table:
+def _replies(requests: pa.Table, question: Question, least: int) -> pa.Table:
     # In a fixed order, so that sums of fractions round the same way in every run.
     requests = requests.sort_by("block")
-    asked, offsets = flat_values(requests["keys"], np.uint64)
-    _, indices = _distinct(asked)
-    answers = question.answer(_unpack(requests).reshape(len(asked), -1), indices)
+    gaps, offsets = unpack("keys", requests)
+    asked = from_gaps(gaps, offsets)
+    rows = unpack("numbers", requests)[0].view(np.int64).reshape(len(asked), -1)
     address = {name: requests[name] for name in ("block", "owner", "topic", "depth")}
-    return pa.table(address | _pack(answers, offsets))
+    if question.topic != "counts":
+        answers = question.answer(rows, (asked - asked.min()).view(np.int64))
+        return pa.table(address | pack("numbers", answers, offsets))
+    indices = _distinct(asked)[1].astype(np.intp)
+    answers = question.answer(rows, indices)
+    counted = pa.table(address | pack("numbers", answers, offsets))
+    needed = np.flatnonzero(answers >> 1 >= (least if question.depth else 0))
+    keys = _consecutive(indices.take(needed), asked.min())
+    return pa.concat_tables([counted, _key_replies(address, keys, needed.searchsorted(offsets))])
+
+
+def _consecutive(indices: np.ndarray, first: np.uint64) -> np.ndarray:
+    """Number the distinct indices in their order.
+
+    Starting from an owner's smallest hash, the numbers cannot pass its largest, so they stay its.
+    """
+    is_used = np.zeros(indices.max(initial=0) + 1, bool)
+    is_used[indices] = True
+    return np.cumsum(is_used, dtype=np.uint32).take(indices) - 1 + first
+
+
+def _key_replies(
+    address: dict[str, pa.ChunkedArray], keys: np.ndarray, offsets: np.ndarray
+) -> pa.Table:
+    filled, offsets = np.diff(offsets) > 0, np.unique(offsets)
+    address = {name: column.filter(filled) for name, column in address.items()}
+    topic = {"topic": pa.repeat("keys", len(offsets) - 1)}
+    return pa.table(address | topic | pack("numbers", to_gaps(keys, offsets), offsets))
 
 
 def _gathered(replies: pa.Table) -> pa.Table:
     replies = replies.sort_by("owner")
-    address = replies.select(["block", "owner", "topic", "depth"]).slice(0, 1)
-    return address.append_column("answers", pa.array([_compress(_unpack(replies))]))
+    numbers, offsets = unpack("numbers", replies)
+    if replies["topic"][0].as_py() == "keys":
+        numbers = np.diff(from_gaps(numbers, offsets), prepend=np.uint64(0))
+    address = {name: replies[name][:1] for name in ("block", "owner", "topic", "depth")}
+    small, large = np.minimum(numbers, _LARGE), numbers.compress(numbers >= _LARGE)
+    return pa.table(address | {"small": [compress(small)], "large": [compress(large)]})
 
 
 class CountedCorpus:
@@ -358,29 +442,45 @@ class CountedCorpus:
             .withColumn("block", F.monotonically_increasing_id())
         )
         sums = {name: F.sum(name) for name in ("n_tokens", "n_training")}
-        with stored_briefly(encoded, **sums) as blocks:
-            self._n_tokens: int = blocks.figures["n_tokens"] or 0
-            needed = math.ceil(self._n_tokens / tokens_per_owner)
-            self._n_owners = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
-            self._blocks = self._kept_by_block(blocks.rows)
+        self._encoded = store(encoded, **sums)
+        self._blocks = self._encoded.rows
+        self._n_tokens: int = self._encoded.figures["n_tokens"] or 0
+        self._n_training: int = self._encoded.figures["n_training"] or 0
+        needed = math.ceil(self._n_tokens / tokens_per_owner)
+        self._n_owners = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
         self._replies: list[DataFrame] = []
         self._least, self._tokens_per_owner = least, tokens_per_owner
-        self._n_training: int = blocks.figures["n_training"] or 0
 
     def exchange(self, questions: Sequence[Question]) -> int:
-        """Store the replies to questions on different topics; return the greatest depth asked."""
+        """Store the replies to questions on different topics; return the greatest depth asked.
+
+        The first exchange must be the one that counts the words.
+        """
         n_passes = self._count_passes(questions)
         cuts = [self._n_owners * n // n_passes for n in range(n_passes + 1)]
-        return max(self._ask_owners(questions, range(*ends)) for ends in pairwise(cuts))
+        shares = [Share(*ends, self._n_owners) for ends in pairwise(cuts)]
+        replies, depths = zip(*(self._ask_owners(questions, share) for share in shares))
+        if not self._replies:
+            self._drop_word_hashes()
+        self._replies += replies
+        return max(depths)
+
+    def _drop_word_hashes(self) -> None:
+        """Lay the blocks out for their replies, having first freed the disk of their hashes."""
+        with stored_briefly(self._blocks.drop("vocabulary")) as blocks:
+            self._encoded.folder.remove()
+            self._blocks = self._kept_by_block(blocks.rows)
 
     def _count_passes(self, questions: Sequence[Question]) -> int:
         """Choose enough passes to keep the shuffle files in proportion to the corpus."""
         if self._n_tokens <= self._tokens_per_owner:
             return 1
+        everyone = Share(0, self._n_owners, self._n_owners)
 
         def measure(block: Block) -> pa.Table:
-            sent = sum(_requests(block, question, 1, range(1)).nbytes for question in questions)
-            return pa.table({"n_bytes": [sent], "n_tokens": [len(block.trains)]})
+            sent = pa.concat_tables(_requests(block, each, everyone) for each in questions)
+            n_bytes = sent.nbytes + _ANSWER_BYTES * len(unpack("keys", sent)[0])
+            return pa.table({"n_bytes": [n_bytes], "n_tokens": [len(block.trains)]})
 
         sizes = self.map_blocks(measure, "n_bytes long, n_tokens long").take(_MEASURED_BLOCKS)
         n_bytes, n_tokens = map(sum, zip(*sizes))
@@ -391,21 +491,20 @@ class CountedCorpus:
         needed = math.ceil(n_bytes / n_tokens * self._n_tokens / room)
         return min(max(needed, 1), self._n_owners)
 
-    def _ask_owners(self, questions: Sequence[Question], asked: range) -> int:
-        by_topic, n_owners = {question.topic: question for question in questions}, self._n_owners
+    def _ask_owners(self, questions: Sequence[Question], share: Share) -> tuple[DataFrame, int]:
+        by_topic, least = {question.topic: question for question in questions}, self._least
 
         def ask(block: Block) -> pa.Table:
-            return pa.concat_tables(_requests(block, each, n_owners, asked) for each in questions)
+            return pa.concat_tables(_requests(block, each, share) for each in questions)
 
         def answer(requests: pa.Table) -> pa.Table:
-            return _replies(requests, by_topic[requests["topic"][0].as_py()])
+            return _replies(requests, by_topic[requests["topic"][0].as_py()], least)
 
         requests = self.map_blocks(ask, _REQUEST).groupBy("owner", "topic")
         replies = requests.applyInArrow(answer, _REPLY).groupBy("block", "topic")
         gathered = replies.applyInArrow(_gathered, _GATHERED)
         with stored_briefly(gathered, depth=F.max("depth")) as stored:
-            self._replies.append(self._kept_by_block(stored.rows))
-        return stored.figures["depth"] or 0
+            return self._kept_by_block(stored.rows), stored.figures["depth"] or 0
 
     def _kept_by_block(self, rows: DataFrame) -> DataFrame:
         with defaults(rows.sparkSession, _KEEP_LAYOUT):

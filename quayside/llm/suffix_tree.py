@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrays import offsets_of
 from quayside.llm.batches import MIB
-from quayside.llm.ngram_counts import Block, CountedCorpus, Question, count_followers, count_grams
+from quayside.llm.ngram_counts import (
+    Block,
+    CountedCorpus,
+    Question,
+    Share,
+    count_followers,
+    count_grams,
+)
 from quayside.session import defaults
 
 # What every word, and the unknown word, is counted in addition when there is no context.
@@ -59,11 +66,10 @@ class TreeSettings:
             raise ValueError("A tree needs min_count >= 2 and 0 < discount < 1")
 
 
-def _root(block: Block, at: np.ndarray | slice, left_out: int) -> np.ndarray:
-    """Return the probabilities of a block's tokens ``at`` some places, without a context."""
-    words = block.grams(0)
-    mass = words.totals[0] - left_out + PRIOR_COUNT * (block.followers(0)[0] + 1)
-    return ((block.counts(0) - left_out + PRIOR_COUNT) / mass)[words.indices[at]]
+def _root(block: Block, left_out: int) -> np.ndarray:
+    """Return the probabilities of a block's distinct words, without a context."""
+    mass = block.grams(0).totals[0] - left_out + PRIOR_COUNT * (block.followers(0)[0] + 1)
+    return (block.counts(0) - left_out + PRIOR_COUNT) / mass
 
 
 def _smooth(
@@ -76,11 +82,14 @@ def _smooth(
 ) -> np.ndarray:
     """Return the probabilities of some tokens of a depth, given those after one word less."""
     grams = block.grams(depth)
-    contexts, counts = grams.contexts[at], block.counts(depth).take(grams.indices[at])
-    totals = grams.totals.take(contexts) - left_out
-    followers = block.followers(depth).take(contexts) - left_out * (counts == 1)
-    own = np.maximum(counts - left_out - discount, 0)
-    return (own + discount * followers * below) / totals
+    contexts = grams.contexts[at].astype(np.intp)
+    counts = block.counts(depth).take(grams.indices[at])
+    totals, followers = grams.totals.take(contexts), block.followers(depth).take(contexts)
+    if left_out:
+        followers -= counts == 1
+        counts -= left_out
+        totals -= left_out
+    return (np.maximum(counts - discount, 0) + discount * followers * below) / totals
 
 
 def _retain(depth: int, settings: TreeSettings) -> Question:
@@ -92,20 +101,22 @@ def _retain(depth: int, settings: TreeSettings) -> Question:
     The tokens of one n-gram have the same ratio, so a single block sums for all of them.
     """
 
-    def ask(block: Block) -> tuple[np.ndarray, np.ndarray]:
-        grams, reported = block.grams(depth), block.reported(depth)
-        places, contexts = grams.places[reported], grams.contexts[reported]
-        estimates = [_root(block, places, left_out=1)]
+    def ask(block: Block, share: Share) -> tuple[np.ndarray, np.ndarray]:
+        grams = block.grams(depth)
+        sent = share.among(grams.context_keys)
+        keys, reported = grams.context_keys[sent], block.reported(depth, sent)
+        places, contexts = grams.places[reported], grams.contexts[reported] - sent.start
+        estimates = [_root(block, left_out=1).take(block.grams(0).indices.take(places))]
         for length in range(1, depth + 1):
             at = block.locate(length, places) if length < depth else reported
             below = estimates[-1]
             estimates.append(_smooth(block, length, at, below, settings.discount, left_out=1))
-        own, counts = estimates.pop(), block.counts(depth)[grams.indices[reported]]
-        margins = np.empty((len(grams.context_keys), depth))
+        own, counts = estimates.pop(), block.counts(depth).take(grams.indices[reported])
+        margins = np.empty((len(keys), depth))
         for suffix, other in enumerate(estimates):
             excess = counts * (np.log(own / other) - settings.min_divergence)
             margins[:, suffix] = np.bincount(contexts, excess, len(margins))
-        return grams.context_keys, margins
+        return keys, margins
 
     def answer(rows: np.ndarray, indices: np.ndarray) -> np.ndarray:
         passed = [np.bincount(indices, margins) >= 0 for margins in rows.view(np.float64).T]
@@ -116,15 +127,16 @@ def _retain(depth: int, settings: TreeSettings) -> Question:
 
 def _scores(block: Block, max_depth: int, discount: float) -> pa.Table:
     """Score a block's documents, each token in the state of its longest retained context."""
-    base = _root(block, _ALL, left_out=0)
-    deepest, chosen = base.copy(), base.copy()
+    words, base = block.grams(0), _root(block, left_out=0)
+    deepest = base.take(words.indices)
+    chosen = deepest.copy()
     for depth in range(1, max_depth + 1):
         grams = block.grams(depth)
-        below = deepest[grams.places]
-        deepest[grams.places] = _smooth(block, depth, _ALL, below, discount, left_out=0)
-        in_state = grams.places[(block.reply("retained", depth) > 0)[grams.contexts]]
-        chosen[in_state] = deepest[in_state]
-    words, starts = block.grams(0), offsets_of(block.lengths)[:-1]
+        smoothed = _smooth(block, depth, _ALL, deepest.take(grams.places), discount, left_out=0)
+        deepest[grams.places] = smoothed
+        in_state = np.flatnonzero((block.reply("retained", depth) > 0).take(grams.contexts))
+        chosen[grams.places.take(in_state)] = smoothed.take(in_state)
+    starts = offsets_of(block.lengths)[:-1]
     known = (block.counts(0) > 0)[words.indices]
     return pa.table(
         {
@@ -133,7 +145,7 @@ def _scores(block: Block, max_depth: int, discount: float) -> pa.Table:
             "n_tokens": block.lengths.astype(np.int64),
             "n_known": np.add.reduceat(known, starts, dtype=np.int64),
             "train_tokens": np.full(len(starts), words.totals[0]),
-            "base_score": np.add.reduceat(np.log10(base), starts),
+            "base_score": np.add.reduceat(np.log10(base).take(words.indices), starts),
             "score": np.add.reduceat(np.log10(chosen), starts),
         }
     )

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm import ngram_counts
-from quayside.llm.ngram_counts import CountedCorpus, count_grams
+from quayside.llm.ngram_counts import CountedCorpus, count_followers, count_grams
 from tests.helpers import plan_of
 from tests.llm.corpora import corpus
 
@@ -54,3 +54,55 @@ def test_earlier_replies_are_not_shuffled_again(counted, capsys):
 def test_hashes_that_differ_in_their_lowest_bits_stay_apart(numbers):
     keys, indices = ngram_counts._distinct(np.array(numbers, np.uint64))
     assert keys.tolist() == sorted(set(numbers)) and keys[indices].tolist() == numbers
+
+
+def binary_bytes(rows) -> int:
+    sizes = [F.length(name) for name, kind in rows.dtypes if kind == "binary"]
+    return rows.agg(F.sum(sum(sizes))).first()[0] or 0
+
+
+def test_contexts_are_asked_for_by_short_keys_and_lose_no_follower(spark, monkeypatch):
+    docs = corpus(spark, [(n, " ".join(words)) for n, words in enumerate(TEXTS)])
+    counted = CountedCorpus(docs, F.lit(True), least=2, block_bytes=8000, tokens_per_owner=4000)
+    counted.exchange([count_grams(0)])
+    counted.exchange([count_grams(1)])
+    bytes_sent, map_blocks = [], counted.map_blocks
+
+    def watched(function, schema):
+        rows = map_blocks(function, schema)
+        if "keys" in rows.columns:
+            bytes_sent.append(binary_bytes(rows))
+        return rows
+
+    monkeypatch.setattr(counted, "map_blocks", watched)
+    counted.exchange([count_followers(1)])
+    n_asked = map_blocks(lambda b: pa.table({"n": b.followers(1)}), "n long").count()
+    assert 0 < sum(bytes_sent) < 3 * n_asked
+
+    found = map_blocks(lambda b: pa.table({"n": b.followers(1)[b.grams(1).contexts]}), "n long")
+    pairs = [pair for words in TEXTS for pair in zip(["", *words], [*words, ""])]
+    totals, followers = (Counter(word for word, _ in some) for some in (pairs, set(pairs)))
+    expected = Counter(followers[word] for word, _ in pairs if totals[word] >= 2)
+    assert Counter(n for (n,) in found.collect()) == expected
+
+
+def test_blocks_do_not_keep_the_hashes_of_counted_words(counted):
+    counted.exchange([count_grams(0)])
+    assert binary_bytes(counted._blocks) < 3 * sum(map(len, TEXTS))
+
+
+@pytest.mark.parametrize("numbers", [[], [2**63, 2**40, 2**63], [3, 1, 2**40, 2, 1, 3]])
+def test_known_hashes_get_the_same_places_again(numbers):
+    distinct = sorted(set(numbers))
+    places = ngram_counts._places_among(np.array(numbers, np.uint64), len(distinct))
+    assert [distinct[place] for place in places] == numbers
+
+
+@pytest.mark.parametrize("n_owners", [1, 3, 64, 211])
+def test_keys_at_the_borders_belong_to_exactly_one_share(n_owners):
+    borders = {((n << 32) // n_owners + up) << 32 for n in range(1, n_owners) for up in (0, 1)}
+    keys = np.array(sorted({0, 2**64 - 1, *borders, *(key - 1 for key in borders)}), np.uint64)
+    shares = [ngram_counts.Share(n, n + 1, n_owners) for n in range(n_owners)]
+    held = [keys[share.holds(keys)].tolist() for share in shares]
+    assert held == [keys[share.among(keys)].tolist() for share in shares]
+    assert [key for own in held for key in own] == keys.tolist()

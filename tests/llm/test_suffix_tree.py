@@ -10,6 +10,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.llm.ngram_counts import CountedCorpus
 from quayside.llm.queries import language_model_scores
 from quayside.llm.suffix_tree import TreeSettings, score_documents
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, corpus, words_of
@@ -99,6 +100,16 @@ def test_a_rare_context_counts_however_large_the_corpus_is(spark):
     assert rare[2:] == pytest.approx(tree.figures("rare pair"))
 
 
+def test_steps_in_two_passes_give_the_scores_of_a_plain_tree(spark, monkeypatch):
+    monkeypatch.setattr(CountedCorpus, "_count_passes", lambda self, questions: 2)
+    settings = replace(SETTINGS, tokens_per_owner=5000)
+    rows = [*enumerate([*map(sentences, range(60)), *[""] * 20])]
+    tree = PlainTree([text for doc_id, text in rows if doc_id % 3], settings)
+    scored = score_documents(corpus(spark, rows), F.col("doc_id") % 3 > 0, settings).collect()
+    expected = [pytest.approx(tree.figures(text)) for _, text in rows]
+    assert [row[2:] for row in sorted(scored)] == expected
+
+
 def test_the_tree_keeps_telling_contexts_and_proper_distributions():
     tree = PlainTree(map(sentences, range(400)), SETTINGS)
     assert ("a", "red", "fox") in tree.retained and ("x", "y") not in tree.retained
